@@ -4,6 +4,7 @@ A written table survives the loss of any executor, cuts the lineage, lets later
 columns they need, and has a measured size on which to base the choice of a join.
 """
 
+import copy
 import re
 import tempfile
 import uuid
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallymill.sources.filesystem import OwnFolder, size_in_bytes
 
@@ -66,6 +67,12 @@ class ScratchTable:
         frame.write.mode("append").parquet(self._folder.path)
         self.rows = self._spark.read.schema(frame.schema).parquet(self._folder.path)
 
+    def select(self, *columns: Column | str) -> "ScratchTable":
+        """A view of the same stored table with fewer or renamed columns."""
+        view = copy.copy(self)
+        view.rows = self.rows.select(*columns)
+        return view
+
     def size_in_bytes(self) -> int:
         """The size of the stored files."""
         return size_in_bytes(self._spark, self._folder.path)

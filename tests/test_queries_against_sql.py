@@ -3,6 +3,7 @@
 import pytest
 
 from tallymill.queries import (
+    baskets,
     loads,
     markets,
     orders,
@@ -65,6 +66,10 @@ CASES = {
     markets.top_products_by_market: markets.TOP_PRODUCTS_BY_MARKET_SQL,
     markets.product_abc_classes: markets.PRODUCT_ABC_CLASSES_SQL,
     markets.description_word_revenue: markets.DESCRIPTION_WORD_REVENUE_SQL,
+    baskets.basket_pair_rules: baskets.PAIR_RULES_SQL,
+    baskets.frequent_product_sets: baskets.FREQUENT_SETS_SQL,
+    baskets.product_families: baskets.PRODUCT_FAMILIES_SQL,
+    baskets.similar_products: baskets.SIMILAR_PRODUCTS_SQL,
     orders.flatten_orders: orders.ORDER_ITEMS_SQL,
     orders.product_summary: orders.PRODUCT_SUMMARY_SQL,
     orders.product_summary_job: orders.PRODUCT_SUMMARY_SQL,
