@@ -25,6 +25,8 @@ _LOOSE_ORDER_TYPE = (
     "products:array<struct<product_id:string,name:string,quantity:string,price:string>>>"
 )
 
+_RAW_READING = ("sensor_id", "temperature", "reading_time")
+
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Lines of UTF-8 files as ``line_id, file_name, line``. Ids rise in reading order."""
@@ -124,6 +126,14 @@ def _convert(value: Column, found: DataType, wanted: DataType) -> Column:
     return value.try_cast(wanted)
 
 
+def read_sensor_files(spark: SparkSession, path: str) -> DataFrame:
+    """Sensor files as ``sensor_id, temperature, reading_time``.
+
+    A value of the wrong type is null, and so are all three if a line is not one JSON object.
+    """
+    return parse_sensor_lines(read_text(spark, path)).select(*_RAW_READING)
+
+
 def stream_text(spark: SparkSession, folder: str, files_per_step: int | None = None) -> DataFrame:
     """Lines of the text files that arrive in a folder, as ``file_name, line``."""
     lines = _stream(spark, files_per_step).text(folder)
@@ -140,12 +150,8 @@ def stream_json(
 def stream_sensor_files(
     spark: SparkSession, folder: str, files_per_step: int | None = None
 ) -> DataFrame:
-    """Arriving sensor files as ``sensor_id, temperature, reading_time``.
-
-    A value of the wrong type is null, and so are all three if a line is not one JSON object.
-    """
-    lines = parse_sensor_lines(stream_text(spark, folder, files_per_step))
-    return lines.select("sensor_id", "temperature", "reading_time")
+    """The sensor files that arrive in a folder, read like ``read_sensor_files``."""
+    return parse_sensor_lines(stream_text(spark, folder, files_per_step)).select(*_RAW_READING)
 
 
 def _stream(spark: SparkSession, files_per_step: int | None):

@@ -20,3 +20,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A stream refuses the path of a single file, but accepts a glob that matches only that file.
     pattern = table_path(data_dir, "{" + name + "}")
     return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)
+
+
+def stream_deliveries(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """New rows of a table, arriving as subfolders of Parquet files that are moved in complete."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
+    return reader.parquet(folder)

@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from tallymill.plans.cooccurrence import CHUNK_ITEMS_SETTING
 from tallymill.plans.joins import BROADCAST_BYTES_SETTING
 from tallymill.plans.ordered import MIN_SLICE_ROWS_SETTING
 from tallymill.session import build_session, overridden
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,11 +42,24 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def large_scale_plans(spark):
     """Make small inputs take the paths of large ones: sliced groups and no broadcast lookups."""
     settings = {
         MIN_SLICE_ROWS_SETTING: 2,
+        CHUNK_ITEMS_SETTING: 4,
         BROADCAST_BYTES_SETTING: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }

@@ -13,6 +13,7 @@ from tallymill.queries import (
     sensors,
     text,
 )
+from tallymill.session import overridden
 from tests.support import assert_matches_sql
 
 CASES = {
@@ -110,6 +111,13 @@ each_query = pytest.mark.parametrize("query", CASES, ids=lambda query: query.__n
 
 
 @each_query
-def test_on_the_sample_tables(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), CASES[query], data_dir)
+def test_on_the_sample_tables(spark, sample_dir, query):
+    assert_matches_sql(query(spark, sample_dir), CASES[query], sample_dir)
+
+
+@each_query
+def test_on_odd_rows_with_large_scale_plans(spark, odd_dir, large_scale_plans, query):
+    # The results are in UTC even if the session is not, here in the night its clocks change.
+    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.shuffle.partitions": 3}
+    with overridden(spark, settings):
+        assert_matches_sql(query(spark, odd_dir), CASES[query], odd_dir)
