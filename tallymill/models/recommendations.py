@@ -3,54 +3,29 @@
 from functools import partial
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.plans import ordered
+from tallymill.models.factorisation import factorise
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.kernels import best_scores
-from tallymill.plans.scratch import ScratchTable, materialize
-from tallymill.session import shuffle_partitions
+from tallymill.plans.scratch import materialize
 
 BLOCK_PRODUCTS = 8192
 
-_ALS_SETTINGS = {"rank": 16, "regParam": 0.3, "alpha": 2.0, "maxIter": 6, "implicitPrefs": True}
-_RATING_BYTES_PER_BLOCK = 256 * 1024
-
 
 def recommend_products(sales: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
-    """For each customer, the ``k`` best-scoring products of ``sales`` that they have not bought.
-
-    Tastes are learned by alternating least squares for implicit feedback, in which buying a
-    product again adds confidence logarithmically.
-    """
-    bought = materialize(
-        sales.where(F.col("stock_code").isNotNull())
-        .groupBy("customer_id", "stock_code")
-        .agg(F.log1p(F.count("*")).alias("rating"))
-    )
+    """For each customer, the ``k`` best-scoring products of ``sales`` that they have not bought."""
+    with_product = sales.where(F.col("stock_code").isNotNull())
+    bought = materialize(with_product.groupBy("customer_id", "stock_code").count())
     if bought.isEmpty():
-        return bought.selectExpr("customer_id", "0 AS place", "stock_code", "rating AS score")
-
-    users = _numbered(bought, "customer_id", "user")
-    items = _numbered(bought, "stock_code", "item")
-    numbered = lookup_join(lookup_join(bought, users, ["customer_id"]), items, ["stock_code"])
-    ratings = ScratchTable(numbered.select("user", "item", "rating"))
-    blocks = 1 + ratings.size_in_bytes() // _RATING_BYTES_PER_BLOCK
-    blocks = min(blocks, shuffle_partitions(sales.sparkSession))
-    model = ALS(**_ALS_SETTINGS, seed=seed).setNumBlocks(blocks).fit(ratings.rows)
-
-    best = top_unseen(model.userFactors, model.itemFactors, ratings.rows, k)
-    named = lookup_join(lookup_join(best, items, ["item"]), users, ["user"])
-    return named.select("customer_id", "place", "stock_code", "score")
-
+        return bought.selectExpr("customer_id", "0 AS place", "stock_code", "0D AS score")
 
-def _numbered(bought: DataFrame, key: str, name: str) -> ScratchTable:
-    """Number the values of a column from 0, the most frequent first, as the model needs."""
-    counts = bought.groupBy(key).count()
-    ranked = ordered.ordered_scan(counts, [], [-F.col("count"), key], place=ordered.row_number())
-    return ScratchTable(ranked.select(key, (F.col("place") - 1).cast("int").alias(name)))
+    users, items, seen = factorise(bought, rank=16, regParam=0.3, maxIter=6, seed=seed)
+    best = top_unseen(users.rows, items.rows, seen, k)
+    best = lookup_join(best, items.select(F.col("id").alias("item"), "stock_code"), ["item"])
+    best = lookup_join(best, users.select(F.col("id").alias("user"), "customer_id"), ["user"])
+    return best.select("customer_id", "place", "stock_code", "score")
 
 
 def _length() -> Column:
@@ -70,8 +45,8 @@ def top_unseen(
     exceed the product of the two factors' lengths, so a user is done once no later item could
     beat their list. With popular items first, the long tail is seldom scored at all.
     """
-    users = materialize(user_factors)
-    items = materialize(item_factors.withColumn("block", F.floor(F.col("id") / block_size)))
+    users = user_factors.select("id", "features")
+    items = item_factors.withColumn("block", F.floor(F.col("id") / block_size))
     longest = dict(items.groupBy("block").agg(F.max(_length())).collect())
     place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
     best = None

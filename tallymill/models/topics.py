@@ -1,70 +1,53 @@
-"""Topics of a corpus, learned by latent Dirichlet allocation from word counts per file."""
+"""Topics of a corpus, learned by a non-negative factorisation of the word counts per file."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.words import ASCII_WORDS, WordRule
-from tallymill.operators.text import top_words, word_counts
+from tallymill.models.factorisation import factorise
+from tallymill.operators.text import word_counts
+from tallymill.plans.joins import lookup_join
 from tallymill.plans.scratch import materialize
 
-# A word in more than this share of the files says nothing about their topics.
-_COMMON_SHARE = 0.5
-# Each training step learns from about this many files, or from this share of a larger corpus.
-_STEP_FILES = 512
-_STEP_SHARE = 0.05
-
 
 def corpus_topics(
     lines: DataFrame,
-    topics: int = 12,
+    topics: int = 10,
     leading_words: int = 10,
-    vocabulary_size: int = 5_000,
-    steps: int = 30,
     rule: WordRule = ASCII_WORDS,
     seed: int = 0,
 ) -> DataFrame:
     """One row per file and topic: the topic's ``share`` of the file, and its ``leading_words``.
 
-    The model knows the ``vocabulary_size`` telling words that occur in the most files, which bounds
-    both its size and that of a file's vector. A file with none of them gets equal shares.
+    A word in one file only, or in most of them, cannot tell topics apart. All other words take
+    part, however many they are. A file without any gets equal shares.
     """
     files = materialize(lines.select("file_name").distinct())
-    file_count = files.count()
     counts = materialize(word_counts(lines, rule=rule, by=("file_name",)))
-    spread = counts.groupBy("word").agg(F.count("*").alias("word_count"))
-    telling = spread.where(F.col("word_count") <= max(_COMMON_SHARE * file_count, 1))
-    vocabulary = materialize(top_words(telling, vocabulary_size).select("place", "word"))
-    words = [word for _, word in sorted(vocabulary.collect())]
-
-    mixes = files.withColumn("shares", F.lit(None).cast("array<double>"))
-    leaders = [[] for _ in range(topics)]
-    if words:
-        vectors = materialize(_count_vectors(counts, vocabulary, len(words)))
-        rate = min(1.0, max(_STEP_FILES / file_count, _STEP_SHARE))
-        lda = LDA(k=topics, maxIter=steps, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-        model = lda.fit(vectors)
-        shares = vector_to_array("topicDistribution").alias("shares")
-        mixes = files.join(model.transform(vectors).select("file_name", shares), "file_name", "left")
-        described = sorted(model.describeTopics(leading_words).collect())
-        leaders = [[words[index] for index in topic.termIndices] for topic in described]
-
-    equal_shares = F.array_repeat(F.lit(1 / topics), topics)
-    return mixes.select(
-        "file_name", F.posexplode(F.coalesce("shares", equal_shares)).alias("topic", "share")
-    ).withColumn("leading_words", F.get(F.lit([" ".join(top) for top in leaders]), "topic"))
-
-
-def _count_vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """Each file's counts of the vocabulary's words as a sparse vector in ``features``."""
-    # No built-in function makes a sparse vector. This one runs once per file.
-    to_vector = F.udf(lambda at, values: SparseVector(size, at, values), VectorUDT(), useArrow=False)
-    entry = F.struct((F.col("place") - 1).alias("index"), "word_count")
-    return (
-        counts.join(F.broadcast(vocabulary), "word")
-        .groupBy("file_name")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("file_name", to_vector("entries.index", "entries.word_count").alias("features"))
+    telling = counts.groupBy("word").count().where(F.col("count").between(2, files.count() / 2))
+    counts = materialize(lookup_join(counts, telling, ["word"], "left_semi").select(*counts.columns))
+    if counts.isEmpty():
+        return _mixes(files, F.lit([0.0] * topics), F.lit([""] * topics))
+
+    model = factorise(counts, rank=topics, nonnegative=True, regParam=0.1, maxIter=10, seed=seed)
+    weights = model.items.rows.select("word", F.posexplode("features").alias("topic", "weight"))
+    masses = dict(weights.groupBy("topic").sum("weight").collect())
+    heaviest_first = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
+    leaders = sorted(
+        weights.where(F.col("weight") > 0)
+        .select("topic", F.row_number().over(heaviest_first).alias("place"), "word")
+        .where(F.col("place") <= leading_words)
+        .collect()
     )
+    labels = [" ".join(row.word for row in leaders if row.topic == t) for t in range(topics)]
+    # A topic accounts for the file's factor times the summed weights of the topic's words.
+    amounts = F.array(*(F.col("features")[topic] * masses[topic] for topic in range(topics)))
+    return _mixes(files.join(model.users.rows, "file_name", "left"), amounts, F.lit(labels))
+
+
+def _mixes(files: DataFrame, amounts: Column, labels: Column) -> DataFrame:
+    total = F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + amount)
+    share = F.coalesce(F.try_divide("amount", "total"), 1 / F.size(labels))
+    return files.select(
+        "file_name", total.alias("total"), F.posexplode(amounts).alias("topic", "amount")
+    ).select("file_name", "topic", share.alias("share"), F.get(labels, "topic").alias("leading_words"))

@@ -12,6 +12,7 @@ from tallymill.operators.sales import dated, is_cancellation, is_sale, with_time
 from tallymill.plans import ordered
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.scratch import materialize
+from tallymill.sources.schemas import quoted
 
 # The order of a customer's lines. What follows the time only makes ties reproducible.
 LINE_ORDER = (
@@ -40,7 +41,7 @@ def _number_lines(sales: DataFrame, **more: ordered.Measure) -> DataFrame:
         **more,
     )
     gap = _days_since("last_order", "invoice_ts").alias("days_since_last_order")
-    columns = [numbered[index] for index in range(len(sales.columns))]
+    columns = map(quoted, sales.columns)
     return numbered.select(*columns, F.col("order_number").cast("int"), "last_order", gap, *more)
 
 

@@ -71,7 +71,11 @@ def ordered_scan(
     rows = _assign_slices(rows, cuts)
     # At most two summaries per cut, so their number is bounded whatever the size of the input.
     carries = F.broadcast(_carries(rows, group, measures))
-    window = Window.partitionBy(*group, "_slice").orderBy(*sort)
+    # Hashing would pile several slices on one task by chance, so they are dealt out in turn.
+    tasks = shuffle_partitions(frame.sparkSession)
+    task = F.pmod(F.col("_hash") % tasks + F.zeroifnull("_slice"), F.lit(tasks)).cast("int")
+    rows = rows.withColumn("_task", task).repartitionById(tasks, "_task")
+    window = Window.partitionBy("_hash", "_task", *group, "_slice").orderBy(*sort)
     combined = [
         measure.combine(F.col(name), F.col(f"_carry_{name}")).alias(name)
         for name, measure in measures.items()

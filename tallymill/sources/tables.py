@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources.filesystem import exists
 from tallymill.sources.schemas import TABLE_SCHEMAS
 
 
@@ -17,6 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     # A stream refuses the path of a single file, but accepts a glob that matches only that file.
     pattern = table_path(data_dir, "{" + name + "}")
     return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern)

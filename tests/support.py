@@ -1,6 +1,10 @@
 """Helpers for comparing results."""
 
+import contextlib
+import csv
+import io
 import math
+from collections.abc import Iterable
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -79,3 +83,42 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str) -> None
     expected = run_sql(sql, data_dir)
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_rows(frame.toArrow().to_pylist(), expected.to_pylist())
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Write a text file, with its folder, and return its path. Streams never see it half done."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name(f".{path.name}")
+    hidden.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(hidden.rename(path))
+
+
+def part_files(folder: Path | str) -> list[Path]:
+    """The data files of an output folder, in order."""
+    return sorted(Path(folder).glob("part-*"))
+
+
+def output_lines(folder: Path | str) -> list[str]:
+    """All lines of an output folder, in order."""
+    return [line for part in part_files(folder) for line in part.read_text("utf-8").splitlines()]
+
+
+def output_records(folder: Path | str) -> list[dict[str, str]]:
+    """All records of a CSV output folder, in order, as Python's own CSV reader sees them."""
+    texts = [part.read_bytes().decode() for part in part_files(folder)]
+    return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""))]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would run."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def forget_last_commit(stream_path: Path | str) -> None:
+    """Leave a stream as if it had died after writing its last step but before noting that."""
+    commits = Path(stream_path, "checkpoint", "commits")
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
