@@ -99,7 +99,8 @@ def _rule(args: Namespace) -> WordRule:
 
 
 def _files(args: Namespace) -> FileOptions:
-    return FileOptions(**{key: value for key, value in vars(args).items() if hasattr(FileOptions, key)})
+    given = {name: value for name, value in vars(args).items() if hasattr(FileOptions, name)}
+    return FileOptions(**given)
 
 
 def _options(args: Namespace) -> StreamOptions:

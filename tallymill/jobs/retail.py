@@ -7,7 +7,7 @@ from tallymill.operators import customers, segments, sequences
 from tallymill.operators.orders import nest_invoices
 from tallymill.operators.sales import clean_sales
 from tallymill.operators.segments import GOLD, STANDARD_SIZES, SizeLimits, Tier
-from tallymill.plans.scratch import materialize, scratch_scope
+from tallymill.plans.scratch import ScratchTable, scratch_scope
 from tallymill.sources.readers import read_invoice_lines
 from tallymill.sources.writers import write_csv, write_json, write_table
 
@@ -30,12 +30,12 @@ def write_customer_reports(
     if not profile_output and not history_output:
         raise ValueError("name an output for the profile, for the history or for both")
     sales = read_sales(spark, source, files).drop("line_amount")
-    if profile_output and history_output:
-        sales = materialize(sales)
+    if history_output:
+        table = ScratchTable(sales)
+        write_csv(sequences.purchase_history(table), history_output, files.single_file)
+        sales = table.rows
     if profile_output:
         write_csv(customers.customer_profile(sales), profile_output, files.single_file)
-    if history_output:
-        write_csv(sequences.purchase_history(sales), history_output, files.single_file)
 
 
 def write_order_sizes(

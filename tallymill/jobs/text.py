@@ -23,7 +23,9 @@ REPORT_ENTRY_FORMAT = "\n%s: %d"
 COUNTS_FOLDER, LENGTHS_FOLDER, REPORT_FOLDER = "word_counts", "word_lengths", "report"
 
 
-def count_words(spark: SparkSession, source: str, output: str, rule: WordRule = ASCII_WORDS) -> None:
+def count_words(
+    spark: SparkSession, source: str, output: str, rule: WordRule = ASCII_WORDS
+) -> None:
     """Count the words of text files and write them as word-tab-count files."""
     write_counts(text.word_counts(read_text(spark, source), rule=rule), output)
 

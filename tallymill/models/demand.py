@@ -47,7 +47,7 @@ def demand_forecast(sales: DataFrame, start: date, weeks: int = 4) -> DataFrame:
 
 
 def _for_weeks(products: DataFrame, first: int, count: int) -> DataFrame:
-    return products.withColumn("week", F.explode(F.sequence(F.lit(first), F.lit(first + count - 1))))
+    return products.withColumn("week", F.explode(F.lit(list(range(first, first + count)))))
 
 
 def _units(week: Column) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallymill.plans import ordered
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.scratch import ScratchTable
-from tallymill.session import shuffle_partitions
 
 _CONFIDENCE = 2.0
 _RATING_BYTES_PER_BLOCK = 64 * 1024
@@ -38,9 +37,8 @@ def factorise(counts: DataFrame, **settings: object) -> Factorisation:
     numbered = lookup_join(numbered, items.select(item_key, F.col("id").alias("item")), [item_key])
     entries = ScratchTable(numbered.select("user", "item", F.log1p(count).alias("rating")))
 
-    blocks = 1 + entries.size_in_bytes() // _RATING_BYTES_PER_BLOCK
     als = ALS(implicitPrefs=True, alpha=_CONFIDENCE, **settings)
-    model = als.setNumBlocks(min(blocks, shuffle_partitions(counts.sparkSession))).fit(entries.rows)
+    model = als.setNumBlocks(entries.task_count(_RATING_BYTES_PER_BLOCK)).fit(entries.rows)
     return Factorisation(
         ScratchTable(users.rows.join(model.userFactors, "id")),
         ScratchTable(items.rows.join(model.itemFactors, "id")),

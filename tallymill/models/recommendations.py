@@ -72,6 +72,7 @@ def top_unseen(
 def _score_block(
     users: DataFrame, matrix: np.ndarray, first_item: int, seen: DataFrame, k: int
 ) -> DataFrame:
+    score = partial(best_scores, item_factors=matrix, k=k)
     offset = F.col("item") - first_item
     excluded = (
         seen.where(offset.between(0, len(matrix) - 1))
@@ -81,6 +82,6 @@ def _score_block(
     return (
         users.join(excluded, "id", "left")
         .withColumn("excluded", F.coalesce("excluded", F.array()))
-        .mapInArrow(partial(best_scores, item_factors=matrix, k=k), "id int, offset int, score double")
+        .mapInArrow(score, "id int, offset int, score double")
         .select(F.col("id").alias("user"), (F.col("offset") + first_item).alias("item"), "score")
     )

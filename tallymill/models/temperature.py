@@ -37,10 +37,11 @@ def temperature_forecast(readings: DataFrame, cutoff: datetime) -> DataFrame:
         )
     )
     features = _features()
+    change = F.col("actual_temp") - F.col("previous_temp")
     examples = materialize(
         windows.withColumns({"previous_temp": _earlier("actual_temp", 1), **features})
         .where(F.col("previous_temp").isNotNull())
-        .withColumn("change", _within(F.col("actual_temp") - F.col("previous_temp"), _LARGEST_CHANGE))
+        .withColumn("change", _within(change, _LARGEST_CHANGE))
     )
     training = examples.where(start < floor_time(F.lit(cutoff), WINDOW_SECONDS))
     weights = fit_least_absolute(training, list(features), "change")

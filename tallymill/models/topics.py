@@ -25,7 +25,8 @@ def corpus_topics(
     files = materialize(lines.select("file_name").distinct())
     counts = materialize(word_counts(lines, rule=rule, by=("file_name",)))
     telling = counts.groupBy("word").count().where(F.col("count").between(2, files.count() / 2))
-    counts = materialize(lookup_join(counts, telling, ["word"], "left_semi").select(*counts.columns))
+    kept = lookup_join(counts, telling, ["word"], "left_semi")
+    counts = materialize(kept.select("file_name", "word", "word_count"))
     if counts.isEmpty():
         return _mixes(files, F.lit([0.0] * topics), F.lit([""] * topics))
 
@@ -48,6 +49,7 @@ def corpus_topics(
 def _mixes(files: DataFrame, amounts: Column, labels: Column) -> DataFrame:
     total = F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + amount)
     share = F.coalesce(F.try_divide("amount", "total"), 1 / F.size(labels))
-    return files.select(
-        "file_name", total.alias("total"), F.posexplode(amounts).alias("topic", "amount")
-    ).select("file_name", "topic", share.alias("share"), F.get(labels, "topic").alias("leading_words"))
+    per_topic = F.posexplode(amounts).alias("topic", "amount")
+    return files.select("file_name", total.alias("total"), per_topic).select(
+        "file_name", "topic", share.alias("share"), F.get(labels, "topic").alias("leading_words")
+    )

@@ -11,20 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.plans.cooccurrence import Cooccurrence, jaccard
+from tallymill.plans.evaluation import with_column_once
 from tallymill.plans.graphs import connected_components, page_rank
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.scratch import ScratchTable, materialize
 
 
-def basket_members(sales: DataFrame) -> DataFrame:
+def basket_members(sales: DataFrame) -> ScratchTable:
     """A stored table of ``group`` (the basket) and ``item`` (each of its products once)."""
     basket = F.concat_ws(" ", "customer_id", "invoice_no").alias("group")
     members = sales.select(basket, F.col("stock_code").alias("item"))
-    return materialize(members.where(F.col("item").isNotNull()).distinct())
+    return ScratchTable(members.where(F.col("item").isNotNull()).distinct())
 
 
-def _basket_count(members: DataFrame) -> int:
-    return members.select("group").distinct().count()
+def _basket_count(members: ScratchTable) -> int:
+    return members.rows.select("group").distinct().count()
 
 
 def pair_rules(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
@@ -45,49 +46,56 @@ def pair_rules(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
 def frequent_sets(sales: DataFrame, min_share: float = 0.002, min_baskets: int = 15) -> DataFrame:
     """All sets of two or more products that lie in enough baskets, by share and by number.
 
-    Sets grow by one product per pass. Beside each set a row keeps the ``rest`` of its basket: the
-    later products that form a frequent pair with every product of the set. Equal rows are merged,
-    and a set is dropped as soon as it is too rare. Arrays hold only frequent products, of which
-    there are at most the mean basket size divided by ``min_share``.
+    Sets grow by one product per pass. Beside a set, a row keeps the ``rest`` of its baskets: the
+    later products that may still join. Equal rows are merged, and a set is dropped as soon as it is
+    too rare. Arrays hold only frequent products, of which there are at most the mean basket size
+    divided by ``min_share``.
     """
     members = basket_members(sales)
     needed = max(min_baskets, math.ceil(Decimal(str(min_share)) * _basket_count(members)))
-    pairs = materialize(Cooccurrence(members, needed).pairs())
+    overlaps = Cooccurrence(members, needed)
+    pairs = materialize(overlaps.pairs())
+    found = [pairs.select(F.array("a", "b").alias("products"), F.col("shared").alias("baskets"))]
+    total = F.sum("baskets").alias("baskets")
+    growing = _pairs_with_rest(members.rows, pairs, overlaps.tasks)
+    while True:
+        can_grow = growing.where(F.size("rest") > 0)
+        merged = materialize(can_grow.groupBy("products", "rest").agg(total))
+        if merged.isEmpty():
+            break
+        grown = merged.select("*", F.posexplode("rest").alias("index", "item")).select(
+            F.array_append("products", F.col("item")).alias("products"),
+            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+            "baskets",
+        )
+        counted = grown.groupBy("products").agg(total)
+        frequent = ScratchTable(counted.where(F.col("baskets") >= needed))
+        found.append(frequent.rows)
+        growing = lookup_join(grown, frequent, ["products"], "left_semi")
+    sets = reduce(DataFrame.unionByName, found)
+    return sets.select("products", F.size("products").alias("set_size"), "baskets")
+
+
+def _pairs_with_rest(members: DataFrame, pairs: DataFrame, tasks: int) -> DataFrame:
+    """A basket's frequent pairs, each with its later products that pair frequently with both."""
     partners = ScratchTable(
         pairs.select(F.explode(F.array("a", "b")).alias("item"), "b")
         .groupBy("item")
-        .agg(F.collect_list(F.nullif("b", "item")).alias("later"))
+        .agg(F.sort_array(F.collect_list(F.nullif("b", "item"))).alias("later"))
     )
-    grown = F.array_append("products", F.col("item")).alias("products")
-    total = F.sum("baskets").alias("baskets")
-
-    def with_next_item(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("item", F.explode("rest"))
-
-    def grow(rows: DataFrame) -> DataFrame:
-        return (
-            lookup_join(with_next_item(rows), partners, ["item"])
-            .select(grown, F.array_intersect("rest", "later").alias("rest"), "baskets")
-            .where(F.size("rest") > 0)
-            .groupBy("products", "rest")
-            .agg(total)
-        )
-
-    baskets = (
+    rows = (
         lookup_join(members, partners, ["item"], "left_semi")
+        .repartition(tasks, "group")
         .groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .withColumns({"products": F.slice("rest", 1, 0), "baskets": F.lit(1)})
+        .agg(F.collect_list("item").alias("rest"))
+        .select(F.slice("rest", 1, 0).alias("products"), "rest")
     )
-    found = [pairs.select(F.array("a", "b").alias("products"), F.col("shared").alias("baskets"))]
-    open_sets = materialize(grow(grow(baskets)))
-    while not open_sets.isEmpty():
-        counted = with_next_item(open_sets).groupBy(grown).agg(total)
-        frequent = ScratchTable(counted.where(F.col("baskets") >= needed))
-        found.append(frequent.rows)
-        open_sets = materialize(lookup_join(grow(open_sets), frequent, ["products"], "left_semi"))
-    sets = reduce(DataFrame.unionByName, found)
-    return sets.select("products", F.size("products").alias("set_size"), "baskets")
+    for _ in range(2):
+        started = rows.where(F.size("rest") > 1).withColumn("item", F.explode("rest"))
+        rows = lookup_join(started, partners, ["item"], costly_facts=True)
+        rows = with_column_once(rows, "rest", F.array_intersect("later", "rest"))
+        rows = rows.select(F.array_append("products", F.col("item")).alias("products"), "rest")
+    return rows.withColumn("baskets", F.lit(1))
 
 
 def product_families(
@@ -100,7 +108,7 @@ def product_families(
     """
     members = basket_members(sales)
     links = Cooccurrence(members, min_baskets).pairs().where(jaccard() >= min_similarity)
-    products = members.select(F.col("item").alias("node")).distinct()
+    products = members.rows.select(F.col("item").alias("node")).distinct()
     return products.join(connected_components(links), "node", "left").select(
         F.col("node").alias("stock_code"),
         F.coalesce("component", "node").alias("family"),
@@ -124,6 +132,6 @@ def similar_products(items: DataFrame, k: int = 5) -> DataFrame:
     ``items`` is the output of ``flatten_orders``. A buyer is a name with a positive quantity.
     """
     bought = items.where(F.col("quantity") > 0).select("customer_name", "product_id")
-    members = materialize(bought.dropna().distinct().toDF("group", "item"))
+    members = ScratchTable(bought.dropna().distinct().toDF("group", "item"))
     similar = Cooccurrence(members).most_similar(k)
     return similar.toDF("product_id", "place", "similar_id", "shared_buyers", "similarity")

@@ -65,7 +65,8 @@ def customer_profile(sales: DataFrame) -> DataFrame:
     A customer has one row per tied top product, or one with a null product if no line of theirs
     has a quantity. The totals repeat on tied rows and must not be summed.
     """
-    return avg_order_value(sales).join(top_products(sales), "customer_id", "left").select(
+    joined = avg_order_value(sales).join(top_products(sales), "customer_id", "left")
+    return joined.select(
         "customer_id",
         "num_orders",
         F.col("stock_code").alias("top_product"),

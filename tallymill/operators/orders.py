@@ -63,6 +63,9 @@ def customer_product_pivot(
     key = F.coalesce(F.concat(F.lit("x"), F.hex("product_id")), F.lit("none"))
     return (
         cells.withColumn("key", key)
+        # Both steps of the pivot share this shuffle. A name has at most one row per column.
+        .where(F.col("key").isin(keys))
+        .repartition("customer_name")
         .groupBy("customer_name")
         .pivot("key", keys)
         .sum("units")
@@ -163,7 +166,10 @@ def nest_invoices(sales: DataFrame) -> DataFrame:
         sales.groupBy(
             F.col("invoice_no").alias("order_id"),
             F.col("customer_id").cast("string").alias("customer_name"),
-            *("stock_code", "description", "quantity", "unit_price"),
+            "stock_code",
+            "description",
+            "quantity",
+            "unit_price",
         )
         .agg(
             F.count("*").cast("int").alias("copies"),

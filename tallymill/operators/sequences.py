@@ -11,7 +11,7 @@ from tallymill.operators.customers import spend
 from tallymill.operators.sales import dated, is_cancellation, is_sale, with_time_and_amounts
 from tallymill.plans import ordered
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.scratch import materialize
+from tallymill.plans.scratch import ScratchTable
 from tallymill.sources.schemas import quoted
 
 # The order of a customer's lines. What follows the time only makes ties reproducible.
@@ -31,21 +31,25 @@ def _days_since(earlier: str, later: str) -> Column:
     return F.zeroifnull(days_between(F.col(earlier), F.col(later)))
 
 
-def _number_lines(sales: DataFrame, **more: ordered.Measure) -> DataFrame:
+def _number_lines(sales: DataFrame | ScratchTable, **more: ordered.Measure) -> DataFrame:
     numbered = ordered.ordered_scan(
         sales,
         by=["customer_id"],
         order=LINE_ORDER,
-        order_number=ordered.dense_rank(),
         last_order=ordered.previous("invoice_ts"),
         **more,
+        order_number=ordered.dense_rank(),
+    )
+    return numbered.select(
+        *map(quoted, numbered.drop("last_order", *more, "order_number").columns),
+        F.col("order_number").cast("int"),
+        "last_order",
+        _days_since("last_order", "invoice_ts").alias("days_since_last_order"),
+        *more,
     )
-    gap = _days_since("last_order", "invoice_ts").alias("days_since_last_order")
-    columns = map(quoted, sales.columns)
-    return numbered.select(*columns, F.col("order_number").cast("int"), "last_order", gap, *more)
 
 
-def order_sequence(sales: DataFrame) -> DataFrame:
+def order_sequence(sales: DataFrame | ScratchTable) -> DataFrame:
     """Add ``order_number``, ``last_order`` and ``days_since_last_order`` to every line.
 
     ``order_number`` counts a customer's distinct times, so two invoices of one minute share it.
@@ -64,7 +68,7 @@ def first_last_product(sales: DataFrame) -> DataFrame:
     )
 
 
-def purchase_history(sales: DataFrame) -> DataFrame:
+def purchase_history(sales: DataFrame | ScratchTable) -> DataFrame:
     """``order_sequence`` with the customer's first and last product on every line."""
     return _number_lines(
         sales, first_product=ordered.first("stock_code"), last_product=ordered.last("stock_code")
@@ -77,7 +81,7 @@ def invoice_sequence(sales: DataFrame, recent_days: int = 90) -> DataFrame:
     Recent spend covers the invoice's whole calendar day and the days before it. It is summed over
     one row per customer and day.
     """
-    invoices = materialize(
+    invoices = ScratchTable(
         dated(sales)
         .groupBy("customer_id", "invoice_no")
         .agg(
@@ -88,18 +92,19 @@ def invoice_sequence(sales: DataFrame, recent_days: int = 90) -> DataFrame:
     )
     recent = Window.partitionBy("customer_id").orderBy("day").rangeBetween(1 - recent_days, 0)
     days = (
-        invoices.groupBy("customer_id", "day")
+        invoices.rows.groupBy("customer_id", "day")
         .agg(F.sum("order_amount").alias("spent"))
         .select("customer_id", "day", F.sum("spent").over(recent).alias("recent_spend"))
     )
-    return ordered.ordered_scan(
-        lookup_join(invoices, days, ["customer_id", "day"]),
+    numbered = ordered.ordered_scan(
+        invoices,
         by=["customer_id"],
         order=["order_ts", "invoice_no"],
         order_number=ordered.row_number(),
         last_order=ordered.previous("order_ts"),
         running_spend=ordered.running_sum("order_amount"),
-    ).select(
+    )
+    return lookup_join(numbered, days, ["customer_id", "day"], costly_facts=True).select(
         "customer_id",
         "invoice_no",
         "order_ts",

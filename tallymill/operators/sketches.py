@@ -72,6 +72,8 @@ def frequent_words(
             F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
             F.count("*").alias("words"),
         )
+        # Unlike an ungrouped aggregate, this gives no row when there is no sketch to combine.
+        .groupBy(F.lit("all"))
         .agg(top.alias("top"), F.sum("words").alias("total_words"))
         .select(F.inline("top").alias("word", "count_estimate"), "total_words")
         .where(F.col("count_estimate") >= 0.75 * share * F.col("total_words"))
@@ -121,16 +123,19 @@ def order_amount_quantiles(
     sales: DataFrame, percentiles: Sequence[int] = ORDER_AMOUNT_PERCENTILES
 ) -> DataFrame:
     """Percentiles of invoice totals per month and, under a null month, overall."""
+    estimate = F.get("quantiles", "index").alias("amount_estimate")
     return (
         dated(sales)
         .groupBy("invoice_no", "customer_id")
-        .agg(spend(round_lines=False).cast("double").alias("total"), F.min("invoice_ts").alias("ts"))
+        .agg(
+            spend(round_lines=False).cast("double").alias("total"),
+            utc_month(F.min("invoice_ts")).alias("order_month"),
+        )
         .where(F.col("total").isNotNull())
-        .withColumn("order_month", utc_month(F.col("ts")))
         .rollup("order_month")
         .agg(F.count("*").alias("invoices"), _quantiles("total", percentiles))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("index", "pct"))
-        .select("order_month", "pct", "invoices", F.get("quantiles", "index").alias("amount_estimate"))
+        .select("order_month", "pct", "invoices", estimate)
     )
 
 
@@ -138,7 +143,7 @@ def temperature_quantiles(
     readings: DataFrame, percentiles: Sequence[int] = TEMPERATURE_PERCENTILES
 ) -> DataFrame:
     """Each sensor's temperature percentiles, in columns named like ``p05``."""
-    columns = [F.get("quantiles", i).alias(f"p{percent:02}") for i, percent in enumerate(percentiles)]
+    columns = [F.get("quantiles", i).alias(f"p{pct:02}") for i, pct in enumerate(percentiles)]
     return (
         readings.where(F.col("temperature").isNotNull())
         .groupBy("sensor_id")

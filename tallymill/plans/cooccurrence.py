@@ -18,18 +18,11 @@ from pyspark.sql import functions as F
 from tallymill.plans.graphs import both_ways
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.kernels import sparse_gram
+from tallymill.plans.limits import CHUNK_ITEMS
 from tallymill.plans.scratch import ScratchTable, materialize
-from tallymill.session import shuffle_partitions
-
-CHUNK_ITEMS_SETTING = "spark.tallymill.chunkItems"
-DEFAULT_CHUNK_ITEMS = 1024
 
 _MOST_GIANTS = 4
-
-
-def chunk_items(frame: DataFrame) -> int:
-    """About how many items of one group may be collected into one array."""
-    return int(frame.sparkSession.conf.get(CHUNK_ITEMS_SETTING, str(DEFAULT_CHUNK_ITEMS)))
+_MEMBER_BYTES_PER_TASK = 128 * 1024
 
 
 class Cooccurrence:
@@ -39,11 +32,13 @@ class Cooccurrence:
     Only items in at least ``min_shared`` groups take part.
     """
 
-    def __init__(self, members: DataFrame, min_shared: int = 1):
+    def __init__(self, table: ScratchTable, min_shared: int = 1):
+        members = table.rows
         self._min_shared = min_shared
+        self.tasks = table.task_count(_MEMBER_BYTES_PER_TASK)
         self._large = ScratchTable(
             members.groupBy("group")
-            .agg(F.ceil(F.count("*") / chunk_items(members)).alias("chunks"))
+            .agg(F.ceil(F.count("*") / CHUNK_ITEMS.of(members.sparkSession)).alias("chunks"))
             .where(F.col("chunks") > 1)
         )
         largest = self._large.rows.orderBy(F.desc("chunks"), "group").take(_MOST_GIANTS + 1)
@@ -55,9 +50,10 @@ class Cooccurrence:
         self._ordinary = members.where(~F.col("group").isin(giants))
 
         bits = [F.when(F.col("group") == giant, 1 << i) for i, giant in enumerate(giants)]
+        mask = F.bit_or(F.coalesce(*bits, F.lit(0)))
         self._items = ScratchTable(
             members.groupBy("item")
-            .agg(F.count("*").alias("groups"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("giants"))
+            .agg(F.count("*").alias("groups"), mask.alias("giants"))
             .where(F.col("groups") >= min_shared)
             .withColumn("id", F.monotonically_increasing_id())
         )
@@ -161,10 +157,8 @@ class Cooccurrence:
         if self._min_shared > 1:
             members = lookup_join(members, self._items, ["item"], "left_semi")
         items = F.collect_list("item").alias("left")
-        # The product is far more work than its input suggests, so the tasks are not coalesced.
-        tasks = shuffle_partitions(members.sparkSession)
         if not self._needs_chunks:
-            lists = members.repartition(tasks, "group").groupBy("group").agg(items)
+            lists = members.repartition(self.tasks, "group").groupBy("group").agg(items)
             return lists.select("left", F.col("left").alias("right"))
 
         halves = (
@@ -176,13 +170,14 @@ class Cooccurrence:
         )
         mirrored = halves.selectExpr("group", "column AS row", "row AS column", "left AS right")
         tiles = halves.join(mirrored, ["group", "row", "column"])
-        return tiles.repartition(tasks, "group", "row", "column").select("left", "right")
+        return tiles.repartition(self.tasks, "group", "row", "column").select("left", "right")
 
     def _describe(self, pairs: DataFrame) -> DataFrame:
         """Add what is known of both items, and ``shared``, which includes the giants."""
         for side in "ab":
             facts = [F.col(name).alias(f"{side}_{name}") for name in ("id", "groups", "giants")]
-            pairs = lookup_join(pairs, self._items.select(F.col("item").alias(side), *facts), [side])
+            described = self._items.select(F.col("item").alias(side), *facts)
+            pairs = lookup_join(pairs, described, [side], costly_facts=True)
         shared_giants = F.bit_count(F.col("a_giants").bitwiseAND(F.col("b_giants")))
         return pairs.withColumn("shared", F.col("ordinary") + shared_giants)
 

@@ -1,4 +1,4 @@
-"""Keeping costly per-row work parallel, and done only once."""
+"""Keeping Spark from repeating costly per-row work."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column whose expression is evaluated once per row, however it is used later.
 
-    Catalyst copies a projected expression into every filter that mentions it, which would parse
-    the same line or date several times. It does not look through a generator.
+    Catalyst copies a projected expression into every filter that mentions it, including those it
+    adds before an ``explode``, and would parse a line several times. It stops at a generator.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
 
@@ -16,9 +16,3 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 def where_present(frame: DataFrame, column: str) -> DataFrame:
     """Drop the rows in which a parsed column is null, without parsing it a second time."""
     return with_column_once(frame, column, F.col(column)).where(F.col(column).isNotNull())
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a file scan that has fewer splits than there are cores among all of them."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

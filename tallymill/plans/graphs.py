@@ -68,7 +68,7 @@ def page_rank(
     power iteration needs. The variant of Chronopoulos and Gear takes one pass per step.
     """
 
-    def with_product(vector: ScratchTable, columns: dict[str, Column], value: Column) -> ScratchTable:
+    def multiply(vector: ScratchTable, columns: dict[str, Column], value: Column) -> ScratchTable:
         """Store ``columns`` beside ``received``, which is W times ``value``."""
         own = vector.rows.select("id", *(column.alias(name) for name, column in columns.items()))
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in [*columns, "received"]]
@@ -82,13 +82,13 @@ def page_rank(
     scaled_image = residual - damping * F.col("received")
 
     # A node without edges counts as having weight 1: it keeps just the share that all nodes get.
-    state = with_product(ScratchTable(nodes.select("id")), {}, F.lit(1.0))
+    state = multiply(ScratchTable(nodes.select("id")), {}, F.lit(1.0))
     total_weight = F.coalesce(F.nullifzero("received"), F.lit(1.0))
     columns = dict.fromkeys(["x", "direction", "image"], F.lit(0.0))
     columns |= {"weight": total_weight, "residual": F.lit(1.0)}
     last_energy, step = float("inf"), 1.0
     for _ in range(_MOST_PASSES):
-        state = with_product(state, columns, columns["residual"] / columns["weight"])
+        state = multiply(state, columns, columns["residual"] / columns["weight"])
         error, energy, curvature, total = state.rows.agg(
             F.max(F.abs(residual)),
             F.sum(residual * scaled),

@@ -2,70 +2,61 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.plans.scratch import ScratchTable
+from tallymill.plans.limits import BROADCAST_BYTES, MIN_SLICE_ROWS, SAMPLES_PER_SLICE
+from tallymill.plans.scratch import ScratchTable, materialize, stored
 from tallymill.session import shuffle_partitions
 
-BROADCAST_BYTES_SETTING = "spark.tallymill.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
-
-_TRACKED_KEYS_PER_PARTITION = 16
-_MOST_TRACKED_KEYS = 100_000
 _STREAM_SALTS = 32
 
 
 def fits_broadcast(table: ScratchTable) -> bool:
     """Whether a stored table's measured size allows sending it to every executor."""
-    return table.size_in_bytes() <= _broadcast_limit(table.rows.sparkSession)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return table.size_in_bytes() <= BROADCAST_BYTES.of(table.rows.sparkSession)
 
 
 def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill half a shuffle partition or more.
+    """Hashes of the keys that, going by a sample, would each fill half a shuffle partition.
 
-    They come from a frequent-items sketch, so this is one pass without a shuffle of the keys.
+    There are at most twice as many as partitions.
     """
-    partitions = shuffle_partitions(facts.sparkSession)
-    tracked = min(_TRACKED_KEYS_PER_PARTITION * partitions, _MOST_TRACKED_KEYS)
-    frequent = (
-        facts.select(F.xxhash64(*keys).alias("key"))
-        .agg(
-            F.expr(f"approx_top_k(key, {tracked}, {tracked})").alias("top"),
-            F.count("*").alias("total"),
-        )
-        .select(F.inline("top"), "total")
-        .where(F.col("count") >= F.col("total") / (2 * partitions))
-    )
-    return [row["item"] for row in frequent.collect()]
+    spark = facts.sparkSession
+    sample = facts.sample(min(1.0, SAMPLES_PER_SLICE / MIN_SLICE_ROWS.of(spark)), seed=0)
+    counts = ScratchTable(sample.groupBy(F.xxhash64(*keys).alias("key")).count())
+    least = counts.rows.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(spark))
+    hot = [row.key for row in counts.rows.where(F.col("count") >= least).collect()]
+    counts.discard()
+    return hot
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame | ScratchTable, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame | ScratchTable,
+    keys: Sequence[str],
+    how: str = "inner",
+    costly_facts: bool = False,
 ) -> DataFrame:
-    """Join ``facts`` to a table that has at most one row per key, without a straggler task.
+    """Join ``facts`` to a table that has one row, or a few, per key, without a straggler task.
 
     The lookup is stored and measured, and broadcast if it is small. Otherwise only its rows for
     the hot keys are broadcast, and the remaining facts take an ordinary, balanced shuffle. That
-    way reads ``facts`` three times, so pass a stored table rather than a long computation.
+    way reads ``facts`` three times, so ``costly_facts``, which are more than a scan, get stored.
 
     ``how`` is one of inner, left, left_semi and left_anti.
     """
-    keys = list(keys)
-    stored = lookup if isinstance(lookup, ScratchTable) else ScratchTable(lookup)
-    if fits_broadcast(stored):
-        return facts.join(F.broadcast(stored.rows), keys, how)
+    keys, lookup = list(keys), stored(lookup)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup.rows), keys, how)
 
+    facts = materialize(facts) if costly_facts else facts
     hot_hashes = hot_key_hashes(facts, keys)
     if not hot_hashes:
-        return facts.join(stored.rows, keys, how)
+        return facts.join(lookup.rows, keys, how)
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
-    hot = facts.where(is_hot).join(F.broadcast(stored.rows.where(is_hot)), keys, how)
-    return facts.where(~is_hot).join(stored.rows, keys, how).unionByName(hot)
+    hot = facts.where(is_hot).join(F.broadcast(lookup.rows.where(is_hot)), keys, how)
+    return facts.where(~is_hot).join(lookup.rows, keys, how).unionByName(hot)
 
 
 def stream_lookup_join(stream: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,9 +65,9 @@ def stream_lookup_join(stream: DataFrame, lookup: DataFrame, keys: Sequence[str]
     A stream's hot keys are not known in advance. A lookup too large to broadcast is therefore
     repeated a few times, and each arriving row picks one of the copies by its content.
     """
-    stored = ScratchTable(lookup)
-    if fits_broadcast(stored):
-        return stream.join(F.broadcast(stored.rows), list(keys))
-    copies = stored.rows.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
+    table = ScratchTable(lookup)
+    if fits_broadcast(table):
+        return stream.join(F.broadcast(table.rows), list(keys))
+    copies = table.rows.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
     salted = stream.withColumn("_salt", F.pmod(F.hash("*"), F.lit(_STREAM_SALTS)))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")

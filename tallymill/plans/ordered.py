@@ -19,16 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallymill.functions.numbers import add_present
-from tallymill.plans.scratch import materialize
+from tallymill.plans.limits import MIN_SLICE_ROWS, SAMPLES_PER_SLICE, task_count
+from tallymill.plans.scratch import ScratchTable, stored
 from tallymill.session import shuffle_partitions
 from tallymill.sources.schemas import quoted
 
-MIN_SLICE_ROWS_SETTING = "spark.tallymill.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
-
 _SLICES_PER_PARTITION = 4
 _MOST_SLICES = 50_000
-_SAMPLES_PER_SLICE = 20
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -48,31 +46,43 @@ class Measure(NamedTuple):
 
 
 def ordered_scan(
-    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], **measures: Measure
+    table: DataFrame | ScratchTable,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed over each group of ``by`` in the given order.
 
     The order is ascending with nulls first; negate a number to reverse it. Rows that tie on all
-    of it take an arbitrary but consistent order. An empty ``by`` makes the table one group.
+    of it take an arbitrary but consistent order. An empty ``by`` makes the table one group. The
+    input is read several times, so it is stored first unless it is stored already.
     """
+    rows = stored(table).rows
+    spark, kept = rows.sparkSession, [quoted(name) for name in rows.columns]
     group = list(by) or ["_all"]
+    # A row's place in its stored file is stable on retries, and lets cuts fall between copies.
     sort = ["_lead", *order[1:], "_row"]
-    # The row id lets a cut fall between identical rows. Storing it makes it stable on retries.
-    rows = materialize(
-        frame.withColumns({"_all": F.lit(0), "_row": F.monotonically_increasing_id()})
-    ).withColumn("_lead", _column(order[0]))
-    rows = rows.withColumns({"_key": F.struct(*group, *sort), "_hash": F.xxhash64(*group)})
+    rows = rows.withColumns(
+        {
+            "_lead": _column(order[0]),
+            "_row": F.xxhash64("_metadata.file_name", "_metadata.row_index"),
+            "_all": F.col("_metadata.row_index") >= 0,
+        }
+    ).withColumns({"_key": F.struct(*group, *sort), "_hash": F.xxhash64(*group)})
 
-    cuts = _sample_cuts(rows)
+    row_count = rows.count()
+    most_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
+    slice_rows = max(row_count // most_slices, MIN_SLICE_ROWS.of(spark))
+    cuts = _sample_cuts(rows, slice_rows) if row_count > slice_rows else []
     if not cuts:
         window = Window.partitionBy(*group).orderBy(*sort)
-        return _scan_slices(rows, window, measures).select(*map(quoted, frame.columns), *measures)
+        return _scan_slices(rows, window, measures).select(*kept, *measures)
 
     rows = _assign_slices(rows, cuts)
     # At most two summaries per cut, so their number is bounded whatever the size of the input.
     carries = F.broadcast(_carries(rows, group, measures))
     # Hashing would pile several slices on one task by chance, so they are dealt out in turn.
-    tasks = shuffle_partitions(frame.sparkSession)
+    tasks = task_count(spark, row_count, slice_rows)
     task = F.pmod(F.col("_hash") % tasks + F.zeroifnull("_slice"), F.lit(tasks)).cast("int")
     rows = rows.withColumn("_task", task).repartitionById(tasks, "_task")
     window = Window.partitionBy("_hash", "_task", *group, "_slice").orderBy(*sort)
@@ -84,7 +94,7 @@ def ordered_scan(
         _scan_slices(rows, window, measures)
         .withColumn("_group", F.struct(*group))
         .join(carries, ["_group", "_slice"], "left")
-        .select(*map(quoted, frame.columns), *combined)
+        .select(*kept, *combined)
     )
 
 
@@ -92,21 +102,15 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _sample_cuts(rows: DataFrame) -> list[Row]:
+def _sample_cuts(rows: DataFrame, slice_rows: int) -> list[Row]:
     """Sort keys, as JSON, that divide the oversized groups into slices of about equal size."""
-    spark = rows.sparkSession
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    row_count = rows.count()
-    slice_rows = max(row_count / slices, smallest)
-    if row_count <= slice_rows:
-        return []
+    samples = min(SAMPLES_PER_SLICE, slice_rows)
     place = F.row_number().over(Window.partitionBy("_hash").orderBy("_key"))
     return (
-        rows.sample(min(1.0, _SAMPLES_PER_SLICE / slice_rows), seed=0)
+        rows.sample(samples / slice_rows, seed=0)
         .withColumn("_place", place)
-        .where(F.col("_place") % max(1, min(_SAMPLES_PER_SLICE, int(slice_rows))) == 0)
-        .select("_hash", F.to_json("_key").alias("_key"))
+        .where(F.col("_place") % samples == 0)
+        .select("_hash", F.to_json("_key", _EXACT_TIMES).alias("_key"))
         .collect()
     )
 
@@ -114,17 +118,21 @@ def _sample_cuts(rows: DataFrame) -> list[Row]:
 def _assign_slices(rows: DataFrame, cuts: list[Row]) -> DataFrame:
     """Number the slices of the cut groups by binary search. Other groups have one slice: null."""
     listed = "[" + ",".join(cut["_key"] for cut in cuts) + "]"
-    points = F.sort_array(F.from_json(F.lit(listed), ArrayType(rows.schema["_key"].dataType)))
+    key_list = ArrayType(rows.schema["_key"].dataType)
+    points = F.sort_array(F.from_json(F.lit(listed), key_list, _EXACT_TIMES))
     strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
         reached = F.get(points, passed + stride - 1) <= F.col("_key")
         return F.when(reached, passed + stride).otherwise(passed)
 
-    is_cut = F.col("_hash").isin(list({cut["_hash"] for cut in cuts}))
-    return rows.withColumns(
-        {"_is_cut": is_cut, "_slice": F.when(is_cut, F.aggregate(strides, F.lit(0), advance))}
-    ).withColumn("_at_cut", F.get(points, F.col("_slice"))["_lead"].eqNullSafe(F.col("_lead")))
+    is_cut = F.col("_is_cut")
+    return (
+        rows.withColumn("_is_cut", F.col("_hash").isin(list({cut["_hash"] for cut in cuts})))
+        .withColumn("_key", F.when(is_cut, F.col("_key")))
+        .withColumn("_slice", F.when(is_cut, F.aggregate(strides, F.lit(0), advance)))
+        .withColumn("_at_cut", F.get(points, F.col("_slice"))["_lead"].eqNullSafe(F.col("_lead")))
+    )
 
 
 def _scan_slices(rows: DataFrame, window: WindowSpec, measures: dict[str, Measure]) -> DataFrame:

@@ -14,6 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tallymill.plans.limits import task_count
 from tallymill.sources.filesystem import OwnFolder, size_in_bytes
 
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
@@ -77,11 +78,20 @@ class ScratchTable:
         """The size of the stored files."""
         return size_in_bytes(self._spark, self._folder.path)
 
+    def task_count(self, bytes_per_task: int) -> int:
+        """Enough tasks for work that is far heavier than the size of its input suggests."""
+        return task_count(self._spark, self.size_in_bytes(), bytes_per_task)
+
     def discard(self) -> None:
         """Free the space early, as loops do with the table of the previous pass."""
         self._folder.remove()
 
 
+def stored(table: DataFrame | ScratchTable) -> ScratchTable:
+    """Store a DataFrame; pass a table that is stored already through."""
+    return table if isinstance(table, ScratchTable) else ScratchTable(table)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame now, so that several later steps can share the result."""
     return ScratchTable(frame).rows

@@ -1,6 +1,5 @@
 """What the queries share: inputs, output types, and fragments of their SQL."""
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.sales import clean_sales
 from tallymill.operators.sensors import sensor_readings
+from tallymill.plans.limits import task_count
 from tallymill.plans.scratch import temporary_path
-from tallymill.session import shuffle_partitions
 from tallymill.sources.filesystem import size_in_bytes
 from tallymill.sources.tables import read_table, table_path
 from tallymill.streaming.runner import StreamOptions
@@ -43,16 +42,11 @@ def as_files(table: DataFrame, write: Callable[[DataFrame, str], None]) -> Itera
         yield path
 
 
-def state_partitions(spark: SparkSession, data_dir: str, table: str) -> int:
-    """As many state partitions as the table's size calls for, up to the session's limit."""
-    size = size_in_bytes(spark, table_path(data_dir, table))
-    wanted = max(1, math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION))
-    return min(wanted, shuffle_partitions(spark))
-
-
 def single_run(spark: SparkSession, data_dir: str, table: str) -> StreamOptions:
     """Options for a stateful stream that reads one table and then ends."""
-    return StreamOptions(until_done=True, state_partitions=state_partitions(spark, data_dir, table))
+    size = size_in_bytes(spark, table_path(data_dir, table))
+    partitions = task_count(spark, size, _INPUT_BYTES_PER_STATE_PARTITION)
+    return StreamOptions(until_done=True, state_partitions=partitions)
 
 
 def words_sql(text: str, pattern: str = "[a-z0-9]+") -> str:

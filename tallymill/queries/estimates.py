@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.models.lookalikes import similar_customers
 from tallymill.operators import sketches
 from tallymill.operators.sensors import with_finite_temperature
-from tallymill.plans.evaluation import spread
 from tallymill.plans.scratch import scratch_path
 from tallymill.queries.common import stored_sales
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_spread, read_table
 from tallymill.sources.writers import write_table
 
 
 def approx_unique_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per file, and estimate from them each vocabulary and that of the corpus."""
-    per_file = sketches.vocabulary_sketches(spread(read_table(spark, data_dir, "corpus_lines")))
+    per_file = sketches.vocabulary_sketches(read_spread(spark, data_dir, "corpus_lines"))
     return sketches.vocabulary_estimates(write_table(per_file, scratch_path(spark, "sketches")))
 
 

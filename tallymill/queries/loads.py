@@ -15,7 +15,7 @@ from tallymill.queries.common import (
     with_doubles,
 )
 from tallymill.sources.schemas import INVOICE_HEADERS, INVOICE_NAMES
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_spread
 from tallymill.streaming.products import start_product_summary
 from tallymill.streaming.replay import WITHOUT_PAUSE, Replay
 
@@ -71,7 +71,7 @@ accepted AS (
 
 def invoice_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw retail lines, and list the typed table and the quarantine together."""
-    lines = read_table(spark, data_dir, "invoice_drops")
+    lines = read_spread(spark, data_dir, "invoice_drops")
     stored = loads.load_invoices(lines, scratch_path(spark, "invoices"))
     return stored.select("line_id", "status", *INVOICE_NAMES)
 
@@ -83,14 +83,14 @@ SELECT line_id, if(fields IS NULL, 'rejected', 'loaded') AS status,
     numbers[6]::DOUBLE AS unit_price,
     try_cast(split_part(numbers[7], '.', 1) AS BIGINT) AS customer_id, fields[8] AS country
 FROM (
-    SELECT *, [if(trim(f) SIMILAR TO '[+-]?[0-9]+(\.[0-9]+)?', trim(f), NULL) FOR f IN fields] AS numbers
+    SELECT *, [if(f SIMILAR TO ' *[+-]?\d+(\.\d+)? *', trim(f), NULL) FOR f IN fields] AS numbers
     FROM split
 )"""
 
 
 def invoice_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each raw retail file, and over all of them."""
-    return schema_discovery.invoice_column_types(read_table(spark, data_dir, "invoice_drops"))
+    return schema_discovery.invoice_column_types(read_spread(spark, data_dir, "invoice_drops"))
 
 
 INVOICE_COLUMN_TYPES_SQL = rf"""{_WITH_FIELDS},
@@ -117,7 +117,7 @@ FROM judged"""
 
 def order_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw order lines, and list the nested table and the quarantine together."""
-    lines = read_table(spark, data_dir, "order_drops")
+    lines = read_spread(spark, data_dir, "order_drops")
     units = F.aggregate("products.quantity", F.lit(None).cast("bigint"), add_present)
     return loads.load_orders(lines, scratch_path(spark, "orders")).select(
         "line_id",
@@ -136,7 +136,7 @@ FROM parsed"""
 
 def order_json_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of the raw orders and their products, with the types it takes."""
-    return schema_discovery.order_field_types(read_table(spark, data_dir, "order_drops"))
+    return schema_discovery.order_field_types(read_spread(spark, data_dir, "order_drops"))
 
 
 ORDER_FIELD_TYPES_SQL = f"""
@@ -153,7 +153,8 @@ holders AS (
 )
 SELECT field_path,
     CASE WHEN kind = 'VARCHAR' THEN 'string'
-        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END AS json_type,
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind) END AS json_type,
     count(*) AS value_count, count(DISTINCT line_id) AS line_count, min(batch_no) AS first_batch_no
 FROM fields GROUP BY ALL"""
 
@@ -161,8 +162,8 @@ FROM fields GROUP BY ALL"""
 def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the shop's orders, merge the raw order lines into them and list the outcome."""
     store = loads.OrderStore(spark, scratch_path(spark, "order-store"))
-    store.initialise(read_table(spark, data_dir, "shop_orders"))
-    store.merge(read_table(spark, data_dir, "order_drops"))
+    store.initialise(read_spread(spark, data_dir, "shop_orders"))
+    store.merge(read_spread(spark, data_dir, "order_drops"))
     item_count = F.array_size("products").alias("item_count")
     return store.orders().select(*_ORDER_HEAD, item_count, "origin")
 
@@ -179,7 +180,7 @@ FROM latest"""
 
 def product_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw order lines in delivery order into a summary per product."""
-    with Replay(read_table(spark, data_dir, "order_drops"), _DELIVERIES_PER_STEP) as replay:
+    with Replay(read_spread(spark, data_dir, "order_drops"), _DELIVERIES_PER_STEP) as replay:
         path = scratch_path(spark, "product-stream")
         return with_doubles(replay.run(start_product_summary(replay.stream, path, WITHOUT_PAUSE)))
 

@@ -11,9 +11,8 @@ from tallymill.models.demand import demand_forecast
 from tallymill.models.recommendations import recommend_products
 from tallymill.models.repeat_purchase import repeat_purchase_chances
 from tallymill.models.temperature import temperature_forecast
-from tallymill.plans.evaluation import spread
 from tallymill.queries.common import stored_readings, stored_sales, with_doubles
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_spread
 
 # Where the history ends and the held-back period begins.
 CUSTOMER_CUTOFF = date(2024, 4, 1)
@@ -49,4 +48,4 @@ def sensor_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 
 def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's mix of topics, with every topic's leading words."""
-    return topics.corpus_topics(spread(read_table(spark, data_dir, "corpus_lines")))
+    return topics.corpus_topics(read_spread(spark, data_dir, "corpus_lines"))

@@ -12,7 +12,7 @@ from tallymill.plans.scratch import scratch_path
 from tallymill.queries.common import WITH_SALES, as_files, average_sql, stored_sales, with_doubles
 from tallymill.sources.readers import read_csv, read_json
 from tallymill.sources.schemas import INVOICE_SCHEMA, ORDER_SCHEMA
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_spread, read_table
 from tallymill.sources.writers import write_invoice_csv
 
 _PROFILE_SCHEMA = (
@@ -34,15 +34,15 @@ def run_csv_job(
     """Export ``invoice_lines`` as CSV, run a retail job on the files and read its output back."""
     output = scratch_path(spark, "retail-output")
     # Stored text may hold line breaks. Both folders are many part files, so tasks stay small.
-    with as_files(read_table(spark, data_dir, "invoice_lines"), write_invoice_csv) as source:
+    with as_files(read_spread(spark, data_dir, "invoice_lines"), write_invoice_csv) as source:
         job(spark, source, **{output_name: output}, files=FileOptions(multi_line=True))
     return read_csv(spark, output, schema, multiLine=True)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned sales as a table and return it."""
-    table = scratch_path(spark, "sales")
-    return with_doubles(jobs.publish_sales(stored_sales(spark, data_dir), table))
+    cleaned = sales.clean_sales(read_spread(spark, data_dir, "invoice_lines"))
+    return with_doubles(jobs.publish_sales(cleaned, scratch_path(spark, "sales")))
 
 
 CLEAN_SALES_SQL = f"""{WITH_SALES}
@@ -139,7 +139,8 @@ def _customer_first(lines: DataFrame) -> DataFrame:
 
 
 def _history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_sales(spark, data_dir).drop("batch_no", "line_amount")
+    lines = read_spread(spark, data_dir, "invoice_lines")
+    return sales.clean_sales(lines).drop("batch_no", "line_amount")
 
 
 def order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tallymill.queries.common import (
 from tallymill.queries.sensors import STATISTICS_CTES, WITH_STATISTICS
 from tallymill.sources.parsing import parse_sensor_lines
 from tallymill.sources.readers import stream_sensor_files
-from tallymill.sources.tables import read_table, stream_table
+from tallymill.sources.tables import read_spread, read_table, stream_table
 from tallymill.sources.writers import write_sensor_json, write_text
 from tallymill.streaming import alerts, sensors
 from tallymill.streaming.late_data import replay_tumbling_stats
@@ -45,7 +45,7 @@ arrivals AS (
 
 def _over_json_files(spark: SparkSession, data_dir: str, start: _Start, name: str) -> DataFrame:
     options = single_run(spark, data_dir, "sensor_readings")
-    with as_files(read_table(spark, data_dir, "sensor_readings"), write_sensor_json) as source:
+    with as_files(read_spread(spark, data_dir, "sensor_readings"), write_sensor_json) as source:
         raw = stream_sensor_files(spark, source)
         return start(raw, scratch_path(spark, "sensor-stream"), options).publish_as(name).result()
 
@@ -86,8 +86,8 @@ def sensor_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three statistics streams together on the raw files, and list their tables."""
     options = single_run(spark, data_dir, "sensor_drops")
     with (
-        as_files(read_table(spark, data_dir, "sensor_drops"), write_text) as source,
-        SensorMonitor(spark, source, scratch_path(spark, "monitor"), options) as monitor,
+        as_files(read_spread(spark, data_dir, "sensor_drops"), write_text) as source,
+        SensorMonitor(spark, source, scratch_path(spark, "monitor"), options, "monitor") as monitor,
     ):
         monitor.wait()
 

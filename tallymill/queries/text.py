@@ -7,12 +7,11 @@ from tallymill.functions.words import UNICODE_WORD_PATTERN
 from tallymill.jobs import text as jobs
 from tallymill.jobs.refresh import WordTotals
 from tallymill.operators import text, vocabulary
-from tallymill.plans.evaluation import spread
 from tallymill.plans.scratch import scratch_path
 from tallymill.queries.common import as_files, words_sql
 from tallymill.sources.parsing import count_records
 from tallymill.sources.readers import read_counts, stream_text
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import read_spread, read_table
 from tallymill.sources.writers import write_text
 from tallymill.streaming.runner import UNTIL_DONE
 from tallymill.streaming.words import start_word_counts
@@ -26,7 +25,7 @@ tokens AS (
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "corpus_lines"))
+    return read_spread(spark, data_dir, "corpus_lines")
 
 
 def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ CORPUS_TOKENS_SQL = f"{_WITH_WORDS} SELECT line_id, place, word FROM tokens"
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word occurrence in whole documents, with its place in the document."""
-    documents = spread(read_table(spark, data_dir, "documents"))
+    documents = read_spread(spark, data_dir, "documents")
     return text.tokenize(documents, "text").select("doc_id", "place", "word")
 
 
@@ -170,7 +169,7 @@ def word_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the partial counts as totals, then add the words of the corpus files to them."""
     totals = WordTotals(spark, scratch_path(spark, "word-totals"))
     totals.initialise(count_records(read_table(spark, data_dir, "count_lines")))
-    totals.refresh(read_table(spark, data_dir, "corpus_lines"))
+    totals.refresh(_corpus(spark, data_dir))
     return totals.read()
 
 
@@ -211,7 +210,7 @@ LEFT JOIN per_file USING (file_name) GROUP BY ALL"""
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 20 words and the totals of each language, with accented words kept whole."""
-    documents = spread(read_table(spark, data_dir, "documents"))
+    documents = read_spread(spark, data_dir, "documents")
     return vocabulary.top_words_by_group(documents, "lang", "text")
 
 

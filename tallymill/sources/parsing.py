@@ -105,15 +105,17 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_sensor_lines(lines: DataFrame) -> DataFrame:
+def parse_sensor_lines(lines: DataFrame, any_id: bool = False) -> DataFrame:
     """Add ``well_formed``, ``sensor_id``, ``temperature`` and the unparsed ``reading_time``.
 
-    A line is well formed if it is one JSON object. Values of the wrong type become null.
+    A line is well formed if it is one JSON object. Values of the wrong type become null, except
+    that ``any_id`` keeps a sensor id of another type, such as a number, as text.
     """
     document = F.col("document")
+    sensor = json.member(document, "sensor_id")
     columns = {
         "well_formed": document.isNotNull(),
-        "sensor_id": json.string_value(json.member(document, "sensor_id")),
+        "sensor_id": sensor.try_cast("string") if any_id else json.string_value(sensor),
         "temperature": json.number_value(json.member(document, "temperature")),
         "reading_time": json.string_value(json.member(document, "timestamp")),
     }

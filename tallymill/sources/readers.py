@@ -8,8 +8,15 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, Str
 
 from tallymill.functions.numbers import whole_part
 from tallymill.functions.words import is_blank
+from tallymill.plans.evaluation import with_column_once
 from tallymill.sources.parsing import count_records, parse_sensor_lines
-from tallymill.sources.schemas import INVOICE_HEADERS, INVOICE_SCHEMA, ORDER_SCHEMA, quoted
+from tallymill.sources.schemas import (
+    INVOICE_HEADERS,
+    INVOICE_SCHEMA,
+    ORDER_SCHEMA,
+    SENSOR_JSON_SCHEMA,
+    quoted,
+)
 
 # Quotes inside a field are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"header": True, "escape": '"', "timeZone": "UTC"}
@@ -98,7 +105,8 @@ def read_orders(spark: SparkSession, path: str, infer_schema: bool = False) -> D
             .select(F.inline(F.array(parsed)))
             .withColumn("customer_name", F.coalesce("customer_name", "other_name"))
         )
-    return raw.select(*_fields(F.col, raw.schema, StructType.fromDDL(ORDER_SCHEMA)))
+    orders = raw.select(*_fields(F.col, raw.schema, StructType.fromDDL(ORDER_SCHEMA)))
+    return with_column_once(orders, "products", F.col("products"))
 
 
 def _fields(get: Callable[[str], Column], found: StructType, wanted: StructType) -> list[Column]:
@@ -127,11 +135,8 @@ def _convert(value: Column, found: DataType, wanted: DataType) -> Column:
 
 
 def read_sensor_files(spark: SparkSession, path: str) -> DataFrame:
-    """Sensor files as ``sensor_id, temperature, reading_time``.
-
-    A value of the wrong type is null, and so are all three if a line is not one JSON object.
-    """
-    return parse_sensor_lines(read_text(spark, path)).select(*_RAW_READING)
+    """Sensor files as ``sensor_id, temperature, reading_time``. Unreadable values are null."""
+    return read_json(spark, path, SENSOR_JSON_SCHEMA).toDF(*_RAW_READING)
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_step: int | None = None) -> DataFrame:
@@ -147,11 +152,15 @@ def stream_json(
     return _stream(spark, files_per_step).schema(schema).json(folder)
 
 
-def stream_sensor_files(
-    spark: SparkSession, folder: str, files_per_step: int | None = None
-) -> DataFrame:
-    """The sensor files that arrive in a folder, read like ``read_sensor_files``."""
-    return parse_sensor_lines(stream_text(spark, folder, files_per_step)).select(*_RAW_READING)
+def stream_sensor_files(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The sensor files that arrive in a folder, with the columns of ``read_sensor_files``.
+
+    Spark's JSON reader salvages what it can, such as an object followed by other text. With
+    ``strict``, which is slower, a line that is not exactly one object is a reading of nulls.
+    """
+    if not strict:
+        return stream_json(spark, folder, SENSOR_JSON_SCHEMA).toDF(*_RAW_READING)
+    return parse_sensor_lines(stream_text(spark, folder), any_id=True).select(*_RAW_READING)
 
 
 def _stream(spark: SparkSession, files_per_step: int | None):

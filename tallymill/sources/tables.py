@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.filesystem import exists
+from tallymill.sources.filesystem import exists, size_in_bytes
 from tallymill.sources.schemas import TABLE_SCHEMAS
 
+_BYTES_PER_CORE = 2 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -16,6 +18,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for heavy work per row: a small table is first shared among all cores.
+
+    Spark would give it to one or two tasks. A larger table is not shuffled.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    small = size_in_bytes(spark, table_path(data_dir, name)) < cores * _BYTES_PER_CORE
+    return table.repartition(cores, *table.columns[:3]) if small else table
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of its files."""
     if not exists(spark, table_path(data_dir, name)):

@@ -88,5 +88,6 @@ def start_baseline_alerts(
     ``baselines`` comes from ``sensor_history.baselines`` and is computed once, at the start.
     """
     unusual = further_apart(F.col("temperature"), F.col("baseline_avg"), F.col("allowed_gap"))
-    alerts = stream_lookup_join(readings, baselines, ["sensor_id"]).where(unusual)
-    return append_rows(alerts.select(*readings.columns, "baseline_avg", "allowed_gap"), path, options)
+    compared = stream_lookup_join(readings, baselines, ["sensor_id"])
+    alerts = compared.where(unusual).select(*readings.columns, "baseline_avg", "allowed_gap")
+    return append_rows(alerts, path, options)

@@ -4,8 +4,8 @@ import logging
 from dataclasses import replace
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.operators.sensors import LATENESS
 from tallymill.sources.writers import write_table
@@ -53,8 +53,6 @@ def replay_tumbling_stats(
             log.info("delivery %d: late data dropped: %s", batch_no, dropped[batch_no])
         replay.empty_step(stream)
 
-    entries = F.map_from_arrays(
-        F.lit(list(dropped)).cast("array<int>"), F.lit(list(dropped.values())).cast("array<boolean>")
-    )
-    report = stored.sparkSession.tvf.explode(entries).toDF("batch_no", "dropped_late_data")
+    entries = pa.table({"batch_no": list(dropped), "dropped_late_data": list(dropped.values())})
+    report = stored.sparkSession.createDataFrame(entries, "batch_no int, dropped_late_data boolean")
     return LateDataOutcome(stream.read(), write_table(report, f"{path}/deliveries"))

@@ -47,5 +47,5 @@ def start_tier_changes(
         changes.write(step, changed)
         totals.update(step, lambda _: history.groupBy("customer_id").agg(amount))
 
-    sales = clean_sales(lines).select("customer_id", "batch_no", F.col("line_amount").alias("amount"))
+    sales = clean_sales(lines).selectExpr("customer_id", "batch_no", "line_amount AS amount")
     return for_each_step(sales, apply, changes.read, totals, path, options)

@@ -34,7 +34,7 @@ class SensorMonitor:
         self._spark = spark
         self._prefix = prefix
         self.streams: dict[str, RunningStream] = {}
-        raw = stream_sensor_files(spark, source)
+        raw = stream_sensor_files(spark, source, strict=True)
         try:
             for kind, (start, _) in _KINDS.items():
                 self.streams[kind] = start(raw, f"{path}/{kind}", options)

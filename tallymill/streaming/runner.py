@@ -38,6 +38,8 @@ class StreamOptions:
 CONTINUOUS = StreamOptions()
 UNTIL_DONE = StreamOptions(until_done=True)
 
+_starting = threading.Lock()
+
 
 class RunningStream:
     """A started query together with the table that it fills. Stops at the end of a ``with``."""
@@ -137,7 +139,7 @@ def _start(
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions
     # A query copies the session's settings as it starts.
-    with overridden(spark, settings):
+    with _starting, overridden(spark, settings):
         return writer.trigger(**trigger).option("checkpointLocation", f"{path}/checkpoint").start()
 
 

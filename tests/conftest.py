@@ -7,9 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.plans.cooccurrence import CHUNK_ITEMS_SETTING
-from tallymill.plans.joins import BROADCAST_BYTES_SETTING
-from tallymill.plans.ordered import MIN_SLICE_ROWS_SETTING
+from tallymill.plans.limits import BROADCAST_BYTES, CHUNK_ITEMS, MIN_SLICE_ROWS
 from tallymill.session import build_session, overridden
 from tests.odd_tables import write_odd_tables
 
@@ -58,9 +56,9 @@ def odd_dir(spark, tmp_path_factory) -> str:
 def large_scale_plans(spark):
     """Make small inputs take the paths of large ones: sliced groups and no broadcast lookups."""
     settings = {
-        MIN_SLICE_ROWS_SETTING: 2,
-        CHUNK_ITEMS_SETTING: 4,
-        BROADCAST_BYTES_SETTING: 0,
+        MIN_SLICE_ROWS.key: 2,
+        CHUNK_ITEMS.key: 4,
+        BROADCAST_BYTES.key: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     with overridden(spark, settings):

@@ -85,7 +85,7 @@ def _invoice_lines(random: Random) -> list[tuple]:
 
 def _drops(random: Random, lines: list[str]) -> list[tuple]:
     batches = [random.choice([1, 2, 2, 4, 7]) for _ in lines]
-    return [(i, batch, f"drop-{batch}", line) for i, (batch, line) in enumerate(zip(batches, lines))]
+    return [(i, batch, f"drop-{batch}", lines[i]) for i, batch in enumerate(batches)]
 
 
 def _invoice_drops(random: Random) -> list[tuple]:
@@ -173,7 +173,8 @@ def _sensor_drops(random: Random) -> list[tuple]:
     for _ in range(150):
         sensor, _, time = _reading(random, random.randrange(45))
         temperature = _mostly(random, [20.25, 29, 95.5], [None, "21.5", "NaN", True, [1]])
-        lines.append(json.dumps({"timestamp": time, "temperature": temperature, "sensor_id": sensor}))
+        reading = {"timestamp": time, "temperature": temperature, "sensor_id": sensor}
+        lines.append(json.dumps(reading))
     return _drops(random, lines + _broken_json(lines[0]) + ['{"Sensor_id": "s0", "battery": 1}'])
 
 

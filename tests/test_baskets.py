@@ -10,8 +10,9 @@ import pytest
 
 from tallymill.operators import baskets
 from tallymill.plans import kernels
-from tallymill.plans.cooccurrence import CHUNK_ITEMS_SETTING, Cooccurrence
+from tallymill.plans.cooccurrence import Cooccurrence
 from tallymill.plans.graphs import connected_components
+from tallymill.plans.limits import CHUNK_ITEMS
 from tallymill.queries.baskets import product_centrality
 from tallymill.queries.common import WITH_SALES
 from tallymill.session import overridden
@@ -59,7 +60,7 @@ def assert_centrality(result, sets):
 
 @pytest.fixture(params=[0, 2, 7], ids=["ordinary", "giants", "giants and chunks"])
 def sets(request, spark):
-    with overridden(spark, {CHUNK_ITEMS_SETTING: 4}):
+    with overridden(spark, {CHUNK_ITEMS.key: 4}):
         yield random_baskets(large=request.param)
 
 
@@ -84,7 +85,7 @@ def test_most_similar(spark, sets):
 
 def test_centrality_with_giant_baskets_and_isolated_products(spark):
     sets = random_baskets(large=7)
-    with overridden(spark, {CHUNK_ITEMS_SETTING: 4}):
+    with overridden(spark, {CHUNK_ITEMS.key: 4}):
         assert_centrality(baskets.product_centrality(as_sales(spark, sets)), sets)
 
 
@@ -98,7 +99,10 @@ def test_centrality_on_the_sample_tables(spark, sample_dir):
 def test_frequent_sets_of_every_size(spark):
     sets = random_baskets(large=3) + [set("abcde")] * 4 + [set("abcx"), set("fghi")] * 3
     counts = Counter(
-        subset for codes in sets for size in range(2, 7) for subset in combinations(sorted(codes), size)
+        subset
+        for codes in sets
+        for size in range(2, 7)
+        for subset in combinations(sorted(codes), size)
     )
     expected = [(subset, len(subset), count) for subset, count in counts.items() if count >= 4]
     assert max(size for _, size, _ in expected) == 5

@@ -49,7 +49,10 @@ def assert_lookalikes(result, bought: pd.DataFrame):
 def test_vocabulary_sizes(spark, data_dir):
     files = run_sql(text.FILE_WORD_STATS_SQL, data_dir).to_pylist()
     corpus = run_sql(text.CORPUS_STATS_SQL, data_dir).to_pylist()
-    exact = {r.get("file_name"): [r["total_words"], about(r["unique_words"])] for r in files + corpus}
+    exact = {
+        row.get("file_name"): [row["total_words"], about(row["unique_words"])]
+        for row in files + corpus
+    }
     found = rows(estimates.approx_unique_words(spark, data_dir))
     assert {name: figures for name, *figures in found} == exact
 
@@ -90,7 +93,8 @@ def test_order_amount_quantiles(spark, data_dir):
     sql = f"""{WITH_SALES}
         SELECT date_trunc('month', min(invoice_ts))::DATE AS month,
             round(sum(line_amount), 2)::DOUBLE AS total
-        FROM sales WHERE invoice_ts NOT NULL GROUP BY invoice_no, customer_id HAVING total NOT NULL"""
+        FROM sales WHERE invoice_ts NOT NULL
+        GROUP BY invoice_no, customer_id HAVING total NOT NULL"""
     invoices = run_sql(sql, data_dir).to_pandas()
     groups = {None: invoices, **dict(list(invoices.groupby("month")))}
     found = rows(estimates.approx_order_amount_quantiles(spark, data_dir))

@@ -53,7 +53,8 @@ def test_an_average_is_rounded_only_once(check):
 
 
 def test_invoice_times(check):
-    cases = {"1/2/2024 3:04": datetime(2024, 1, 2, 3, 4), " 01/02/2024 00:00 ": datetime(2024, 1, 2)}
+    cases = {"1/2/2024 3:04": datetime(2024, 1, 2, 3, 4)}
+    cases |= {" 01/02/2024 00:00 ": datetime(2024, 1, 2)}
     cases |= dict.fromkeys(["2/30/2024 1:00", "25/12/2023 9:05", "1/2/2024", "1/2/24 3:04", ""])
     check(times.parse_time, cases)
 
@@ -64,7 +65,8 @@ def test_iso_times(check):
     spellings += ["2024-03-09 12:00", "2024-03-09T10:30-01:30", "2024-03-09T13:00:00.0+0100"]
     unreadable = ["2024", "2024-03-09", "12:00:00", "2024-02-30 12:00:00", "now", "", None]
     cases = dict.fromkeys(spellings, noon) | dict.fromkeys(unreadable)
-    check(times.parse_iso_time, cases | {"2024-03-09 12:00:00.25": noon.replace(microsecond=250000)})
+    cases |= {"2024-03-09 12:00:00.25": noon.replace(microsecond=250_000)}
+    check(times.parse_iso_time, cases)
 
 
 def test_windows_and_days_before_the_epoch(check):

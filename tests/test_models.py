@@ -137,9 +137,8 @@ def test_demand(spark, data_dir, sample_dir):
 
     last = run_sql(f"{weekly} FROM weekly WHERE week_start = '2024-05-27'", data_dir).to_pandas()
     repeated = weeks["stock_code"].map(last.set_index("stock_code")["units"]).fillna(0)
-    model, *baselines = (
-        (weeks["actual_units"] - guess).abs().sum() for guess in (weeks["forecast_units"], repeated, 0)
-    )
+    guesses = (weeks["forecast_units"], repeated, 0)
+    model, *baselines = ((weeks["actual_units"] - guess).abs().sum() for guess in guesses)
     assert model < min(baselines)
 
 

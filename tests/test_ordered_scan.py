@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallymill.plans import ordered
+from tallymill.plans.limits import MIN_SLICE_ROWS
 from tallymill.session import overridden
 from tests.support import assert_rows, physical_plan, rows
 
@@ -59,7 +60,7 @@ def test_descending_ranks_leave_nulls_out(spark, either_scale):
 @pytest.mark.parametrize("order", ["id", "constant"], ids=["distinct rows", "identical rows"])
 def test_a_single_group_is_spread_over_the_tasks(spark, order):
     frame = spark.range(80_000).withColumns({"g": F.lit("hot"), "constant": F.lit(1)})
-    settings = {ordered.MIN_SLICE_ROWS_SETTING: 100, "spark.sql.adaptive.enabled": False}
+    settings = {MIN_SLICE_ROWS.key: 100, "spark.sql.adaptive.enabled": False}
     with overridden(spark, settings):
         scanned = ordered.ordered_scan(frame, ["g"], [order], place=ordered.row_number())
         per_task = scanned.select("place", F.spark_partition_id().alias("task")).toPandas()

@@ -61,7 +61,8 @@ def test_summary_and_pivot(spark, tmp_path, source, options):
 
 @pytest.mark.parametrize("infer_schema", [False, True])
 def test_numeric_ids_quoted_numbers_and_the_other_name_key(spark, tmp_path, infer_schema):
-    line = order(17, "Ana", (101, "Pen", "2", "2.50"), (102, None, "two", 1), name_key="Customer_name")
+    items = [(101, "Pen", "2", "2.50"), (102, None, "two", 1)]
+    line = order(17, "Ana", *items, name_key="Customer_name")
     orders = read_orders(spark, write_lines(tmp_path / "in.json", [line]), infer_schema)
     products = (("101", "Pen", 2, 2.5), ("102", None, None, 1.0))
     assert rows(orders) == [("17", "Ana", None, None, products)]
@@ -160,5 +161,6 @@ def test_the_product_stream_takes_replaced_versions_back(spark, tmp_path):
     main(["product-stream", source, path, "--until-done"])
     forget_last_commit(path)
     deliver("first-again", 1, original, order("o2", "Bo", ("P2", "", 3, 1.0)))
-    stream = start_product_summary(stream_deliveries(spark, source, "order_drops"), path, UNTIL_DONE)
+    lines = stream_deliveries(spark, source, "order_drops")
+    stream = start_product_summary(lines, path, UNTIL_DONE)
     assert rows(stream.result()) == [("P1", None, 1, None), ("P2", 3, 1, 3.0)]

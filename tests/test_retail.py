@@ -74,8 +74,8 @@ def test_profile_and_history_from_one_input(spark, tmp_path, export, options):
     profile, history = f"{tmp_path}/profile", f"{tmp_path}/history"
     main(["customers", export, "--profile", profile, "--history", history, *options])
     assert sorted(written(profile)) == PROFILE
-    columns = ["order_number", "stock_code", "days_since_last_order", "first_product", "last_product"]
-    assert sorted(written(history, "customer_id", *columns)) == [
+    columns = ["customer_id", "order_number", "stock_code", "days_since_last_order"]
+    assert sorted(written(history, *columns, "first_product", "last_product")) == [
         *["1,1,A,0,A,A", "1,1,B,0,A,A", "1,2,A,1,A,A"],
         *["2,1,C,0,C,D", "2,1,D,0,C,D"],
         *["3,1,E,0,E,G", "3,2,F,10,E,G", "3,2,G,0,E,G"],

@@ -31,7 +31,8 @@ def test_a_wild_value_leaves_no_trace_once_it_has_expired(spark, either_scale):
 
 def test_only_gaps_of_up_to_an_hour_are_bridged(spark):
     grid = sensor_history.resample(readings(spark, ("10:04", 0), ("11:00", 12), ("12:05", 50)))
-    expected = [(0.0, False), *[(float(n), True) for n in range(1, 12)], (12.0, False), (50.0, False)]
+    bridge = [(float(step), True) for step in range(1, 12)]
+    expected = [(0.0, False), *bridge, (12.0, False), (50.0, False)]
     assert_rows(grid.select("avg_temp", "interpolated"), expected)
 
 

@@ -102,7 +102,7 @@ def test_every_stream_is_stopped_even_if_one_fails_to():
 
 
 def test_a_replay_reports_the_deliveries_that_lost_readings(spark, tmp_path):
-    stored = [(s, t, f"{at(c)}", n) for n, readings in enumerate(DELIVERIES) for s, t, c in readings]
+    stored = [(s, t, f"{at(c)}", n) for n, sent in enumerate(DELIVERIES) for s, t, c in sent]
     stored.append(("s1", 1.0, "no fix", 9))
     table = spark.createDataFrame(stored, TABLE_SCHEMAS["sensor_readings"])
     outcome = replay_tumbling_stats(table, f"{tmp_path}/out", state_partitions=1)
@@ -212,12 +212,11 @@ def test_any_json_stream_can_feed_the_statistics(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "command",
-    [["sensor-monitor"], ["sensor-stream", "latest"], ["sensor-stream", "sliding"], ["heat-alerts"]],
-    ids=" ".join,
+    "command", ["sensor-monitor", "sensor-stream latest", "sensor-stream sliding", "heat-alerts"]
 )
 def test_the_stream_commands_fill_a_table(spark, tmp_path, command):
     deliver(tmp_path / "in", 0, DELIVERIES[-1])
-    main([*command, f"{tmp_path}/in", f"{tmp_path}/out", "--until-done", "--state-partitions", "1"])
+    options = ["--until-done", "--state-partitions", "1"]
+    main([*command.split(), f"{tmp_path}/in", f"{tmp_path}/out", *options])
     files = [str(file) for file in (tmp_path / "out").glob("**/table/**/part-*")]
     assert spark.read.parquet(*files).count() > 0

@@ -38,8 +38,10 @@ def test_the_three_jobs_in_turn(spark, tmp_path, prose):
 
 
 def test_other_stop_words(spark, tmp_path, prose):
-    main(["word-count", prose, f"{tmp_path}/out", "--word-pattern", "[a-z]{3}", "--stop-words", "cat"])
-    assert sorted(output_lines(tmp_path / "out")) == ["are\t1", "caf\t1", "dog\t2", "isn\t1", "the\t3"]
+    options = ["--word-pattern", "[a-z]{3}", "--stop-words", "cat"]
+    main(["word-count", prose, f"{tmp_path}/out", *options])
+    counts = sorted(output_lines(tmp_path / "out"))
+    assert counts == ["are\t1", "caf\t1", "dog\t2", "isn\t1", "the\t3"]
 
 
 def test_text_without_words_reports_zero(spark, tmp_path):
