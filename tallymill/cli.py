@@ -25,9 +25,11 @@ from tallymill.operators.sensors import LATENESS, with_finite_temperature
 from tallymill.operators.text import TOP_WORDS
 from tallymill.session import build_session
 from tallymill.sources import readers
+from tallymill.sources.filesystem import lies_within
 from tallymill.sources.tables import stream_deliveries
 from tallymill.sources.writers import write_table
 from tallymill.streaming import alerts, sensors
+from tallymill.streaming.late_data import replay_tumbling_stats
 from tallymill.streaming.loads import start_sensor_load
 from tallymill.streaming.loyalty import start_tier_changes
 from tallymill.streaming.monitor import SensorMonitor
@@ -243,6 +245,15 @@ def sensor_backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_windows(stored, args.output, args.first_date, args.last_date)
 
 
+@_command(*_PATHS, _LATENESS)
+def sensor_replay(spark: SparkSession, args: Namespace) -> None:
+    """Replay a Parquet table of readings by batch_no, and list the deliveries that lose some."""
+    stored = spark.read.parquet(args.source)
+    outcome = replay_tumbling_stats(stored, args.output, args.lateness)
+    late = sorted(row.batch_no for row in outcome.deliveries.where("dropped_late_data").collect())
+    print(f"Deliveries with dropped readings: {late}")
+
+
 @_command(*_STREAM)
 def sensor_monitor(spark: SparkSession, args: Namespace) -> None:
     """Run the running, tumbling and sliding sensor streams, and show their tables at the end."""
@@ -286,10 +297,10 @@ def heat_alerts(spark: SparkSession, args: Namespace) -> None:
     alerts.start_heat_alerts(raw, args.output, _options(args), limits, args.lateness).result()
 
 
-@_command(*_STREAM, _argument("--history", "earlier sensor files", required=True))
+@_command(*_STREAM, _argument("--baseline", "earlier sensor files", required=True))
 def baseline_alerts(spark: SparkSession, args: Namespace) -> None:
     """Store the arriving readings that are unusual for their sensor's history."""
-    usual = baselines(with_finite_temperature(readers.read_sensor_files(spark, args.history)))
+    usual = baselines(with_finite_temperature(readers.read_sensor_files(spark, args.baseline)))
     raw = readers.stream_sensor_files(spark, args.source)
     alerts.start_baseline_alerts(raw, usual, args.output, _options(args)).result()
 
@@ -357,9 +368,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _protect_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Outputs are replaced, so refuse one that holds an input."""
+    given = vars(args).get
+    for source in filter(None, map(given, ["source", "initial", "baseline", "data_dir"])):
+        for output in filter(None, map(given, ["output", "profile", "history"])):
+            if lies_within(spark, source, output):
+                raise SystemExit(f"the output {output} would replace the input {source}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    args.run(build_session(f"tallymill {args.command}"), args)
+    spark = build_session(f"tallymill {args.command}")
+    _protect_inputs(spark, args)
+    args.run(spark, args)

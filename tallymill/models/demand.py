@@ -1,59 +1,67 @@
 """Weekly demand forecasts per product."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import utc_date
+from tallymill.models.regression import fit_least_absolute, prediction
 from tallymill.operators.sales import dated
 from tallymill.plans.scratch import materialize
 
-# The lengths of history, in weeks, among which the backtest chooses.
-HISTORY_WEEKS = (4, 6, 8, 13)
+# The features: the median of a product's weekly units over each of these numbers of weeks.
+_MEDIANS = {f"median_{weeks}": weeks for weeks in (2, 4, 8, 16)}
+# How many weeks before the latest possible one the forecasts for training start.
+_TRAINING_LAGS = range(0, 13, 2)
 
 
 def demand_forecast(sales: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     """Forecast and actual units for the ``weeks`` from ``start``, for products sold before it.
 
-    The forecast is the median of a product's recent weeks, which suits absolute error and is not
-    carried away by one bulk order. How many weeks are recent is chosen by forecasting the weeks
-    just before ``start`` in the same way. Nothing from ``start`` on influences it.
+    The forecast blends a product's median week over several spans, so one bulk order does not
+    carry it away. The blend is learned by forecasting earlier periods of all products in the same
+    way. Nothing from ``start`` on influences it.
     """
+    origins = [0, *(-weeks - lag for lag in _TRAINING_LAGS)]
     week = F.floor(F.datediff(utc_date(F.col("invoice_ts")), F.lit(start)) / 7).cast("int")
     # Older sales matter only for whether a product is known, so they share one week.
-    long_ago = -weeks - max(HISTORY_WEEKS) - 1
-    products = materialize(
+    long_ago = min(origins) - max(_MEDIANS.values()) - 1
+    products = (
         dated(sales.where(F.col("stock_code").isNotNull() & (F.col("quantity") > 0)))
         .where(week < weeks)
         .groupBy("stock_code", F.greatest(week, F.lit(long_ago)).alias("week"))
         .agg(F.sum("quantity").alias("units"))
         .groupBy("stock_code")
         .agg(F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("units"))
-        .where(F.array_min(F.map_keys("units")) < 0)
     )
-
-    def backtest_error(history: int) -> Column:
-        return F.sum(F.abs(_units(F.col("week")) - _median_before(-weeks, history)))
-
-    errors = _for_weeks(products, -weeks, weeks).agg(*map(backtest_error, HISTORY_WEEKS)).first()
-    _, history = min(zip((error or 0 for error in errors), HISTORY_WEEKS))
-    return _for_weeks(products, 0, weeks).select(
+    examples = materialize(_examples(products, origins, weeks))
+    training = examples.where(F.col("origin") < 0)
+    weights = fit_least_absolute(training, list(_MEDIANS), "actual_units", small_error=1.0)
+    return examples.where(F.col("origin") == 0).select(
         "stock_code",
-        F.date_add(F.lit(start), 7 * F.col("week")).alias("week_start"),
-        _units(F.col("week")).alias("actual_units"),
-        _median_before(0, history).alias("forecast_units"),
+        F.date_add(F.lit(start), 7 * F.col("ahead")).alias("week_start"),
+        "actual_units",
+        F.greatest(F.lit(0.0), prediction(weights)).alias("forecast_units"),
     )
 
 
-def _for_weeks(products: DataFrame, first: int, count: int) -> DataFrame:
-    return products.withColumn("week", F.explode(F.lit(list(range(first, first + count)))))
-
+def _examples(products: DataFrame, origins: Sequence[int], weeks: int) -> DataFrame:
+    """For each origin, the products known by then, with their medians and their next weeks."""
+    origin = F.col("origin")
 
-def _units(week: Column) -> Column:
-    return F.zeroifnull(F.try_element_at("units", week))
+    def units(first: Column, last: Column) -> Column:
+        return F.transform(F.sequence(first, last), lambda week: F.zeroifnull(F.col("units")[week]))
 
-
-def _median_before(week: int, history: int) -> Column:
-    recent = F.sort_array(F.transform(F.sequence(F.lit(week - history), F.lit(week - 1)), _units))
-    return (recent[(history - 1) // 2] + recent[history // 2]) / 2
+    medians = [
+        F.sort_array(units(origin - span, origin - 1))[(span - 1) // 2].alias(name)
+        for name, span in _MEDIANS.items()
+    ]
+    return (
+        products.withColumn("origin", F.explode(F.lit(list(origins))))
+        .where(F.array_min(F.map_keys("units")) < origin)
+        .select("stock_code", "origin", *medians, units(origin, origin + weeks - 1).alias("next"))
+        .select("*", F.posexplode_outer("next").alias("ahead", "actual_units"))
+        .drop("next")
+    )

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallymill.plans import ordered
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.scratch import ScratchTable
+from tallymill.plans.limits import task_count
+from tallymill.plans.scratch import ScratchTable, materialize
 
 _CONFIDENCE = 2.0
-_RATING_BYTES_PER_BLOCK = 64 * 1024
+_ENTRIES_PER_BLOCK = 40_000
 
 
 class Factorisation(NamedTuple):
@@ -35,14 +36,15 @@ def factorise(counts: DataFrame, **settings: object) -> Factorisation:
     users, items = _numbered(counts, user_key), _numbered(counts, item_key)
     numbered = lookup_join(counts, users.select(user_key, F.col("id").alias("user")), [user_key])
     numbered = lookup_join(numbered, items.select(item_key, F.col("id").alias("item")), [item_key])
-    entries = ScratchTable(numbered.select("user", "item", F.log1p(count).alias("rating")))
+    entries = materialize(numbered.select("user", "item", F.log1p(count).alias("rating")))
 
     als = ALS(implicitPrefs=True, alpha=_CONFIDENCE, **settings)
-    model = als.setNumBlocks(entries.task_count(_RATING_BYTES_PER_BLOCK)).fit(entries.rows)
+    blocks = task_count(counts.sparkSession, entries.count(), _ENTRIES_PER_BLOCK)
+    model = als.setNumBlocks(blocks).fit(entries)
     return Factorisation(
         ScratchTable(users.rows.join(model.userFactors, "id")),
         ScratchTable(items.rows.join(model.itemFactors, "id")),
-        entries.rows,
+        entries,
     )
 
 

@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.times import floor_time
+from tallymill.models.regression import fit_least_absolute, prediction
 from tallymill.operators.sensor_history import WINDOW_SECONDS
 from tallymill.operators.sensors import complete_readings
 from tallymill.plans.scratch import materialize
@@ -17,7 +17,6 @@ _ORDINARY_CHANGE = 1.0
 _LARGEST_CHANGE = 100.0
 # Errors below this many degrees all get the same weight in the fit.
 _SMALL_ERROR = 0.1
-_FIT_PASSES = 5
 
 
 def temperature_forecast(readings: DataFrame, cutoff: datetime) -> DataFrame:
@@ -44,8 +43,8 @@ def temperature_forecast(readings: DataFrame, cutoff: datetime) -> DataFrame:
         .withColumn("change", _within(change, _LARGEST_CHANGE))
     )
     training = examples.where(start < floor_time(F.lit(cutoff), WINDOW_SECONDS))
-    weights = fit_least_absolute(training, list(features), "change")
-    forecast = F.col("previous_temp") + F.expr(_linear(list(features), weights))
+    weights = fit_least_absolute(training, list(features), "change", _SMALL_ERROR)
+    forecast = F.col("previous_temp") + prediction(weights)
     return examples.where(start >= cutoff).select(
         "sensor_id", "window_start", "actual_temp", "previous_temp", forecast.alias("forecast_temp")
     )
@@ -76,23 +75,3 @@ def _features() -> dict[str, Column]:
         "near_median": _within(median - last, _ORDINARY_CHANGE),
         **trends,
     }
-
-
-def _linear(features: list[str], weights: np.ndarray) -> str:
-    return " + ".join(f"{weight:.17e} * {name}" for name, weight in zip(features, weights))
-
-
-def fit_least_absolute(examples: DataFrame, features: list[str], target: str) -> np.ndarray:
-    """The weights of the linear model with the least absolute error; zeros without examples.
-
-    Each pass sums the normal equations in Spark, weighting a row by one over its current error.
-    """
-    weights = np.zeros(len(features))
-    products = ", ".join(f"sum(trust * {a} * {b})" for a in features for b in [*features, target])
-    for _ in range(_FIT_PASSES):
-        error = F.abs(F.col(target) - F.expr(_linear(features, weights)))
-        trusted = examples.withColumn("trust", 1 / F.greatest(error, F.lit(_SMALL_ERROR)))
-        sums = trusted.selectExpr(f"array({products})").first()[0]
-        system = np.nan_to_num(np.array(sums, dtype=float)).reshape(len(features), -1)
-        weights = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-9)[0]
-    return weights

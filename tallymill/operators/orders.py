@@ -51,30 +51,36 @@ def customer_product_pivot(
     The columns are ``product_ids``, or else all ids in the data in ascending order. More ids than
     ``spark.sql.pivotMaxValues`` raise an error, since such a table belongs in long form.
     """
-    cells = items.groupBy("customer_name", "product_id").agg(F.sum("quantity").alias("units"))
+    units = F.sum("quantity").alias("quantity")
+    # Ids may be null, hold dots or differ only in case. Their hex digits make safe column names.
+    key = F.coalesce(F.concat(F.lit("x"), F.hex("product_id")), F.lit(_pivot_key(None)))
     if product_ids is None:
-        cells = materialize(cells)
+        cells = materialize(items.groupBy("customer_name", "product_id").agg(units))
         product_ids = _all_product_ids(cells)
-    if not product_ids:
+        cells = cells.withColumn("key", key)
+    else:
+        listed = F.when(key.isin([_pivot_key(product_id) for product_id in product_ids]), key)
+        cells = items.groupBy("customer_name", listed.alias("key")).agg(units)
+    keys = [_pivot_key(product_id) for product_id in product_ids]
+    if not keys:
         return cells.groupBy(NAME_HEADER).agg(F.lit(0).cast("bigint").alias(TOTAL_HEADER))
 
-    # Ids may be null, hold dots or differ only in case. Their hex digits make safe column names.
-    keys = ["none" if id_ is None else "x" + id_.encode().hex().upper() for id_ in product_ids]
-    key = F.coalesce(F.concat(F.lit("x"), F.hex("product_id")), F.lit("none"))
+    # Both steps of the pivot share one shuffle, in which a name has only about a row per column.
     return (
-        cells.withColumn("key", key)
-        # Both steps of the pivot share this shuffle. A name has at most one row per column.
-        .where(F.col("key").isin(keys))
-        .repartition("customer_name")
+        cells.repartition("customer_name")
         .groupBy("customer_name")
         .pivot("key", keys)
-        .sum("units")
+        .sum("quantity")
         .selectExpr("customer_name", *(f"coalesce({key}, 0) AS {key}" for key in keys))
         .selectExpr("*", f"aggregate(array({', '.join(keys)}), 0L, (sum, cell) -> sum + cell)")
         .toDF(NAME_HEADER, *pivot_headers(product_ids), TOTAL_HEADER)
     )
 
 
+def _pivot_key(product_id: str | None) -> str:
+    return "none" if product_id is None else "x" + product_id.encode().hex().upper()
+
+
 def _all_product_ids(cells: DataFrame) -> list[str | None]:
     most = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = cells.select("product_id").distinct().orderBy("product_id").limit(most + 1).collect()

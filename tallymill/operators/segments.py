@@ -12,6 +12,7 @@ from tallymill.operators.customers import spend
 from tallymill.operators.sales import is_cancellation, with_time_and_amounts
 from tallymill.plans.joins import lookup_join
 
+# The labels of an order by its total; the last is for orders without one.
 ORDER_SIZES = ("Small", "Medium", "Large", "Unknown")
 
 
@@ -30,9 +31,9 @@ class SizeLimits:
         """The size of an order total. Negative totals are Small and null is Unknown."""
         small, medium, large, unknown = ORDER_SIZES
         return (
-            F.when(total > money_literal(self.medium_up_to), large)
-            .when(total >= money_literal(self.small_below), medium)
-            .when(total.isNotNull(), small)
+            F.when(total < money_literal(self.small_below), small)
+            .when(total <= money_literal(self.medium_up_to), medium)
+            .when(total.isNotNull(), large)
             .otherwise(unknown)
         )
 

@@ -9,8 +9,6 @@ from tallymill.plans.limits import BROADCAST_BYTES, MIN_SLICE_ROWS, SAMPLES_PER_
 from tallymill.plans.scratch import ScratchTable, materialize, stored
 from tallymill.session import shuffle_partitions
 
-_STREAM_SALTS = 32
-
 
 def fits_broadcast(table: ScratchTable) -> bool:
     """Whether a stored table's measured size allows sending it to every executor."""
@@ -57,17 +55,3 @@ def lookup_join(
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
     hot = facts.where(is_hot).join(F.broadcast(lookup.rows.where(is_hot)), keys, how)
     return facts.where(~is_hot).join(lookup.rows, keys, how).unionByName(hot)
-
-
-def stream_lookup_join(stream: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join a stream to a fixed table that has at most one row per key.
-
-    A stream's hot keys are not known in advance. A lookup too large to broadcast is therefore
-    repeated a few times, and each arriving row picks one of the copies by its content.
-    """
-    table = ScratchTable(lookup)
-    if fits_broadcast(table):
-        return stream.join(F.broadcast(table.rows), list(keys))
-    copies = table.rows.withColumn("_salt", F.explode(F.lit(list(range(_STREAM_SALTS)))))
-    salted = stream.withColumn("_salt", F.pmod(F.hash("*"), F.lit(_STREAM_SALTS)))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")

@@ -16,6 +16,7 @@ from tallymill.streaming.runner import StreamOptions
 
 # Every state partition costs a few files per micro-batch, so small inputs get only a few.
 _INPUT_BYTES_PER_STATE_PARTITION = 512 * 1024
+_INPUT_BYTES_WITH_STATE_IN_MEMORY = 8 * 1024 * 1024
 
 
 def stored_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def single_run(spark: SparkSession, data_dir: str, table: str) -> StreamOptions:
     """Options for a stateful stream that reads one table and then ends."""
     size = size_in_bytes(spark, table_path(data_dir, table))
     partitions = task_count(spark, size, _INPUT_BYTES_PER_STATE_PARTITION)
-    return StreamOptions(until_done=True, state_partitions=partitions)
+    small = size < _INPUT_BYTES_WITH_STATE_IN_MEMORY
+    return StreamOptions(until_done=True, state_partitions=partitions, small_state=small)
 
 
 def words_sql(text: str, pattern: str = "[a-z0-9]+") -> str:

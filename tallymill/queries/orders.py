@@ -60,7 +60,8 @@ def customer_product_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
         headers = jobs.write_customer_product_pivot(spark, source, output)
     cells = [f"cell_{index}" for index in range(len(headers) - 2)]
     schema = ", ".join(["customer_name string", *(f"{c} string" for c in cells), "total bigint"])
-    return read_csv(spark, output, schema, multiLine=True).select(
+    # A header may hold a carriage return, which Spark would take for the line separator.
+    return read_csv(spark, output, schema, multiLine=True, lineSep="\n").select(
         "customer_name", F.concat_ws(",", *cells).alias("cells"), "total"
     )
 

@@ -1,5 +1,7 @@
 """Queries over ``invoice_lines``: order sizes, loyalty tiers, scores and cohorts."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import retail as jobs
@@ -50,11 +52,13 @@ SELECT invoice_no, customer_id, amount::DOUBLE AS order_amount, order_size FROM
 
 def order_sizes_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the invoices with a rule written in Python, and summarise each label."""
+    small_below, medium_up_to = astuple(segments.STANDARD_SIZES)
+    small, medium, large, unknown = segments.ORDER_SIZES
 
     def rule(total: float | None) -> str:
         if total is None:
-            return "Unknown"
-        return ("Small", "Medium", "Large")[(total >= 50) + (total > 200)]
+            return unknown
+        return small if total < small_below else medium if total <= medium_up_to else large
 
     invoices = segments.invoice_totals(stored_sales(spark, data_dir))
     return with_doubles(segments.order_size_summary(segments.order_sizes_by_rule(invoices, rule)))

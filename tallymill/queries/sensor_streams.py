@@ -122,9 +122,7 @@ WHERE kind = 'running'
 def sensor_late_data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished 5-minute windows when deliveries come one by one and late readings are lost."""
     stored = read_table(spark, data_dir, "sensor_readings")
-    # The state is one row per open window, which a single partition holds at any size of input.
-    path = scratch_path(spark, "late-data")
-    return replay_tumbling_stats(stored, path, state_partitions=1).windows
+    return replay_tumbling_stats(stored, scratch_path(spark, "late-data")).windows
 
 
 WINDOWS_WITHOUT_LATE_DATA_SQL = f"""{WITH_READINGS},

@@ -19,6 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return client.exists(location)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder itself or somewhere below it."""
+    inner, outer = (
+        client.makeQualified(location).toString().rstrip("/") + "/"
+        for client, location in (_resolve(spark, path), _resolve(spark, folder))
+    )
+    return inner.startswith(outer)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     client, location = _resolve(spark, path)

@@ -36,7 +36,7 @@ _RAW_READING = ("sensor_id", "temperature", "reading_time")
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of UTF-8 files as ``line_id, file_name, line``. Ids rise in reading order."""
+    """Lines of UTF-8 files as ``line_id, file_name, line``. Ids rise within each file."""
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),

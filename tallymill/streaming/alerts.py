@@ -12,14 +12,14 @@ from tallymill.operators.sensor_history import (
     heat_points,
 )
 from tallymill.operators.sensors import LATENESS, sensor_readings
-from tallymill.plans.joins import stream_lookup_join
-from tallymill.plans.scratch import materialize
+from tallymill.plans.joins import lookup_join
+from tallymill.plans.scratch import ScratchTable, materialize
 from tallymill.sources.versioned import SnapshotTable
 from tallymill.streaming.runner import (
     CONTINUOUS,
     RunningStream,
     StreamOptions,
-    append_rows,
+    append_steps,
     for_each_step,
     table_folder,
 )
@@ -88,6 +88,10 @@ def start_baseline_alerts(
     ``baselines`` comes from ``sensor_history.baselines`` and is computed once, at the start.
     """
     unusual = further_apart(F.col("temperature"), F.col("baseline_avg"), F.col("allowed_gap"))
-    compared = stream_lookup_join(readings, baselines, ["sensor_id"])
-    alerts = compared.where(unusual).select(*readings.columns, "baseline_avg", "allowed_gap")
-    return append_rows(alerts, path, options)
+    usual = ScratchTable(baselines)
+
+    def find_alerts(arrived: DataFrame) -> DataFrame:
+        return lookup_join(arrived, usual, ["sensor_id"], costly_facts=True).where(unusual)
+
+    schema = f"{readings.schema.toDDL()}, baseline_avg double, allowed_gap double"
+    return append_steps(readings, find_alerts, schema, path, options)

@@ -8,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallymill.operators.sensors import LATENESS
+from tallymill.sources.filesystem import exists
 from tallymill.sources.writers import write_table
 from tallymill.streaming.replay import WITHOUT_PAUSE, Replay
-from tallymill.streaming.runner import RunningStream
+from tallymill.streaming.runner import RunningStream, table_folder
 from tallymill.streaming.sensors import start_tumbling_stats
 
 log = logging.getLogger(__name__)
@@ -33,15 +34,18 @@ def dropped_late_data(stream: RunningStream) -> bool:
 
 
 def replay_tumbling_stats(
-    stored: DataFrame, path: str, lateness: str = LATENESS, state_partitions: int | None = None
+    stored: DataFrame, path: str, lateness: str = LATENESS
 ) -> LateDataOutcome:
     """Run the 5-minute windows over raw readings with one ``batch_no`` per micro-batch.
 
     Spark judges lateness by the watermark of the step before. A reading is therefore dropped if
     its window was finished by the deliveries up to two before its own. Spark's extra steps without
-    data are turned off, as they would make that depend on timing. ``path`` must be new.
+    data are turned off, as they would make that depend on timing.
     """
-    options = replace(WITHOUT_PAUSE, state_partitions=state_partitions)
+    if exists(stored.sparkSession, table_folder(path)):
+        raise FileExistsError(f"{path} holds an earlier replay")
+    # The state is one row per open window, which a single partition holds at any size of input.
+    options = replace(WITHOUT_PAUSE, state_partitions=1, small_state=True)
     options = options.with_setting(_STEPS_WITHOUT_DATA, False)
     dropped = {}
     with (

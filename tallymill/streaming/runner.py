@@ -22,12 +22,15 @@ class StreamOptions:
 
     ``until_done`` processes the input that is present and then ends; otherwise the stream looks
     again after every ``interval``. ``state_partitions`` defaults to the session's shuffle
-    partitions and is fixed by a stream's first run. ``settings`` apply to this stream only.
+    partitions. State lives in RocksDB, so that it may outgrow memory, unless it is declared
+    ``small_state`` or the session names a store. A stream's first run fixes both for good.
+    ``settings`` apply to this stream only.
     """
 
     until_done: bool = False
     interval: str = "10 seconds"
     state_partitions: int | None = None
+    small_state: bool = False
     settings: Mapping[str, object] = field(default_factory=dict)
 
     def with_setting(self, key: str, value: object) -> "StreamOptions":
@@ -38,6 +41,9 @@ class StreamOptions:
 CONTINUOUS = StreamOptions()
 UNTIL_DONE = StreamOptions(until_done=True)
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _starting = threading.Lock()
 
 
@@ -138,9 +144,13 @@ def _start(
     settings = dict(options.settings)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions
-    # A query copies the session's settings as it starts.
-    with _starting, overridden(spark, settings):
-        return writer.trigger(**trigger).option("checkpointLocation", f"{path}/checkpoint").start()
+    writer = writer.trigger(**trigger).option("checkpointLocation", f"{path}/checkpoint")
+    with _starting:
+        if not options.small_state:
+            settings.setdefault(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB))
+        # A query copies the session's settings as it starts.
+        with overridden(spark, settings):
+            return writer.start()
 
 
 def append_rows(
@@ -222,3 +232,13 @@ def keep_complete_result(aggregate: DataFrame, path: str, options: StreamOptions
     """Store the whole current result of a streaming aggregate after every micro-batch."""
     schema = aggregate.schema.toDDL()
     return merge_steps(aggregate, lambda _, rows: rows, schema, path, options, mode="complete")
+
+
+def start_stream(
+    stream: DataFrame, name: str, path: str, mode: str, options: StreamOptions = CONTINUOUS
+) -> RunningStream:
+    """Run any streaming DataFrame, in ``append`` or ``complete`` mode, into a named table."""
+    sinks = {"append": append_rows, "complete": keep_complete_result}
+    if mode not in sinks:
+        raise ValueError(f"mode must be one of {', '.join(sinks)}")
+    return sinks[mode](stream, path, options).publish_as(name)

@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tallymill.plans.limits import BROADCAST_BYTES, CHUNK_ITEMS, MIN_SLICE_ROWS
 from tallymill.session import build_session, overridden
 from tests.odd_tables import write_odd_tables
+from tests.support import LARGE_SCALE_PLANS
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Tiny inputs spend their time on starting tasks and compiling plans.
+            "spark.default.parallelism": "2",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -54,14 +57,7 @@ def odd_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def large_scale_plans(spark):
-    """Make small inputs take the paths of large ones: sliced groups and no broadcast lookups."""
-    settings = {
-        MIN_SLICE_ROWS.key: 2,
-        CHUNK_ITEMS.key: 4,
-        BROADCAST_BYTES.key: 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with overridden(spark, settings):
+    with overridden(spark, LARGE_SCALE_PLANS):
         yield
 
 

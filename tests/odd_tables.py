@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tallymill.sources.schemas import INVOICE_HEADERS, TABLE_SCHEMAS
 
 TEXTS = [None, "", " ", "null", "a,b", 'say "hi"', "back\\", " pad ", "two\nlines", "cr\r\nlf"]
-TEXTS += ["ﬁ", "\U0001f600", "Total", "x.y`z", "#note", '"']
+TEXTS += ["ﬁ", "\U0001f600", "Total", "x.y`z", "#note", '"', "nul\0", "\r", "\ufeffbom", "\t"]
 NON_FINITE = [math.nan, math.inf, -math.inf]
 
 

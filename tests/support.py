@@ -14,9 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tallymill.plans.limits import BROADCAST_BYTES, CHUNK_ITEMS, MIN_SLICE_ROWS
 from tallymill.sources.schemas import TABLE_SCHEMAS
 from tallymill.sources.tables import table_path
 
+# These make small inputs take the paths of large ones: split groups and no broadcast lookups.
+LARGE_SCALE_PLANS = {
+    MIN_SLICE_ROWS.key: 2,
+    CHUNK_ITEMS.key: 4,
+    BROADCAST_BYTES.key: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def _plain(value):
     if isinstance(value, dict):

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymill.queries import (
@@ -14,7 +16,7 @@ from tallymill.queries import (
     text,
 )
 from tallymill.session import overridden
-from tests.support import assert_matches_sql
+from tests.support import LARGE_SCALE_PLANS, assert_matches_sql
 
 CASES = {
     text.corpus_tokens: text.CORPUS_TOKENS_SQL,
@@ -110,14 +112,39 @@ CASES = {
 each_query = pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), CASES[query], sample_dir)
+def compare_side_by_side(request, session, data_dir):
+    """Start the comparisons of a class's selected tests, several at a time to use all cores."""
+    selected = [item for item in request.session.items if item.cls is request.cls]
+
+    def compare(query):
+        assert_matches_sql(query(session, data_dir), CASES[query], data_dir)
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    queries = [item.callspec.params["query"] for item in selected]
+    yield {query: pool.submit(compare, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, sample_dir):
+        yield from compare_side_by_side(request, spark, sample_dir)
+
+    @each_query
+    def test_result(self, comparisons, query):
+        comparisons[query].result()
+
 
+class TestOnOddRowsWithLargeScalePlans:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, odd_dir):
+        # The results are in UTC even if the session is not, here in the night its clocks change.
+        elsewhere = {"spark.sql.session.timeZone": "America/St_Johns"}
+        with overridden(spark, LARGE_SCALE_PLANS | elsewhere | {"spark.sql.shuffle.partitions": 3}):
+            yield from compare_side_by_side(request, spark, odd_dir)
 
-@each_query
-def test_on_odd_rows_with_large_scale_plans(spark, odd_dir, large_scale_plans, query):
-    # The results are in UTC even if the session is not, here in the night its clocks change.
-    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.shuffle.partitions": 3}
-    with overridden(spark, settings):
-        assert_matches_sql(query(spark, odd_dir), CASES[query], odd_dir)
+    @each_query
+    def test_result(self, comparisons, query):
+        comparisons[query].result()

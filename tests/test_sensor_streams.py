@@ -9,12 +9,12 @@ from unittest.mock import Mock
 import pytest
 
 from tallymill.cli import main
+from tallymill.operators.sensors import sensor_readings, tumbling_stats
 from tallymill.sources.readers import stream_json, stream_sensor_files
 from tallymill.sources.schemas import SENSOR_JSON_SCHEMA, TABLE_SCHEMAS
 from tallymill.streaming import alerts, sensors
-from tallymill.streaming.late_data import replay_tumbling_stats
 from tallymill.streaming.monitor import SensorMonitor
-from tallymill.streaming.runner import StreamOptions, stop_all
+from tallymill.streaming.runner import StreamOptions, start_stream, stop_all
 from tests.support import assert_rows, forget_last_commit, rows, write_lines
 
 ONE_RUN = StreamOptions(until_done=True, state_partitions=2)
@@ -101,13 +101,18 @@ def test_every_stream_is_stopped_even_if_one_fails_to():
     assert all(stream.stop.called for stream in streams)
 
 
-def test_a_replay_reports_the_deliveries_that_lost_readings(spark, tmp_path):
+def test_a_replay_reports_the_deliveries_that_lost_readings(spark, tmp_path, capsys):
     stored = [(s, t, f"{at(c)}", n) for n, sent in enumerate(DELIVERIES) for s, t, c in sent]
     stored.append(("s1", 1.0, "no fix", 9))
-    table = spark.createDataFrame(stored, TABLE_SCHEMAS["sensor_readings"])
-    outcome = replay_tumbling_stats(table, f"{tmp_path}/out", state_partitions=1)
-    assert_rows(outcome.windows, TUMBLING)
-    assert rows(outcome.deliveries) == [(0, False), (1, False), (2, False), (3, True), (9, False)]
+    spark.createDataFrame(stored, TABLE_SCHEMAS["sensor_readings"]).write.parquet(f"{tmp_path}/in")
+    command = ["sensor-replay", f"{tmp_path}/in", f"{tmp_path}/out"]
+    main(command)
+    assert capsys.readouterr().out == "Deliveries with dropped readings: [3]\n"
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/table"), TUMBLING)
+    report = rows(spark.read.parquet(f"{tmp_path}/out/deliveries"))
+    assert report == [(0, False), (1, False), (2, False), (3, True), (9, False)]
+    with pytest.raises(FileExistsError):
+        main(command)
 
 
 def test_copies_are_written_once_and_old_readings_are_forgotten(spark, tmp_path, run_with_restarts):
@@ -199,16 +204,19 @@ def test_baseline_alerts_need_enough_history(spark, tmp_path):
     command = ["baseline-alerts", f"{tmp_path}/in", f"{tmp_path}/out", "--until-done"]
     for number, heat in enumerate([21.5, 21.0]):
         deliver(tmp_path / "in", number, [("s1", heat, "10:00"), ("s2", 90.0, "10:00")])
-        main([*command, "--history", f"{tmp_path}/old"])
-    stored = spark.read.parquet(f"{tmp_path}/out/table").drop("reading_time")
+        main([*command, "--baseline", f"{tmp_path}/old"])
+    stored = spark.read.parquet(f"{tmp_path}/out/table").drop("reading_time", "step")
     assert rows(stored) == [("s1", 21.5, 20.0, 1.0)]
 
 
-def test_any_json_stream_can_feed_the_statistics(spark, tmp_path):
-    for number, readings in enumerate(DELIVERIES):
-        deliver(tmp_path / "in", number, readings)
-    raw = stream_json(spark, f"{tmp_path}/in", SENSOR_JSON_SCHEMA, files_per_step=2)
-    assert_rows(sensors.start_running_stats(raw, f"{tmp_path}/out", ONE_RUN).result(), RUNNING)
+def test_a_stream_of_ones_own_fills_a_named_table(spark, tmp_path):
+    deliver(tmp_path / "in", 0, DELIVERIES[0])
+    raw = stream_json(spark, f"{tmp_path}/in", SENSOR_JSON_SCHEMA, files_per_step=1)
+    readings = sensor_readings(raw.withColumnRenamed("timestamp", "reading_time"), "0 seconds")
+    minutes = tumbling_stats(readings, size="1 minute")
+    start_stream(minutes, "minutes", f"{tmp_path}/out", "append", ONE_RUN).result()
+    listed = spark.sql("SELECT window_end, avg_temp FROM minutes")
+    assert rows(listed) == [(at("10:01"), 20.0), (at("10:05"), 30.0)]
 
 
 @pytest.mark.parametrize(

@@ -37,6 +37,12 @@ def test_the_three_jobs_in_turn(spark, tmp_path, prose):
     assert output_lines(tmp_path / "report") == REPORT
 
 
+def test_an_output_may_not_hold_the_input(spark, tmp_path, prose):
+    with pytest.raises(SystemExit, match="would replace the input"):
+        main(["word-count", prose, f"{tmp_path}/in/"])
+    main(["word-count", prose, f"{tmp_path}/i"])
+
+
 def test_other_stop_words(spark, tmp_path, prose):
     options = ["--word-pattern", "[a-z]{3}", "--stop-words", "cat"]
     main(["word-count", prose, f"{tmp_path}/out", *options])
