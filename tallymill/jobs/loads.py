@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.order_versions import KEPT, is_version, merge_versions
+from tallymill.operators.order_versions import KEPT, is_version, newer_versions, replace_orders
 from tallymill.plans.scratch import materialize, scratch_scope
 from tallymill.sources.parsing import LOADED, REJECTED, parse_invoice_lines, parse_order_lines
 from tallymill.sources.schemas import DROPS_SCHEMA, ORDER_NAMES, ORDER_SCHEMA
@@ -43,8 +43,9 @@ def load_orders(lines: DataFrame, path: str) -> DataFrame:
 class OrderStore:
     """The stored orders, into which new and corrected orders are merged.
 
-    A merge writes a new snapshot beside the current one. Readers see the old orders until it is
-    complete, and a stopped merge is simply run again.
+    A merge does not rewrite the bulk of the orders. It writes a new snapshot of just the changed
+    ones, which take precedence when the orders are read, and are folded in once they have grown to
+    half the size of the rest. A stopped merge leaves the old snapshot, and is simply run again.
     """
 
     _SCHEMA = f"{ORDER_SCHEMA}, origin string, batch_no int, line_id bigint"
@@ -52,6 +53,7 @@ class OrderStore:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._orders = SnapshotTable(spark, f"{path}/orders", self._SCHEMA)
+        self._changes = SnapshotTable(spark, f"{path}/changes", self._SCHEMA)
         self._set_aside = f"{path}/set_aside"
 
     def initialise(self, orders: DataFrame) -> None:
@@ -68,11 +70,26 @@ class OrderStore:
         others = parsed.where(~is_version()).select(*lines.columns)
         replace_partitions(others, self._set_aside, "batch_no")
         versions = parsed.where(is_version()).select(*ORDER_NAMES, "batch_no", "line_id")
-        self._orders.update(self._orders.next_step(), lambda old: merge_versions(old, versions))
+        known = self._orders.read().unionByName(self._changes.read())
+        newer = materialize(newer_versions(known, versions))
+        self._changes.update(self._changes.next_step(), lambda old: replace_orders(old, newer))
+
+        changed, bulk = (t.size_in_bytes(t.steps()[-1:]) for t in (self._changes, self._orders))
+        if changed > bulk / 2:
+            self.compact()
+
+    @scratch_scope()
+    def compact(self) -> None:
+        """Fold the changed orders into the bulk. A stop halfway only leaves them in both."""
+        changes = self._changes.read()
+        self._orders.update(self._orders.next_step(), lambda old: replace_orders(old, changes))
+        self._changes.update(self._changes.next_step(), lambda old: old.limit(0))
 
     def orders(self) -> DataFrame:
         """The current orders with their ``origin``: kept, updated or inserted."""
-        return self._orders.read().select(*ORDER_NAMES, "origin")
+        # In this order, a compaction between the two reads cannot hide a change.
+        changes = self._changes.read()
+        return replace_orders(self._orders.read(), changes).select(*ORDER_NAMES, "origin")
 
     def set_aside(self) -> DataFrame:
         """The merged lines that were malformed or named no order."""

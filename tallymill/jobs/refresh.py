@@ -37,7 +37,8 @@ class WordTotals:
         """Add the words of the files not counted yet; return whether there were any."""
         step = self._totals.next_step()
         offered = lines.select("file_name").distinct()
-        self._files.write(step, offered.join(self._files.read(step), "file_name", "left_anti"))
+        counted = self._files.read(before=step)
+        self._files.write(step, offered.join(counted, "file_name", "left_anti"))
         new_files = self._files.read_step(step)
         if new_files.isEmpty():
             return False

@@ -11,7 +11,9 @@ from tallymill.plans.joins import lookup_join
 from tallymill.plans.kernels import best_scores
 from tallymill.plans.scratch import materialize
 
-BLOCK_PRODUCTS = 8192
+# The number of products that are scored at once starts here and grows up to a fixed bound.
+FIRST_BLOCK = 8192
+_LARGEST_BLOCK = 262_144
 
 
 def recommend_products(sales: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
@@ -37,7 +39,7 @@ def top_unseen(
     item_factors: DataFrame,
     seen: DataFrame,
     k: int,
-    block_size: int = BLOCK_PRODUCTS,
+    block_size: int = FIRST_BLOCK,
 ) -> DataFrame:
     """``user, item, score, place``: each user's exact ``k`` best items that are not in ``seen``.
 
@@ -46,26 +48,24 @@ def top_unseen(
     beat their list. With popular items first, the long tail is seldom scored at all.
     """
     users = user_factors.select("id", "features")
-    items = item_factors.withColumn("block", F.floor(F.col("id") / block_size))
-    longest = dict(items.groupBy("block").agg(F.max(_length())).collect())
     place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
-    best = None
-    for block in sorted(longest):
-        factors = items.where(F.col("block") == block).select("id", "features").collect()
-        matrix = np.array([features for _, features in sorted(factors)])
-        scored = _score_block(users, matrix, block * block_size, seen, k)
+    best, start = None, 0
+    while not users.isEmpty():
+        end = start + block_size
+        block = item_factors.where(F.col("id").between(start, end - 1)).select("id", "features")
+        matrix = np.array([features for _, features in sorted(block.collect())])
+        scored = _score_block(users, matrix, start, seen, k)
         if best is not None:
             scored = scored.unionByName(best.drop("place"))
         best = materialize(scored.withColumn("place", place).where(F.col("place") <= k))
 
-        del longest[block]
-        if not longest:
+        longest = item_factors.where(F.col("id") >= end).agg(F.max(_length())).first()[0]
+        if longest is None:
             break
         to_beat = best.where(F.col("place") == k).select(F.col("user").alias("id"), "score")
-        can_improve = F.coalesce(_length() * max(longest.values()) > F.col("score"), F.lit(True))
+        can_improve = F.coalesce(_length() * longest > F.col("score"), F.lit(True))
         users = materialize(users.join(to_beat, "id", "left").where(can_improve).drop("score"))
-        if users.isEmpty():
-            break
+        start, block_size = end, min(4 * block_size, _LARGEST_BLOCK)
     return best
 
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.plans.cooccurrence import Cooccurrence, jaccard
+from tallymill.plans.cooccurrence import MEMBER_BYTES_PER_TASK, Cooccurrence, jaccard, shared_pairs
 from tallymill.plans.evaluation import with_column_once
 from tallymill.plans.graphs import connected_components, page_rank
 from tallymill.plans.joins import lookup_join
@@ -32,7 +32,7 @@ def pair_rules(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` baskets, with confidence and lift."""
     members = basket_members(sales)
     confidence = F.col("shared") / F.col("a_groups")
-    pairs = Cooccurrence(members, min_baskets).pairs()
+    pairs = shared_pairs(members, min_baskets)
     return pairs.select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
@@ -53,11 +53,10 @@ def frequent_sets(sales: DataFrame, min_share: float = 0.002, min_baskets: int =
     """
     members = basket_members(sales)
     needed = max(min_baskets, math.ceil(Decimal(str(min_share)) * _basket_count(members)))
-    overlaps = Cooccurrence(members, needed)
-    pairs = materialize(overlaps.pairs())
+    pairs = materialize(shared_pairs(members, needed))
     found = [pairs.select(F.array("a", "b").alias("products"), F.col("shared").alias("baskets"))]
     total = F.sum("baskets").alias("baskets")
-    growing = _pairs_with_rest(members.rows, pairs, overlaps.tasks)
+    growing = _pairs_with_rest(members, pairs)
     while True:
         can_grow = growing.where(F.size("rest") > 0)
         merged = materialize(can_grow.groupBy("products", "rest").agg(total))
@@ -76,7 +75,7 @@ def frequent_sets(sales: DataFrame, min_share: float = 0.002, min_baskets: int =
     return sets.select("products", F.size("products").alias("set_size"), "baskets")
 
 
-def _pairs_with_rest(members: DataFrame, pairs: DataFrame, tasks: int) -> DataFrame:
+def _pairs_with_rest(members: ScratchTable, pairs: DataFrame) -> DataFrame:
     """A basket's frequent pairs, each with its later products that pair frequently with both."""
     partners = ScratchTable(
         pairs.select(F.explode(F.array("a", "b")).alias("item"), "b")
@@ -84,8 +83,8 @@ def _pairs_with_rest(members: DataFrame, pairs: DataFrame, tasks: int) -> DataFr
         .agg(F.sort_array(F.collect_list(F.nullif("b", "item"))).alias("later"))
     )
     rows = (
-        lookup_join(members, partners, ["item"], "left_semi")
-        .repartition(tasks, "group")
+        lookup_join(members.rows, partners, ["item"], "left_semi")
+        .repartition(members.task_count(MEMBER_BYTES_PER_TASK), "group")
         .groupBy("group")
         .agg(F.collect_list("item").alias("rest"))
         .select(F.slice("rest", 1, 0).alias("products"), "rest")
@@ -107,7 +106,7 @@ def product_families(
     ``min_similarity`` of those with either. An unlinked product is a family alone.
     """
     members = basket_members(sales)
-    links = Cooccurrence(members, min_baskets).pairs().where(jaccard() >= min_similarity)
+    links = shared_pairs(members, min_baskets).where(jaccard() >= min_similarity)
     products = members.rows.select(F.col("item").alias("node")).distinct()
     return products.join(connected_components(links), "node", "left").select(
         F.col("node").alias("stock_code"),

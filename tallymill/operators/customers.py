@@ -11,7 +11,8 @@ from tallymill.functions.money import average_in_cents, to_cents
 from tallymill.functions.times import days_between, utc_month
 from tallymill.operators.sales import dated
 from tallymill.plans import ordered
-from tallymill.plans.scratch import materialize
+from tallymill.plans.joins import lookup_join
+from tallymill.plans.scratch import ScratchTable, materialize
 
 
 def customer_order_counts(sales: DataFrame) -> DataFrame:
@@ -46,17 +47,11 @@ def customer_product_quantities(sales: DataFrame) -> DataFrame:
 
 
 def top_products(sales: DataFrame) -> DataFrame:
-    """Each customer's products with the most units. Ties all stay.
-
-    Spark applies the rank limit before the shuffle, so only each task's leaders are exchanged.
-    """
-    by_units = Window.partitionBy("customer_id").orderBy(F.desc("num_purchase"))
-    return (
-        customer_product_quantities(sales.where(F.col("quantity").isNotNull()))
-        .withColumn("product_rank", F.rank().over(by_units))
-        .where(F.col("product_rank") == 1)
-        .drop("product_rank")
-    )
+    """Each customer's products with the most units. Ties all stay, however many they are."""
+    quantities = materialize(customer_product_quantities(sales))
+    most = quantities.groupBy("customer_id").agg(F.max("num_purchase").alias("most"))
+    compared = lookup_join(quantities, most, ["customer_id"])
+    return compared.where(F.col("num_purchase") == F.col("most")).drop("most")
 
 
 def customer_profile(sales: DataFrame) -> DataFrame:
@@ -65,14 +60,36 @@ def customer_profile(sales: DataFrame) -> DataFrame:
     A customer has one row per tied top product, or one with a null product if no line of theirs
     has a quantity. The totals repeat on tied rows and must not be summed.
     """
-    joined = avg_order_value(sales).join(top_products(sales), "customer_id", "left")
-    return joined.select(
-        "customer_id",
-        "num_orders",
-        F.col("stock_code").alias("top_product"),
-        F.col("num_purchase").alias("most_purchased_item_count"),
-        "total_spent",
-        "avg_order_value",
+    # One scan yields a customer's rows per invoice and per product. Only the former have a number.
+    is_invoice = F.col("invoice_no").isNotNull()
+    grains = [["customer_id", "invoice_no"], ["customer_id", "stock_code"]]
+    sums = materialize(
+        sales.groupingSets(grains, "customer_id", "invoice_no", "stock_code").agg(
+            F.when(is_invoice, F.sum("total_amount")).alias("total_amount"),
+            F.when(~is_invoice, F.sum("quantity")).alias("units"),
+        )
+    )
+    totals = ScratchTable(
+        sums.groupBy("customer_id").agg(
+            F.count("invoice_no").alias("num_orders"),
+            spend(round_lines=True).alias("total_spent"),
+            F.max("units").alias("most"),
+        )
+    )
+    most = F.col("most")
+    products = sums.where(~is_invoice).select("customer_id", "stock_code", "units")
+    return (
+        lookup_join(products, totals, ["customer_id"])
+        .where(F.col("units") == most)
+        .unionByName(totals.rows.where(most.isNull()), allowMissingColumns=True)
+        .select(
+            "customer_id",
+            "num_orders",
+            F.col("stock_code").alias("top_product"),
+            most.alias("most_purchased_item_count"),
+            "total_spent",
+            average_in_cents(F.col("total_spent"), F.col("num_orders")).alias("avg_order_value"),
+        )
     )
 
 

@@ -25,27 +25,34 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.withColumn("age", age).where(F.col("age") == 1).drop("age")
 
 
-def merge_versions(stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """Replace stored orders by their newer versions, and add the unknown ones.
+def newer_versions(known: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each order's last version with its ``origin``, if it is newer than all rows in ``known``.
 
-    ``stored`` has an ``origin`` and the stamp of the version it holds, so merging old versions
-    again changes nothing. All stored rows with a replaced id give way to one row. While the
-    versions are small enough to broadcast, the stored orders are not shuffled.
+    ``known`` has an ``origin`` and the stamp of each row, so old versions that are offered again
+    are left out. Only these columns of it are read.
     """
     arrived = materialize(latest_versions(versions))
+    stamps = known.select("order_id", "origin", version_stamp().alias("stamp"))
     held = (
-        lookup_join(stored, arrived.select("order_id"), ["order_id"], "left_semi")
+        lookup_join(stamps, arrived.select("order_id"), ["order_id"], "left_semi")
         .groupBy("order_id")
         .agg(
-            F.max(version_stamp()).alias("held_stamp"),
+            F.max("stamp").alias("stamp"),
             F.bool_or(F.col("origin") != INSERTED).alias("was_original"),
         )
     )
-    newer = materialize(
+    return (
         arrived.join(held, "order_id", "left")
-        .where(F.col("held_stamp").isNull() | (version_stamp() > F.col("held_stamp")))
+        .where(F.col("stamp").isNull() | (version_stamp() > F.col("stamp")))
         .withColumn("origin", F.when(F.col("was_original"), UPDATED).otherwise(INSERTED))
-        .select(*stored.columns)
+        .select(*known.columns)
     )
-    untouched = lookup_join(stored, newer.select("order_id"), ["order_id"], "left_anti")
+
+
+def replace_orders(orders: DataFrame, newer: DataFrame) -> DataFrame:
+    """``newer``, and the rows of ``orders`` whose id it does not have. Null ids always stay.
+
+    While the newer ids are few enough to broadcast, ``orders`` is not shuffled.
+    """
+    untouched = lookup_join(orders, newer.select("order_id"), ["order_id"], "left_anti")
     return untouched.unionByName(newer)

@@ -22,29 +22,35 @@ from tallymill.plans.limits import CHUNK_ITEMS
 from tallymill.plans.scratch import ScratchTable, materialize
 
 _MOST_GIANTS = 4
-_MEMBER_BYTES_PER_TASK = 128 * 1024
+MEMBER_BYTES_PER_TASK = 128 * 1024
+
+
+def shared_pairs(table: ScratchTable, min_shared: int) -> DataFrame:
+    """``a, b, shared, a_groups, b_groups`` for all items ``a < b`` that share enough groups."""
+    # With fewer giants than the minimum, a pair that reaches it also shares an ordinary group.
+    giants = min(_MOST_GIANTS, max(min_shared - 1, 0))
+    pairs = Cooccurrence(table, min_shared, giants).ordinary_pairs(min_shared)
+    return pairs.select("a", "b", "shared", "a_groups", "b_groups")
 
 
 class Cooccurrence:
     """The overlaps among the items of a stored table of distinct ``group, item`` rows.
 
     ``items`` has ``item``, a numeric ``id``, its number of ``groups`` and its mask of ``giants``.
-    Only items in at least ``min_shared`` groups take part.
+    Only items in at least ``min_groups`` groups take part.
     """
 
-    def __init__(self, table: ScratchTable, min_shared: int = 1):
+    def __init__(self, table: ScratchTable, min_groups: int = 1, most_giants: int = _MOST_GIANTS):
         members = table.rows
-        self._min_shared = min_shared
-        self.tasks = table.task_count(_MEMBER_BYTES_PER_TASK)
+        self._drops_items = min_groups > 1
+        self._tasks = table.task_count(MEMBER_BYTES_PER_TASK)
         self._large = ScratchTable(
             members.groupBy("group")
             .agg(F.ceil(F.count("*") / CHUNK_ITEMS.of(members.sparkSession)).alias("chunks"))
             .where(F.col("chunks") > 1)
         )
-        largest = self._large.rows.orderBy(F.desc("chunks"), "group").take(_MOST_GIANTS + 1)
-        # With fewer giants than the minimum, a pair that reaches it also shares an ordinary group.
-        allowed = min(_MOST_GIANTS, min_shared - 1) if min_shared > 1 else _MOST_GIANTS
-        giants = [row["group"] for row in largest[:allowed]]
+        largest = self._large.rows.orderBy(F.desc("chunks"), "group").take(most_giants + 1)
+        giants = [row["group"] for row in largest[:most_giants]]
         self._giant_count = len(giants)
         self._needs_chunks = len(largest) > len(giants)
         self._ordinary = members.where(~F.col("group").isin(giants))
@@ -54,23 +60,15 @@ class Cooccurrence:
         self._items = ScratchTable(
             members.groupBy("item")
             .agg(F.count("*").alias("groups"), mask.alias("giants"))
-            .where(F.col("groups") >= min_shared)
+            .where(F.col("groups") >= min_groups)
             .withColumn("id", F.monotonically_increasing_id())
         )
         self.items = self._items.rows
 
-    def pairs(self) -> DataFrame:
-        """``a, b, shared, a_groups, b_groups`` for ``a < b`` sharing ``min_shared`` groups."""
-        if self._min_shared < 2:
-            raise ValueError("listing pairs needs a minimum of at least 2 shared groups")
-        possible = self._ordinary_counts().where(
-            F.col("ordinary") + self._giant_count >= self._min_shared
-        )
-        return (
-            self._describe(possible)
-            .where(F.col("shared") >= self._min_shared)
-            .select("a", "b", "shared", "a_groups", "b_groups")
-        )
+    def ordinary_pairs(self, min_shared: int = 1) -> DataFrame:
+        """Pairs ``a < b`` that share ``min_shared`` groups, of which at least one is no giant."""
+        counts = self._ordinary_counts().where(F.col("ordinary") + self._giant_count >= min_shared)
+        return self._describe(counts).where(F.col("shared") >= min_shared)
 
     def most_similar(self, k: int) -> DataFrame:
         """For each item ``a``, the ``k`` items ``b`` with the highest Jaccard ``similarity``."""
@@ -93,14 +91,10 @@ class Cooccurrence:
     def neighbour_counts(self) -> DataFrame:
         """``id, neighbours``: the number of other items with which each shares a group."""
         mask = F.col("giants")
-        masks = self.items.where(mask != 0).groupBy("giants").count()
-        through_giants = sum(
-            (
-                F.when(mask.bitwiseAND(other) != 0, count).otherwise(0)
-                for other, count in (masks.collect() if self._giant_count else [])
-            ),
-            start=-(mask != 0).cast("bigint"),
-        )
+        # There are at most 16 masks. An item in a giant must not count itself.
+        through_giants = -(mask != 0).cast("bigint")
+        for other, count in self.items.groupBy(mask).count().collect():
+            through_giants += F.when(mask.bitwiseAND(other) != 0, count).otherwise(0)
         elsewhere = self._edges.where(~F.col("in_giant")).select(F.explode(F.array("a", "b")))
         return (
             self.items.select("id", through_giants.alias("neighbours"))
@@ -126,6 +120,7 @@ class Cooccurrence:
             .select("id", "bit")
             .join(vector.rows.select("id", value.alias("value")), "id")
         )
+        # One row per giant.
         totals = held.groupBy("bit").agg(F.sum("value").alias("total"))
         from_others = (F.col("total") - F.col("value")).alias("received")
         return received.union(held.join(F.broadcast(totals), "bit").select("id", from_others))
@@ -133,7 +128,7 @@ class Cooccurrence:
     @cached_property
     def _edges(self) -> DataFrame:
         return materialize(
-            self._describe(self._ordinary_counts()).select(
+            self.ordinary_pairs().select(
                 F.col("a_id").alias("a"),
                 F.col("b_id").alias("b"),
                 "ordinary",
@@ -154,11 +149,11 @@ class Cooccurrence:
     def _tiles(self) -> DataFrame:
         """Item lists ``left, right`` of bounded length whose products add up to the whole."""
         members = self._ordinary
-        if self._min_shared > 1:
+        if self._drops_items:
             members = lookup_join(members, self._items, ["item"], "left_semi")
         items = F.collect_list("item").alias("left")
         if not self._needs_chunks:
-            lists = members.repartition(self.tasks, "group").groupBy("group").agg(items)
+            lists = members.repartition(self._tasks, "group").groupBy("group").agg(items)
             return lists.select("left", F.col("left").alias("right"))
 
         halves = (
@@ -170,7 +165,7 @@ class Cooccurrence:
         )
         mirrored = halves.selectExpr("group", "column AS row", "row AS column", "left AS right")
         tiles = halves.join(mirrored, ["group", "row", "column"])
-        return tiles.repartition(self.tasks, "group", "row", "column").select("left", "right")
+        return tiles.repartition(self._tasks, "group", "row", "column").select("left", "right")
 
     def _describe(self, pairs: DataFrame) -> DataFrame:
         """Add what is known of both items, and ``shared``, which includes the giants."""
@@ -190,6 +185,7 @@ class Cooccurrence:
         rarest_first = Window.partitionBy("giants").orderBy("groups", "item")
         in_giants = self.items.where(F.col("giants") != 0)
         any_mask = F.explode(F.lit(list(range(1 << self._giant_count))))
+        # At most k + 1 rows for each pair of masks.
         partners = (
             in_giants.withColumn("place", F.row_number().over(rarest_first))
             .where(F.col("place") <= k + 1)

@@ -1,11 +1,13 @@
 """The input tables of a data folder. Each is a Parquet file or folder named ``TABLE.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.sources.filesystem import exists, size_in_bytes
 from tallymill.sources.schemas import TABLE_SCHEMAS
 
 _BYTES_PER_CORE = 2 * 1024 * 1024
+_ROWS_DEALT_TOGETHER = 64
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,8 +26,11 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Spark would give it to one or two tasks. A larger table is not shuffled.
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    small = size_in_bytes(spark, table_path(data_dir, name)) < cores * _BYTES_PER_CORE
-    return table.repartition(cores, *table.columns[:3]) if small else table
+    if size_in_bytes(spark, table_path(data_dir, name)) >= cores * _BYTES_PER_CORE:
+        return table
+    # Dealing out by position is as even as round-robin, without the sort that Spark adds to that.
+    core = (F.col("_metadata.row_index") / _ROWS_DEALT_TOGETHER % cores).cast("int")
+    return table.withColumn("_core", core).repartitionById(cores, "_core").drop("_core")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

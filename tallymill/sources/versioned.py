@@ -5,9 +5,10 @@ stopped step therefore leaves the table readable, and running the step again is
 has one writer at a time.
 """
 
+import math
 import re
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tallymill.sources import filesystem
 # Superseded snapshots stay for a while, because readers may still be scanning them.
 SNAPSHOTS_KEPT = 10
 
+_MOST_UNMERGED_STEPS = 100
+
 
 class _SteppedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -42,6 +45,10 @@ class _SteppedTable:
         """What one step wrote."""
         return self._read([step])
 
+    def size_in_bytes(self, steps: Iterable[int]) -> int:
+        """How much some steps wrote."""
+        return sum(filesystem.size_in_bytes(self.spark, self._folder(step)) for step in steps)
+
     def _folder(self, step: int) -> str:
         return f"{self.path}/step={step}"
 
@@ -63,9 +70,9 @@ class LogTable(_SteppedTable):
         """Store the rows of a step, in place of those of an earlier attempt at it."""
         self._write(step, frame)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all completed steps, or of those before a given one."""
-        return self._read([step for step in self.steps() if before is None or step < before])
+    def read(self, after: int = -1, before: float = math.inf) -> DataFrame:
+        """The rows of all completed steps, or of those strictly between two numbers."""
+        return self._read([step for step in self.steps() if after < step < before])
 
 
 class SnapshotTable(_SteppedTable):
@@ -89,3 +96,37 @@ class SnapshotTable(_SteppedTable):
         self._write(step, content)
         if len(self._made_in_this_run) > SNAPSHOTS_KEPT:
             self._made_in_this_run.popleft().remove()
+
+
+class TotalsTable:
+    """Totals per key, to which a step adds without rewriting the keys that it does not touch.
+
+    ``merge`` reduces rows to one per key. Steps go to a log, which is merged into a new snapshot
+    once it has outgrown the old one. On average a step thus costs in proportion to its own size.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
+    ):
+        self._merge = merge
+        self._merged = SnapshotTable(spark, f"{path}/merged", schema)
+        self._log = LogTable(spark, f"{path}/log", schema)
+
+    def has_step(self, step: int) -> bool:
+        """Whether a step has been added."""
+        return self._log.has_step(step)
+
+    def add(self, step: int, rows: DataFrame) -> None:
+        """Add the rows of a step that has not been added yet."""
+        self._log.write(step, self._merge(rows))
+        latest = self._merged.steps()[-1:]
+        unmerged = [later for later in self._log.steps() if later > max(latest, default=-1)]
+        outgrown = self._log.size_in_bytes(unmerged[1:]) > self._merged.size_in_bytes(latest)
+        if outgrown or len(unmerged) > _MOST_UNMERGED_STEPS:
+            self._merged.update(step, lambda _: self.read())
+
+    def read(self) -> DataFrame:
+        """The current totals."""
+        latest = self._merged.next_step() - 1
+        rows = self._log.read(after=latest)
+        return self._merge(rows.union(self._merged.read_step(latest)) if latest >= 0 else rows)

@@ -7,7 +7,7 @@ from tallymill.functions.money import AMOUNT_TYPE, CENTS_TYPE, to_cents
 from tallymill.operators.sales import clean_sales
 from tallymill.operators.segments import GOLD, Tier
 from tallymill.plans.scratch import materialize
-from tallymill.sources.versioned import LogTable, SnapshotTable
+from tallymill.sources.versioned import LogTable, TotalsTable
 from tallymill.streaming.runner import (
     CONTINUOUS,
     RunningStream,
@@ -28,15 +28,20 @@ def start_tier_changes(
     Exports must arrive whole and in ascending ``batch_no``. A micro-batch may hold several; the
     tier is still judged after each one.
     """
-    changes = LogTable(lines.sparkSession, table_folder(path), CHANGES_SCHEMA)
-    totals = SnapshotTable(lines.sparkSession, f"{path}/totals", _TOTALS_SCHEMA)
     amount = F.sum("amount").alias("amount")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(amount)
+
+    changes = LogTable(lines.sparkSession, table_folder(path), CHANGES_SCHEMA)
+    totals = TotalsTable(lines.sparkSession, f"{path}/totals", _TOTALS_SCHEMA, add_up)
     # The stored total has no batch_no and so comes first, followed by one row per new export.
     exports = Window.partitionBy("customer_id").orderBy("batch_no")
 
     def apply(sales: DataFrame, step: int) -> None:
         arrived = materialize(sales.groupBy("customer_id", "batch_no").agg(amount))
-        history = totals.read().unionByName(arrived, allowMissingColumns=True)
+        before = totals.read().join(arrived, "customer_id", "left_semi")
+        history = before.unionByName(arrived, allowMissingColumns=True)
         changed = (
             history.withColumn("total_spent", to_cents(F.sum("amount").over(exports)))
             .withColumn("holds", tier.is_held(F.col("total_spent")))
@@ -45,7 +50,7 @@ def start_tier_changes(
             .withColumn("tier_change", F.when(F.col("holds"), "gained").otherwise("lost"))
         )
         changes.write(step, changed)
-        totals.update(step, lambda _: history.groupBy("customer_id").agg(amount))
+        totals.add(step, arrived)
 
     sales = clean_sales(lines).selectExpr("customer_id", "batch_no", "line_amount AS amount")
     return for_each_step(sales, apply, changes.read, totals, path, options)

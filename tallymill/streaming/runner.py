@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQue
 
 from tallymill.plans.scratch import scratch_scope
 from tallymill.session import overridden
-from tallymill.sources.versioned import LogTable, SnapshotTable
+from tallymill.sources.versioned import LogTable, SnapshotTable, TotalsTable
 
 
 @dataclass(frozen=True)
@@ -170,7 +170,7 @@ def for_each_step(
     stream: DataFrame,
     apply: Callable[[DataFrame, int], None],
     result: Callable[[], DataFrame],
-    written_last: LogTable | SnapshotTable,
+    written_last: LogTable | SnapshotTable | TotalsTable,
     path: str,
     options: StreamOptions,
     mode: str = "append",

@@ -1,14 +1,30 @@
 """Word counts that stay current while text files arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.words import ASCII_WORDS, WordRule
-from tallymill.streaming.runner import CONTINUOUS, RunningStream, StreamOptions, merge_steps
+from tallymill.sources.versioned import TotalsTable
+from tallymill.streaming.runner import (
+    CONTINUOUS,
+    RunningStream,
+    StreamOptions,
+    for_each_step,
+    table_folder,
+)
 
 COUNTS_SCHEMA = "word string, word_count bigint, line_count bigint"
 
 
+def streamed_counts(spark: SparkSession, path: str) -> TotalsTable:
+    """The table of the stream at ``path``, which any application may ``read``."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("word").sum().toDF(*rows.columns)
+
+    return TotalsTable(spark, table_folder(path), COUNTS_SCHEMA, add_up)
+
+
 def start_word_counts(
     lines: DataFrame, path: str, options: StreamOptions = CONTINUOUS, rule: WordRule = ASCII_WORDS
 ) -> RunningStream:
@@ -30,8 +46,7 @@ def start_word_counts(
             (~is_occurrence).cast("bigint").alias("line_count"),
         )
     )
-
-    def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return stored.unionByName(arrived).groupBy("word").sum().toDF(*stored.columns)
-
-    return merge_steps(increments, add, COUNTS_SCHEMA, path, options)
+    counts = streamed_counts(lines.sparkSession, path)
+    return for_each_step(
+        increments, lambda rows, step: counts.add(step, rows), counts.read, counts, path, options
+    )

@@ -10,7 +10,7 @@ import pytest
 
 from tallymill.operators import baskets
 from tallymill.plans import kernels
-from tallymill.plans.cooccurrence import Cooccurrence
+from tallymill.plans.cooccurrence import Cooccurrence, shared_pairs
 from tallymill.plans.graphs import connected_components
 from tallymill.plans.limits import CHUNK_ITEMS
 from tallymill.queries.baskets import product_centrality
@@ -64,12 +64,13 @@ def sets(request, spark):
         yield random_baskets(large=request.param)
 
 
-def test_pairs(spark, sets):
+@pytest.mark.parametrize("least", [1, 3])
+def test_pairs(spark, sets, least):
     held = Counter(code for codes in sets for code in codes)
     counts = shared_counts(sets).items()
-    expected = [(a, b, n, held[a], held[b]) for (a, b), n in counts if a < b and n >= 3]
+    expected = [(a, b, n, held[a], held[b]) for (a, b), n in counts if a < b and n >= least]
     members = baskets.basket_members(as_sales(spark, sets))
-    assert_rows(Cooccurrence(members, min_shared=3).pairs(), expected)
+    assert_rows(shared_pairs(members, least), expected)
 
 
 def test_most_similar(spark, sets):

@@ -90,7 +90,7 @@ def test_scoring_block_by_block_finds_the_exact_best(spark):
         return spark.createDataFrame(numbered, "id int, features array<double>")
 
     pairs = spark.createDataFrame(np.argwhere(seen).tolist(), "user int, item int")
-    assert_rows(top_unseen(factors(users), factors(items), pairs, k=4, block_size=14), expected)
+    assert_rows(top_unseen(factors(users), factors(items), pairs, k=4, block_size=3), expected)
 
 
 def test_repeat_purchases(spark, data_dir, sample_dir):

@@ -147,6 +147,24 @@ def test_merging_in_parts_or_again_gives_the_same_orders(spark, tmp_path, odd_di
     assert_rows(*results)
 
 
+def test_small_merges_leave_the_bulk_of_the_orders_alone(spark, tmp_path, sample_dir):
+    def merge(batch_no, name):
+        store.merge(spark.createDataFrame([(1, batch_no, "f", order("new", name))], DROPS_SCHEMA))
+
+    def changed():
+        return rows(store.orders().where("origin <> 'kept'"), "customer_name", "origin")
+
+    store = OrderStore(spark, str(tmp_path))
+    store.initialise(read_table(spark, sample_dir, "shop_orders"))
+    merge(1, "Ana")
+    merge(2, "Bo")
+    assert [folder.name for folder in (tmp_path / "orders").iterdir()] == ["step=0"]
+    assert changed() == [("Bo", "inserted")]
+    store.compact()
+    merge(1, "Ana")
+    assert changed() == [("Bo", "inserted")]
+
+
 def test_the_product_stream_takes_replaced_versions_back(spark, tmp_path):
     source, path = f"{tmp_path}/in", f"{tmp_path}/out"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.plans import scratch
 from tallymill.sources.filesystem import OwnFolder
 from tallymill.sources.tables import stream_table
-from tallymill.sources.versioned import SNAPSHOTS_KEPT, LogTable, SnapshotTable
+from tallymill.sources.versioned import SNAPSHOTS_KEPT, LogTable, SnapshotTable, TotalsTable
 from tests.support import rows
 
 
@@ -84,3 +84,16 @@ def test_a_repeated_step_replaces_its_rows_in_a_log(spark, tmp_path):
 def test_streaming_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path), "sensor_drops")
+
+
+def test_totals_are_rewritten_only_when_their_log_has_outgrown_them(spark, tmp_path):
+    def add_up(frame):
+        return frame.groupBy("id").agg(F.sum("n").alias("n"))
+
+    totals = TotalsTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
+    sizes = [20_000, 5, 5, 5, 50_000, 5]
+    for step, size in enumerate(sizes):
+        totals.add(step, spark.range(size).withColumn("n", F.lit(1)))
+        expected = [(max(sizes[: step + 1]), sum(sizes[: step + 1]))]
+        assert rows(totals.read().agg(F.count("*"), F.sum("n"))) == expected
+    assert sorted(folder.name for folder in (tmp_path / "merged").iterdir()) == ["step=1", "step=4"]
