@@ -11,21 +11,16 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 
 
-def has_fields(line: Column, count: int) -> Column:
-    """Whether a line has exactly ``count`` fields and closes every quote that opens one."""
-    return line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+def split_fields(line: Column, count: int) -> Column:
+    """A line's unquoted fields; null unless it has ``count`` and closes every opening quote."""
+    well_formed = line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    # Most lines have no quote, and splitting them at every comma is several times faster.
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    plain = F.when(commas == count - 1, F.split(line, ","))
+    return F.when(~line.contains('"'), plain).when(well_formed, F.transform(raw, _unquote))
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a well-formed line as an array, quotes included."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-
-
-def unquote(field: Column) -> Column:
-    """The text of a raw field, or null if it is empty."""
+def _unquote(field: Column) -> Column:
     inner = F.regexp_replace(field, f'^"({_INSIDE_QUOTES})"', "$1")
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -20,9 +20,14 @@ def parse_object(line: Column) -> Column:
     """
     checksum = F.xxhash64(line)
     wrapped = F.concat(F.lit("["), line, F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = F.try_parse_json(wrapped)
-    alone = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
-    return F.when(alone & line.rlike(r"^\s*\{"), F.try_variant_get(parsed, "$[0]", "variant"))
+
+    def unwrap(parsed: Column) -> Column:
+        alone = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
+        is_object = line.startswith("{") | line.rlike(r"^\s*\{")
+        return F.when(alone & is_object, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    # As the argument of a lambda, the text is parsed once although it is used twice.
+    return F.transform(F.array(F.try_parse_json(wrapped)), unwrap)[0]
 
 
 def member(value: Column, key: str) -> Column:

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.words import ASCII_WORDS, WordRule
@@ -66,10 +66,10 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     """A written report as one row: ``top`` (word and word_count, in order) and both totals."""
     lines = F.split(F.rtrim("value", F.lit("\n")), "\n")
 
-    def number(line):
+    def number(line: Column) -> Column:
         return F.substring_index(line, ": ", -1).cast("bigint")
 
-    def entry(line):
+    def entry(line: Column) -> Column:
         word = F.regexp_replace(line, r": -?\d+\z", "")
         return F.struct(word.alias("word"), number(line).alias("word_count"))
 

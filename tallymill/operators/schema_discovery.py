@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions import json_values as json
-from tallymill.functions.csv_fields import unquote
 from tallymill.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tallymill.plans.scratch import materialize
 from tallymill.sources.parsing import parse_json_lines, split_invoice_lines
@@ -34,9 +33,8 @@ def invoice_column_types(lines: DataFrame) -> DataFrame:
 
     per_file = materialize(
         split_invoice_lines(lines)
-        .select("file_name", F.posexplode_outer("fields").alias("position", "field"))
-        .where(F.col("position").isNotNull())
-        .withColumn("field", unquote(F.col("field")))
+        .select("file_name", F.posexplode("fields").alias("position", "field"))
+        .withColumn("field", F.nullif("field", F.lit("")))
         .groupBy("file_name", "position")
         .agg(
             F.count_if(F.col("field").isNull()).alias("empty_fields"),

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions import csv_fields
 from tallymill.functions import json_values as json
+from tallymill.functions.csv_fields import split_fields
 from tallymill.functions.numbers import decimal_number, whole_part
 from tallymill.functions.words import is_blank
 from tallymill.plans.evaluation import where_present, with_column_once
@@ -36,13 +36,10 @@ def count_records(lines: DataFrame) -> DataFrame:
 
 
 def split_invoice_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank and header lines, and add ``well_formed`` and the still quoted ``fields``."""
+    """Drop blank and header lines, and add their eight ``fields``, which are null if malformed."""
     line = F.col("line")
-    return (
-        lines.where(~is_blank(line) & (line != ",".join(INVOICE_HEADERS)))
-        .withColumn("well_formed", csv_fields.has_fields(line, len(INVOICE_HEADERS)))
-        .withColumn("fields", F.when(F.col("well_formed"), csv_fields.raw_fields(line)))
-    )
+    records = lines.where(~is_blank(line) & (line != ",".join(INVOICE_HEADERS)))
+    return with_column_once(records, "fields", split_fields(line, len(INVOICE_HEADERS)))
 
 
 def parse_invoice_lines(lines: DataFrame) -> DataFrame:
@@ -53,13 +50,14 @@ def parse_invoice_lines(lines: DataFrame) -> DataFrame:
     """
 
     def typed(position: int, kind: str) -> Column:
-        text = csv_fields.unquote(F.get("fields", position))
+        text = F.get("fields", position)
         if kind == "string":
-            return text
+            return F.nullif(text, F.lit(""))
         return decimal_number(text) if kind == "double" else whole_part(text, kind)
 
     columns = {name: typed(i, kind) for i, (_, name, kind) in enumerate(INVOICE_COLUMNS)}
-    return split_invoice_lines(lines).withColumns(columns).drop("fields")
+    split = split_invoice_lines(lines).withColumn("well_formed", F.col("fields").isNotNull())
+    return split.withColumns(columns).drop("fields")
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
@@ -87,7 +85,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
         )
         return F.when(~F.is_variant_null(element), fields)
 
-    products = json.elements(key("products"))
+    products = F.col("products")
     no_products = key("products").isNull() | F.is_variant_null(key("products"))
     columns = {
         "order_id": json.string_value(key("order_id")),
@@ -96,9 +94,9 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
         "total_amount": json.number_value(key("total_amount")),
         "products": F.transform(products, product),
     }
-    well_formed = F.col("document").isNotNull() & (no_products | products.isNotNull())
+    well_formed = F.col("document").isNotNull() & (products.isNotNull() | no_products)
     return (
-        parse_json_lines(lines)
+        with_column_once(parse_json_lines(lines), "products", json.elements(key("products")))
         .withColumn("well_formed", well_formed)
         .withColumns({name: F.when(F.col("well_formed"), value) for name, value in columns.items()})
         .drop("document")

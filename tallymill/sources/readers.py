@@ -4,11 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructField, StructType
 
 from tallymill.functions.numbers import whole_part
 from tallymill.functions.words import is_blank
 from tallymill.plans.evaluation import with_column_once
+from tallymill.session import overridden
 from tallymill.sources.parsing import count_records, parse_sensor_lines
 from tallymill.sources.schemas import (
     INVOICE_HEADERS,
@@ -90,22 +92,19 @@ def read_orders(spark: SparkSession, path: str, infer_schema: bool = False) -> D
     """Nested JSON orders in the shape of ``ORDER_SCHEMA``. Unreadable values are null.
 
     Ids may be numbers, numbers may be quoted, and the name key may be ``customer_name`` or
-    ``Customer_name``. Only the declared schema can read files that mix the two spellings.
+    ``Customer_name``. With ``infer_schema``, any key may be spelled in another case.
     """
+    found = StructType.fromDDL(_LOOSE_ORDER_TYPE)
     if infer_schema:
-        raw = read_json(spark, path)
-    else:
-        # Column names ignore case, so a cast gives the second spelling a name of its own.
-        parsed = F.from_json("value", _LOOSE_ORDER_TYPE).cast(
-            _LOOSE_ORDER_TYPE.replace("Customer_name", "other_name")
-        )
-        raw = (
-            spark.read.text(path)
-            .where(~is_blank(F.col("value")))
-            .select(F.inline(F.array(parsed)))
-            .withColumn("customer_name", F.coalesce("customer_name", "other_name"))
-        )
-    orders = raw.select(*_fields(F.col, raw.schema, StructType.fromDDL(ORDER_SCHEMA)))
+        with overridden(spark, {"spark.sql.caseSensitive": True}):
+            found = read_json(spark, path).schema
+    # Field names ignore case, so a cast gives every spelling a name of its own.
+    names = {field.name: f"key{index}" for index, field in enumerate(found)}
+    renamed = StructType([StructField(names[field.name], field.dataType) for field in found])
+    lines = spark.read.text(path).where(~is_blank(F.col("value")))
+    raw = with_column_once(lines, "order", F.from_json("value", found).cast(renamed))
+    wanted = StructType.fromDDL(ORDER_SCHEMA)
+    orders = raw.select(*_fields(lambda key: F.col("order")[names[key]], found, wanted))
     return with_column_once(orders, "products", F.col("products"))
 
 
@@ -115,10 +114,10 @@ def _fields(get: Callable[[str], Column], found: StructType, wanted: StructType)
 
 def _field(get: Callable[[str], Column], found: StructType, name: str, wanted: DataType) -> Column:
     """The field of that name, in any case, converted to a type; null if there is none."""
-    for field in found:
-        if field.name.lower() == name.lower():
-            return _convert(get(field.name), field.dataType, wanted)
-    return F.lit(None).cast(wanted)
+    spellings = [field for field in found if field.name.lower() == name.lower()]
+    spellings.sort(key=lambda field: field.name != name)
+    values = [_convert(get(field.name), field.dataType, wanted) for field in spellings]
+    return F.coalesce(*values, F.lit(None).cast(wanted))
 
 
 def _convert(value: Column, found: DataType, wanted: DataType) -> Column:
@@ -163,6 +162,6 @@ def stream_sensor_files(spark: SparkSession, folder: str, strict: bool = False)
     return parse_sensor_lines(stream_text(spark, folder), any_id=True).select(*_RAW_READING)
 
 
-def _stream(spark: SparkSession, files_per_step: int | None):
+def _stream(spark: SparkSession, files_per_step: int | None) -> DataStreamReader:
     reader = spark.readStream
     return reader.option("maxFilesPerTrigger", files_per_step) if files_per_step else reader

@@ -75,6 +75,10 @@ def test_frequent_words_in_a_vocabulary_far_larger_than_the_sketch(spark):
     assert rows(sketches.frequent_words(lines)) == expected
 
 
+def test_text_without_words_has_no_frequent_ones(spark):
+    assert rows(sketches.frequent_words(spark.range(3).select(F.lit("the").alias("line")))) == []
+
+
 def test_active_customers(spark, data_dir):
     sql = f"{WITH_SALES} SELECT invoice_ts::DATE AS day, customer_id FROM sales WHERE day NOT NULL"
     sales = run_sql(sql, data_dir).to_pandas().groupby("day")["customer_id"]

@@ -85,17 +85,14 @@ def test_whole_parts_stay_exact(check):
 
 
 def test_csv_fields(check):
-    def split(line):
-        fields = F.transform(csv_fields.raw_fields(line), csv_fields.unquote)
-        return F.when(csv_fields.has_fields(line, 3), fields)
-
     cases = {
         'a,"b,c","d""e"': ["a", "b,c", 'd"e'],
-        ',"",': [None, None, None],
+        ',"",': ["", "", ""],
         '12",\\,"\\"': ['12"', "\\", "\\"],
         '"""", x ,z': ['"', " x ", "z"],
     }
-    check(split, cases | dict.fromkeys(["a,b", "a,b,c,d", 'a,b,"c', 'a,b,"c""', '"a,b,c']))
+    cases |= dict.fromkeys(["a,b", "a,b,c,d", 'a,b,"c', 'a,b,"c""', '"a,b,c'])
+    check(lambda line: csv_fields.split_fields(line, 3), cases | {"é,,": ["é", "", ""]})
 
 
 def test_only_one_whole_object_is_json(check):

@@ -63,9 +63,13 @@ def test_summary_and_pivot(spark, tmp_path, source, options):
 def test_numeric_ids_quoted_numbers_and_the_other_name_key(spark, tmp_path, infer_schema):
     items = [(101, "Pen", "2", "2.50"), (102, None, "two", 1)]
     line = order(17, "Ana", *items, name_key="Customer_name")
-    orders = read_orders(spark, write_lines(tmp_path / "in.json", [line]), infer_schema)
+    source = write_lines(tmp_path / "in.json", [line, order(18, "Bo"), "", "junk"])
     products = (("101", "Pen", 2, 2.5), ("102", None, None, 1.0))
-    assert rows(orders) == [("17", "Ana", None, None, products)]
+    assert rows(read_orders(spark, source, infer_schema)) == [
+        (None, None, None, None, None),
+        ("17", "Ana", None, None, products),
+        ("18", "Bo", None, None, ()),
+    ]
 
 
 def test_odd_orders_survive_a_trip_through_json(spark, tmp_path, odd_dir):
