@@ -340,7 +340,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 @_command(
-    _argument("name", "one of: %(choices)s", choices=sorted(ready_made_queries()), metavar="name"),
+    _argument("name", "one of those below", choices=ready_made_queries(), metavar="name"),
     _argument("data_dir", "folder of the Parquet tables"),
     _argument("--output", "write the result here as Parquet instead of showing its first rows"),
 )
@@ -365,6 +365,10 @@ def build_parser() -> argparse.ArgumentParser:
         for argument, settings in arguments:
             subcommand.add_argument(argument, **settings)
         subcommand.set_defaults(run=run, command=name)
+
+    listing = (f"  {name}\n      {run.__doc__}" for name, run in ready_made_queries().items())
+    subcommands.choices["query"].epilog = "\n".join(["queries:", *listing])
+    subcommands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

@@ -33,7 +33,7 @@ def run_csv_job(
 ) -> DataFrame:
     """Export ``invoice_lines`` as CSV, run a retail job on the files and read its output back."""
     output = scratch_path(spark, "retail-output")
-    # Stored text may hold line breaks. Both folders are many part files, so tasks stay small.
+    # Stored text may hold line breaks.
     with as_files(read_spread(spark, data_dir, "invoice_lines"), write_invoice_csv) as source:
         job(spark, source, **{output_name: output}, files=FileOptions(multi_line=True))
     return read_csv(spark, output, schema, multiLine=True)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallymill.sources.readers import CSV_DIALECT
 from tallymill.sources.schemas import INVOICE_HEADERS, INVOICE_NAMES
 
+# A reader that allows line breaks inside quotes cannot split a file, so files are kept moderate.
+_CSV_RECORDS_PER_FILE = 1_000_000
+
 
 def write_text(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as UTF-8 text files."""
@@ -32,7 +35,10 @@ def write_csv(
     if order_by:
         frame = frame.sortWithinPartitions(*order_by) if single_file else frame.orderBy(*order_by)
     frame.write.mode("overwrite").options(
-        **CSV_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        **CSV_DIALECT,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=0 if single_file else _CSV_RECORDS_PER_FILE,
     ).csv(path)
 
 
