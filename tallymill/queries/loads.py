@@ -94,7 +94,7 @@ def invoice_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INVOICE_COLUMN_TYPES_SQL = rf"""{_WITH_FIELDS},
-judged AS (
+widths AS (
     SELECT file_name, column_name, count(*) - count(field) AS empty_fields,
         max(CASE
             WHEN field SIMILAR TO '[+-]?[0-9]+' AND try_cast(field AS INT) IS NOT NULL THEN 1
@@ -112,7 +112,7 @@ SELECT file_name, column_name, empty_fields,
     ['int', 'bigint', 'double', 'string'][width] AS file_type,
     ['int', 'bigint', 'double', 'string'][max(width) OVER (PARTITION BY column_name)]
         AS overall_type
-FROM judged"""
+FROM widths"""
 
 
 def order_json_load(spark: SparkSession, data_dir: str) -> DataFrame:

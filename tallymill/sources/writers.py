@@ -11,10 +11,17 @@ from tallymill.sources.schemas import INVOICE_HEADERS, INVOICE_NAMES
 # A reader that allows line breaks inside quotes cannot split a file, so files are kept moderate.
 _CSV_RECORDS_PER_FILE = 1_000_000
 
+_BYTE_ORDER_MARK = "\ufeff"
+_IDS_PER_PARTITION = 2**33
+
 
 def write_text(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column as UTF-8 text files."""
-    lines.select("line").write.mode("overwrite").text(path)
+    # Readers drop a byte order mark that opens a file, so one that is part of the text is doubled.
+    line = F.col("line")
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    protected = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    lines.select(F.concat_ws("", protected, line)).write.mode("overwrite").text(path)
 
 
 def write_counts(counts: DataFrame, path: str) -> None:

@@ -40,7 +40,7 @@ def start_heat_alerts(
 ) -> RunningStream:
     """Keep a table of heat alerts, in which an open alert is updated until it clears.
 
-    Readings within the lateness limit may arrive in any order, so they are kept and judged again
+    Readings within the lateness limit may arrive in any order, so they are kept and scanned again
     in every step. Older ones are settled: those of an open alert are folded into a single point,
     the rest are forgotten, and any that arrive later still are dropped.
     """

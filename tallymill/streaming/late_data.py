@@ -38,7 +38,7 @@ def replay_tumbling_stats(
 ) -> LateDataOutcome:
     """Run the 5-minute windows over raw readings with one ``batch_no`` per micro-batch.
 
-    Spark judges lateness by the watermark of the step before. A reading is therefore dropped if
+    Spark measures lateness by the watermark of the step before. A reading is therefore dropped if
     its window was finished by the deliveries up to two before its own. Spark's extra steps without
     data are turned off, as they would make that depend on timing.
     """

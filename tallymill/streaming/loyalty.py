@@ -26,7 +26,7 @@ def start_tier_changes(
     """Append a row whenever an export makes a customer gain or lose a tier.
 
     Exports must arrive whole and in ascending ``batch_no``. A micro-batch may hold several; the
-    tier is still judged after each one.
+    tier is still checked after each one.
     """
     amount = F.sum("amount").alias("amount")
 

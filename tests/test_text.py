@@ -7,8 +7,9 @@ from tallymill.jobs import text as jobs
 from tallymill.jobs.refresh import WordTotals
 from tallymill.operators.vocabulary import word_pair_counts
 from tallymill.session import overridden
-from tallymill.sources.readers import read_text, stream_text
+from tallymill.sources.readers import read_counts, read_text, stream_text
 from tallymill.sources.versioned import SnapshotTable
+from tallymill.sources.writers import write_counts
 from tallymill.streaming.runner import UNTIL_DONE
 from tallymill.streaming.words import start_word_counts
 from tests.support import assert_rows, forget_last_commit, output_lines, rows, write_lines
@@ -76,6 +77,12 @@ def test_merging_reports_skipped_lines_and_is_idempotent(spark, tmp_path, capsys
         assert sorted(output_lines(tmp_path / folder)) == ["\t4", '"a \t1', "cat\t5", "dog\t-1"]
 
 
+def test_a_word_may_begin_like_a_byte_order_mark(spark, tmp_path):
+    counts = spark.createDataFrame([(f"\ufeff{n}", n) for n in range(9)], "word string, n bigint")
+    write_counts(counts.repartition(3), str(tmp_path))
+    assert_rows(read_counts(spark, str(tmp_path)), counts)
+
+
 def test_pairs_span_lines_and_splits_but_not_files(spark, tmp_path):
     write_lines(tmp_path / "in/long.txt", ["red", "the", "", "green, blue"] * 50)
     write_lines(tmp_path / "in/short.txt", ["red red"])
