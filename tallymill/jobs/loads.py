@@ -30,7 +30,8 @@ def load_invoices(lines: DataFrame, path: str) -> DataFrame:
     """Load retail CSV lines, and return all that ``path`` then holds.
 
     The typed table lies under ``status=loaded`` and the quarantine under ``status=rejected``. Both
-    are divided by ``batch_no``, so loading a delivery again replaces its rows instead of adding.
+    are divided by ``batch_no``, so loading the same delivery again adds no rows. A folder for which
+    a load has no rows is left alone: a repaired delivery does not clear its earlier quarantine.
     """
     return _store(parse_invoice_lines(lines), path)
 

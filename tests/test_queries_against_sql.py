@@ -16,6 +16,8 @@ from tallymill.queries import (
     text,
 )
 from tallymill.session import overridden
+from tallymill.sources.schemas import TABLE_SCHEMAS
+from tests.odd_tables import write_table
 from tests.support import LARGE_SCALE_PLANS, assert_matches_sql
 
 CASES = {
@@ -148,3 +150,17 @@ class TestOnOddRowsWithLargeScalePlans:
     @each_query
     def test_result(self, comparisons, query):
         comparisons[query].result()
+
+
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, tmp_path_factory):
+        folder = tmp_path_factory.mktemp("empty")
+        for name in TABLE_SCHEMAS:
+            write_table(folder, name, [])
+        yield from compare_side_by_side(request, spark, str(folder))
+
+    @each_query
+    def test_result(self, comparisons, query):
+        comparisons[query].result()

@@ -93,6 +93,15 @@ def test_the_monitors_tables_follow_the_running_streams(spark, tmp_path):
     assert [tuple(row) for row in monitor.report("sliding").collect()] == SLIDING
 
 
+def test_the_monitor_resumes_all_three_streams(spark, tmp_path):
+    for number, readings in enumerate(DELIVERIES):
+        deliver(tmp_path / "in", number, readings)
+        with SensorMonitor(spark, f"{tmp_path}/in", f"{tmp_path}/out", ONE_RUN) as monitor:
+            monitor.wait()
+    for kind, expected in {"running": RUNNING, "tumbling": TUMBLING, "sliding": SLIDING}.items():
+        assert_rows(monitor.report(kind), expected)
+
+
 def test_every_stream_is_stopped_even_if_one_fails_to():
     streams = [Mock(), Mock(), Mock()]
     streams[0].stop.side_effect = TimeoutError
