@@ -1,12 +1,13 @@
 """Algorithms on undirected graphs. Every pass is stored, so a lost executor repeats only one."""
 
-import itertools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.plans.joins import lookup_join
+from tallymill.plans.kernels import label_components
+from tallymill.plans.limits import TASK_LINKS
 from tallymill.plans.scratch import ScratchTable
 
 _MOST_PASSES = 200
@@ -18,31 +19,38 @@ def both_ways(pairs: DataFrame, *kept: str) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("a", "b"), flipped)), *kept)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node, component, size`` for the nodes of links ``a, b``; a component is its lowest node.
+def component_roots(links: DataFrame) -> ScratchTable:
+    """``node, root`` for the nodes of links ``a, b``; a root is some node of the same component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node
     merges into whichever of itself and its neighbours has the lowest hash. The graph shrinks by a
-    constant factor on average, so even a long chain needs only logarithmically many passes.
+    constant factor on average, so even a long chain needs only logarithmically many passes. One
+    task finishes the job when no more than ``TASK_LINKS`` links are left.
     """
     merges: list[ScratchTable] = []
     edges = ScratchTable(links.select("a", "b"))
-    for seed in itertools.count():
+    while edges.extent().rows > TASK_LINKS.of(links.sparkSession):
         around = both_ways(edges.rows).withColumn("b", F.explode(F.array("a", "b")))
-        lowest = F.min(F.struct(F.xxhash64("b", F.lit(seed)), "b"))["b"].alias("root")
+        lowest = F.min(F.struct(F.xxhash64("b", F.lit(len(merges))), "b"))["b"].alias("root")
         merges.append(ScratchTable(around.groupBy(F.col("a").alias("node")).agg(lowest)))
         merged = _relabel(_relabel(edges.rows, "a", merges[-1]), "b", merges[-1])
         remaining = ScratchTable(merged.where(F.col("a") != F.col("b")).distinct())
         edges.discard()
         edges = remaining
-        if edges.rows.isEmpty():
-            break
+    schema = edges.rows.toDF("node", "root").schema
+    roots = ScratchTable(edges.rows.coalesce(1).mapInArrow(label_components, schema))
+    edges.discard()
 
     # Composing from the last, smallest pass backwards touches all nodes only once.
-    roots = merges.pop()
     while merges:
         earlier = merges.pop().rows.withColumnRenamed("root", "via")
         roots = ScratchTable(_relabel(earlier, "via", roots).withColumnRenamed("via", "root"))
+    return roots
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component, size`` for the nodes of links ``a, b``; a component is its lowest node."""
+    roots = component_roots(links)
     components = roots.rows.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

@@ -5,14 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.plans.limits import BROADCAST_BYTES, MIN_SLICE_ROWS, SAMPLES_PER_SLICE
+from tallymill.plans.limits import (
+    BROADCAST_BYTES,
+    BROADCAST_ROWS,
+    MIN_SLICE_ROWS,
+    SAMPLES_PER_SLICE,
+)
 from tallymill.plans.scratch import ScratchTable, materialize, stored
 from tallymill.session import shuffle_partitions
 
+# How many times its limit in Parquet a broadcast table's strings and lists may take in memory.
+_EXPANSION = 4
+
 
 def fits_broadcast(table: ScratchTable) -> bool:
-    """Whether a stored table's measured size allows sending it to every executor."""
-    return table.size_in_bytes() <= BROADCAST_BYTES.of(table.rows.sparkSession)
+    """Whether a stored table is small enough, on disk and unpacked, to go to every executor."""
+    spark = table.rows.sparkSession
+    return (
+        table.size_in_bytes() <= BROADCAST_BYTES.of(spark)
+        and table.extent().rows <= BROADCAST_ROWS.of(spark)
+        and table.extent().variable_bytes <= _EXPANSION * BROADCAST_BYTES.of(spark)
+    )
 
 
 def hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:

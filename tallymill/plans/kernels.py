@@ -1,4 +1,4 @@
-"""The two matrix products that run in NumPy, inside ``mapInArrow`` tasks."""
+"""The matrix products and graph steps that run in NumPy, inside Arrow tasks."""
 
 import sys
 from collections.abc import Iterable, Iterator
@@ -28,7 +28,7 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + length)`` for every start and length."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
@@ -54,7 +54,7 @@ def sparse_gram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         breaks = np.flatnonzero(np.diff(np.cumsum(widths[rows]) // WORKING_CELLS)) + 1
         for ids, in_rows in zip(np.split(left_ids, breaks), np.split(rows, breaks)):
             a = np.repeat(ids, widths[in_rows])
-            b = right_ids[_ranges(starts[in_rows], widths[in_rows])]
+            b = right_ids[ranges(starts[in_rows], widths[in_rows])]
             cells, shared = np.unique((a * len(items) + b)[a < b], return_counts=True)
             a, b = np.divmod(cells, len(items))
             yield pa.record_batch({"a": items.take(a), "b": items.take(b), "shared": shared})
@@ -84,3 +84,25 @@ def best_scores(
                 "score": best,
             }
             yield pa.record_batch(found).filter(np.isfinite(best))
+
+
+def lowest_connected(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes numbered from 0, the lowest one that the links ``a, b`` join it to."""
+    roots = np.arange(node_count)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, above := roots[roots]):
+            roots = above
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
+
+
+def label_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node, root`` for the links ``a, b`` of one task."""
+    if held := list(batches):
+        links = pa.concat_batches(held)
+        ends = pa.concat_arrays([links["a"], links["b"]]).dictionary_encode()
+        nodes = ends.dictionary
+        roots = lowest_connected(len(nodes), *np.split(ends.indices.to_numpy(), 2))
+        yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})

@@ -21,6 +21,10 @@ class Limit(NamedTuple):
 
 # The most bytes of Parquet that a table may take if it is to be sent to every executor.
 BROADCAST_BYTES = Limit("spark.tallymill.broadcastBytes", 16 * 1024 * 1024)
+# The most rows of such a table, since Parquet can squeeze very many into a few bytes.
+BROADCAST_ROWS = Limit("spark.tallymill.broadcastRows", 1_000_000)
+# The most links of a graph that one task may hold.
+TASK_LINKS = Limit("spark.tallymill.taskLinks", 1_000_000)
 # The rows below which a group is never worth splitting.
 MIN_SLICE_ROWS = Limit("spark.tallymill.minSliceRows", 20_000)
 # About how many items of one group may be collected into one array.

@@ -5,14 +5,17 @@ columns they need, and has a measured size on which to base the choice of a join
 """
 
 import copy
+import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.plans.limits import task_count
 from tallymill.sources.filesystem import OwnFolder, size_in_bytes
@@ -57,16 +60,23 @@ def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
         folder.remove()
 
 
+class Extent(NamedTuple):
+    """How much a table holds once it is decompressed."""
+
+    rows: int
+    variable_bytes: int
+
+
 class ScratchTable:
     """A DataFrame that has been computed once and is read back from Parquet as ``rows``."""
 
     def __init__(self, frame: DataFrame):
         self._spark = frame.sparkSession
         self._folder = scratch_folder(self._spark, "table")
-        if (scope := _scoped_tables.get()) is not None:
-            scope.append(self)
+        _join_scope(self)
         frame.write.mode("append").parquet(self._folder.path)
         self.rows = self._spark.read.schema(frame.schema).parquet(self._folder.path)
+        self.extent = functools.cache(functools.partial(_measure, self.rows))
 
     def select(self, *columns: Column | str) -> "ScratchTable":
         """A view of the same stored table with fewer or renamed columns."""
@@ -87,6 +97,22 @@ class ScratchTable:
         self._folder.remove()
 
 
+def _measure(rows: DataFrame) -> Extent:
+    """Count the rows, and the bytes in their strings and lists."""
+    width = F.lit(0)
+    for position, (_, kind) in enumerate(rows.dtypes):
+        if kind in ("string", "binary"):
+            width += F.zeroifnull(F.octet_length(rows[position])).cast("long")
+        elif kind.startswith(("array", "map")):
+            width += 8 * F.greatest(F.size(rows[position]), F.lit(0)).cast("long")
+    return Extent(*rows.agg(F.count("*"), F.zeroifnull(F.sum(width))).first())
+
+
+def _join_scope(table: ScratchTable) -> None:
+    if (scope := _scoped_tables.get()) is not None:
+        scope.append(table)
+
+
 def stored(table: DataFrame | ScratchTable) -> ScratchTable:
     """Store a DataFrame; pass a table that is stored already through."""
     return table if isinstance(table, ScratchTable) else ScratchTable(table)
@@ -98,7 +124,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[ScratchTable]]:
     """Discard the scratch tables made inside a ``with`` block when it ends.
 
     It suits work whose results are all written by then, such as one step of a long-lived stream.
@@ -106,8 +132,22 @@ def scratch_scope() -> Iterator[None]:
     tables: list[ScratchTable] = []
     token = _scoped_tables.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _scoped_tables.reset(token)
         for table in tables:
             table.discard()
+
+
+def stores_result(compute: Callable[..., DataFrame]) -> Callable[..., ScratchTable]:
+    """Make a function store its result and discard the scratch tables that led to it."""
+
+    @functools.wraps(compute)
+    def run(*args, **kwargs) -> ScratchTable:
+        with scratch_scope() as tables:
+            result = ScratchTable(compute(*args, **kwargs))
+            tables.remove(result)
+        _join_scope(result)
+        return result
+
+    return run

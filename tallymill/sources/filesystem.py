@@ -19,13 +19,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return client.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, so that it means the same on every machine."""
+    client, location = _resolve(spark, path)
+    return client.makeQualified(location).toString().rstrip("/")
+
+
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a path is the folder itself or somewhere below it."""
-    inner, outer = (
-        client.makeQualified(location).toString().rstrip("/") + "/"
-        for client, location in (_resolve(spark, path), _resolve(spark, folder))
-    )
-    return inner.startswith(outer)
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -35,6 +37,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    client, location = _resolve(spark, path)
+    stream = client.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern."""
     client, location = _resolve(spark, f"{folder}/{pattern}")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.plans.limits import BROADCAST_BYTES, CHUNK_ITEMS, MIN_SLICE_ROWS
+from tallymill.plans.limits import BROADCAST_BYTES, CHUNK_ITEMS, MIN_SLICE_ROWS, TASK_LINKS
 from tallymill.sources.schemas import TABLE_SCHEMAS
 from tallymill.sources.tables import table_path
 
@@ -22,6 +22,7 @@ from tallymill.sources.tables import table_path
 LARGE_SCALE_PLANS = {
     MIN_SLICE_ROWS.key: 2,
     CHUNK_ITEMS.key: 4,
+    TASK_LINKS.key: 3,
     BROADCAST_BYTES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
