@@ -25,10 +25,14 @@ BROADCAST_BYTES = Limit("spark.tallymill.broadcastBytes", 16 * 1024 * 1024)
 BROADCAST_ROWS = Limit("spark.tallymill.broadcastRows", 1_000_000)
 # The most links of a graph that one task may hold.
 TASK_LINKS = Limit("spark.tallymill.taskLinks", 1_000_000)
+# About how many bytes of a keyed table are read to look up one key.
+BUCKET_BYTES = Limit("spark.tallymill.bucketBytes", 64 * 1024 * 1024)
 # The rows below which a group is never worth splitting.
 MIN_SLICE_ROWS = Limit("spark.tallymill.minSliceRows", 20_000)
 # About how many items of one group may be collected into one array.
 CHUNK_ITEMS = Limit("spark.tallymill.chunkItems", 1024)
+# About how many pairs of items one task counts when it finishes a block of items.
+BLOCK_PAIRS = Limit("spark.tallymill.blockPairs", 4_000_000)
 
 # How many sampled rows stand for a group that is just large enough to be split.
 SAMPLES_PER_SLICE = 20

@@ -14,16 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.plans.limits import BROADCAST_BYTES, CHUNK_ITEMS, MIN_SLICE_ROWS, TASK_LINKS
-from tallymill.sources.schemas import TABLE_SCHEMAS
-from tallymill.sources.tables import table_path
+from tallymill.plans import limits
 
 # These make small inputs take the paths of large ones: split groups and no broadcast lookups.
 LARGE_SCALE_PLANS = {
-    MIN_SLICE_ROWS.key: 2,
-    CHUNK_ITEMS.key: 4,
-    TASK_LINKS.key: 3,
-    BROADCAST_BYTES.key: 0,
+    limits.MIN_SLICE_ROWS.key: 2,
+    limits.CHUNK_ITEMS.key: 4,
+    limits.BLOCK_PAIRS.key: 40,
+    limits.TASK_LINKS.key: 3,
+    limits.BUCKET_BYTES.key: 4000,
+    limits.BROADCAST_BYTES.key: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
@@ -80,11 +80,9 @@ def assert_rows(actual, expected) -> None:
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(table_path(str(data_dir), name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
