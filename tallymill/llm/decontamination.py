@@ -98,9 +98,9 @@ def _judged(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> D
 def _windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     """``window, length, item_ids`` for each distinct window, its words joined by spaces."""
     items = benchmark.select("item_id", word_list("text").alias("words")).where(F.size("words") > 0)
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - rule.window_words + 1, F.lit(1)))
-    texts = F.transform(firsts, lambda at: F.array_join(F.slice("words", at, rule.window_words), " "))
     length = F.least(F.size("words"), F.lit(rule.window_words))
+    firsts = F.sequence(F.lit(1), F.size("words") - length + 1)
+    texts = F.transform(firsts, lambda at: F.array_join(F.slice("words", at, length), " "))
     windows = items.select("item_id", length.alias("length"), F.explode(texts).alias("window"))
     return windows.groupBy("window", "length").agg(F.collect_set("item_id").alias("item_ids"))
 

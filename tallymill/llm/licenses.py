@@ -10,6 +10,7 @@ prunes the remaining templates for each passage.
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def license_matches(
 
     def search(candidates: Column) -> Column:
         def closest(passage: Column) -> Column:
-            return _let(_bigrams(passage), lambda own: _closest(passage, own, candidates, least_share))
+            return _let(_bigrams(passage), partial(_closest, candidates, least_share, passage))
 
         found = F.transform(_passages(text, candidates), closest)
         ranked = F.sort_array(F.filter(found, lambda match: -match.rank >= min_dice - _TOLERANCE))
@@ -136,7 +137,7 @@ def _passages(text: Column, candidates: Column) -> Column:
     return F.array_distinct(F.transform(cut, lambda passage: F.btrim(passage, F.lit(" \t\r\n"))))
 
 
-def _closest(passage: Column, own: Column, candidates: Column, least_share: float) -> Column:
+def _closest(candidates: Column, least_share: float, passage: Column, own: Column) -> Column:
     """``rank, license, passage`` for the template most like a passage; the rank is minus Dice."""
 
     def similar_size(template: Column) -> Column:

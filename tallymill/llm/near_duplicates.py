@@ -15,7 +15,6 @@ A tile returns only the links that span its components, never all of its pairs.
 import functools
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -84,9 +84,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
-    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digest,
-        max(page_id) OVER (PARTITION BY payload) AS original
-    FROM pages
+    SELECT *, sha1(payload) AS digest, max(page_id) OVER (PARTITION BY payload) AS original
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string(list_transform(range(32), lambda i: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[

@@ -58,7 +58,7 @@ def top_k_search(
         raise ValueError("k must be at least 1")
     ship_package(corpus.sparkSession)
     (asked, n_queries, query_norm), (rows, n_rows, row_norm) = map(_numbered, (queries, corpus))
-    grid = max(1, math.ceil(n_queries / queries_per_tile)), max(1, math.ceil(n_rows / rows_per_tile))
+    grid = math.ceil(n_queries / queries_per_tile) or 1, math.ceil(n_rows / rows_per_tile) or 1
 
     # Every query still wants ``wanted`` results among the scores from ``low`` to ``low + 2**bits``.
     bound = min(math.ceil(query_norm * row_norm * (1 + 1e-9)), HIGHEST_SCORE)
@@ -71,7 +71,8 @@ def top_k_search(
         state, bits = ScratchTable(_narrowed(state, histograms, shift)).rows, shift
 
     select = functools.partial(_reaching_low, exclude_own_id)
-    found = _over_tiles(state, rows, grid, select, "row long, query_id long, vec_id long, score long")
+    schema = "row long, query_id long, vec_id long, score long"
+    found = _over_tiles(state, rows, grid, select, schema)
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -157,4 +157,5 @@ def _digest_holds(stated: str, block: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    return value.rstrip("=") in (in_base32, digest.hex())
