@@ -1,29 +1,32 @@
 """Product recommendations from a matrix factorisation of who bought what."""
 
-from functools import partial
+import logging
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.models.factorisation import factorise
+from tallymill.plans import ordered
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.kernels import best_scores
-from tallymill.plans.scratch import materialize
+from tallymill.plans.scratch import ScratchTable, materialize
 
-# The number of products that are scored at once starts here and grows up to a fixed bound.
-FIRST_BLOCK = 8192
-_LARGEST_BLOCK = 262_144
+ITEMS_PER_BLOCK = 8192
+_USERS_PER_TILE = 4096
 
+log = logging.getLogger(__name__)
 
-def recommend_products(sales: DataFrame, k: int = 10, seed: int = 0) -> DataFrame:
+
+def recommend_products(
+    sales: DataFrame, k: int = 10, rank: int = 16, passes: int = 6, seed: int = 0
+) -> DataFrame:
     """For each customer, the ``k`` best-scoring products of ``sales`` that they have not bought."""
     with_product = sales.where(F.col("stock_code").isNotNull())
     bought = materialize(with_product.groupBy("customer_id", "stock_code").count())
     if bought.isEmpty():
         return bought.selectExpr("customer_id", "0 AS place", "stock_code", "0D AS score")
 
-    users, items, seen = factorise(bought, rank=16, regParam=0.3, maxIter=6, seed=seed)
+    users, items, seen = factorise(bought, rank=rank, regParam=0.3, maxIter=passes, seed=seed)
     best = top_unseen(users.rows, items.rows, seen, k)
     best = lookup_join(best, items.select(F.col("id").alias("item"), "stock_code"), ["item"])
     best = lookup_join(best, users.select(F.col("id").alias("user"), "customer_id"), ["user"])
@@ -39,49 +42,58 @@ def top_unseen(
     item_factors: DataFrame,
     seen: DataFrame,
     k: int,
-    block_size: int = FIRST_BLOCK,
+    block_size: int = ITEMS_PER_BLOCK,
 ) -> DataFrame:
     """``user, item, score, place``: each user's exact ``k`` best items that are not in ``seen``.
 
-    Items, numbered from 0 without gaps, are scored a bounded block at a time. A score cannot
-    exceed the product of the two factors' lengths, so a user is done once no later item could
-    beat their list. With popular items first, the long tail is seldom scored at all.
+    Items are cut into blocks by falling length of their factors. Everybody scores the first block.
+    A score cannot exceed the product of the two lengths, so each user then meets only the further
+    blocks that could beat their list. The long tail of rare items is seldom scored at all.
     """
-    users = user_factors.select("id", "features")
-    place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
-    best, start = None, 0
-    while not users.isEmpty():
-        end = start + block_size
-        block = item_factors.where(F.col("id").between(start, end - 1)).select("id", "features")
-        matrix = np.array([features for _, features in sorted(block.collect())])
-        scored = _score_block(users, matrix, start, seen, k)
-        if best is not None:
-            scored = scored.unionByName(best.drop("place"))
-        best = materialize(scored.withColumn("place", place).where(F.col("place") <= k))
-
-        longest = item_factors.where(F.col("id") >= end).agg(F.max(_length())).first()[0]
-        if longest is None:
-            break
-        to_beat = best.where(F.col("place") == k).select(F.col("user").alias("id"), "score")
-        can_improve = F.coalesce(_length() * longest > F.col("score"), F.lit(True))
-        users = materialize(users.join(to_beat, "id", "left").where(can_improve).drop("score"))
-        start, block_size = end, min(4 * block_size, _LARGEST_BLOCK)
-    return best
-
-
-def _score_block(
-    users: DataFrame, matrix: np.ndarray, first_item: int, seen: DataFrame, k: int
-) -> DataFrame:
-    score = partial(best_scores, item_factors=matrix, k=k)
-    offset = F.col("item") - first_item
+    by_length = [-F.col("length"), "id"]
+    items = item_factors.select("id", "features", _length().alias("length"))
+    items = ordered.ordered_scan(items, [], by_length, nth=ordered.row_number())
+    items = ScratchTable(items.withColumn("block", ((F.col("nth") - 1) / block_size).cast("int")))
     excluded = (
-        seen.where(offset.between(0, len(matrix) - 1))
-        .groupBy(F.col("user").alias("id"))
-        .agg(F.collect_list(offset).alias("excluded"))
+        lookup_join(seen, items.select(F.col("id").alias("item"), "block"), ["item"])
+        .groupBy(F.col("user").alias("id"), "block")
+        .agg(F.collect_list("item").alias("excluded"))
+    )
+
+    def ranked(scored: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+        return materialize(scored.withColumn("place", place).where(F.col("place") <= k))
+
+    users = user_factors.select("id", "features")
+    best = ranked(_score(users.withColumn("block", F.lit(0)), items.rows, excluded, k))
+    # One number for each further block.
+    tail = items.rows.where(F.col("block") > 0).groupBy("block").agg(F.max("length"))
+    if not (longest := [length for _, length in sorted(tail.collect())]):
+        return best
+
+    def can_improve(length: Column) -> Column:
+        return F.coalesce(F.col("length") * length >= F.col("score"), F.lit(True))
+
+    to_beat = best.where(F.col("place") == k).select(F.col("user").alias("id"), "score")
+    visits = ScratchTable(
+        users.join(to_beat, "id", "left")
+        .withColumn("length", _length())
+        .select("id", "features", F.posexplode(F.filter(F.lit(longest), can_improve)))
+        .select("id", "features", (F.col("pos") + 1).alias("block"))
     )
-    return (
-        users.join(excluded, "id", "left")
-        .withColumn("excluded", F.coalesce("excluded", F.array()))
-        .mapInArrow(score, "id int, offset int, score double")
-        .select(F.col("id").alias("user"), (F.col("offset") + first_item).alias("item"), "score")
+    log.info("%d visits of users to the %d further blocks", visits.extent().rows, len(longest))
+    return ranked(_score(visits.rows, items.rows, excluded, k).unionByName(best.drop("place")))
+
+
+def _score(visits: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    """Each visit's best items of its ``block``. A block is copied to as many tiles as it needs."""
+    needed = F.ceil(F.count("*") / _USERS_PER_TILE).alias("tiles")
+    tiles = ScratchTable(visits.groupBy("block").agg(needed))
+    users = lookup_join(visits, tiles, ["block"]).join(excluded, ["id", "block"], "left")
+    users = users.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
+    copies = lookup_join(items, tiles, ["block"])
+    copies = copies.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    left, right = (side.drop("tiles").groupBy("block", "tile") for side in (users, copies))
+    return left.cogroup(right).applyInArrow(
+        lambda some, block: best_scores(k, some, block), "user int, item int, score double"
     )

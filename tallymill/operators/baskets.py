@@ -5,12 +5,18 @@ A basket is the set of products on one invoice of one customer. Baskets of every
 
 import math
 from decimal import Decimal
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.plans.cooccurrence import MEMBER_BYTES_PER_TASK, Cooccurrence, jaccard, shared_pairs
+from tallymill.plans.cooccurrence import (
+    MEMBER_BYTES_PER_TASK,
+    most_similar,
+    neighbour_counts,
+    shared_pairs,
+    spread_through_groups,
+)
 from tallymill.plans.evaluation import with_column_once
 from tallymill.plans.graphs import connected_components, page_rank
 from tallymill.plans.joins import lookup_join
@@ -106,7 +112,7 @@ def product_families(
     ``min_similarity`` of those with either. An unlinked product is a family alone.
     """
     members = basket_members(sales)
-    links = shared_pairs(members, min_baskets).where(jaccard() >= min_similarity)
+    links = shared_pairs(members, min_baskets, min_similarity)
     products = members.rows.select(F.col("item").alias("node")).distinct()
     return products.join(connected_components(links), "node", "left").select(
         F.col("node").alias("stock_code"),
@@ -117,12 +123,11 @@ def product_families(
 
 def product_centrality(sales: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each product's neighbours and PageRank, in the graph weighted by shared baskets."""
-    graph = Cooccurrence(basket_members(sales))
-    return (
-        graph.items.join(graph.neighbour_counts(), "id")
-        .join(page_rank(graph.items, graph.spread_values, damping), "id")
-        .select(F.col("item").alias("stock_code"), "neighbours", "score")
-    )
+    members = basket_members(sales)
+    products = materialize(neighbour_counts(members).withColumnRenamed("item", "id"))
+    spread = partial(spread_through_groups, members.rows.withColumnRenamed("item", "id"))
+    ranked = products.join(page_rank(products, spread, damping), "id")
+    return ranked.withColumnRenamed("id", "stock_code")
 
 
 def similar_products(items: DataFrame, k: int = 5) -> DataFrame:
@@ -132,5 +137,5 @@ def similar_products(items: DataFrame, k: int = 5) -> DataFrame:
     """
     bought = items.where(F.col("quantity") > 0).select("customer_name", "product_id")
     members = ScratchTable(bought.dropna().distinct().toDF("group", "item"))
-    similar = Cooccurrence(members).most_similar(k)
+    similar = most_similar(members, k)
     return similar.toDF("product_id", "place", "similar_id", "shared_buyers", "similarity")

@@ -1,206 +1,216 @@
-"""Exact counts of the groups, such as baskets, that two items share.
+"""Exact overlaps between items, from a stored table of distinct ``group, item`` rows.
 
-A self-join would emit a row for every pair in every group. Here the counts are the product of the
-sparse group-by-item matrix with itself: each task multiplies its share of the groups and passes on
-only the sums. Three things keep that bounded without losing a pair.
-
-* Items in too few groups to reach the wanted count are left out.
-* A large group is cut into chunks, and its part of the product is shared among tasks.
-* The very largest groups are not multiplied at all. Each item notes in a bit mask which of these
-  giants hold it, and their contribution is worked out from the masks.
+A self-join would emit a row for every pair in every group. Here the overlaps are the product of the
+sparse group-by-item matrix with itself, multiplied inside tasks from item lists of bounded length.
+Each question then has its own way to leave most pairs unformed, or inside the task, without losing
+any that matters. No group is capped or skipped.
 """
 
-from functools import cached_property
+import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.plans.graphs import both_ways
+from tallymill.plans import kernels
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.kernels import sparse_gram
-from tallymill.plans.limits import CHUNK_ITEMS
+from tallymill.plans.limits import BLOCK_PAIRS, CHUNK_ITEMS
 from tallymill.plans.scratch import ScratchTable, materialize
 
-_MOST_GIANTS = 4
 MEMBER_BYTES_PER_TASK = 128 * 1024
 
+# A group is worth leaving out from this share of a chunk on. An item leaves out at most so many.
+_LARGE_SHARE = 1 / 16
+_MOST_LEFT_OUT = 256
+
 
-def shared_pairs(table: ScratchTable, min_shared: int) -> DataFrame:
-    """``a, b, shared, a_groups, b_groups`` for all items ``a < b`` that share enough groups."""
-    # With fewer giants than the minimum, a pair that reaches it also shares an ordinary group.
-    giants = min(_MOST_GIANTS, max(min_shared - 1, 0))
-    pairs = Cooccurrence(table, min_shared, giants).ordinary_pairs(min_shared)
-    return pairs.select("a", "b", "shared", "a_groups", "b_groups")
+def jaccard() -> Column:
+    """The groups that hold both items of a pair, divided by those that hold either."""
+    return F.col("shared") / (F.col("a_groups") + F.col("b_groups") - F.col("shared"))
 
 
-class Cooccurrence:
-    """The overlaps among the items of a stored table of distinct ``group, item`` rows.
+def shared_pairs(table: ScratchTable, min_shared: int, min_similarity: float = 0.0) -> DataFrame:
+    """``a, b, shared, a_groups, b_groups`` for all items ``a < b`` that overlap enough.
 
-    ``items`` has ``item``, a numeric ``id``, its number of ``groups`` and its mask of ``giants``.
-    Only items in at least ``min_groups`` groups take part.
+    If an item needs n groups in common with a partner, one of them is not among its n - 1 largest.
+    So each item leaves its own largest groups out of the product, and they are looked up only for
+    the pairs that the rest brings forth. Items of very different frequency cannot be similar, and
+    their pairs never leave the task.
+    """
+    items = ScratchTable(_item_counts(table.rows).where(F.col("weight") >= min_shared))
+    is_large = F.col("size") > _LARGE_SHARE * CHUNK_ITEMS.of(table.rows.sparkSession)
+    large = ScratchTable(_group_sizes(table.rows).where(is_large))
+    members = lookup_join(lookup_join(table.rows, items, ["item"]), large, ["group"], "left")
+
+    needed = F.greatest(F.lit(min_shared), F.floor(min_similarity * F.col("weight")))
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "group"))
+    left_out = ScratchTable(
+        members.where(is_large)
+        .withColumn("place", place)
+        .where((F.col("place") <= _MOST_LEFT_OUT) & (F.col("place") < needed))
+        .groupBy("item")
+        .agg(F.collect_list("group").alias("left_out"))
+    )
+    kept = lookup_join(members, left_out, ["item"], "left")
+    kept = kept.where(~F.coalesce(F.array_contains("left_out", F.col("group")), F.lit(False)))
+    gram = partial(kernels.sparse_gram, ordered=True, min_ratio=min_similarity)
+    pairs = _summed(_partial_products(table, kept, kept, gram))
+
+    if left_out.extent().rows:
+        pairs = _with_left_out(pairs, left_out, members.where(is_large), min_shared)
+    enough = (F.col("shared") >= min_shared) & (jaccard() >= min_similarity)
+    return pairs.where(enough).select("a", "b", "shared", "a_groups", "b_groups")
+
+
+def _with_left_out(
+    pairs: DataFrame, left_out: ScratchTable, large_members: DataFrame, min_shared: int
+) -> DataFrame:
+    """Add to each pair's count the groups that hold both items, but that one of them left out."""
+    for side in "ab":
+        own = left_out.select(F.col("item").alias(side), F.col("left_out").alias(f"{side}_out"))
+        pairs = lookup_join(pairs, own, [side], "left", costly_facts=True)
+    missed = F.array_union(*(F.coalesce(f"{side}_out", F.array()) for side in "ab"))
+    pairs = pairs.withColumn("missed", missed).drop("a_out", "b_out")
+    pairs = materialize(pairs.where(F.col("shared") + F.size("missed") >= min_shared))
+
+    memberships = ScratchTable(large_members.select("group", "item"))
+    found = pairs.withColumns({"group": F.explode("missed"), "shared": F.lit(1)})
+    for side in "ab":
+        holders = memberships.select("group", F.col("item").alias(side))
+        found = lookup_join(found, holders, ["group", side], "left_semi")
+    return _summed(pairs.unionByName(found.drop("group")))
+
+
+def most_similar(table: ScratchTable, k: int) -> DataFrame:
+    """``a, place, b, shared, similarity``: each item's ``k`` partners with the highest Jaccard.
+
+    Of the items that are in exactly the same groups, only the first ``k + 1`` can be anybody's
+    best, and the others' best are just those. So the others take no part in the product.
     """
+    twins = materialize(_twin_classes(table.rows))
+    nth = F.row_number().over(Window.partitionBy("twins").orderBy("item"))
+    firsts = ScratchTable(twins.withColumn("nth", nth).where(F.col("nth") <= k + 1))
+    members = lookup_join(table.rows, firsts.select("item", "weight"), ["item"])
+    best_first = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
+    ranked = (
+        _finished_rows(table, members, partial(kernels.best_partners, k))
+        .withColumn("similarity", jaccard())
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= k)
+        .select("a", "place", "b", "shared", "similarity")
+    )
+
+    leaders = firsts.rows.groupBy("twins").agg(F.sort_array(F.collect_list("item")).alias("best"))
+    others = (
+        lookup_join(twins, leaders.where(F.size("best") > k), ["twins"])
+        .where(F.col("item") > F.array_max("best"))
+        .select("item", "weight", F.posexplode(F.slice("best", 1, k)))
+    )
+    return ranked.union(others.select("item", F.col("pos") + 1, "col", "weight", F.lit(1.0)))
+
+
+def neighbour_counts(table: ScratchTable) -> DataFrame:
+    """``item, neighbours``: the number of other items with which each shares a group.
+
+    Items that are in exactly the same groups take part as one, weighted by their number.
+    """
+    twins = materialize(_twin_classes(table.rows))
+    classes = ScratchTable(
+        twins.groupBy("twins").agg(F.min("item").alias("item"), F.count("*").alias("weight"))
+    )
+    members = lookup_join(table.rows, classes.select("item", "weight"), ["item"])
+    reached = (
+        _finished_rows(table, members, kernels.partner_weights)
+        .groupBy(F.col("a").alias("item"))
+        .agg(F.sum("b_groups").alias("reached"))
+    )
+    neighbours = (F.zeroifnull("reached") + F.col("weight") - 1).alias("neighbours")
+    counts = classes.rows.join(reached, "item", "left").select("twins", neighbours)
+    return lookup_join(twins, counts, ["twins"]).select("item", "neighbours")
+
+
+def spread_through_groups(members: DataFrame, vector: ScratchTable, value: Column) -> DataFrame:
+    """Give each item the ``value`` of every other one, once for each group that they share.
+
+    That is its groups' totals less its own part in them, so the work is linear in ``members``,
+    which has ``group, id``. The result has ``id, received``, still to be summed.
+    """
+    held = lookup_join(members, vector.select("id", value.alias("value")), ["id"])
+    totals = held.groupBy("group").agg(F.sum("value").alias("total"))
+    from_others = (F.col("total") - F.col("value")).alias("received")
+    return lookup_join(held, totals, ["group"], costly_facts=True).select("id", from_others)
 
-    def __init__(self, table: ScratchTable, min_groups: int = 1, most_giants: int = _MOST_GIANTS):
-        members = table.rows
-        self._drops_items = min_groups > 1
-        self._tasks = table.task_count(MEMBER_BYTES_PER_TASK)
-        self._large = ScratchTable(
-            members.groupBy("group")
-            .agg(F.ceil(F.count("*") / CHUNK_ITEMS.of(members.sparkSession)).alias("chunks"))
-            .where(F.col("chunks") > 1)
-        )
-        largest = self._large.rows.orderBy(F.desc("chunks"), "group").take(most_giants + 1)
-        giants = [row["group"] for row in largest[:most_giants]]
-        self._giant_count = len(giants)
-        self._needs_chunks = len(largest) > len(giants)
-        self._ordinary = members.where(~F.col("group").isin(giants))
-
-        bits = [F.when(F.col("group") == giant, 1 << i) for i, giant in enumerate(giants)]
-        mask = F.bit_or(F.coalesce(*bits, F.lit(0)))
-        self._items = ScratchTable(
-            members.groupBy("item")
-            .agg(F.count("*").alias("groups"), mask.alias("giants"))
-            .where(F.col("groups") >= min_groups)
-            .withColumn("id", F.monotonically_increasing_id())
-        )
-        self.items = self._items.rows
-
-    def ordinary_pairs(self, min_shared: int = 1) -> DataFrame:
-        """Pairs ``a < b`` that share ``min_shared`` groups, of which at least one is no giant."""
-        counts = self._ordinary_counts().where(F.col("ordinary") + self._giant_count >= min_shared)
-        return self._describe(counts).where(F.col("shared") >= min_shared)
-
-    def most_similar(self, k: int) -> DataFrame:
-        """For each item ``a``, the ``k`` items ``b`` with the highest Jaccard ``similarity``."""
-        candidates = both_ways(self._ordinary_counts(), "ordinary")
-        if self._giant_count:
-            candidates = (
-                candidates.unionByName(self._best_through_giants(k))
-                .groupBy("a", "b")
-                .agg(F.max("ordinary").alias("ordinary"))
-            )
-        best_first = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
-        return (
-            self._describe(candidates)
-            .withColumn("similarity", jaccard())
-            .withColumn("place", F.row_number().over(best_first))
-            .where(F.col("place") <= k)
-            .select("a", "place", "b", "shared", "similarity")
-        )
-
-    def neighbour_counts(self) -> DataFrame:
-        """``id, neighbours``: the number of other items with which each shares a group."""
-        mask = F.col("giants")
-        # There are at most 16 masks. An item in a giant must not count itself.
-        through_giants = -(mask != 0).cast("bigint")
-        for other, count in self.items.groupBy(mask).count().collect():
-            through_giants += F.when(mask.bitwiseAND(other) != 0, count).otherwise(0)
-        elsewhere = self._edges.where(~F.col("in_giant")).select(F.explode(F.array("a", "b")))
-        return (
-            self.items.select("id", through_giants.alias("neighbours"))
-            .union(elsewhere.withColumn("neighbours", F.lit(1)))
-            .groupBy("id")
-            .agg(F.sum("neighbours").alias("neighbours"))
-        )
-
-    def spread_values(self, vector: ScratchTable, value: Column) -> DataFrame:
-        """Give each item the ``value`` of every other one, once for each group that they share.
-
-        ``vector`` has one row per ``id``. The result has ``id, received``, still to be summed.
-        """
-        senders = vector.select(F.col("id").alias("b"), value.alias("value"))
-        received = lookup_join(both_ways(self._edges, "ordinary"), senders, ["b"]).select(
-            F.col("a").alias("id"), (F.col("ordinary") * F.col("value")).alias("received")
-        )
-        if not self._giant_count:
-            return received
-        held = (
-            self.items.withColumn("bit", F.explode(F.lit(list(range(self._giant_count)))))
-            .where(F.bit_get("giants", "bit") == 1)
-            .select("id", "bit")
-            .join(vector.rows.select("id", value.alias("value")), "id")
-        )
-        # One row per giant.
-        totals = held.groupBy("bit").agg(F.sum("value").alias("total"))
-        from_others = (F.col("total") - F.col("value")).alias("received")
-        return received.union(held.join(F.broadcast(totals), "bit").select("id", from_others))
-
-    @cached_property
-    def _edges(self) -> DataFrame:
-        return materialize(
-            self.ordinary_pairs().select(
-                F.col("a_id").alias("a"),
-                F.col("b_id").alias("b"),
-                "ordinary",
-                (F.col("shared") > F.col("ordinary")).alias("in_giant"),
-            )
-        )
-
-    def _ordinary_counts(self) -> DataFrame:
-        """``a, b, ordinary``: how many groups other than the giants hold both items."""
-        item_type = self.items.schema["item"].dataType.simpleString()
-        return (
-            self._tiles()
-            .mapInArrow(sparse_gram, f"a {item_type}, b {item_type}, shared bigint")
-            .groupBy("a", "b")
-            .agg(F.sum("shared").alias("ordinary"))
-        )
-
-    def _tiles(self) -> DataFrame:
-        """Item lists ``left, right`` of bounded length whose products add up to the whole."""
-        members = self._ordinary
-        if self._drops_items:
-            members = lookup_join(members, self._items, ["item"], "left_semi")
-        items = F.collect_list("item").alias("left")
-        if not self._needs_chunks:
-            lists = members.repartition(self._tasks, "group").groupBy("group").agg(items)
-            return lists.select("left", F.col("left").alias("right"))
-
-        halves = (
-            lookup_join(members, self._large, ["group"], "left")
-            .fillna(1, ["chunks"])
-            .groupBy("group", "chunks", F.pmod(F.xxhash64("item"), "chunks").alias("row"))
-            .agg(items)
-            .withColumn("column", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        )
-        mirrored = halves.selectExpr("group", "column AS row", "row AS column", "left AS right")
-        tiles = halves.join(mirrored, ["group", "row", "column"])
-        return tiles.repartition(self._tasks, "group", "row", "column").select("left", "right")
-
-    def _describe(self, pairs: DataFrame) -> DataFrame:
-        """Add what is known of both items, and ``shared``, which includes the giants."""
-        for side in "ab":
-            facts = [F.col(name).alias(f"{side}_{name}") for name in ("id", "groups", "giants")]
-            described = self._items.select(F.col("item").alias(side), *facts)
-            pairs = lookup_join(pairs, described, [side], costly_facts=True)
-        shared_giants = F.bit_count(F.col("a_giants").bitwiseAND(F.col("b_giants")))
-        return pairs.withColumn("shared", F.col("ordinary") + shared_giants)
-
-    def _best_through_giants(self, k: int) -> DataFrame:
-        """The only pairs that can be among the ``k`` most similar on the strength of giants alone.
-
-        Items with equal masks share equally many giants with any other item, so the most similar
-        of them are those in the fewest groups. One more is taken, as it may be the item itself.
-        """
-        rarest_first = Window.partitionBy("giants").orderBy("groups", "item")
-        in_giants = self.items.where(F.col("giants") != 0)
-        any_mask = F.explode(F.lit(list(range(1 << self._giant_count))))
-        # At most k + 1 rows for each pair of masks.
-        partners = (
-            in_giants.withColumn("place", F.row_number().over(rarest_first))
-            .where(F.col("place") <= k + 1)
-            .withColumn("mask", any_mask)
-            .where(F.col("mask").bitwiseAND(F.col("giants")) != 0)
-            .select(F.col("mask").alias("giants"), F.col("item").alias("b"))
-        )
-        return (
-            in_giants.select("giants", F.col("item").alias("a"))
-            .join(F.broadcast(partners), "giants")
-            .where(F.col("a") != F.col("b"))
-            .select("a", "b", F.lit(0).alias("ordinary"))
-        )
 
+def _item_counts(members: DataFrame, *more: Column) -> DataFrame:
+    return members.groupBy("item").agg(F.count("*").alias("weight"), *more)
 
-def jaccard() -> Column:
-    """The groups that hold both items of a pair, divided by those that hold either."""
-    return F.col("shared") / (F.col("a_groups") + F.col("b_groups") - F.col("shared"))
+
+def _group_sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("group").agg(F.count("*").alias("size"))
+
+
+def _twin_classes(members: DataFrame) -> DataFrame:
+    """``item, weight, twins``: each item's number of groups, and a 128-bit digest of their set."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("high", "low")]
+    return _item_counts(members, F.struct(*halves).alias("twins"))
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b", "a_groups", "b_groups").agg(F.sum("shared").alias("shared"))
+
+
+def _pair_schema(members: DataFrame) -> str:
+    kind = members.schema["item"].dataType.simpleString()
+    return f"a {kind}, b {kind}, a_groups bigint, b_groups bigint, shared bigint"
+
+
+def _tiles(owners: DataFrame, members: DataFrame, block: Column | None = None) -> DataFrame:
+    """Lists ``left`` of a group's owners in one ``block``, each beside every chunk ``right`` of it.
+
+    Both have ``group, item, weight`` and the group's ``size``, which may be null if it is small.
+    """
+    chunk_items = CHUNK_ITEMS.of(members.sparkSession)
+    chunks = F.coalesce(F.ceil(F.col("size") / chunk_items), F.lit(1))
+    chunk, listed = F.pmod(F.xxhash64("item"), chunks), F.collect_list(F.struct("item", "weight"))
+    left = (
+        owners.withColumn("block", chunk if block is None else block)
+        .groupBy("group", chunks.alias("chunks"), "block")
+        .agg(listed.alias("left"))
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    )
+    right = members.groupBy("group", chunk.alias("chunk")).agg(listed.alias("right"))
+    return left.join(right, ["group", "chunk"])
+
+
+def _partial_products(
+    table: ScratchTable, owners: DataFrame, members: DataFrame, gram: Callable
+) -> DataFrame:
+    """The rows of some items, as counts over each task's share of the groups."""
+    tasks = table.task_count(MEMBER_BYTES_PER_TASK)
+    tiles = _tiles(owners, members).repartition(tasks, "group", "block", "chunk")
+    return tiles.select("left", "right").mapInArrow(gram, _pair_schema(members))
+
+
+def _finished_rows(table: ScratchTable, members: DataFrame, finish: Callable) -> DataFrame:
+    """Each item's overlaps with the others, reduced by ``finish`` in the task that counts them.
+
+    A task takes a block of items with all their groups. An item that alone would overfill a block
+    is counted by all tasks together instead, and its row is returned in full.
+    """
+    members = materialize(members)
+    members = lookup_join(members, _group_sizes(members), ["group"])
+    loads = ScratchTable(members.groupBy("item").agg(F.sum("size").alias("load")))
+    room = BLOCK_PAIRS.of(members.sparkSession)
+    fits = F.col("load") <= room
+    total, all_fit = loads.rows.agg(F.sum(F.when(fits, F.col("load"))), F.every(fits)).first()
+
+    blocks = max(table.task_count(MEMBER_BYTES_PER_TASK), math.ceil((total or 0) / room))
+    owners = lookup_join(members, loads, ["item"])
+    tiles = _tiles(owners.where(fits), members, F.pmod(F.xxhash64("item"), F.lit(blocks)))
+    rows = tiles.select("block", "left", "right").groupBy("block")
+    rows = rows.applyInArrow(lambda block: kernels.whole_rows(block, finish), _pair_schema(members))
+    if all_fit is not False:
+        return rows
+    shares = _partial_products(table, owners.where(~fits), members, kernels.sparse_gram)
+    return rows.union(_summed(shares))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.kernels import label_components
 from tallymill.plans.limits import TASK_LINKS
-from tallymill.plans.scratch import ScratchTable
+from tallymill.plans.scratch import ScratchTable, stores_result
 
 _MOST_PASSES = 200
 
@@ -76,12 +76,16 @@ def page_rank(
     power iteration needs. The variant of Chronopoulos and Gear takes one pass per step.
     """
 
-    def multiply(vector: ScratchTable, columns: dict[str, Column], value: Column) -> ScratchTable:
-        """Store ``columns`` beside ``received``, which is W times ``value``."""
+    @stores_result
+    def product(vector: ScratchTable, columns: dict[str, Column], value: Column) -> DataFrame:
         own = vector.rows.select("id", *(column.alias(name) for name, column in columns.items()))
         sums = [F.zeroifnull(F.sum(name)).alias(name) for name in [*columns, "received"]]
         rows = own.unionByName(spread(vector, value), allowMissingColumns=True)
-        result = ScratchTable(rows.groupBy("id").agg(*sums))
+        return rows.groupBy("id").agg(*sums)
+
+    def multiply(vector: ScratchTable, columns: dict[str, Column], value: Column) -> ScratchTable:
+        """Replace a vector by ``columns`` beside ``received``, which is W times ``value``."""
+        result = product(vector, columns, value)
         vector.discard()
         return result
 

@@ -1,7 +1,8 @@
 """The matrix products and graph steps that run in NumPy, inside Arrow tasks."""
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,62 +29,137 @@ def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + length)`` for every start and length."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def sparse_gram(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Multiply the sparse 0/1 matrices whose rows are the item lists ``left`` and ``right``.
+class Overlaps(NamedTuple):
+    """Pairs of positions in the sorted ``items``, ordered by ``a`` and then ``b``."""
 
-    Yields ``a, b, shared`` for ``a < b``: the number of rows with ``a`` on the left and ``b`` on
-    the right. A pair may be yielded more than once, and its numbers then add up.
+    items: pa.Array
+    a: np.ndarray
+    b: np.ndarray
+    a_groups: np.ndarray
+    b_groups: np.ndarray
+    shared: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Overlaps":
+        """Some of the pairs."""
+        return Overlaps(self.items, *(column[chosen] for column in self[1:]))
+
+    def as_batch(self) -> pa.RecordBatch:
+        """The pairs with the items themselves."""
+        named = self._replace(a=self.items.take(self.a), b=self.items.take(self.b))
+        return pa.record_batch(list(named[1:]), list(self._fields[1:]))
+
+
+def _products(tiles: pa.RecordBatch) -> Iterator[Overlaps]:
+    """Multiply the sparse 0/1 matrices whose rows are the lists ``left`` and ``right``.
+
+    The lists hold ``item, weight``. Each portion has all pairs of its left items, with the number
+    of rows that have ``a`` on the left and a different ``b`` on the right.
     """
-    for batch in _gather(batches):
-        left, right = batch["left"], batch["right"]
-        items = pc.unique(pa.concat_arrays([left.flatten(), right.flatten()])).sort()
-        left_ids, right_ids = (
-            pc.index_in(side.flatten(), items).to_numpy().astype(np.int64) for side in (left, right)
-        )
-        widths = right.value_lengths().to_numpy().astype(np.int64)
-        starts = np.cumsum(widths) - widths
-
-        # Going through the left items in order completes the product a few rows at a time.
-        by_item = np.argsort(left_ids)
-        left_ids, rows = left_ids[by_item], left.value_parent_indices().to_numpy()[by_item]
-        breaks = np.flatnonzero(np.diff(np.cumsum(widths[rows]) // WORKING_CELLS)) + 1
-        for ids, in_rows in zip(np.split(left_ids, breaks), np.split(rows, breaks)):
-            a = np.repeat(ids, widths[in_rows])
-            b = right_ids[ranges(starts[in_rows], widths[in_rows])]
-            cells, shared = np.unique((a * len(items) + b)[a < b], return_counts=True)
-            a, b = np.divmod(cells, len(items))
-            yield pa.record_batch({"a": items.take(a), "b": items.take(b), "shared": shared})
-
-
-def best_scores(
-    batches: Iterable[pa.RecordBatch], item_factors: np.ndarray, k: int
+    left, right = tiles["left"], tiles["right"]
+    sides = left.flatten(), right.flatten()
+    items = pc.unique(pa.concat_arrays([side.field("item") for side in sides])).sort()
+    weights, positions = np.zeros(len(items), np.int64), []
+    for side in sides:
+        positions.append(pc.index_in(side.field("item"), items).to_numpy().astype(np.int64))
+        weights[positions[-1]] = side.field("weight").to_numpy()
+    left_ids, right_ids = positions
+    widths = right.value_lengths().to_numpy().astype(np.int64)
+    starts = np.cumsum(widths) - widths
+
+    by_item = np.argsort(left_ids)
+    rows = np.repeat(np.arange(len(left)), left.value_lengths())
+    left_ids, rows = left_ids[by_item], rows[by_item]
+    full = np.flatnonzero(np.diff(np.cumsum(widths[rows]) // WORKING_CELLS))
+    breaks = np.unique(np.searchsorted(left_ids, left_ids[full], side="right"))
+    for ids, in_rows in zip(np.split(left_ids, breaks), np.split(rows, breaks)):
+        a = np.repeat(ids, widths[in_rows])
+        b = right_ids[_ranges(starts[in_rows], widths[in_rows])]
+        cells, shared = np.unique((a * len(items) + b)[a != b], return_counts=True)
+        a, b = np.divmod(cells, len(items))
+        yield Overlaps(items, a, b, weights[a], weights[b], shared)
+
+
+def sparse_gram(
+    batches: Iterable[pa.RecordBatch], ordered: bool = False, min_ratio: float = 0.0
 ) -> Iterator[pa.RecordBatch]:
-    """For each ``id``, the ``k`` rows of ``item_factors`` that score best with its ``features``.
+    """The overlaps within a task's tiles. A pair may come more than once; its counts then add up.
+
+    A pair's smaller weight must reach ``min_ratio`` of its larger. ``ordered`` keeps only a < b.
+    """
+    for batch in _gather(batches):
+        for pairs in _products(batch):
+            weights = pairs.a_groups, pairs.b_groups
+            alike = np.minimum(*weights) / np.maximum(*weights) >= min_ratio
+            yield pairs.take(alike & (pairs.a < pairs.b) if ordered else alike).as_batch()
 
-    Yields ``id, offset, score``, leaving out the offsets listed in ``excluded``.
+
+def whole_rows(block: pa.Table, finish: Callable[[Overlaps], Overlaps]) -> pa.Table:
+    """What ``finish`` keeps of the overlaps, given all tiles of the items on the left."""
+    [tiles] = block.combine_chunks().to_batches()
+    return pa.Table.from_batches([finish(pairs).as_batch() for pairs in _products(tiles)])
+
+
+def best_partners(k: int, pairs: Overlaps) -> Overlaps:
+    """Each item's ``k`` pairs with the highest Jaccard similarity; ties go to the lower ``b``."""
+    similarity = pairs.shared / (pairs.a_groups + pairs.b_groups - pairs.shared)
+    place = np.arange(len(pairs.a)) - np.searchsorted(pairs.a, pairs.a)
+    return pairs.take(np.lexsort((-similarity, pairs.a))[place < k])
+
+
+def partner_weights(pairs: Overlaps) -> Overlaps:
+    """One pair per item, whose ``b_groups`` is the sum over all its pairs."""
+    _, firsts = np.unique(pairs.a, return_index=True)
+    return pairs.take(firsts)._replace(b_groups=np.add.reduceat(pairs.b_groups, firsts))
+
+
+def best_scores(k: int, users: pa.Table, items: pa.Table) -> pa.Table:
+    """``user, item, score``: the ``k`` items whose ``features`` score best with each user's.
+
+    A user's ``excluded`` items are passed over, and ties go to the lower id.
     """
-    item_count, rank = item_factors.shape
-    k = min(k, item_count)
-    step = max(1, WORKING_CELLS // item_count)
+    schema = pa.schema({"user": pa.int32(), "item": pa.int32(), "score": pa.float64()})
+    found = [schema.empty_table()]
+    if not (len(users) and len(items)):
+        return found[0]
+
+    def matrix(table: pa.Table) -> np.ndarray:
+        return pc.list_flatten(table["features"]).to_numpy().astype(float).reshape(len(table), -1)
+
+    items = items.sort_by("id")
+    item_ids, item_factors = items["id"].to_numpy(), matrix(items)
+    k, step = min(k, len(items)), max(1, WORKING_CELLS // len(items))
+    for start in range(0, len(users), step):
+        part = users.slice(start, step)
+        scores = matrix(part) @ item_factors.T
+        exclusions = pc.list_value_length(part["excluded"]).fill_null(0)
+        owners = np.repeat(np.arange(len(part)), exclusions)
+        scores[owners, np.searchsorted(item_ids, pc.list_flatten(part["excluded"]))] = -np.inf
+        kth = np.partition(scores, -k, axis=1)[:, [-k]]
+        ties = (scores == kth) & (kth > -np.inf)
+        user, item = np.nonzero((scores > kth) | (ties & (ties.cumsum(axis=1) <= k)))
+        best = {"user": part["id"].take(user), "item": item_ids[item], "score": scores[user, item]}
+        found.append(pa.table(best))
+    return pa.concat_tables(found)
+
+
+def solve_nonnegative(
+    batches: Iterable[pa.RecordBatch], gram: np.ndarray, sweeps: int = 50
+) -> Iterator[pa.RecordBatch]:
+    """Replace each row's ``features`` by the x >= 0 that best solves ``gram @ x = features``."""
+    rank = len(gram)
     for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            part = batch.slice(start, step)
-            scores = part["features"].flatten().to_numpy().reshape(-1, rank) @ item_factors.T
-            owners = np.repeat(np.arange(len(scores)), part["excluded"].value_lengths().to_numpy())
-            scores[owners, part["excluded"].flatten().to_numpy()] = -np.inf
-            offsets = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-            best = np.take_along_axis(scores, offsets, axis=1).ravel()
-            found = {
-                "id": np.repeat(part["id"].to_numpy(), k),
-                "offset": offsets.ravel().astype(np.int32),
-                "score": best,
-            }
-            yield pa.record_batch(found).filter(np.isfinite(best))
+        targets = batch["features"].flatten().to_numpy().reshape(-1, rank)
+        solved = np.zeros_like(targets)
+        for axis in np.tile(np.flatnonzero(gram.diagonal()), sweeps):
+            step = (targets[:, axis] - solved @ gram[axis]) / gram[axis, axis]
+            solved[:, axis] = np.maximum(solved[:, axis] + step, 0)
+        features = pa.FixedSizeListArray.from_arrays(solved.ravel(), rank)
+        yield batch.set_column(1, "features", features.cast(batch["features"].type))
 
 
 def lowest_connected(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -84,6 +84,12 @@ class ScratchTable:
         view.rows = self.rows.select(*columns)
         return view
 
+    def where(self, condition: Column) -> "ScratchTable":
+        """A view of some rows of the same stored table. Its measures are those of the whole."""
+        view = copy.copy(self)
+        view.rows = self.rows.where(condition)
+        return view
+
     def size_in_bytes(self) -> int:
         """The size of the stored files."""
         return size_in_bytes(self._spark, self._folder.path)

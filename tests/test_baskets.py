@@ -10,9 +10,10 @@ import pytest
 
 from tallymill.operators import baskets
 from tallymill.plans import kernels
-from tallymill.plans.cooccurrence import Cooccurrence, shared_pairs
+from tallymill.plans.cooccurrence import most_similar, shared_pairs
 from tallymill.plans.graphs import connected_components
-from tallymill.plans.limits import CHUNK_ITEMS
+from tallymill.plans.limits import BLOCK_PAIRS, CHUNK_ITEMS
+from tallymill.plans.scratch import ScratchTable
 from tallymill.queries.baskets import product_centrality
 from tallymill.queries.common import WITH_SALES
 from tallymill.session import overridden
@@ -26,7 +27,7 @@ def random_baskets(large: int) -> list[set[str]]:
     rare = [f"r{number}" for number in range(25)]
     small = [set(random.sample(common, random.randint(1, 4))) for _ in range(60)]
     wide = [set(random.sample(common + rare, random.randint(10, 22))) for _ in range(large)]
-    return [*small, *wide, {"alone"}, {"twin", "\U0001f600"}, {"twin", "ﬁ"}]
+    return [*small, *wide, {"alone"}, {"twin", "\U0001f600"}, {"twin", "ﬁ"}, {"p0", *"UVWXYZ"}]
 
 
 def as_sales(spark, sets):
@@ -58,19 +59,20 @@ def assert_centrality(result, sets):
     ]
 
 
-@pytest.fixture(params=[0, 2, 7], ids=["ordinary", "giants", "giants and chunks"])
+@pytest.fixture(params=[0, 2, 7], ids=["no large baskets", "few", "many"])
 def sets(request, spark):
-    with overridden(spark, {CHUNK_ITEMS.key: 4}):
+    with overridden(spark, {CHUNK_ITEMS.key: 4, BLOCK_PAIRS.key: 60}):
         yield random_baskets(large=request.param)
 
 
-@pytest.mark.parametrize("least", [1, 3])
-def test_pairs(spark, sets, least):
+@pytest.mark.parametrize("least, similarity", [(1, 0.0), (3, 0.0), (2, 0.25)])
+def test_pairs(spark, sets, least, similarity):
     held = Counter(code for codes in sets for code in codes)
     counts = shared_counts(sets).items()
     expected = [(a, b, n, held[a], held[b]) for (a, b), n in counts if a < b and n >= least]
+    expected = [row for row in expected if row[2] / (row[3] + row[4] - row[2]) >= similarity]
     members = baskets.basket_members(as_sales(spark, sets))
-    assert_rows(shared_pairs(members, least), expected)
+    assert_rows(shared_pairs(members, least, similarity), expected)
 
 
 def test_most_similar(spark, sets):
@@ -81,15 +83,37 @@ def test_most_similar(spark, sets):
         scored = [(-n / (held[a] + held[b] - n), b, n) for (a, b), n in counts if a == code]
         expected += [(code, i, b, n, -s) for i, (s, b, n) in enumerate(sorted(scored)[:3], 1)]
     members = baskets.basket_members(as_sales(spark, sets))
-    assert_rows(Cooccurrence(members).most_similar(3), expected)
+    assert_rows(most_similar(members, 3), expected)
 
 
 def test_centrality_with_giant_baskets_and_isolated_products(spark):
     sets = random_baskets(large=7)
-    with overridden(spark, {CHUNK_ITEMS.key: 4}):
+    with overridden(spark, {CHUNK_ITEMS.key: 4, BLOCK_PAIRS.key: 60}):
         assert_centrality(baskets.product_centrality(as_sales(spark, sets)), sets)
 
 
+def test_many_huge_baskets_cost_in_proportion_to_their_lines(spark, monkeypatch):
+    stored_rows, store = [], ScratchTable.__init__
+
+    def store_and_count(table, frame):
+        store(table, frame)
+        stored_rows.append(table.extent().rows)
+
+    monkeypatch.setattr(ScratchTable, "__init__", store_and_count)
+    lines = 20 * 3000
+    sales = spark.range(lines).selectExpr(
+        "1 AS customer_id", "string(id div 3000) AS invoice_no", "lpad(id, 5, '0') AS stock_code"
+    )
+    assert baskets.pair_rules(sales).isEmpty()
+    scaled = f"round(score * {lines}, 6)"
+    central = baskets.product_centrality(sales).selectExpr("neighbours", scaled)
+    assert rows(central.distinct()) == [(2999, 1.0)]
+    similar = most_similar(baskets.basket_members(sales), 2)
+    expected = [("03000", 1, "03001"), ("03000", 2, "03002"), ("05999", 1, "03000")]
+    assert rows(similar.where("a IN ('03000', '05999')"), "a", "place", "b")[:3] == expected
+    assert max(stored_rows) == lines
+
+
 def test_centrality_on_the_sample_tables(spark, sample_dir):
     sql = f"""{WITH_SALES} SELECT list(stock_code) AS codes FROM sales
         WHERE stock_code IS NOT NULL GROUP BY invoice_no, customer_id"""
@@ -121,10 +145,10 @@ def test_components_of_a_long_chain_and_a_star(spark, either_scale):
 def test_the_sparse_product_in_many_small_steps(monkeypatch):
     monkeypatch.setattr(kernels, "WORKING_CELLS", 16)
     sets = random_baskets(large=3)
-    lists = pa.array([sorted(codes, reverse=True) for codes in sets])
+    lists = pa.array([[{"item": code, "weight": 1} for code in codes] for codes in sets])
     batches = pa.table({"left": lists, "right": lists}).to_batches(max_chunksize=7)
     found = Counter()
-    for batch in kernels.sparse_gram(batches):
+    for batch in kernels.sparse_gram(batches, ordered=True):
         for row in batch.to_pylist():
             found[row["a"], row["b"]] += row["shared"]
     assert found == {(a, b): n for (a, b), n in shared_counts(sets).items() if a < b}

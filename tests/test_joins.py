@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.plans.joins import lookup_join
+from tallymill.plans.joins import fits_broadcast, lookup_join
+from tallymill.plans.limits import BROADCAST_BYTES
+from tallymill.plans.scratch import ScratchTable
 from tallymill.session import overridden
 from tests.support import assert_rows, physical_plan
 
@@ -28,6 +30,15 @@ def test_a_small_lookup_is_broadcast(spark):
     assert "hashpartitioning" not in plan
 
 
+@pytest.mark.parametrize(
+    "count, column", [(3_000_000, "id % 1000"), (20_000, "repeat('x', 5000)")], ids=["long", "wide"]
+)
+def test_a_large_table_that_compresses_well_is_not_broadcast(spark, count, column):
+    table = ScratchTable(spark.range(count).selectExpr("id div 1000 AS key", f"{column} AS value"))
+    assert table.size_in_bytes() < BROADCAST_BYTES.default
+    assert not fits_broadcast(table)
+
+
 def test_hot_and_null_keys_of_a_large_lookup_do_not_pile_up(spark, large_scale_plans):
     facts, lookup = facts_and_lookup(spark, 60_000)
     with overridden(spark, {"spark.sql.adaptive.enabled": False}):
