@@ -6,8 +6,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PASSES = 5
-
 
 def prediction(weights: Mapping[str, float]) -> Column:
     """The weighted sum of the named feature columns."""
@@ -15,7 +13,7 @@ def prediction(weights: Mapping[str, float]) -> Column:
 
 
 def fit_least_absolute(
-    examples: DataFrame, features: Sequence[str], target: str, small_error: float
+    examples: DataFrame, features: Sequence[str], target: str, small_error: float, passes: int = 5
 ) -> dict[str, float]:
     """A weight per feature, all zero without examples. ``examples`` should be a stored table.
 
@@ -25,7 +23,7 @@ def fit_least_absolute(
     """
     products = ", ".join(f"sum(trust * {a} * {b})" for a in features for b in [*features, target])
     trust = F.lit(1.0)
-    for _ in range(_PASSES):
+    for _ in range(passes):
         sums = examples.withColumn("trust", trust).selectExpr(f"array({products})").first()[0]
         system = np.nan_to_num(np.array(sums, dtype=float)).reshape(len(features), -1)
         solution, *_ = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-9)

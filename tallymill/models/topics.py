@@ -1,13 +1,17 @@
-"""Topics of a corpus, learned by a non-negative factorisation of the word counts per file."""
+"""Topics of a corpus, learned by a non-negative factorisation of the words' weights per file."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.words import ASCII_WORDS, WordRule
-from tallymill.models.factorisation import factorise
 from tallymill.operators.text import word_counts
+from tallymill.plans import ordered
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.scratch import materialize
+from tallymill.plans.kernels import solve_nonnegative
+from tallymill.plans.scratch import ScratchTable, materialize, stores_result
 
 
 def corpus_topics(
@@ -15,35 +19,86 @@ def corpus_topics(
     topics: int = 10,
     leading_words: int = 10,
     rule: WordRule = ASCII_WORDS,
-    seed: int = 0,
+    tolerance: float = 0.005,
+    most_passes: int = 30,
 ) -> DataFrame:
     """One row per file and topic: the topic's ``share`` of the file, and its ``leading_words``.
 
-    A word in one file only, or in most of them, cannot tell topics apart. All other words take
-    part, however many they are. A file without any gets equal shares.
+    Every word takes part, weighted by its smoothed inverse document frequency, so that one found in
+    all files counts for little. Learning ends when a pass explains less than ``tolerance`` more.
+    There are no more topics than files with words, and none without words. A file without any gets
+    equal shares, and a corpus without any gives no rows.
     """
     files = materialize(lines.select("file_name").distinct())
     counts = materialize(word_counts(lines, rule=rule, by=("file_name",)))
-    telling = counts.groupBy("word").count().where(F.col("count").between(2, files.count() / 2))
-    kept = lookup_join(counts, telling, ["word"], "left_semi")
-    counts = materialize(kept.select("file_name", "word", "word_count"))
-    if counts.isEmpty():
-        return _mixes(files, F.lit([0.0] * topics), F.lit([""] * topics))
-
-    model = factorise(counts, rank=topics, nonnegative=True, regParam=0.1, maxIter=10, seed=seed)
-    weights = model.items.rows.select("word", F.posexplode("features").alias("topic", "weight"))
-    masses = dict(weights.groupBy("topic").sum("weight").collect())
+    filled = ScratchTable(counts.select("file_name").distinct())
+    if not (rank := min(topics, filled.extent().rows)):
+        return _mixes(files.limit(0), F.lit([0.0]), F.lit([""]))
+
+    cells = _weighted(counts, filled.extent().rows).rows
+    by_file, explained = _dealt_to_topics(filled, rank), 0.0
+    file_gram = _gram(by_file, rank)
+    for _ in range(most_passes):
+        by_word = _best_factors(cells, "word", by_file, file_gram)
+        word_gram = _gram(by_word, rank)
+        by_file = _best_factors(cells, "file_name", by_word, word_gram)
+        file_gram = _gram(by_file, rank)
+        before, explained = explained, (file_gram * word_gram).sum()
+        if explained - before < tolerance * explained:
+            break
+
+    weights = by_word.rows.select("word", F.posexplode("features").alias("topic", "weight"))
+    weights = weights.where(F.col("weight") > 0)
+    masses = dict(sorted(weights.groupBy("topic").sum("weight").collect()))
     heaviest_first = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
     leaders = sorted(
-        weights.where(F.col("weight") > 0)
-        .select("topic", F.row_number().over(heaviest_first).alias("place"), "word")
+        weights.select("topic", F.row_number().over(heaviest_first).alias("place"), "word")
         .where(F.col("place") <= leading_words)
         .collect()
     )
-    labels = [" ".join(row.word for row in leaders if row.topic == t) for t in range(topics)]
+    labels = [" ".join(row.word for row in leaders if row.topic == topic) for topic in masses]
     # A topic accounts for the file's factor times the summed weights of the topic's words.
-    amounts = F.array(*(F.col("features")[topic] * masses[topic] for topic in range(topics)))
-    return _mixes(files.join(model.users.rows, "file_name", "left"), amounts, F.lit(labels))
+    amounts = F.array(*(F.col("features")[topic] * mass for topic, mass in masses.items()))
+    return _mixes(files.join(by_file.rows, "file_name", "left"), amounts, F.lit(labels))
+
+
+@stores_result
+def _weighted(counts: DataFrame, file_count: int) -> DataFrame:
+    """``file_name, word, weight``: damped counts times rarity, with every file of length 1."""
+    rarity = counts.groupBy("word").agg(F.log((file_count + 1) / F.count("*")).alias("idf"))
+    raw = F.log1p("word_count") * F.col("idf")
+    cells = lookup_join(counts, rarity, ["word"]).withColumn("raw", raw)
+    lengths = cells.groupBy("file_name").agg(F.sqrt(F.sum(F.pow("raw", 2))).alias("length"))
+    scaled = lookup_join(cells, lengths, ["file_name"], costly_facts=True)
+    return scaled.select("file_name", "word", (F.col("raw") / F.col("length")).alias("weight"))
+
+
+@stores_result
+def _dealt_to_topics(files: ScratchTable, rank: int) -> DataFrame:
+    """The starting point: the files, in a shuffled order, go to one topic after another."""
+    shuffled = [F.xxhash64("file_name"), "file_name"]
+    numbered = ordered.ordered_scan(files, [], shuffled, nth=ordered.row_number())
+    features = F.array(*((F.col("nth") % rank == topic).cast("double") for topic in range(rank)))
+    return numbered.select("file_name", features.alias("features"))
+
+
+def _gram(factors: ScratchTable, rank: int) -> np.ndarray:
+    """The inner products of the topics' columns."""
+    sums = F.array(*(F.sum(F.col("col") * F.col("features")[topic]) for topic in range(rank)))
+    rows = factors.rows.select("features", F.posexplode("features")).groupBy("pos").agg(sums)
+    return np.array([row for _, row in sorted(rows.collect())])
+
+
+@stores_result
+def _best_factors(cells: DataFrame, key: str, other: ScratchTable, gram: np.ndarray) -> DataFrame:
+    """The factors per ``key`` that fit the cells best, given those of the other side.
+
+    Spark adds up each key's equations inside every task first, so no file or word is too large.
+    """
+    sums = [F.sum(F.col("weight") * F.col("features")[topic]) for topic in range(len(gram))]
+    joined = lookup_join(cells, other, other.rows.columns[:1])
+    targets = joined.groupBy(key).agg(F.array(*sums).alias("features"))
+    return targets.mapInArrow(partial(solve_nonnegative, gram=gram), targets.schema)
 
 
 def _mixes(files: DataFrame, amounts: Column, labels: Column) -> DataFrame:

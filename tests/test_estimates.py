@@ -31,7 +31,7 @@ def assert_percentile(values: np.ndarray, estimate: float, percent: int, slack:
 
 
 def assert_lookalikes(result, bought: pd.DataFrame):
-    table = pd.crosstab(bought["customer_id"], bought["stock_code"]).clip(upper=1)
+    table = bought.value_counts().unstack(fill_value=0).clip(upper=1)
     table = table[table.sum(axis=1) >= 5]
     matrix = table.to_numpy(dtype=float)
     shared, sizes = matrix @ matrix.T, matrix.sum(axis=1)
@@ -125,13 +125,18 @@ def test_lookalikes(spark, data_dir):
     assert_lookalikes(estimates.approx_similar_customers(spark, data_dir), bought.to_pandas())
 
 
-def test_lookalikes_in_crowded_buckets(spark, large_scale_plans):
-    # A third of the customers are copies. The others share staples, and have one partner each.
+def test_lookalikes_with_large_scale_plans(spark, odd_dir, large_scale_plans):
+    test_lookalikes(spark, odd_dir)
+
+
+def test_lookalikes_in_crowded_buckets(spark):
+    # A third of the customers are copies. The others share so many staples that most of their
+    # buckets are large, and have one partner each, just at the threshold.
     random = Random(2)
-    sets = [set("abcdef")] * 60
-    for pair in range(60):
-        core = {*random.sample("stuvwxyz", 5), *(f"{pair}-{n}" for n in range(4))}
+    sets = [set("abcdef")] * 1000
+    for pair in range(1000):
+        core = {*random.sample("rstuvwxyz", 7), f"{pair}"}
         sets += [core | {f"{pair}{side}{n}" for n in range(6)} for side in "LR"]
     lines = [(customer, code) for customer, codes in enumerate(sets) for code in codes]
     bought = pd.DataFrame(lines, columns=["customer_id", "stock_code"])
-    assert_lookalikes(similar_customers(spark.createDataFrame(bought), most_seekers=3), bought)
+    assert_lookalikes(similar_customers(spark.createDataFrame(bought)), bought)

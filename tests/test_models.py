@@ -17,6 +17,7 @@ from tallymill.queries import models
 from tallymill.queries.common import WITH_READINGS, WITH_SALES, stored_readings, stored_sales
 from tallymill.queries.models import CUSTOMER_CUTOFF, DEMAND_CUTOFF, TEMPERATURE_CUTOFF
 from tallymill.queries.segments import RFM_SCORES_SQL
+from tests.odd_tables import write_table
 from tests.support import assert_matches_sql, assert_rows, rows, run_sql
 
 
@@ -75,6 +76,21 @@ def test_recommendations(spark, data_dir, sample_dir):
         assert hits >= 1.2 * len(baseline & future)
 
 
+def test_later_sales_do_not_change_a_recommendation(spark, tmp_path):
+    random = Random(6)
+
+    def lines(day):
+        bought = [(random.randrange(20), f"p{random.randrange(30)}") for _ in range(150)]
+        return [("1", code, None, 1, day, 1.0, customer, None, 1) for customer, code in bought]
+
+    history, found = lines("3/31/2024 23:59"), []
+    for later in ([], lines("4/1/2024 0:00") + lines("undated")):
+        write_table(tmp_path, "invoice_lines", history + later)
+        found.append(rows(models.product_recommendations(spark, str(tmp_path))))
+    assert len(found[0]) == 200
+    assert_rows(*found)
+
+
 def test_scoring_block_by_block_finds_the_exact_best(spark):
     random = np.random.default_rng(1)
     users = random.normal(size=(30, 3))
@@ -201,6 +217,16 @@ def test_planted_topics_are_found(spark):
         assert [word.rstrip("0123456789") for word in words.split()] == [name.split("-")[0]] * 10
 
 
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_few_files_have_topics_of_their_own(spark, files):
+    themes = ["sea", "sky", "soil"][:files]
+    lines = [(theme, f"and {theme}{n} " * (n + 1)) for theme in themes for n in range(12)]
+    corpus = spark.createDataFrame(lines, "file_name string, line string")
+    found = corpus_topics(corpus, leading_words=3).where("share > 0.5")
+    leading = dict(rows(found, "file_name", "leading_words"))
+    assert [theme for theme in themes if leading[theme].count(theme) >= 2] == themes
+
+
 def test_every_file_has_a_mix_of_topics(spark, data_dir):
     mixes = models.corpus_topics(spark, data_dir).groupBy("file_name").agg(F.sum("share"))
     files = run_sql("SELECT DISTINCT file_name, 1::DOUBLE FROM corpus_lines", data_dir)
