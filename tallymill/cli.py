@@ -18,21 +18,23 @@ from tallymill.functions.words import ASCII_WORD_PATTERN, STOP_WORDS, WordRule
 from tallymill.jobs import loads, orders, retail, text
 from tallymill.jobs.options import FileOptions
 from tallymill.jobs.refresh import CustomerSummary, WordTotals
-from tallymill.jobs.sensors import backfill_windows
+from tallymill.jobs.sensors import ReadingArchive, backfill_windows
 from tallymill.operators.segments import GOLD, STANDARD_SIZES, SizeLimits, Tier
 from tallymill.operators.sensor_history import STANDARD_HEAT_LIMITS, HeatLimits, baselines
 from tallymill.operators.sensors import LATENESS, with_finite_temperature
 from tallymill.operators.text import TOP_WORDS
 from tallymill.session import build_session
 from tallymill.sources import readers
+from tallymill.sources.dated import ROWS_PER_FILE
 from tallymill.sources.filesystem import lies_within
 from tallymill.sources.tables import stream_deliveries
 from tallymill.sources.writers import write_table
 from tallymill.streaming import alerts, sensors
+from tallymill.streaming.heat import start_heat_alerts
 from tallymill.streaming.late_data import replay_tumbling_stats
 from tallymill.streaming.loads import start_sensor_load
 from tallymill.streaming.loyalty import start_tier_changes
-from tallymill.streaming.monitor import SensorMonitor
+from tallymill.streaming.monitor import STATUS_QUERY, SensorMonitor, query_monitor
 from tallymill.streaming.products import start_product_summary
 from tallymill.streaming.runner import CONTINUOUS, StreamOptions
 from tallymill.streaming.words import start_word_counts
@@ -181,6 +183,28 @@ def loyal_customers(spark: SparkSession, args: Namespace) -> None:
     retail.write_loyal_customers(spark, args.source, args.output, tier, _files(args))
 
 
+@_command(
+    *_PATHS,
+    _argument("--tier-table", "Parquet table with a row per member", required=True),
+    _argument("--past", "earlier retail CSV files from which to rebuild the tier table first"),
+    *_TIER,
+    _SINGLE_FILE,
+)
+def tier_invoices(spark: SparkSession, args: Namespace) -> None:
+    """From new retail CSV files, write each invoice with its customer's tier."""
+    if args.past:
+        past, tier = retail.read_sales(spark, args.past), Tier(args.tier, args.threshold)
+        retail.store_tier_table(past, args.tier_table, tier)
+    tiers = spark.read.parquet(args.tier_table)
+    retail.write_tiered_invoices(spark, args.source, tiers, args.output, args.single_file)
+
+
+@_command(*_PATHS, *_RETAIL_CSV[:2])
+def combine_exports(spark: SparkSession, args: Namespace) -> None:
+    """Combine retail CSV files of different layouts into one typed Parquet table."""
+    retail.combine_exports(spark, args.source, args.output, _files(args))
+
+
 @_command(*_PATHS, *_RETAIL_CSV)
 def publish_sales(spark: SparkSession, args: Namespace) -> None:
     """From retail CSV files, write the cleaned sales as a Parquet table."""
@@ -234,6 +258,31 @@ def merge_orders(spark: SparkSession, args: Namespace) -> None:
     store.merge(readers.read_delivery(spark, args.source, args.batch_no))
 
 
+@_command(*_PATHS, _BATCH_NO, _argument("--initial", "JSON orders to start from", required=True))
+def order_adjustments(spark: SparkSession, args: Namespace) -> None:
+    """Enter in a ledger the units and revenue that a delivery of JSON orders changes."""
+    lines = readers.read_delivery(spark, args.source, args.batch_no)
+    loads.write_order_adjustments(readers.read_orders(spark, args.initial), lines, args.output)
+
+
+@_command(*_PATHS, _BATCH_NO)
+def archive_readings(spark: SparkSession, args: Namespace) -> None:
+    """Append a delivery of sensor files to the archive of readings, which is divided by date."""
+    delivery = readers.read_sensor_files(spark, args.source)
+    ReadingArchive(spark, args.output).add_delivery(args.batch_no, delivery)
+
+
+@_command(
+    _argument("table", "folder of the archive"),
+    _argument("--rows-per-file", "size to aim at", type=int, default=ROWS_PER_FILE),
+)
+def compact_readings(spark: SparkSession, args: Namespace) -> None:
+    """Compact the archive's small files, and list the old folders that may now be deleted."""
+    archive = ReadingArchive(spark, args.table)
+    print(f"Compacted dates: {len(archive.compact(args.rows_per_file))}")
+    print(*archive.retired_folders(), sep="\n")
+
+
 @_command(
     *_PATHS,
     _argument("--first-date", "first date to replace", type=date.fromisoformat),
@@ -264,6 +313,16 @@ def sensor_monitor(spark: SparkSession, args: Namespace) -> None:
         monitor.report(kind).show(truncate=False)
 
 
+@_command(
+    _argument("monitor", "output folder of a running or stopped sensor-monitor"),
+    _argument("--sql", "query on the tables sensor_{running,tumbling,sliding}_stats"),
+    _argument("--rows", "rows to show", type=int, default=20),
+)
+def sensor_status(spark: SparkSession, args: Namespace) -> None:
+    """Show what a sensor monitor's tables hold now, or run SQL on them, without stopping it."""
+    query_monitor(spark, args.monitor, args.sql or STATUS_QUERY).show(args.rows, truncate=False)
+
+
 @_command(
     _argument("kind", "which stream", choices=[*_TIMELESS_STREAMS, *_TIMED_STREAMS]),
     *_STREAM,
@@ -286,7 +345,6 @@ def sensor_load(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     *_STREAM,
-    _LATENESS,
     _argument("--open-above", "degrees", type=float, default=STANDARD_HEAT_LIMITS.open_above),
     _argument("--clear-below", "degrees", type=float, default=STANDARD_HEAT_LIMITS.clear_below),
 )
@@ -294,7 +352,7 @@ def heat_alerts(spark: SparkSession, args: Namespace) -> None:
     """Open and clear heat alerts as sensor files arrive."""
     raw = readers.stream_sensor_files(spark, args.source)
     limits = HeatLimits(args.open_above, args.clear_below)
-    alerts.start_heat_alerts(raw, args.output, _options(args), limits, args.lateness).result()
+    start_heat_alerts(raw, args.output, _options(args), limits).result()
 
 
 @_command(*_STREAM, _argument("--baseline", "earlier sensor files", required=True))
@@ -375,8 +433,11 @@ def build_parser() -> argparse.ArgumentParser:
 def _protect_inputs(spark: SparkSession, args: Namespace) -> None:
     """Outputs are replaced, so refuse one that holds an input."""
     given = vars(args).get
-    for source in filter(None, map(given, ["source", "initial", "baseline", "data_dir"])):
-        for output in filter(None, map(given, ["output", "profile", "history"])):
+    inputs = ["source", "initial", "baseline", "data_dir", "past"]
+    outputs = ["output", "profile", "history"]
+    (outputs if given("past") else inputs).append("tier_table")
+    for source in filter(None, map(given, inputs)):
+        for output in filter(None, map(given, outputs)):
             if lies_within(spark, source, output):
                 raise SystemExit(f"the output {output} would replace the input {source}")
 

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import INTEGER_PATTERN
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 _NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_object(line: Column) -> Column:
-    """The line as a variant if it is exactly one JSON object with distinct keys, else null.
+    """The line as a variant if it is exactly one JSON object, else null.
+
+    A key may be repeated only in a session with ``REPEATED_KEYS_SETTING``.
 
     The parser stops after the first value and overlooks what follows. The line is therefore
     parsed as ``[line,checksum]``: the checksum comes second only if nothing else follows.

@@ -1,5 +1,8 @@
 """Parsing and calendar arithmetic in UTC, whatever time zone the session is in."""
 
+import re
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,6 +70,13 @@ def duration(text: str) -> Column:
     return F.expr(f"INTERVAL {text}")
 
 
+def duration_micros(text: str) -> int:
+    """The microseconds in such a length of time."""
+    parts = re.findall(r"([0-9.]+)\s*([a-z]+?)s?\b", text.lower())
+    length = timedelta(**{f"{unit}s": float(count) for count, unit in parts})
+    return length // timedelta(microseconds=1)
+
+
 def add_seconds(time: Column, seconds: Column | int) -> Column:
     """A time moved by a number of elapsed seconds."""
     return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("bigint") * 1_000_000)

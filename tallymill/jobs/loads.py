@@ -6,15 +6,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.order_versions import KEPT, is_version, newer_versions, replace_orders
+from tallymill.operators.order_versions import (
+    KEPT,
+    adjustments,
+    is_version,
+    newer_versions,
+    replace_orders,
+)
+from tallymill.plans.joins import lookup_join
 from tallymill.plans.scratch import materialize, scratch_scope
 from tallymill.sources.parsing import LOADED, REJECTED, parse_invoice_lines, parse_order_lines
 from tallymill.sources.schemas import DROPS_SCHEMA, ORDER_NAMES, ORDER_SCHEMA
+from tallymill.sources.tables import delivery_numbers
 from tallymill.sources.versioned import SnapshotTable
-from tallymill.sources.writers import replace_partitions
+from tallymill.sources.writers import replace_deliveries
 
 
-def _store(parsed: DataFrame, path: str) -> DataFrame:
+def _store(parsed: DataFrame, lines: DataFrame, path: str) -> DataFrame:
     """Write table and quarantine in one pass. Only quarantined rows keep their raw text."""
     accepted = F.col("well_formed")
     rows = parsed.withColumns(
@@ -23,22 +31,38 @@ def _store(parsed: DataFrame, path: str) -> DataFrame:
             "line": F.when(~accepted, F.col("line")),
         }
     )
-    return replace_partitions(rows.drop("well_formed"), path, "status", "batch_no")
+    return replace_deliveries(rows.drop("well_formed"), path, lines, "status")
 
 
 def load_invoices(lines: DataFrame, path: str) -> DataFrame:
     """Load retail CSV lines, and return all that ``path`` then holds.
 
     The typed table lies under ``status=loaded`` and the quarantine under ``status=rejected``. Both
-    are divided by ``batch_no``, so loading the same delivery again adds no rows. A folder for which
-    a load has no rows is left alone: a repaired delivery does not clear its earlier quarantine.
+    are divided by ``batch_no``, and a delivery that is loaded again, repaired or not, replaces all
+    its earlier rows in both.
     """
-    return _store(parse_invoice_lines(lines), path)
+    return _store(parse_invoice_lines(lines), lines, path)
 
 
 def load_orders(lines: DataFrame, path: str) -> DataFrame:
     """Load JSON order lines into a nested table, laid out as by ``load_invoices``."""
-    return _store(parse_order_lines(lines), path)
+    return _store(parse_order_lines(lines), lines, path)
+
+
+@scratch_scope()
+def write_order_adjustments(orders: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Enter in a ledger what each version in ``lines`` changes; return the whole ledger.
+
+    ``orders`` are those from before all deliveries. The versions are kept beside the ledger, so
+    deliveries may come one run at a time, in order. One that is run again replaces its entries.
+    """
+    offered = parse_order_lines(lines).where(is_version())
+    offered = offered.select("line_id", "order_id", "products", "batch_no")
+    versions = replace_deliveries(offered, f"{path}/versions", lines)
+    is_new = F.col("batch_no").isin(delivery_numbers(lines))
+    touched = versions.where(is_new).select("order_id").distinct()
+    entries = adjustments(orders, lookup_join(versions, touched, ["order_id"], "left_semi"))
+    return replace_deliveries(entries.where(is_new), f"{path}/ledger", lines)
 
 
 class OrderStore:
@@ -69,7 +93,7 @@ class OrderStore:
         raw_text = F.when(~is_version(), F.col("line"))
         parsed = materialize(parse_order_lines(lines).withColumn("line", raw_text))
         others = parsed.where(~is_version()).select(*lines.columns)
-        replace_partitions(others, self._set_aside, "batch_no")
+        replace_deliveries(others, self._set_aside, lines)
         versions = parsed.where(is_version()).select(*ORDER_NAMES, "batch_no", "line_id")
         known = self._orders.read().unionByName(self._changes.read())
         newer = materialize(newer_versions(known, versions))

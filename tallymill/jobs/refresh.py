@@ -1,7 +1,7 @@
 """Stored summaries that take in new input without reading the old input again.
 
-A refresh first notes what it takes in, in logs, and then writes the new snapshot of the summary.
-Log entries count only up to the last complete snapshot, so a stopped refresh leaves no trace.
+A refresh first notes what it takes in and then updates the summary. The notes count only up to the
+summary's last complete step, so a stopped refresh leaves no trace.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,9 @@ from tallymill.functions.words import ASCII_WORDS, WordRule
 from tallymill.operators.sales import clean_sales
 from tallymill.operators.text import merge_counts, word_counts
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.scratch import scratch_scope
+from tallymill.plans.scratch import ScratchTable, scratch_scope
+from tallymill.sources.keyed import KeyedTable
+from tallymill.sources.tables import delivery_numbers
 from tallymill.sources.versioned import LogTable, SnapshotTable
 
 
@@ -66,66 +68,67 @@ class CustomerSummary:
     """Orders, spend and first and last sale per customer, kept current export by export.
 
     Late lines may belong to an invoice of an earlier export. The keys of all invoices are therefore
-    logged, and an invoice adds to the order count only the first time it is seen.
+    kept, and an invoice adds to the order count only the first time it is seen. An export writes
+    only its own invoices and customers.
     """
 
-    _FIGURES = (
-        f"num_orders bigint, total_spent {CENTS_TYPE}, first_ts timestamp, last_ts timestamp, "
-        "last_batch_no int"
+    _SCHEMA = (
+        f"customer_id bigint, num_orders bigint, total_spent {CENTS_TYPE}, first_ts timestamp, "
+        "last_ts timestamp, last_batch_no int"
     )
+    _INVOICE = ["customer_id", "invoice_no"]
 
     def __init__(self, spark: SparkSession, path: str):
-        per_customer = f"customer_id bigint, {self._FIGURES}"
-        self._summary = SnapshotTable(spark, f"{path}/summary", per_customer)
-        self._invoices = LogTable(spark, f"{path}/invoices", f"invoice_no string, {per_customer}")
-        self._exports = LogTable(spark, f"{path}/exports", "batch_no int")
+        self._summary = KeyedTable(
+            spark, f"{path}/summary", self._SCHEMA, ["customer_id"], self._add_up
+        )
+        seen_in = "customer_id bigint, invoice_no string, last_batch_no int"
+        self._invoices = KeyedTable(
+            spark, f"{path}/invoices", seen_in, self._INVOICE, lambda rows: rows
+        )
 
-    def refresh(self, lines: DataFrame, exports_per_step: int | None = None) -> list[int]:
+    def refresh(self, lines: DataFrame) -> list[int]:
         """Apply the exports in ``lines`` that are not applied yet, in order; return their numbers.
 
-        Progress is saved after every ``exports_per_step`` exports, or once at the end.
+        Progress is saved after every export.
         """
-        applied = self._exports.read(before=self._summary.next_step())
-        unapplied = lines.select("batch_no").distinct().join(applied, "batch_no", "left_anti")
-        pending = sorted(row.batch_no for row in unapplied.collect())
-        size = exports_per_step or max(len(pending), 1)
-        for start in range(0, len(pending), size):
-            self._apply(lines, pending[start : start + size])
+        pending = sorted(set(delivery_numbers(lines)) - set(self.applied()))
+        for batch_no in pending:
+            self._apply(lines.where(F.col("batch_no") == batch_no), batch_no)
         return pending
 
-    def _apply(self, lines: DataFrame, exports: list[int]) -> None:
-        step = self._summary.next_step()
-        invoice = ["customer_id", "invoice_no"]
-        counted = self._invoices.read(before=step).where(F.col("num_orders") == 1)
-        arrived = (
-            clean_sales(lines.where(F.col("batch_no").isin(exports)))
-            .groupBy(*invoice)
+    def applied(self) -> list[int]:
+        """The numbers of the exports in the summary, in the order of their steps."""
+        return self._summary.note() or []
+
+    @scratch_scope()
+    def _apply(self, export: DataFrame, batch_no: int) -> None:
+        arrived = ScratchTable(
+            clean_sales(export)
+            .groupBy(*self._INVOICE)
             .agg(
                 F.sum("total_amount").alias("total_spent"),
                 F.min("invoice_ts").alias("first_ts"),
                 F.max("invoice_ts").alias("last_ts"),
                 F.max("batch_no").alias("last_batch_no"),
             )
-            .join(counted.select(*invoice, F.lit(0).alias("num_orders")), invoice, "left")
-            .fillna(1, ["num_orders"])
         )
-        self._invoices.write(step, arrived)
-        self._exports.write(step, lines.sparkSession.tvf.explode(F.lit(exports)).toDF("batch_no"))
-
-        def add(stored: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(self._invoices.read_step(step).drop("invoice_no"))
-                .groupBy("customer_id")
-                .agg(
-                    F.sum("num_orders").alias("num_orders"),
-                    F.sum("total_spent").alias("total_spent"),
-                    F.min("first_ts").alias("first_ts"),
-                    F.max("last_ts").alias("last_ts"),
-                    F.max("last_batch_no").alias("last_batch_no"),
-                )
-            )
-
-        self._summary.update(step, add)
+        is_applied = F.col("last_batch_no").isin(self.applied())
+        seen = self._invoices.lookup(arrived.rows).where(is_applied)
+        counted = seen.select(*self._INVOICE, F.lit(0).alias("num_orders")).distinct()
+        figures = arrived.rows.join(counted, self._INVOICE, "left").fillna(1, ["num_orders"])
+        self._invoices.add(self._invoices.next_step(), arrived)
+        self._summary.add(self._summary.next_step(), figures, note=[*self.applied(), batch_no])
+
+    @staticmethod
+    def _add_up(figures: DataFrame) -> DataFrame:
+        return figures.groupBy("customer_id").agg(
+            F.sum("num_orders").alias("num_orders"),
+            F.sum("total_spent").alias("total_spent"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.max("last_batch_no").alias("last_batch_no"),
+        )
 
     def read(self) -> DataFrame:
         """The summary of all applied exports."""

@@ -1,6 +1,7 @@
 """From retail CSV exports to customer profiles, purchase histories and segments."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.jobs.options import DEFAULT_FILES, FileOptions
 from tallymill.operators import customers, segments, sequences
@@ -8,7 +9,9 @@ from tallymill.operators.orders import nest_invoices
 from tallymill.operators.sales import clean_sales
 from tallymill.operators.segments import GOLD, STANDARD_SIZES, SizeLimits, Tier
 from tallymill.plans.scratch import ScratchTable, scratch_scope
-from tallymill.sources.readers import read_invoice_lines
+from tallymill.sources.parsing import parse_invoice_lines
+from tallymill.sources.readers import read_invoice_lines, read_text
+from tallymill.sources.schemas import INVOICE_COLUMNS
 from tallymill.sources.writers import write_csv, write_json, write_table
 
 
@@ -62,6 +65,37 @@ def write_loyal_customers(
     write_csv(segments.loyal_customers(spent, tier), output, files.single_file, segments.by_spend())
 
 
+def store_tier_table(sales: DataFrame, table: str, tier: Tier = GOLD) -> DataFrame:
+    """Replace the Parquet table of the customers whose sales earn a tier, with their spend."""
+    spent = customers.customer_spend(sales, round_lines=False)
+    return write_table(segments.loyal_customers(spent, tier), table)
+
+
+@scratch_scope()
+def write_tiered_invoices(
+    spark: SparkSession, source: str, tiers: DataFrame, output: str, single_file: bool = False
+) -> None:
+    """Write each invoice of new raw exports with its total and its customer's row of ``tiers``.
+
+    ``tiers`` is any table with one row per ``customer_id``. Malformed lines are skipped, and
+    customers without a tier get nulls.
+    """
+    sales = clean_sales(parse_invoice_lines(read_text(spark, source)))
+    labelled = segments.with_tiers(segments.invoice_totals(sales), tiers, "left")
+    invoice = ["invoice_no", "customer_id"]
+    write_csv(labelled.select(*invoice, *labelled.drop(*invoice).columns), output, single_file)
+
+
+def combine_exports(
+    spark: SparkSession, source: str, table: str, files: FileOptions = DEFAULT_FILES
+) -> DataFrame:
+    """Replace a typed table of invoice lines by exports of any layouts. Empty text becomes null."""
+    lines = read_invoice_lines(spark, source, files.infer_schema, files.multi_line)
+    texts = [name for _, name, kind in INVOICE_COLUMNS if kind == "string"]
+    filled = {name: F.nullif(name, F.lit("")) for name in texts}
+    return write_table(lines.withColumns(filled), table)
+
+
 def publish_sales(sales: DataFrame, table: str) -> DataFrame:
     """Replace the Parquet table of cleaned sales, from which any retail operator can start."""
     return write_table(sales, table)

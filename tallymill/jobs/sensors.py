@@ -1,14 +1,17 @@
-"""Recomputing the sensor windows from stored readings."""
+"""Keeping readings in a table divided by date, and recomputing the sensor windows from them."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import utc_date
+from tallymill.functions.numbers import finite
+from tallymill.functions.times import parse_iso_time, utc_date
 from tallymill.operators.sensor_history import all_windows
 from tallymill.operators.sensors import sensor_readings
 from tallymill.plans.scratch import scratch_scope
+from tallymill.sources.dated import DatedTable
+from tallymill.sources.schemas import TABLE_SCHEMAS
 from tallymill.sources.writers import replace_partitions
 
 
@@ -30,3 +33,31 @@ def backfill_windows(
     if last_date:
         windows = windows.where(day <= last_date)
     return replace_partitions(windows, table, "window_date")
+
+
+class ReadingArchive(DatedTable):
+    """Raw readings, unchanged, divided by the UTC ``reading_date``; null is a date of its own."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{TABLE_SCHEMAS['sensor_readings']}, reading_date date"
+        super().__init__(spark, path, schema, "reading_date")
+
+    def add_delivery(self, batch_no: int, raw: DataFrame) -> None:
+        """Append a delivery, unless the archive has it already."""
+        day = utc_date(parse_iso_time(F.col("reading_time")))
+        self.append(batch_no, raw.withColumns({"batch_no": F.lit(batch_no), "reading_date": day}))
+
+    def overview(self) -> DataFrame:
+        """Per date: its readings, sensors and deliveries, mean temperature and number of files."""
+        return (
+            self.read()
+            .withColumn("file", F.input_file_name())
+            .groupBy("reading_date")
+            .agg(
+                F.count("*").alias("reading_count"),
+                F.count_distinct("sensor_id").alias("sensor_count"),
+                F.count_distinct("batch_no").alias("batch_count"),
+                F.avg(finite(F.col("temperature"))).alias("avg_temp"),
+                F.count_distinct("file").alias("file_count"),
+            )
+        )

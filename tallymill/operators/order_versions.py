@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.money import amount
+from tallymill.plans import ordered
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.scratch import materialize
 
@@ -56,3 +58,41 @@ def replace_orders(orders: DataFrame, newer: DataFrame) -> DataFrame:
     """
     untouched = lookup_join(orders, newer.select("order_id"), ["order_id"], "left_anti")
     return untouched.unionByName(newer)
+
+
+def adjustments(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per version and product, the ``units_change`` and unrounded ``revenue_change``, if any.
+
+    A version replaces the one before it, and an order's first replaces all its rows in ``orders``.
+    """
+    entry = ["line_id", "batch_no", "order_id"]
+    chained = materialize(
+        ordered.ordered_scan(
+            versions.select(*entry, "products"),
+            by=["order_id"],
+            order=["batch_no", "line_id"],
+            replaced=ordered.previous("products"),
+            nth=ordered.row_number(),
+        )
+    )
+    firsts = chained.where(F.col("nth") == 1).select(*entry)
+    originals = lookup_join(orders.select("order_id", "products"), firsts, ["order_id"])
+
+    def items(rows: DataFrame, products: str, sign: int) -> DataFrame:
+        return rows.select(*entry, F.lit(sign).alias("sign"), F.inline(products))
+
+    def change(value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("sign") > 0, value).otherwise(-value)))
+
+    return (
+        items(chained, "products", 1)
+        .unionByName(items(chained, "replaced", -1))
+        .unionByName(items(originals, "products", -1))
+        .where(F.col("product_id").isNotNull())
+        .groupBy(*entry, "product_id")
+        .agg(
+            change(F.col("quantity")).alias("units_change"),
+            change(amount(F.col("quantity"), F.col("price"))).alias("revenue_change"),
+        )
+        .where((F.col("units_change") != 0) | (F.col("revenue_change") != 0))
+    )

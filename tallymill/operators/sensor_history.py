@@ -240,8 +240,8 @@ def heat_points(readings: DataFrame) -> DataFrame:
     )
 
 
-def heat_episodes(points: DataFrame, limits: HeatLimits, *more: Column) -> DataFrame:
-    """One row per alert, with any further aggregates over its points and the one that clears it.
+def heat_episodes(points: DataFrame, limits: HeatLimits) -> DataFrame:
+    """One row per alert among the points ``sensor_id, reading_ts, temperature, times``.
 
     An alert is open at a point if the last hot point before it is later than the last cool one.
     That is a scan rather than a state machine, so one sensor's points need not meet in one task.
@@ -268,7 +268,6 @@ def heat_episodes(points: DataFrame, limits: HeatLimits, *more: Column) -> DataF
             F.max(F.when(cool, time)).alias("cleared_at"),
             F.max("temperature").alias("peak_temp"),
             F.sum(F.when(~cool, F.col("times"))).alias("time_count"),
-            *more,
         )
         .drop("last_cool")
     )

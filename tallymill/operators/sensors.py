@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import finite
-from tallymill.functions.times import parse_iso_time
+from tallymill.functions.times import SECONDS_PER_DAY, add_seconds, duration_micros, parse_iso_time
 from tallymill.plans.evaluation import with_column_once
 from tallymill.plans.scratch import materialize
 
@@ -18,6 +18,11 @@ WINDOW = "5 minutes"
 SLIDING_WINDOW = "10 minutes"
 SESSION_GAP = "15 minutes"
 
+# Spark's watermark starts in 1970 and would drop all times up to then, as a reset clock sends them.
+# Streams therefore run on a clock that is ahead by enough days to cover the year 0.
+STREAM_CLOCK = "stream_clock"
+_CLOCK_AHEAD_SECONDS = 720_000 * SECONDS_PER_DAY
+
 
 def with_finite_temperature(raw: DataFrame) -> DataFrame:
     """Turn non-finite temperatures into null. Statistics that ignore time need nothing more."""
@@ -28,21 +33,44 @@ def sensor_readings(raw: DataFrame, lateness: str | None = LATENESS) -> DataFram
     """Replace ``reading_time`` by the parsed ``reading_ts``, and non-finite temperatures by null.
 
     On a stream, a window is finished once a reading at least ``lateness`` past its end is seen.
+    The watermark lies on the further column ``STREAM_CLOCK``; see ``from_stream_clock``.
     """
     time = parse_iso_time(F.col("reading_time"))
     readings = with_column_once(with_finite_temperature(raw), "reading_ts", time)
     if raw.isStreaming and lateness:
-        readings = readings.withWatermark("reading_ts", lateness)
+        ahead = add_seconds(F.col("reading_ts"), _CLOCK_AHEAD_SECONDS)
+        readings = readings.withColumn(STREAM_CLOCK, ahead).withWatermark(STREAM_CLOCK, lateness)
     return readings.drop("reading_time")
 
 
+def from_stream_clock(time: Column) -> Column:
+    """The true time for one on the ``STREAM_CLOCK``, such as the bound of a window over it."""
+    return add_seconds(time, -_CLOCK_AHEAD_SECONDS)
+
+
 def complete_readings(readings: DataFrame) -> DataFrame:
     """The readings that have a sensor, a time and a temperature."""
     return readings.dropna(subset=["sensor_id", "reading_ts", "temperature"])
 
 
-def _bounds() -> list[Column]:
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+def _clock(readings: DataFrame) -> str:
+    return STREAM_CLOCK if STREAM_CLOCK in readings.columns else "reading_ts"
+
+
+def _true_time(readings: DataFrame, name: str) -> Column:
+    return from_stream_clock(F.col(name)) if _clock(readings) == STREAM_CLOCK else F.col(name)
+
+
+def _window(readings: DataFrame, size: str, slide: str | None = None) -> Column:
+    """Windows on the readings' clock that are aligned to the true epoch, whatever their length."""
+    slide, offset = slide or size, 0
+    if _clock(readings) == STREAM_CLOCK:
+        offset = _CLOCK_AHEAD_SECONDS * 1_000_000 % duration_micros(slide)
+    return F.window(_clock(readings), size, slide, f"{offset} microseconds")
+
+
+def _bounds(readings: DataFrame, window: str = "window", prefix: str = "window_") -> list[Column]:
+    return [_true_time(readings, f"{window}.{end}").alias(prefix + end) for end in ("start", "end")]
 
 
 def running_sensor_stats(readings: DataFrame) -> DataFrame:
@@ -58,9 +86,9 @@ def running_sensor_stats(readings: DataFrame) -> DataFrame:
 def tumbling_stats(readings: DataFrame, size: str = WINDOW) -> DataFrame:
     """Mean temperature and reading count per window, over all sensors."""
     return (
-        readings.groupBy(F.window("reading_ts", size))
+        readings.groupBy(_window(readings, size))
         .agg(F.avg("temperature").alias("avg_temp"), F.count("*").alias("reading_count"))
-        .select(*_bounds(), "avg_temp", "reading_count")
+        .select(*_bounds(readings), "avg_temp", "reading_count")
     )
 
 
@@ -69,15 +97,19 @@ def sliding_stats(
 ) -> DataFrame:
     """Highest temperature and reading count per sensor and overlapping window."""
     return (
-        readings.groupBy(F.window("reading_ts", size, slide), "sensor_id")
+        readings.groupBy(_window(readings, size, slide), "sensor_id")
         .agg(F.max("temperature").alias("max_temp"), F.count("*").alias("reading_count"))
-        .select(*_bounds(), "sensor_id", "max_temp", "reading_count")
+        .select(*_bounds(readings), "sensor_id", "max_temp", "reading_count")
     )
 
 
 def window_cells(readings: DataFrame, size: str = WINDOW) -> DataFrame:
     """Per sensor and ``window``, the sums and extremes from which coarser figures are combined."""
-    return readings.groupBy("sensor_id", F.window("reading_ts", size)).agg(
+    return _cells(readings, size).withColumn("window", F.struct(*_bounds(readings, prefix="")))
+
+
+def _cells(readings: DataFrame, size: str) -> DataFrame:
+    return readings.groupBy("sensor_id", _window(readings, size)).agg(
         F.count("*").alias("reading_count"),
         F.count("temperature").alias("temp_count"),
         F.sum("temperature").alias("temp_sum"),
@@ -99,7 +131,7 @@ def pooled_mean() -> Column:
 def hourly_rollup(readings: DataFrame) -> DataFrame:
     """Each sensor's 5-minute windows rolled up into hours."""
     return (
-        window_cells(readings)
+        _cells(readings, WINDOW)
         .groupBy("sensor_id", F.window("window", "1 hour").alias("hour"))
         .agg(
             F.sum("reading_count").alias("reading_count"),
@@ -107,7 +139,7 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
             pooled_mean().alias("avg_temp"),
             F.max(cell_mean()).alias("peak_5min_avg"),
         )
-        .withColumn("hour", F.col("hour.start"))
+        .withColumn("hour", _true_time(readings, "hour.start"))
         .withColumnRenamed("hour", "hour_start")
     )
 
@@ -115,12 +147,11 @@ def hourly_rollup(readings: DataFrame) -> DataFrame:
 def reporting_sessions(readings: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     """Each sensor's unbroken periods of reporting. One ends ``gap`` after its last reading."""
     return (
-        readings.groupBy("sensor_id", F.session_window("reading_ts", gap))
+        readings.groupBy("sensor_id", F.session_window(_clock(readings), gap))
         .agg(F.count("*").alias("reading_count"), F.avg("temperature").alias("avg_temp"))
         .select(
             "sensor_id",
-            F.col("session_window.start").alias("session_start"),
-            F.col("session_window.end").alias("session_end"),
+            *_bounds(readings, "session_window", "session_"),
             "reading_count",
             "avg_temp",
         )

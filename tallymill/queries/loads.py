@@ -15,11 +15,10 @@ from tallymill.queries.common import (
     with_doubles,
 )
 from tallymill.sources.schemas import INVOICE_HEADERS, INVOICE_NAMES
-from tallymill.sources.tables import read_spread
+from tallymill.sources.tables import read_spread, read_table
 from tallymill.streaming.products import start_product_summary
 from tallymill.streaming.replay import WITHOUT_PAUSE, Replay
 
-_DELIVERIES_PER_STEP = 3
 _ORDER_HEAD = ("order_id", "customer_name", "order_date", "total_amount")
 
 _CSV_FIELD = '("(?:[^"]|"")*"(?:[^",][^,]*)?|[^",][^,]*|)'
@@ -178,9 +177,37 @@ SELECT order_id, customer_name, order_date, total_amount, len(products)::INT,
 FROM latest"""
 
 
+def order_adjustments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of the units and revenue that each new or corrected order adds or takes away."""
+    orders = read_table(spark, data_dir, "shop_orders")
+    lines = read_spread(spark, data_dir, "order_drops")
+    return with_doubles(loads.write_order_adjustments(orders, lines, scratch_path(spark, "ledger")))
+
+
+ORDER_ADJUSTMENTS_SQL = f"""{_WITH_ORDERS},
+versions AS (
+    SELECT line_id, batch_no, order_id, products, lag(products) OVER arrival AS replaced,
+        row_number() OVER arrival AS nth
+    FROM parsed WHERE order_id IS NOT NULL
+    WINDOW arrival AS (PARTITION BY order_id ORDER BY batch_no, line_id)
+), items AS (
+    SELECT line_id, 1 AS sign, unnest(products, recursive := true) FROM versions
+    UNION ALL BY NAME
+    SELECT line_id, -1 AS sign, unnest(replaced, recursive := true) FROM versions
+    UNION ALL BY NAME
+    SELECT line_id, -1 AS sign, unnest(shop_orders.products, recursive := true)
+    FROM versions JOIN shop_orders USING (order_id) WHERE nth = 1
+)
+SELECT line_id, batch_no, order_id, product_id,
+    coalesce(sum(sign * quantity), 0)::BIGINT AS units_change,
+    coalesce(sum(sign * quantity * {price_sql("price")}), 0)::DOUBLE AS revenue_change
+FROM items JOIN versions USING (line_id) WHERE product_id IS NOT NULL
+GROUP BY ALL HAVING units_change <> 0 OR revenue_change <> 0"""
+
+
 def product_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw order lines in delivery order into a summary per product."""
-    with Replay(read_spread(spark, data_dir, "order_drops"), _DELIVERIES_PER_STEP) as replay:
+    with Replay(read_spread(spark, data_dir, "order_drops")) as replay:
         path = scratch_path(spark, "product-stream")
         return with_doubles(replay.run(start_product_summary(replay.stream, path, WITHOUT_PAUSE)))
 

@@ -24,9 +24,6 @@ _HISTORY_SCHEMA = (
     "last_order timestamp, days_since_last_order int, first_product string, last_product string"
 )
 
-# Monthly exports are applied, and progress is saved, half a year at a time.
-EXPORTS_PER_STEP = 6
-
 
 def run_csv_job(
     spark: SparkSession, data_dir: str, job: Callable[..., None], output_name: str, schema: str
@@ -205,7 +202,7 @@ FROM sales GROUP BY customer_id, stock_code"""
 def customer_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary per customer after all exports have been merged into it in order."""
     summary = CustomerSummary(spark, scratch_path(spark, "customer-summary"))
-    summary.refresh(read_table(spark, data_dir, "invoice_lines"), EXPORTS_PER_STEP)
+    summary.refresh(read_table(spark, data_dir, "invoice_lines"))
     return with_doubles(summary.read())
 
 

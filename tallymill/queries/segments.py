@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.jobs import retail as jobs
 from tallymill.operators import customers, segments
 from tallymill.plans.scratch import scratch_path
-from tallymill.queries.common import WITH_SALES, stored_sales, with_doubles
-from tallymill.queries.retail import EXPORTS_PER_STEP, run_csv_job
-from tallymill.sources.tables import read_table
+from tallymill.queries.common import WITH_SALES, as_files, price_sql, stored_sales, with_doubles
+from tallymill.queries.loads import LOADED_INVOICE_LINES_SQL
+from tallymill.queries.retail import run_csv_job
+from tallymill.sources.readers import read_csv
+from tallymill.sources.tables import read_spread, read_table
+from tallymill.sources.writers import write_text
 from tallymill.streaming.loyalty import start_tier_changes
 from tallymill.streaming.replay import WITHOUT_PAUSE, Replay
 
 _SIZES_SCHEMA = "invoice_no string, customer_id bigint, order_amount double, order_size string"
 _LOYAL_SCHEMA = "customer_id bigint, total_spent double, loyalty_tier string, threshold double"
+_TIERED_SCHEMA = (
+    "invoice_no string, customer_id bigint, order_amount double, total_spent double, "
+    "loyalty_tier string, threshold double"
+)
 
 _WITH_INVOICES = f"""{WITH_SALES},
 invoices AS (
@@ -99,9 +106,27 @@ def loyalty_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 LOYALTY_TIERS_SQL = f"SELECT customer_id, loyalty_tier, threshold FROM ({LOYAL_CUSTOMERS_SQL})"
 
 
+def invoice_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the Gold table from past sales, and label the invoices of the new raw files with it."""
+    tiers = jobs.store_tier_table(stored_sales(spark, data_dir), scratch_path(spark, "tiers"))
+    output = scratch_path(spark, "tiered-invoices")
+    with as_files(read_spread(spark, data_dir, "invoice_drops"), write_text) as source:
+        jobs.write_tiered_invoices(spark, source, tiers, output)
+    return read_csv(spark, output, _TIERED_SCHEMA)
+
+
+TIERED_INVOICES_SQL = f"""
+SELECT * FROM (
+    SELECT invoice_no, customer_id,
+        round(sum(quantity * {price_sql("unit_price")}), 2)::DOUBLE AS order_amount
+    FROM ({LOADED_INVOICE_LINES_SQL})
+    WHERE customer_id IS NOT NULL AND NOT starts_with(invoice_no, 'C') GROUP BY ALL
+) LEFT JOIN ({LOYAL_CUSTOMERS_SQL}) USING (customer_id)"""
+
+
 def loyalty_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the exports in order and list who gained or lost the Gold tier after each."""
-    with Replay(read_table(spark, data_dir, "invoice_lines"), EXPORTS_PER_STEP) as replay:
+    with Replay(read_table(spark, data_dir, "invoice_lines")) as replay:
         stream = start_tier_changes(replay.stream, scratch_path(spark, "loyalty"), WITHOUT_PAUSE)
         return with_doubles(replay.run(stream))
 

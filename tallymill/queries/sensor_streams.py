@@ -1,6 +1,7 @@
 """Streams over ``sensor_readings`` and ``sensor_drops``, each run until its input is done."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,22 @@ from tallymill.queries.sensors import STATISTICS_CTES, WITH_STATISTICS
 from tallymill.sources.parsing import parse_sensor_lines
 from tallymill.sources.readers import stream_sensor_files
 from tallymill.sources.tables import read_spread, read_table, stream_table
-from tallymill.sources.writers import write_sensor_json, write_text
+from tallymill.sources.versioned import LogTable
+from tallymill.sources.writers import sensor_json_columns, write_sensor_json, write_text
 from tallymill.streaming import alerts, sensors
+from tallymill.streaming.heat import HeatAlerts, start_heat_alerts
 from tallymill.streaming.late_data import replay_tumbling_stats
 from tallymill.streaming.loads import start_sensor_load
-from tallymill.streaming.monitor import SensorMonitor
+from tallymill.streaming.monitor import SensorMonitor, query_monitor
 from tallymill.streaming.replay import WITHOUT_PAUSE, Replay
 from tallymill.streaming.runner import UNTIL_DONE, RunningStream, StreamOptions
 
 _Start = Callable[[DataFrame, str, StreamOptions], RunningStream]
 
-_DELIVERIES_PER_STEP = 6
+_STATUS_SCHEMA = (
+    "batch_no int, kind string, row_count bigint, reading_count bigint, top_temp double, "
+    "last_window_start timestamp"
+)
 
 _ARRIVALS_CTE = f"""
 arrivals AS (
@@ -119,6 +125,47 @@ WHERE kind = 'running'
     OR window_end <= (SELECT max(reading_ts) - INTERVAL 2 MINUTE FROM readings)"""
 
 
+def sensor_monitor_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session finds in the running monitor's tables after every delivery."""
+    path, outsider = scratch_path(spark, "monitor"), spark.newSession()
+    statuses = LogTable(spark, scratch_path(spark, "monitor-status"), _STATUS_SCHEMA)
+    partitions = single_run(spark, data_dir, "sensor_readings").state_partitions
+    options = replace(WITHOUT_PAUSE, state_partitions=partitions)
+    with (
+        Replay(read_table(spark, data_dir, "sensor_readings"), sensor_json_columns()) as replay,
+        SensorMonitor(spark, replay.source, path, options, prefix=None) as monitor,
+    ):
+        for step, batch_no in enumerate(replay.steps(*monitor.streams.values())):
+            status = query_monitor(outsider, path).withColumn("batch_no", F.lit(batch_no))
+            statuses.write(step, status)
+    return statuses.read()
+
+
+MONITOR_STATUS_SQL = f"""{WITH_READINGS},
+marks AS (
+    SELECT batch_no, mark, lag(mark) OVER (ORDER BY batch_no) AS closed FROM (
+        SELECT batch_no, max(max(reading_ts)) OVER (ORDER BY batch_no) - INTERVAL 2 MINUTE AS mark
+        FROM readings GROUP BY batch_no
+    )
+), shapes(kind, back, minutes) AS (
+    VALUES ('running', NULL, NULL), ('tumbling', 0, 5), ('sliding', 0, 10), ('sliding', 5, 10)
+), counted AS (
+    SELECT kind, batch_no, temperature, if(kind = 'tumbling', NULL, sensor_id) AS sensor,
+        slot - to_minutes(back) AS window_start, window_start + to_minutes(minutes) AS window_end
+    FROM readings JOIN marks USING (batch_no), shapes
+    WHERE kind = 'running' OR window_end > coalesce(closed, '-infinity')
+), held AS (
+    SELECT marks.batch_no, kind, window_start, count(*) AS n,
+        if(kind = 'sliding', max(temperature), avg(temperature)) AS figure
+    FROM counted JOIN marks ON counted.batch_no <= marks.batch_no
+    WHERE kind = 'running' OR window_end <= mark GROUP BY marks.batch_no, kind, window_start, sensor
+)
+SELECT batch_no, kind, count(n) AS row_count, coalesce(sum(n), 0)::BIGINT AS reading_count,
+    max(figure) AS top_temp, max(window_start) AS last_window_start
+FROM (SELECT DISTINCT batch_no, kind FROM marks, shapes) LEFT JOIN held USING (batch_no, kind)
+GROUP BY ALL"""
+
+
 def sensor_late_data_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished 5-minute windows when deliveries come one by one and late readings are lost."""
     stored = read_table(spark, data_dir, "sensor_readings")
@@ -185,7 +232,7 @@ FROM numbered GROUP BY sensor_id, nth HAVING session_end <= (FROM watermark)"""
 
 def sensor_latest_reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's current reading after the deliveries have been streamed in order."""
-    with Replay(read_table(spark, data_dir, "sensor_readings"), _DELIVERIES_PER_STEP) as replay:
+    with Replay(read_table(spark, data_dir, "sensor_readings")) as replay:
         path = scratch_path(spark, "latest-reading")
         return replay.run(sensors.start_latest_reading(replay.stream, path, WITHOUT_PAUSE))
 
@@ -224,7 +271,7 @@ GROUP BY slot, sensor_id WINDOW fleet AS (PARTITION BY slot) QUALIFY place <= 3"
 def sensor_heat_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of heat alerts, open and cleared, after all readings have been streamed."""
     raw = stream_table(spark, data_dir, "sensor_readings")
-    return alerts.start_heat_alerts(raw, scratch_path(spark, "heat-alerts"), UNTIL_DONE).result()
+    return start_heat_alerts(raw, scratch_path(spark, "heat-alerts"), UNTIL_DONE).result()
 
 
 HEAT_ALERTS_SQL = f"""{WITH_READINGS},
@@ -242,6 +289,44 @@ SELECT sensor_id, opened_at, cleared_at, max(heat) AS peak_temp, count(*) AS tim
 FROM opened WHERE reading_ts >= opened_at GROUP BY ALL"""
 
 
+def sensor_heat_alerts_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat alerts that each delivery opens, updates or withdraws, late readings included."""
+    tables = HeatAlerts(spark, scratch_path(spark, "heat-alerts"))
+    with Replay(read_table(spark, data_dir, "sensor_readings")) as replay:
+        replay.run(tables.start(replay.stream, WITHOUT_PAUSE))
+    return tables.changes()
+
+
+HEAT_ALERT_CHANGES_SQL = f"""{WITH_READINGS},
+batches AS (
+    SELECT batch_no, lead(batch_no) OVER (ORDER BY batch_no) AS next FROM readings GROUP BY batch_no
+), points AS (
+    SELECT batches.batch_no, next, sensor_id, reading_ts, max(temperature) AS heat
+    FROM complete JOIN batches ON complete.batch_no <= batches.batch_no GROUP BY ALL
+), spells AS (
+    SELECT *, min(reading_ts) FILTER (heat < 28)
+        OVER (PARTITION BY batch_no, sensor_id ORDER BY reading_ts DESC) AS cleared_at
+    FROM points
+), opened AS (
+    SELECT *, min(reading_ts) FILTER (heat > 30)
+        OVER (PARTITION BY batch_no, sensor_id, cleared_at) AS opened_at
+    FROM spells WHERE heat >= 28
+), alerts AS (
+    SELECT batch_no, next, sensor_id, opened_at,
+        {{cleared_at: cleared_at, peak_temp: max(heat), time_count: count(*)}} AS figures
+    FROM opened WHERE reading_ts >= opened_at
+    GROUP BY batch_no, next, sensor_id, opened_at, cleared_at
+), earlier AS (
+    SELECT next AS batch_no, sensor_id, opened_at, figures AS was FROM alerts WHERE next NOT NULL
+)
+SELECT batch_no, sensor_id, opened_at,
+    CASE WHEN was IS NULL THEN 'new' WHEN figures IS NULL THEN 'withdrawn' ELSE 'updated' END
+        AS alert_change,
+    figures.cleared_at, figures.peak_temp, figures.time_count
+FROM alerts FULL JOIN earlier USING (batch_no, sensor_id, opened_at)
+WHERE was IS DISTINCT FROM figures"""
+
+
 def sensor_baseline_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newly arrived readings that are unusual for their sensor's stored history."""
     history = with_finite_temperature(read_table(spark, data_dir, "sensor_readings"))

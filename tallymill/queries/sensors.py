@@ -1,12 +1,13 @@
 """Batch queries over ``sensor_readings``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.jobs.sensors import backfill_windows
+from tallymill.jobs.sensors import ReadingArchive, backfill_windows
 from tallymill.operators import sensor_history, sensors
 from tallymill.plans.scratch import scratch_path
 from tallymill.queries.common import WITH_READINGS, stored_readings
-from tallymill.sources.tables import read_table
+from tallymill.sources.tables import delivery_numbers, read_table
 
 # The three kinds of statistics, as further common table expressions over ``readings``.
 STATISTICS_CTES = """
@@ -148,3 +149,21 @@ SELECT cutoffs.*, count(*) AS reading_count, count(*) - count(reading_ts) AS no_
     count(*) FILTER (reading_ts < cutoff) AS behind_cutoff,
     count(*) FILTER (slot + INTERVAL 5 MINUTE <= cutoff) AS in_finished_window
 FROM cutoffs JOIN readings USING (batch_no) GROUP BY ALL"""
+
+
+def sensor_table_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each delivery to a table divided by date, compact it, and describe every date."""
+    stored = read_table(spark, data_dir, "sensor_readings")
+    archive = ReadingArchive(spark, scratch_path(spark, "readings"))
+    for batch_no in delivery_numbers(stored):
+        archive.add_delivery(batch_no, stored.where(F.col("batch_no") == batch_no))
+    archive.compact()
+    return archive.overview()
+
+
+# The number of files is certain only for dates of up to half a million readings.
+COMPACTED_DATES_SQL = f"""{WITH_READINGS}
+SELECT reading_ts::DATE AS reading_date, count(*) AS reading_count,
+    count(DISTINCT sensor_id) AS sensor_count, count(DISTINCT batch_no) AS batch_count,
+    avg(temperature) AS avg_temp, ceil(count(*) / 1000000)::BIGINT AS file_count
+FROM readings GROUP BY ALL"""

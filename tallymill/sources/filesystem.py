@@ -3,6 +3,9 @@
 They go through Hadoop's file system client, so every path that Spark can read works here too.
 """
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -38,13 +41,32 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file that does not exist yet."""
+    """Write a small file that does not exist yet. It appears complete or not at all."""
     client, location = _resolve(spark, path)
-    stream = client.create(location, False)
-    try:
+    unfinished = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(client.create(unfinished, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+    if client.exists(location) or not client.rename(unfinished, location):
+        raise FileExistsError(path)
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    client, location = _resolve(spark, path)
+    with closing(client.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def first_filled_line(spark: SparkSession, uri: str) -> str | None:
+    """The first line that is not blank of a UTF-8 file, which may be compressed."""
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    location, settings = hadoop.fs.Path(java.net.URI(uri)), spark._jsc.hadoopConfiguration()
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
+    stream = location.getFileSystem(settings).open(location)
+    text = java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+    with closing(java.io.BufferedReader(text)) as reader:
+        lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+        return next(filter(str.strip, lines), None)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -83,9 +105,9 @@ class OwnFolder:
         if not self._client.rename(old, new):
             raise OSError(f"cannot move {source} to {target} in {self.path}")
 
-    def remove(self) -> None:
-        """Remove the folder with all that it holds."""
-        self._client.delete(self._location, True)
+    def remove(self, entry: str = "") -> None:
+        """Remove the folder with all that it holds, or just one entry inside it."""
+        self._client.delete(self._location.suffix(f"/{entry}"), True)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""

@@ -61,7 +61,12 @@ def parse_invoice_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_json_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines and add ``document``: the line's JSON object, or null if it is none."""
+    """Drop blank lines and add ``document``: the line's JSON object, or null if it is none.
+
+    Of a repeated key, the last value counts. Spark offers that only as a setting that it reads when
+    the plan runs, so it is turned on for the session of ``lines`` and stays on.
+    """
+    lines.sparkSession.conf.set(json.REPEATED_KEYS_SETTING, True)
     filled = lines.where(~is_blank(F.col("line")))
     return with_column_once(filled, "document", json.parse_object(F.col("line")))
 

@@ -1,6 +1,7 @@
 """Readers for text, count, CSV and JSON files. A path may be a file, a folder or a glob."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,17 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, Str
 
 from tallymill.functions.numbers import whole_part
 from tallymill.functions.words import is_blank
+from tallymill.plans import ordered
 from tallymill.plans.evaluation import with_column_once
+from tallymill.plans.joins import lookup_join
+from tallymill.plans.scratch import materialize
 from tallymill.session import overridden
+from tallymill.sources.csv_headers import as_path, files_by_header, is_from
 from tallymill.sources.parsing import count_records, parse_sensor_lines
 from tallymill.sources.schemas import (
     INVOICE_HEADERS,
     INVOICE_SCHEMA,
+    OPTIONAL_INVOICE_HEADERS,
     ORDER_SCHEMA,
     SENSOR_JSON_SCHEMA,
     quoted,
@@ -47,8 +53,19 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_delivery(spark: SparkSession, path: str, batch_no: int) -> DataFrame:
-    """The raw files of one delivery as ``line_id, file_name, line, batch_no``."""
-    return read_text(spark, path).withColumn("batch_no", F.lit(batch_no))
+    """The raw files of one delivery as ``line_id, file_name, line, batch_no``.
+
+    Lines are numbered from 0 by file name and then by position, however Spark splits the files.
+    """
+    split = ["file_name", "offset"]
+    offset = F.col("_metadata.file_block_start")
+    lines = materialize(read_text(spark, path).withColumn("offset", offset))
+    sizes = lines.groupBy(*split).agg(F.min("line_id").alias("first"), F.count("*").alias("size"))
+    placed = ordered.ordered_scan(sizes, [], split, earlier=ordered.sum_of_earlier("size"))
+    line_id = F.zeroifnull("earlier") + F.col("line_id") - F.col("first")
+    return lookup_join(lines, placed, split).select(
+        line_id.alias("line_id"), "file_name", "line", F.lit(batch_no).alias("batch_no")
+    )
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +74,10 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: object
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str | None = None,
+    **options: object,
 ) -> DataFrame:
     """CSV files with a header. Without a schema, types are inferred in an extra pass."""
     reader = spark.read.options(**CSV_DIALECT, nullValue=_UNUSED_NULL_MARKER, **options)
@@ -74,18 +94,50 @@ def read_invoice_lines(
 ) -> DataFrame:
     """Retail CSV exports as typed invoice lines, in which unreadable numbers are null.
 
-    The declared layout is ``INVOICE_COLUMNS``, and a file with another header is refused. With
-    ``infer_schema`` the columns may come in any order, missing ones are null and extra ones are
-    passed on. ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
+    Every file is read by the names in its own header, in any order and case. Columns that folders
+    such as ``batch_no=3`` stand for are passed on. Unknown columns are ignored, and a file that
+    lacks one other than Description or Country is refused. With ``infer_schema`` any may be
+    missing, and unknown ones are passed on with inferred types. The known ones always keep their
+    declared types, so a code such as ``007`` stays text. ``multi_line`` allows line breaks inside
+    quotes, at the price of one task per file.
     """
-    declared = ", ".join(f"{header} string" for header in INVOICE_HEADERS)
-    schema = None if infer_schema else declared
-    raw = read_csv(spark, path, schema, enforceSchema=False, multiLine=multi_line)
-    typed = [
-        _field(F.col, raw.schema, header, field.dataType).alias(field.name)
-        for header, field in zip(INVOICE_HEADERS, StructType.fromDDL(INVOICE_SCHEMA))
-    ]
-    return raw.select(*typed, *map(quoted, raw.drop(*INVOICE_HEADERS).columns))
+    layouts, parts = files_by_header(spark, path), []
+    for header, files in layouts.items():
+        if not infer_schema:
+            _require_invoice_columns(header, files)
+        schema = _export_schema(spark, header, files if infer_schema else [], multi_line)
+        raw = read_csv(spark, path, schema, multiLine=multi_line)
+        raw = raw.where(is_from(files)) if len(layouts) > 1 else raw
+        typed = [
+            _field(F.col, schema, name, field.dataType).alias(field.name)
+            for name, field in zip(INVOICE_HEADERS, StructType.fromDDL(INVOICE_SCHEMA))
+        ]
+        others = raw.drop(*(INVOICE_HEADERS if infer_schema else schema.names)).columns
+        parts.append(raw.select(*typed, *map(quoted, others)))
+    if not parts:
+        return spark.createDataFrame([], INVOICE_SCHEMA)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _require_invoice_columns(header: Sequence[str], files: list[str]) -> None:
+    present = {name.strip().lower() for name in (*header, *OPTIONAL_INVOICE_HEADERS)}
+    if missing := [name for name in INVOICE_HEADERS if name.lower() not in present]:
+        raise ValueError(f"the CSV header of {files[0]} lacks {', '.join(missing)}")
+
+
+def _export_schema(
+    spark: SparkSession, header: Sequence[str], infer_from: list[str], multi_line: bool
+) -> StructType:
+    """A header's columns, as text unless they are unknown and there are files to infer from."""
+    names: list[str] = []
+    for position, name in enumerate(map(str.strip, header)):
+        names.append(name if name.lower() not in ["", *map(str.lower, names)] else f"_c{position}")
+    is_known = [name.lower() in map(str.lower, INVOICE_HEADERS) for name in names]
+    kinds = [StringType()] * len(names)
+    if infer_from and not all(is_known):
+        inferred = read_csv(spark, list(map(as_path, infer_from)), multiLine=multi_line).schema
+        kinds = [StringType() if known else f.dataType for known, f in zip(is_known, inferred)]
+    return StructType(list(map(StructField, names, kinds)))
 
 
 def read_orders(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:

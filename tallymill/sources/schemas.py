@@ -12,6 +12,7 @@ INVOICE_COLUMNS = (
     ("Country", "country", "string"),
 )
 INVOICE_HEADERS = tuple(header for header, _, _ in INVOICE_COLUMNS)
+OPTIONAL_INVOICE_HEADERS = ("Description", "Country")
 INVOICE_NAMES = tuple(name for _, name, _ in INVOICE_COLUMNS)
 INVOICE_SCHEMA = ", ".join(f"{name} {kind}" for _, name, kind in INVOICE_COLUMNS)
 

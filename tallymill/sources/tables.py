@@ -46,3 +46,8 @@ def stream_deliveries(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """New rows of a table, arriving as subfolders of Parquet files that are moved in complete."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("recursiveFileLookup", True)
     return reader.parquet(folder)
+
+
+def delivery_numbers(rows: DataFrame) -> list[int]:
+    """The distinct values of ``batch_no``, ascending."""
+    return sorted(row.batch_no for row in rows.select("batch_no").distinct().collect())

@@ -5,6 +5,7 @@ stopped step therefore leaves the table readable, and running the step again is
 has one writer at a time.
 """
 
+import json
 import math
 import re
 from collections import deque
@@ -19,23 +20,27 @@ from tallymill.sources import filesystem
 # Superseded snapshots stay for a while, because readers may still be scanning them.
 SNAPSHOTS_KEPT = 10
 
-_MOST_UNMERGED_STEPS = 100
 
+class SteppedTable:
+    """What all such tables share. A writer prunes only the folders that it made itself."""
+
+    _MARKER = filesystem.SUCCESS_MARKER
 
-class _SteppedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._made_in_this_run: dict[int, filesystem.OwnFolder] = {}
+        self._recently_used: deque[set[int]] = deque(maxlen=SNAPSHOTS_KEPT)
 
     def steps(self) -> list[int]:
         """The completed steps in ascending order."""
-        markers = filesystem.find(self.spark, self.path, f"step=*/{filesystem.SUCCESS_MARKER}")
+        markers = filesystem.find(self.spark, self.path, f"step=*/{self._MARKER}")
         return sorted(int(re.findall(r"step=(\d+)", marker)[-1]) for marker in markers)
 
     def has_step(self, step: int) -> bool:
         """Whether a step is complete."""
-        return filesystem.finished_at(self.spark, self._folder(step)) is not None
+        return filesystem.exists(self.spark, f"{self._folder(step)}/{self._MARKER}")
 
     def next_step(self) -> int:
         """The number after that of the last completed step."""
@@ -53,17 +58,35 @@ class _SteppedTable:
         return f"{self.path}/step={step}"
 
     def _read(self, steps: list[int]) -> DataFrame:
-        if not steps:
+        return self._read_folders([self._folder(step) for step in steps])
+
+    def _read_folders(self, folders: list[str], **options: str) -> DataFrame:
+        if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, steps))
+        return self.spark.read.schema(self.schema).options(**options).parquet(*folders)
+
+    def _conformed(self, frame: DataFrame) -> DataFrame:
+        casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self.schema)
+        return frame.selectExpr(*casts)
 
     def _write(self, step: int, frame: DataFrame) -> None:
-        columns = [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
-        frame.select(*columns).write.mode("overwrite").parquet(self._folder(step))
+        self._conformed(frame).write.mode("overwrite").parquet(self._folder(step))
+
+    def _claim(self, step: int) -> str:
+        """A step's folder, noted as this run's own unless an earlier attempt left it."""
+        if not filesystem.exists(self.spark, self._folder(step)):
+            self._made_in_this_run[step] = filesystem.OwnFolder(self.spark, self._folder(step))
+        return self._folder(step)
+
+    def _prune(self, in_use: Iterable[int]) -> None:
+        """Remove this run's folders that none of the last few states of the table has used."""
+        self._recently_used.append(set(in_use))
+        for step in self._made_in_this_run.keys() - set().union(*self._recently_used):
+            self._made_in_this_run.pop(step).remove()
 
 
-class LogTable(_SteppedTable):
+class LogTable(SteppedTable):
     """A table to which every step adds rows."""
 
     def write(self, step: int, frame: DataFrame) -> None:
@@ -75,13 +98,9 @@ class LogTable(_SteppedTable):
         return self._read([step for step in self.steps() if after < step < before])
 
 
-class SnapshotTable(_SteppedTable):
+class SnapshotTable(SteppedTable):
     """A table whose whole content every step replaces."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        super().__init__(spark, path, schema)
-        self._made_in_this_run: deque[filesystem.OwnFolder] = deque()
-
     def read(self) -> DataFrame:
         """The latest complete snapshot, which is empty before the first step."""
         return self._read(self.steps()[-1:])
@@ -91,42 +110,37 @@ class SnapshotTable(_SteppedTable):
         if self.has_step(step):
             return
         content = change(self.read())
-        if not filesystem.exists(self.spark, self._folder(step)):
-            self._made_in_this_run.append(filesystem.OwnFolder(self.spark, self._folder(step)))
+        self._claim(step)
         self._write(step, content)
-        if len(self._made_in_this_run) > SNAPSHOTS_KEPT:
-            self._made_in_this_run.popleft().remove()
+        self._prune([step])
 
 
-class TotalsTable:
-    """Totals per key, to which a step adds without rewriting the keys that it does not touch.
+class ManifestTable(SteppedTable):
+    """A table made of the folders of several steps, which a step's manifest lists.
 
-    ``merge`` reduces rows to one per key. Steps go to a log, which is merged into a new snapshot
-    once it has outgrown the old one. On average a step thus costs in proportion to its own size.
+    Writing the manifest completes the step. The writer remembers it, and so never lists the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]
-    ):
-        self._merge = merge
-        self._merged = SnapshotTable(spark, f"{path}/merged", schema)
-        self._log = LogTable(spark, f"{path}/log", schema)
+    _MARKER = "_manifest.json"
 
-    def has_step(self, step: int) -> bool:
-        """Whether a step has been added."""
-        return self._log.has_step(step)
-
-    def add(self, step: int, rows: DataFrame) -> None:
-        """Add the rows of a step that has not been added yet."""
-        self._log.write(step, self._merge(rows))
-        latest = self._merged.steps()[-1:]
-        unmerged = [later for later in self._log.steps() if later > max(latest, default=-1)]
-        outgrown = self._log.size_in_bytes(unmerged[1:]) > self._merged.size_in_bytes(latest)
-        if outgrown or len(unmerged) > _MOST_UNMERGED_STEPS:
-            self._merged.update(step, lambda _: self.read())
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        super().__init__(spark, path, schema)
+        self._written_last: dict | None = None
 
-    def read(self) -> DataFrame:
-        """The current totals."""
-        latest = self._merged.next_step() - 1
-        rows = self._log.read(after=latest)
-        return self._merge(rows.union(self._merged.read_step(latest)) if latest >= 0 else rows)
+    def next_step(self) -> int:
+        return self._manifest().get("step", -1) + 1
+
+    def _manifest(self, before: float = math.inf) -> dict:
+        """That of the last step before a number; empty if there is none."""
+        if self._written_last and self._written_last["step"] < before:
+            return self._written_last
+        if earlier := [step for step in self.steps() if step < before]:
+            file = f"{self._folder(earlier[-1])}/{self._MARKER}"
+            return json.loads(filesystem.read_file(self.spark, file))
+        return {}
+
+    def _commit(self, step: int, content: dict, in_use: Iterable[int]) -> None:
+        manifest, file = {"step": step, **content}, f"{self._folder(step)}/{self._MARKER}"
+        filesystem.create_file(self.spark, file, json.dumps(manifest).encode())
+        self._written_last = manifest
+        self._prune([step, *in_use])

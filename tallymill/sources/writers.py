@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.sources.filesystem import find
 from tallymill.sources.readers import CSV_DIALECT
 from tallymill.sources.schemas import INVOICE_HEADERS, INVOICE_NAMES
+from tallymill.sources.tables import delivery_numbers
 
 # A reader that allows line breaks inside quotes cannot split a file, so files are kept moderate.
 _CSV_RECORDS_PER_FILE = 1_000_000
@@ -67,12 +69,35 @@ def replace_partitions(frame: DataFrame, path: str, *columns: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def replace_deliveries(frame: DataFrame, path: str, lines: DataFrame, *outer: str) -> DataFrame:
+    """Make ``frame`` all that a table holds of the deliveries in ``lines``; return the whole table.
+
+    The table is divided by the ``outer`` columns and then by ``batch_no``. Folders of these
+    deliveries for which there are no rows this time are emptied.
+    """
+    spark, pattern = frame.sparkSession, "/".join(f"{name}=*" for name in (*outer, "batch_no"))
+    old_files = {}
+    if folders := find(spark, path, pattern):
+        offered = set(map(str, delivery_numbers(lines)))
+        again = [folder for folder in folders if folder.rpartition("=")[2] in offered]
+        old_files = {folder: find(spark, folder, "part-*") for folder in again}
+    table = replace_partitions(frame, path, *outer, "batch_no")
+    stale = [folder for folder in old_files if find(spark, folder, "part-*") == old_files[folder]]
+    for folder in stale:
+        write_table(frame.drop(*outer, "batch_no").limit(0), folder)
+    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns) if stale else table
+
+
 def write_invoice_csv(lines: DataFrame, path: str) -> None:
     """Write typed invoice lines in the layout of a retail export."""
     write_csv(lines.select(*INVOICE_NAMES).toDF(*INVOICE_HEADERS), path)
 
 
+def sensor_json_columns() -> list[Column]:
+    """The columns of stored readings under the keys with which sensors send them."""
+    return [F.col("sensor_id"), F.col("temperature"), F.col("reading_time").alias("timestamp")]
+
+
 def write_sensor_json(readings: DataFrame, path: str) -> None:
     """Write stored readings in the layout in which sensors send them."""
-    sent = readings.select("sensor_id", "temperature", F.col("reading_time").alias("timestamp"))
-    write_json(sent, path)
+    write_json(readings.select(*sensor_json_columns()), path)

@@ -1,83 +1,12 @@
-"""Alerts raised from a stream of readings."""
+"""Alerts for readings that are unusual for their sensor."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import further_apart
-from tallymill.functions.times import duration
-from tallymill.operators.sensor_history import (
-    STANDARD_HEAT_LIMITS,
-    HeatLimits,
-    heat_episodes,
-    heat_points,
-)
-from tallymill.operators.sensors import LATENESS, sensor_readings
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.scratch import ScratchTable, materialize
-from tallymill.sources.versioned import SnapshotTable
-from tallymill.streaming.runner import (
-    CONTINUOUS,
-    RunningStream,
-    StreamOptions,
-    append_steps,
-    for_each_step,
-    table_folder,
-)
-
-_ALERT_SCHEMA = (
-    "sensor_id string, opened_at timestamp, cleared_at timestamp, peak_temp double, "
-    "time_count bigint, is_final boolean, settled_peak double, settled_times bigint"
-)
-_POINT_SCHEMA = "sensor_id string, reading_ts timestamp, temperature double, times bigint"
-
-
-def start_heat_alerts(
-    raw: DataFrame,
-    path: str,
-    options: StreamOptions = CONTINUOUS,
-    limits: HeatLimits = STANDARD_HEAT_LIMITS,
-    lateness: str = LATENESS,
-) -> RunningStream:
-    """Keep a table of heat alerts, in which an open alert is updated until it clears.
-
-    Readings within the lateness limit may arrive in any order, so they are kept and scanned again
-    in every step. Older ones are settled: those of an open alert are folded into a single point,
-    the rest are forgotten, and any that arrive later still are dropped.
-    """
-    spark = raw.sparkSession
-    alerts = SnapshotTable(spark, table_folder(path), _ALERT_SCHEMA)
-    pending = SnapshotTable(spark, f"{path}/pending", _POINT_SCHEMA)
-    time = F.col("reading_ts")
-
-    def settled_until(points: DataFrame) -> Column:
-        micros = points.agg(F.unix_micros(F.max(time) - duration(lateness))).first()[0]
-        return F.timestamp_micros(F.lit(micros).cast("bigint"))
-
-    def apply(arrived: DataFrame, step: int) -> None:
-        carried = pending.read()
-        in_time = arrived.where(F.coalesce(time > settled_until(carried), F.lit(True)))
-        points = materialize(carried.unionByName(in_time))
-        limit = settled_until(points)
-        current = heat_episodes(
-            points,
-            limits,
-            F.max(F.when(time <= limit, F.col("temperature"))).alias("settled_peak"),
-            F.sum(F.when(time <= limit, F.col("times"))).alias("settled_times"),
-        ).withColumn("is_final", F.coalesce(F.col("cleared_at") <= limit, F.lit(False)))
-        alerts.update(step, lambda stored: stored.where("is_final").unionByName(current))
-
-        folded = (
-            alerts.read_step(step)
-            .where(~F.col("is_final") & F.col("settled_times").isNotNull())
-            .select("sensor_id", "opened_at", "settled_peak", "settled_times")
-        )
-        pending.update(step, lambda _: points.where(time > limit).union(folded))
-
-    def read() -> DataFrame:
-        return alerts.read().drop("is_final", "settled_peak", "settled_times")
-
-    points = heat_points(sensor_readings(raw, lateness=None))
-    return for_each_step(points, apply, read, pending, path, options)
+from tallymill.plans.scratch import ScratchTable
+from tallymill.streaming.runner import CONTINUOUS, RunningStream, StreamOptions, append_steps
 
 
 def start_baseline_alerts(

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import AMOUNT_TYPE, CENTS_TYPE, to_cents
 from tallymill.operators.sales import clean_sales
 from tallymill.operators.segments import GOLD, Tier
-from tallymill.plans.scratch import materialize
-from tallymill.sources.versioned import LogTable, TotalsTable
+from tallymill.plans.scratch import ScratchTable
+from tallymill.sources.keyed import KeyedTable
+from tallymill.sources.versioned import LogTable
 from tallymill.streaming.runner import (
     CONTINUOUS,
     RunningStream,
@@ -33,15 +34,15 @@ def start_tier_changes(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("customer_id").agg(amount)
 
-    changes = LogTable(lines.sparkSession, table_folder(path), CHANGES_SCHEMA)
-    totals = TotalsTable(lines.sparkSession, f"{path}/totals", _TOTALS_SCHEMA, add_up)
+    spark = lines.sparkSession
+    changes = LogTable(spark, table_folder(path), CHANGES_SCHEMA)
+    totals = KeyedTable(spark, f"{path}/totals", _TOTALS_SCHEMA, ["customer_id"], add_up)
     # The stored total has no batch_no and so comes first, followed by one row per new export.
     exports = Window.partitionBy("customer_id").orderBy("batch_no")
 
     def apply(sales: DataFrame, step: int) -> None:
-        arrived = materialize(sales.groupBy("customer_id", "batch_no").agg(amount))
-        before = totals.read().join(arrived, "customer_id", "left_semi")
-        history = before.unionByName(arrived, allowMissingColumns=True)
+        arrived = ScratchTable(sales.groupBy("customer_id", "batch_no").agg(amount))
+        history = totals.lookup(arrived.rows).unionByName(arrived.rows, allowMissingColumns=True)
         changed = (
             history.withColumn("total_spent", to_cents(F.sum("amount").over(exports)))
             .withColumn("holds", tier.is_held(F.col("total_spent")))

@@ -1,18 +1,60 @@
 """The running, tumbling and sliding sensor streams, started and stopped together."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.readers import stream_sensor_files
+from tallymill.sources.versioned import SnapshotTable
 from tallymill.streaming import sensors
-from tallymill.streaming.runner import CONTINUOUS, RunningStream, StreamOptions, stop_all
+from tallymill.streaming.runner import (
+    CONTINUOUS,
+    RunningStream,
+    StreamOptions,
+    appended_rows,
+    stop_all,
+    table_folder,
+)
+
+
+class _Kind(NamedTuple):
+    start: Callable[[DataFrame, str, StreamOptions], RunningStream]
+    schema: str
+    order: str
 
-# Each kind of statistics: how its stream starts, and how its table is ordered in a report.
+
+_WINDOW = "window_start timestamp, window_end timestamp"
 _KINDS = {
-    "running": (sensors.start_running_stats, "sensor_id"),
-    "tumbling": (sensors.start_tumbling_stats, "window_start"),
-    "sliding": (sensors.start_sliding_stats, "window_start, sensor_id"),
+    "running": _Kind(
+        sensors.start_running_stats,
+        "sensor_id string, avg_temp double, reading_count bigint, min_temp double, max_temp double",
+        order="sensor_id",
+    ),
+    "tumbling": _Kind(
+        sensors.start_tumbling_stats,
+        f"{_WINDOW}, avg_temp_5min double, count_5min bigint",
+        order="window_start",
+    ),
+    "sliding": _Kind(
+        sensors.start_sliding_stats,
+        f"{_WINDOW}, sensor_id string, max_temp_10min double, count_10min bigint",
+        order="window_start, sensor_id",
+    ),
 }
 
+# What each table holds: its rows, the readings behind them, its top figure and its last window.
+STATUS_QUERY = """
+SELECT 'running' AS kind, count(*) AS row_count, zeroifnull(sum(reading_count)) AS reading_count,
+    max(avg_temp) AS top_temp, CAST(NULL AS TIMESTAMP) AS last_window_start
+FROM sensor_running_stats
+UNION ALL
+SELECT 'tumbling', count(*), zeroifnull(sum(count_5min)), max(avg_temp_5min), max(window_start)
+FROM sensor_tumbling_stats
+UNION ALL
+SELECT 'sliding', count(*), zeroifnull(sum(count_10min)), max(max_temp_10min), max(window_start)
+FROM sensor_sliding_stats"""
+
 _FAILURE_CHECK_SECONDS = 1
 
 
@@ -20,7 +62,8 @@ class SensorMonitor:
     """Three independent streams over one folder of sensor files.
 
     Each has its own checkpoint under ``path`` and fills the table ``PREFIX_KIND_stats``, which SQL
-    can query at any time. Leaving a ``with`` block stops them all.
+    can query at any time; without a prefix, only ``query_monitor`` sees the tables. Leaving a
+    ``with`` block stops them all.
     """
 
     def __init__(
@@ -29,16 +72,17 @@ class SensorMonitor:
         source: str,
         path: str,
         options: StreamOptions = CONTINUOUS,
-        prefix: str = "sensor",
+        prefix: str | None = "sensor",
     ):
         self._spark = spark
         self._prefix = prefix
         self.streams: dict[str, RunningStream] = {}
         raw = stream_sensor_files(spark, source, strict=True)
         try:
-            for kind, (start, _) in _KINDS.items():
-                self.streams[kind] = start(raw, f"{path}/{kind}", options)
-                self.streams[kind].publish_as(self.table_name(kind))
+            for kind in _KINDS:
+                self.streams[kind] = _KINDS[kind].start(raw, f"{path}/{kind}", options)
+                if prefix:
+                    self.streams[kind].publish_as(self.table_name(kind))
         except Exception:
             self.stop()
             raise
@@ -49,8 +93,7 @@ class SensorMonitor:
 
     def report(self, kind: str) -> DataFrame:
         """The current content of one table, ordered by window and sensor."""
-        _, order = _KINDS[kind]
-        query = f"SELECT * FROM IDENTIFIER(:name) ORDER BY {order}"
+        query = f"SELECT * FROM IDENTIFIER(:name) ORDER BY {_KINDS[kind].order}"
         return self._spark.sql(query, {"name": self.table_name(kind)})
 
     def wait(self) -> None:
@@ -68,3 +111,17 @@ class SensorMonitor:
 
     def __exit__(self, *exception: object) -> None:
         self.stop()
+
+
+def query_monitor(spark: SparkSession, path: str, query: str = STATUS_QUERY) -> DataFrame:
+    """Run SQL on the tables ``sensor_KIND_stats`` of the monitor at ``path``, from any application.
+
+    Each table is taken as of its last complete step. The streams may be running, and keep running.
+    """
+    for name, kind in _KINDS.items():
+        if name == "running":
+            table = SnapshotTable(spark, table_folder(f"{path}/{name}"), kind.schema).read()
+        else:
+            table = appended_rows(spark, f"{path}/{name}", kind.schema)
+        table.createOrReplaceTempView(f"sensor_{name}_stats")
+    return spark.sql(query)

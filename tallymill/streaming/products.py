@@ -1,13 +1,14 @@
 """A product summary kept current from orders that later corrections replace."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import AMOUNT_TYPE, amount, to_cents
 from tallymill.operators.order_versions import is_version, latest_versions, version_stamp
+from tallymill.plans.scratch import ScratchTable
+from tallymill.sources.keyed import KeyedTable
 from tallymill.sources.parsing import parse_order_lines
 from tallymill.sources.schemas import PRODUCTS_TYPE
-from tallymill.sources.versioned import LogTable, SnapshotTable
 from tallymill.streaming.runner import (
     CONTINUOUS,
     RunningStream,
@@ -29,47 +30,43 @@ def start_product_summary(
 ) -> RunningStream:
     """Keep units, orders and revenue per product from raw lines with ``batch_no`` and ``line_id``.
 
-    Only an order's latest version counts. Versions go to a log; a step looks up the earlier ones of
-    just the orders it touches, takes their figures back and adds those of the new versions.
+    Only an order's latest version counts. A step looks up the stored versions of just the orders
+    that it touches, takes their figures back and adds those of the new versions.
     """
-    log = LogTable(lines.sparkSession, f"{path}/versions", _VERSIONS_SCHEMA)
-    totals = SnapshotTable(lines.sparkSession, table_folder(path), _TOTALS_SCHEMA)
+    spark = lines.sparkSession
+    orders = KeyedTable(spark, f"{path}/versions", _VERSIONS_SCHEMA, ["order_id"], latest_versions)
+    totals = KeyedTable(spark, table_folder(path), _TOTALS_SCHEMA, ["product_id"], _add_up)
 
     def apply(versions: DataFrame, step: int) -> None:
-        log.write(step, latest_versions(versions))
-        arrived = log.read_step(step)
-        earlier = log.read(before=step).join(arrived, "order_id", "left_semi")
-        difference = _figures(_signed_versions(earlier, arrived))
-        totals.update(step, lambda stored: _add(stored, difference))
+        arrived = ScratchTable(latest_versions(versions))
+        stored = orders.lookup(arrived.rows, before=step)
+        orders.add(step, arrived)
+        totals.add(step, _figures(_signed_versions(stored, arrived.rows)))
 
     def read() -> DataFrame:
-        return totals.read().select(
+        ordered = totals.read().where(F.col("orders") > 0)
+        return ordered.select(
             "product_id",
             F.when(F.col("unit_terms") > 0, F.col("units")).alias("total_quantity"),
             F.col("orders").alias("num_orders"),
             F.when(F.col("revenue_terms") > 0, to_cents(F.col("revenue"))).alias("total_revenue"),
         )
 
-    versions = parse_order_lines(lines).where(is_version()).select(*log.schema.names)
+    versions = parse_order_lines(lines).where(is_version()).select(*orders.schema.names)
     return for_each_step(versions, apply, read, totals, path, options)
 
 
-def _signed_versions(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+def _signed_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """Versions with ``sign`` 1 if they count from now on, and -1 if they no longer do."""
-    # The log holds at most one version of an order per step.
-    order = Window.partitionBy("order_id")
 
-    def is_latest(among: Column) -> Column:
-        latest = F.max(F.when(among, version_stamp())).over(order)
-        return (among & (version_stamp() == latest)).cast("int")
+    def signed(sign: int, products: str) -> Column:
+        return F.struct(F.lit(sign).alias("sign"), F.col(products).alias("products"))
 
+    held = stored.select("order_id", version_stamp().alias("held"), F.col("products").alias("old"))
     return (
-        earlier.withColumn("known", F.lit(True))
-        .unionByName(arrived.withColumn("known", F.lit(False)))
-        .groupBy("order_id", "batch_no", "line_id")
-        .agg(F.bool_or("known").alias("known"), F.any_value("products").alias("products"))
-        .withColumn("sign", is_latest(F.lit(True)) - is_latest(F.col("known")))
-        .where(F.col("sign") != 0)
+        arrived.join(held, "order_id", "left")
+        .where(F.col("held").isNull() | (version_stamp() > F.col("held")))
+        .select("order_id", F.inline(F.array(signed(1, "products"), signed(-1, "old"))))
     )
 
 
@@ -90,6 +87,5 @@ def _figures(signed: DataFrame) -> DataFrame:
     )
 
 
-def _add(stored: DataFrame, difference: DataFrame) -> DataFrame:
-    summed = stored.unionByName(difference.select(*stored.columns)).groupBy("product_id").sum()
-    return summed.toDF(*stored.columns).where(F.col("orders") > 0)
+def _add_up(figures: DataFrame) -> DataFrame:
+    return figures.groupBy("product_id").sum().toDF(*figures.columns)

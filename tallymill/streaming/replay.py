@@ -1,9 +1,9 @@
 """Replaying a stored table through a stream in the order in which it was delivered."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.plans.scratch import scratch_folder
@@ -15,34 +15,38 @@ WITHOUT_PAUSE = StreamOptions(interval="0 seconds")
 
 
 class Replay:
-    """Feeds a table to ``stream`` in ascending ``batch_no``, whole deliveries at a time.
+    """Releases a table's files in ascending ``batch_no``, one whole delivery per step.
 
-    A step may consist of any number of files. They appear together, because their folder is
-    renamed into place, so the scratch folder must be on a file system with atomic renames.
+    ``stream`` reads them back; so can any reader of the glob ``source``. With ``as_sent`` they are
+    JSON Lines of the columns that it selects, instead of Parquet. The files of a step appear
+    together, because their folder is renamed into place, so the scratch folder must be on a file
+    system with atomic renames.
     """
 
-    def __init__(self, table: DataFrame, deliveries_per_step: int = 1):
+    def __init__(self, table: DataFrame, as_sent: Sequence[Column] = ()):
         self._table = table
         self._spark = table.sparkSession
         self._folder = scratch_folder(self._spark, "replay")
-        root = self._folder.path
-        stepped = table.withColumn("step", F.ceil(F.col("batch_no") / deliveries_per_step))
-        stepped.write.partitionBy("step").parquet(f"{root}/waiting")
-        filesystem.make_folder(self._spark, f"{root}/arrived")
-        reader = self._spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(f"{root}/arrived")
-
-    def steps(self, consumer: RunningStream) -> Iterator[int]:
-        """Release one step after another, yielding each number once it has been processed."""
+        self._format = "json" if as_sent else "parquet"
+        sent = table.select(*(as_sent or ["*"]), F.col("batch_no").alias("step"))
+        sent.write.partitionBy("step").save(f"{self._folder.path}/waiting", self._format)
+        filesystem.make_folder(self._spark, f"{self._folder.path}/arrived")
+        self.source = f"{self._folder.path}/arrived/*"
+        reader = self._spark.readStream.schema(sent.drop("step").schema)
+        self.stream = reader.load(self.source, self._format)
+
+    def steps(self, *consumers: RunningStream) -> Iterator[int]:
+        """Release one delivery after another, yielding each number once it has been processed."""
         waiting = filesystem.find(self._spark, f"{self._folder.path}/waiting", "step=*")
         for step in sorted(int(re.findall(r"step=(-?\d+)", folder)[-1]) for folder in waiting):
             self._folder.move(f"waiting/step={step}", f"arrived/{step}")
-            consumer.catch_up()
+            for consumer in consumers:
+                consumer.catch_up()
             yield step
 
     def empty_step(self, consumer: RunningStream) -> None:
         """Release a step without rows, in which a stream emits what the last one finished."""
-        self._table.limit(0).write.parquet(f"{self._folder.path}/empty")
+        self._table.limit(0).write.save(f"{self._folder.path}/empty", self._format)
         self._folder.move("empty", "arrived/empty")
         consumer.catch_up()
 

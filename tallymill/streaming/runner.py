@@ -7,13 +7,15 @@ and may be of any size. A stream started again with the same ``path`` resumes wh
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallymill.plans.scratch import scratch_scope
 from tallymill.session import overridden
-from tallymill.sources.versioned import LogTable, SnapshotTable, TotalsTable
+from tallymill.sources.versioned import LogTable, SnapshotTable, SteppedTable
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,8 @@ UNTIL_DONE = StreamOptions(until_done=True)
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SAVE_ONLY_CHANGES = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+_VIEW_CHECK_SECONDS = 0.5
 
 _starting = threading.Lock()
 
@@ -50,18 +54,17 @@ _starting = threading.Lock()
 class RunningStream:
     """A started query together with the table that it fills. Stops at the end of a ``with``."""
 
-    def __init__(self, spark: SparkSession, query: StreamingQuery, read: Callable[[], DataFrame]):
+    def __init__(self, query: StreamingQuery, read: Callable[[], DataFrame]):
         self.query = query
         self.read = read
-        self._spark = spark
         self._view: _LiveView | None = None
 
     def publish_as(self, name: str) -> "RunningStream":
         """Keep the current result under a name that ``spark.sql`` and ``spark.table`` know."""
         self._close_view()
         self._view = _LiveView(name, self)
-        self._spark.streams.addListener(self._view)
         self._view.refresh()
+        self._view.start()
         return self
 
     def catch_up(self) -> None:
@@ -86,8 +89,7 @@ class RunningStream:
     def _close_view(self) -> None:
         view, self._view = self._view, None
         if view:
-            self._spark.streams.removeListener(view)
-            view.refresh()
+            view.close()
 
     def __enter__(self) -> "RunningStream":
         return self
@@ -96,28 +98,32 @@ class RunningStream:
         self.stop()
 
 
-class _LiveView(StreamingQueryListener):
-    """Points a temporary view at a stream's table again after every micro-batch."""
+class _LiveView(threading.Thread):
+    """Points a temporary view at a stream's table again whenever the stream has taken a step."""
 
-    def __init__(self, name: str, stream: RunningStream):
-        self._name = name
-        self._read = stream.read
-        self._run_id = str(stream.query.runId)
-        self._lock = threading.Lock()
+    def __init__(self, view: str, stream: RunningStream):
+        super().__init__(name=f"view {view}", daemon=True)
+        self._view, self._stream = view, stream
+        self._lock, self._closed = threading.Lock(), threading.Event()
 
     def refresh(self) -> None:
         with self._lock:
-            self._read().createOrReplaceTempView(self._name)
+            self._stream.read().createOrReplaceTempView(self._view)
 
-    def onQueryProgress(self, event) -> None:
-        if str(event.progress.runId) == self._run_id:
-            self.refresh()
+    def run(self) -> None:
+        shown = None
+        while not self._closed.wait(_VIEW_CHECK_SECONDS):
+            active, progress = self._stream.query.isActive, self._stream.query.lastProgress
+            if progress and progress.timestamp != shown:
+                shown = progress.timestamp
+                self.refresh()
+            if not active:
+                return
 
-    def onQueryStarted(self, event) -> None:
-        """A start changes no table."""
-
-    def onQueryTerminated(self, event) -> None:
-        """The last micro-batch has already been reported."""
+    def close(self) -> None:
+        self._closed.set()
+        self.join()
+        self.refresh()
 
 
 def stop_all(streams: Iterable[RunningStream]) -> None:
@@ -148,6 +154,7 @@ def _start(
     with _starting:
         if not options.small_state:
             settings.setdefault(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB))
+            settings.setdefault(_SAVE_ONLY_CHANGES, spark.conf.get(_SAVE_ONLY_CHANGES, "true"))
         # A query copies the session's settings as it starts.
         with overridden(spark, settings):
             return writer.start()
@@ -159,18 +166,21 @@ def append_rows(
     """Append every row of a stream to a Parquet table, exactly once."""
     spark, table = stream.sparkSession, table_folder(path)
     writer = stream.writeStream.format("parquet").option("path", table).partitionBy(*partition_by)
+    read = partial(appended_rows, spark, path, stream.schema.toDDL())
+    return RunningStream(_start(spark, writer, path, options), read)
 
-    def read() -> DataFrame:
-        return spark.read.schema(stream.schema.toDDL()).parquet(table).select(*stream.columns)
 
-    return RunningStream(spark, _start(spark, writer, path, options), read)
+def appended_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table of an ``append_rows`` stream as of its last complete step, for any application."""
+    columns = StructType.fromDDL(schema)
+    return spark.read.schema(columns).parquet(table_folder(path)).select(*columns.names)
 
 
 def for_each_step(
     stream: DataFrame,
     apply: Callable[[DataFrame, int], None],
     result: Callable[[], DataFrame],
-    written_last: LogTable | SnapshotTable | TotalsTable,
+    written_last: SteppedTable,
     path: str,
     options: StreamOptions,
     mode: str = "append",
@@ -191,7 +201,7 @@ def for_each_step(
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply_once)
     spark = stream.sparkSession
-    return RunningStream(spark, _start(spark, writer, path, options), result)
+    return RunningStream(_start(spark, writer, path, options), result)
 
 
 def append_steps(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators import sensors
-from tallymill.operators.sensors import LATENESS, sensor_readings
+from tallymill.operators.sensors import LATENESS, STREAM_CLOCK, from_stream_clock, sensor_readings
 from tallymill.streaming.runner import (
     CONTINUOUS,
     RunningStream,
@@ -93,8 +93,9 @@ def start_dedup(
         sensor_readings(raw, lateness)
         .where(F.col("reading_ts").isNotNull())
         .withColumn("arrival", F.current_timestamp())
-        .groupBy("sensor_id", "reading_ts", "temperature")
+        .groupBy("sensor_id", STREAM_CLOCK, "temperature")
         .agg((F.min("arrival") == F.max("arrival")).alias("is_new"))
+        .withColumn("reading_ts", from_stream_clock(F.col(STREAM_CLOCK)))
     )
     return append_steps(
         seen, lambda rows: rows.where("is_new"), READING_SCHEMA, path, options, mode="update"

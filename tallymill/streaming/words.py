@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.words import ASCII_WORDS, WordRule
-from tallymill.sources.versioned import TotalsTable
+from tallymill.sources.keyed import KeyedTable
 from tallymill.streaming.runner import (
     CONTINUOUS,
     RunningStream,
@@ -16,13 +16,13 @@ from tallymill.streaming.runner import (
 COUNTS_SCHEMA = "word string, word_count bigint, line_count bigint"
 
 
-def streamed_counts(spark: SparkSession, path: str) -> TotalsTable:
+def streamed_counts(spark: SparkSession, path: str) -> KeyedTable:
     """The table of the stream at ``path``, which any application may ``read``."""
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("word").sum().toDF(*rows.columns)
 
-    return TotalsTable(spark, table_folder(path), COUNTS_SCHEMA, add_up)
+    return KeyedTable(spark, table_folder(path), COUNTS_SCHEMA, ["word"], add_up)
 
 
 def start_word_counts(

@@ -112,6 +112,38 @@ def test_loading_a_delivery_again_adds_no_rows(spark, tmp_path):
     assert rows(quarantine, "file_name", "line") == [(f"file:{source}", '2,007,"cut')] * 2
 
 
+@pytest.mark.parametrize(
+    "command, good", [("load-invoices", "1,A,,1,,1,1,"), ("load-orders", order("o1", "Ana"))]
+)
+def test_a_repaired_delivery_leaves_one_row_per_line(spark, tmp_path, command, good):
+    def load(batch_no, *lines):
+        source = write_lines(tmp_path / "drop", lines)
+        main([command, source, f"{tmp_path}/table", "--batch-no", batch_no])
+        return rows(spark.read.parquet(f"{tmp_path}/table"), "batch_no", "line_id", "status")
+
+    load("1", "junk")
+    load("2", good, "junk")
+    assert load("2", good, good) == [(1, 0, "rejected"), (2, 0, "loaded"), (2, 1, "loaded")]
+    assert load("2", "junk") == [(1, 0, "rejected"), (2, 0, "rejected")]
+
+
+def test_the_later_file_and_line_win_whatever_the_sizes(spark, tmp_path):
+    write_lines(tmp_path / "in/01.json", [order("o1", "Old")])
+    write_lines(tmp_path / "in/02.json", [order("o1", f"New {number}") for number in range(50)])
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+        main(["merge-orders", f"{tmp_path}/in", f"{tmp_path}/store", "--batch-no", "1"])
+    assert rows(OrderStore(spark, f"{tmp_path}/store").orders(), "customer_name") == [("New 49",)]
+
+
+def test_the_ledger_grows_delivery_by_delivery(spark, tmp_path, source):
+    for batch_no, units in [("1", 5), ("2", 1), ("2", 1), ("1", 5)]:
+        drop = write_lines(tmp_path / "drop", ["junk", order("o3", "Bo", ("P2", "", units, 3.0))])
+        options = ["--batch-no", batch_no, "--initial", source]
+        main(["order-adjustments", drop, f"{tmp_path}/out", *options])
+    ledger = spark.read.parquet(f"{tmp_path}/out/ledger")
+    assert rows(ledger, "batch_no", "units_change", "revenue_change") == [(1, 1, 3), (2, -4, -12)]
+
+
 def test_loaded_orders_have_numbers_for_numeric_strings(spark, tmp_path):
     lines = [order("o1", "Ana", ("P1", "Pen", "2", "2.50")), '{"products": "none"}']
     source = write_lines(tmp_path / "drop.json", lines)

@@ -62,6 +62,7 @@ CASES = {
     segments.loyal_customers: segments.LOYAL_CUSTOMERS_SQL,
     segments.loyal_customers_job: segments.LOYAL_CUSTOMERS_SQL,
     segments.loyalty_tiers: segments.LOYALTY_TIERS_SQL,
+    segments.invoice_tier_job: segments.TIERED_INVOICES_SQL,
     segments.loyalty_stream: segments.TIER_CHANGES_SQL,
     segments.net_customer_spend: segments.NET_CUSTOMER_SPEND_SQL,
     segments.order_size_mix_by_tier: segments.ORDER_SIZE_MIX_SQL,
@@ -86,6 +87,7 @@ CASES = {
     loads.order_json_load: loads.LOADED_ORDERS_SQL,
     loads.order_json_field_types: loads.ORDER_FIELD_TYPES_SQL,
     loads.order_upsert: loads.MERGED_ORDERS_SQL,
+    loads.order_adjustments_job: loads.ORDER_ADJUSTMENTS_SQL,
     loads.product_summary_stream: loads.LATEST_PRODUCT_SUMMARY_SQL,
     sensors.sensor_readings: sensors.PARSED_READINGS_SQL,
     sensors.running_sensor_stats: sensors.RUNNING_STATS_SQL,
@@ -96,10 +98,12 @@ CASES = {
     sensors.sensor_spikes: sensors.SPIKES_SQL,
     sensors.sensor_calibration_fit: sensors.CALIBRATION_FIT_SQL,
     sensors.sensor_lateness_report: sensors.LATENESS_REPORT_SQL,
+    sensors.sensor_table_compaction_job: sensors.COMPACTED_DATES_SQL,
     sensor_streams.sensor_running_stats_stream: sensors.RUNNING_STATS_SQL,
     sensor_streams.sensor_tumbling_stats_stream: sensor_streams.FINISHED_TUMBLING_SQL,
     sensor_streams.sensor_sliding_stats_stream: sensor_streams.FINISHED_SLIDING_SQL,
     sensor_streams.sensor_monitor_job: sensor_streams.MONITOR_TABLES_SQL,
+    sensor_streams.sensor_monitor_status_job: sensor_streams.MONITOR_STATUS_SQL,
     sensor_streams.sensor_late_data_stream: sensor_streams.WINDOWS_WITHOUT_LATE_DATA_SQL,
     sensor_streams.sensor_json_load_stream: sensor_streams.LOADED_READINGS_SQL,
     sensor_streams.sensor_dedup_stream: sensor_streams.DISTINCT_READINGS_SQL,
@@ -108,6 +112,7 @@ CASES = {
     sensor_streams.sensor_hourly_rollup_stream: sensor_streams.FINISHED_HOURS_SQL,
     sensor_streams.sensor_hottest_stream: sensor_streams.HOTTEST_SENSORS_SQL,
     sensor_streams.sensor_heat_alerts_stream: sensor_streams.HEAT_ALERTS_SQL,
+    sensor_streams.sensor_heat_alerts_by_delivery: sensor_streams.HEAT_ALERT_CHANGES_SQL,
     sensor_streams.sensor_baseline_alerts_stream: sensor_streams.BASELINE_ALERTS_SQL,
 }
 

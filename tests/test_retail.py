@@ -1,5 +1,6 @@
 """The retail jobs on a hand-made export whose results are worked out by hand."""
 
+import gzip
 from datetime import datetime
 
 import pytest
@@ -9,10 +10,10 @@ from tallymill.cli import main
 from tallymill.jobs.refresh import CustomerSummary
 from tallymill.jobs.retail import read_sales
 from tallymill.operators import customers, segments
+from tallymill.sources.keyed import KeyedTable
 from tallymill.sources.readers import read_invoice_lines
 from tallymill.sources.schemas import INVOICE_HEADERS, INVOICE_NAMES, TABLE_SCHEMAS
 from tallymill.sources.tables import read_table
-from tallymill.sources.versioned import SnapshotTable
 from tallymill.sources.writers import write_invoice_csv
 from tests.support import (
     assert_rows,
@@ -97,6 +98,32 @@ def test_an_inferred_schema_takes_columns_by_name_and_passes_extra_ones_on(spark
     assert written(tmp_path / "out", *columns) == ["s,7,5.00,,2024-01-02T00:00:00.000Z"]
 
 
+@pytest.mark.parametrize("infer_schema", [False, True])
+def test_each_file_is_read_by_its_own_header_and_codes_stay_text(spark, tmp_path, infer_schema):
+    first = f"\ufeff{HEADER}\n01,007,1,2,3,4,5,6\n"
+    (tmp_path / "a [1].csv.gz").write_bytes(gzip.compress(first.encode()))
+    second = "note,customerid,UNITPRICE,InvoiceDate,Quantity,StockCode,InvoiceNo"
+    write_lines(tmp_path / "b {2}%.csv", ["", second, f"8,{2**53 + 1}.0,4,3,2,7,1"])
+    write_lines(tmp_path / "empty.csv", [])
+    lines = read_invoice_lines(spark, str(tmp_path), infer_schema)
+    assert lines.dtypes[8:] == ([("note", "int")] if infer_schema else [])
+    assert rows(lines, *INVOICE_NAMES) == [
+        ("01", "007", "1", 2, "3", 4.0, 5, "6"),
+        ("1", "7", None, 2, "3", 4.0, 2**53 + 1, None),
+    ]
+
+
+def test_a_file_without_a_needed_column_is_refused_by_name(spark, tmp_path):
+    command = ["combine-exports", f"{tmp_path}/in", f"{tmp_path}/table"]
+    write_lines(tmp_path / "in/batch_no=4/good.csv", [HEADER, '1,A,"",2,,3,4,'])
+    for _ in range(2):
+        main(command)
+    assert rows(spark.read.parquet(command[-1])) == [("1", "A", None, 2, None, 3.0, 4, None, 4)]
+    write_lines(tmp_path / "in/batch_no=5/short.csv", [HEADER.replace("Quantity,", "")])
+    with pytest.raises(ValueError, match="short.csv lacks Quantity"):
+        main(command)
+
+
 def test_odd_lines_survive_a_trip_through_csv(spark, tmp_path, odd_dir):
     lines = read_table(spark, odd_dir, "invoice_lines").select(*INVOICE_NAMES)
     write_invoice_csv(lines, str(tmp_path))
@@ -136,6 +163,17 @@ def test_tiers_can_be_joined_to_other_rows(spark, export, either_scale):
     assert rows(joined) == [(3, 2000.01, "Gold", 2000.0)]
 
 
+def test_new_invoices_are_labelled_from_a_stored_or_a_given_tier_table(spark, tmp_path, export):
+    lines = [HEADER, "1,A,,1,,2.5,3,", "1,A,,,,1,2,", "2,A,,1,,1,3"]
+    new = write_lines(tmp_path / "new.csv", lines)
+    command = ["tier-invoices", new, f"{tmp_path}/out", "--tier-table"]
+    main([*command, f"{tmp_path}/gold", "--past", export])
+    assert sorted(written(tmp_path / "out")) == ["1,2,,,,", "1,3,2.50,2000.01,Gold,2000.0"]
+    spark.createDataFrame([(2, "Tin")], ["customer_id", "tier"]).write.parquet(f"{tmp_path}/own")
+    main([*command, f"{tmp_path}/own", "--single-file"])
+    assert sorted(written(tmp_path / "out")) == ["1,2,,Tin", "1,3,2.50,"]
+
+
 def test_the_two_ways_to_round_differ_on_sub_cent_prices(spark, tmp_path, export):
     for _ in range(2):
         main(["publish-sales", export, f"{tmp_path}/sales"])
@@ -151,18 +189,18 @@ def test_exported_invoices_feed_the_order_jobs(spark, tmp_path, export):
 
 def test_the_summary_resumes_at_the_first_unapplied_export(spark, tmp_path, monkeypatch):
     lines = lines_of(spark, (1, "x", 7, 10), (2, "x", 7, 5), (2, "y", 7, 1), (3, "x", 7, 4))
-    update = SnapshotTable.update
+    add = KeyedTable.add
 
-    def stop_at_the_second(table, step, change):
-        update(table, step, change if step == 0 else lambda _: 1 / 0)
+    def stop_before_the_second_summary(table, step, figures, note=None):
+        add(table, step, 1 / 0 if note == [1, 2] else figures, note)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(SnapshotTable, "update", stop_at_the_second)
-        CustomerSummary(spark, str(tmp_path)).refresh(lines, exports_per_step=1)
+        patch.setattr(KeyedTable, "add", stop_before_the_second_summary)
+        CustomerSummary(spark, str(tmp_path)).refresh(lines)
 
     summary = CustomerSummary(spark, str(tmp_path))
     assert rows(summary.read(), "num_orders", "total_spent") == [(1, 10.0)]
-    assert summary.refresh(lines.where(F.col("batch_no") > 1), exports_per_step=1) == [2, 3]
+    assert summary.refresh(lines.where(F.col("batch_no") > 1)) == [2, 3]
     assert summary.refresh(lines) == []
     first, last = datetime(2024, 1, 1, 9), datetime(2024, 1, 3, 9)
     assert rows(summary.read()) == [(7, 2, 20.0, 10.0, first, last, 3)]

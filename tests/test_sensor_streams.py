@@ -10,10 +10,12 @@ import pytest
 
 from tallymill.cli import main
 from tallymill.operators.sensors import sensor_readings, tumbling_stats
-from tallymill.sources.readers import stream_json, stream_sensor_files
+from tallymill.sources.keyed import KeyedTable
+from tallymill.sources.readers import read_sensor_files, stream_json, stream_sensor_files
 from tallymill.sources.schemas import SENSOR_JSON_SCHEMA, TABLE_SCHEMAS
-from tallymill.streaming import alerts, sensors
-from tallymill.streaming.monitor import SensorMonitor
+from tallymill.streaming import sensors
+from tallymill.streaming.heat import HeatAlerts, start_heat_alerts
+from tallymill.streaming.monitor import SensorMonitor, query_monitor
 from tallymill.streaming.runner import StreamOptions, start_stream, stop_all
 from tests.support import assert_rows, forget_last_commit, rows, write_lines
 
@@ -75,11 +77,13 @@ def test_a_late_reading_still_counts_in_its_open_sliding_window(run_with_restart
     assert_rows(run_with_restarts(sensors.start_sliding_stats, DELIVERIES), SLIDING)
 
 
-def test_the_monitors_tables_follow_the_running_streams(spark, tmp_path):
+def test_the_monitors_tables_follow_the_running_streams(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     options = StreamOptions(interval="100 milliseconds", state_partitions=1)
     with SensorMonitor(spark, f"{tmp_path}/in", f"{tmp_path}/out", options, "live") as monitor:
         assert rows(spark.sql("SELECT * FROM live_tumbling_stats")) == []
+        outsider = spark.newSession()
+        assert rows(query_monitor(outsider, f"{tmp_path}/out"), "row_count") == [(0,)] * 3
         for number, readings in enumerate(DELIVERIES):
             deliver(tmp_path / "in", number, readings)
             for stream in monitor.streams.values():
@@ -87,6 +91,13 @@ def test_the_monitors_tables_follow_the_running_streams(spark, tmp_path):
         deadline = time.monotonic() + 30
         while spark.table("live_sliding_stats").count() < len(SLIDING):
             assert time.monotonic() < deadline
+        assert rows(query_monitor(outsider, f"{tmp_path}/out")) == [
+            ("running", 2, 8, 38.2, None),
+            ("sliding", 4, 10, 99.0, at("10:00")),
+            ("tumbling", 2, 6, 23.0, at("10:05")),
+        ]
+        main(["sensor-status", f"{tmp_path}/out", "--sql", "SELECT * FROM sensor_running_stats"])
+        assert "38.2" in capsys.readouterr().out and len(spark.streams.active) == 3
     assert not spark.streams.active
     assert_rows(monitor.report("running"), RUNNING)
     assert [tuple(row) for row in monitor.report("tumbling").collect()] == TUMBLING
@@ -181,17 +192,50 @@ def alerts_one_by_one(readings) -> list[tuple]:
     return found
 
 
-def test_heat_alerts_carry_over_and_take_readings_within_the_lateness_limit(run_with_restarts):
+def test_heat_alerts_carry_over_and_take_readings_however_late(run_with_restarts):
     random = Random(4)
     deliveries = [[("stuck", 35.0, f"10:{number}5")] for number in range(4)]
     for _ in range(300):
         arrival = random.randrange(0, 2400, 20)
-        clock = (at("10:00") + timedelta(seconds=arrival - random.choice([0, 0, 60, 100]))).time()
+        clock = (at("10:00") + timedelta(seconds=arrival - random.choice([0, 0, 60, 900]))).time()
         heat = random.choice([27.0, 27.5, 28.0, 30.0, 30 + random.random()])
         deliveries[arrival // 600].append((random.choice("abc"), heat, str(clock)))
-    expected = alerts_one_by_one([reading for readings in deliveries for reading in readings])
     deliveries[-1].append(("stuck", 0.0, "10:16"))
-    assert_rows(run_with_restarts(alerts.start_heat_alerts, deliveries), expected)
+    expected = alerts_one_by_one([reading for readings in deliveries for reading in readings])
+    assert_rows(run_with_restarts(start_heat_alerts, deliveries), expected)
+
+
+def test_one_sensors_clock_does_not_make_anothers_readings_late(run_with_restarts):
+    first = [("a", 35.0, "10:00"), ("ahead", 20.0, "10:10")]
+    second = [("a", 20.0, "10:05"), ("b", 40.0, "10:06")]
+    expected = [("a", at("10:00"), at("10:05"), 35.0, 1), ("b", at("10:06"), None, 40.0, 1)]
+    assert rows(run_with_restarts(start_heat_alerts, [first, second])) == expected
+
+
+def test_changes_are_announced_once_even_if_a_step_stops_halfway(spark, tmp_path, monkeypatch):
+    def run():
+        raw = stream_sensor_files(spark, f"{tmp_path}/in")
+        start_heat_alerts(raw, f"{tmp_path}/out", ONE_RUN).result()
+
+    def stop_before_the_progress(table, *arguments, add=KeyedTable.add):
+        assert not table.path.endswith("progress"), "stopped on purpose"
+        add(table, *arguments)
+
+    deliver(tmp_path / "in", 0, [("a", 35.0, "10:05"), ("b", 35.0, "10:05"), ("c", 35.0, "10:05")])
+    run()
+    deliver(tmp_path / "in", 1, [("a", 31.0, "10:00"), ("b", 27.9, "10:06"), ("c", 33.0, "10:05")])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(KeyedTable, "add", stop_before_the_progress)
+        run()
+    run()
+    assert rows(HeatAlerts(spark, f"{tmp_path}/out").changes().drop("batch_no")) == [
+        ("a", at("10:00"), "new", None, 35.0, 2),
+        ("a", at("10:05"), "new", None, 35.0, 1),
+        ("a", at("10:05"), "withdrawn", None, None, None),
+        ("b", at("10:05"), "new", None, 35.0, 1),
+        ("b", at("10:05"), "updated", at("10:06"), 35.0, 1),
+        ("c", at("10:05"), "new", None, 35.0, 1),
+    ]
 
 
 def test_the_load_divides_by_date_and_quarantines_with_a_reason(spark, tmp_path):
@@ -228,6 +272,16 @@ def test_a_stream_of_ones_own_fills_a_named_table(spark, tmp_path):
     assert rows(listed) == [(at("10:01"), 20.0), (at("10:05"), 30.0)]
 
 
+def test_windows_of_an_odd_length_are_aligned_as_in_a_batch(spark, tmp_path):
+    deliver(tmp_path / "in", 0, [("s1", 1.0, "10:00"), ("s1", 2.0, "23:00")])
+    streamed, stored = (
+        tumbling_stats(sensor_readings(read(spark, f"{tmp_path}/in")), size="17 minutes 3 seconds")
+        for read in (stream_sensor_files, read_sensor_files)
+    )
+    result = start_stream(streamed, "odd", f"{tmp_path}/out", "append", ONE_RUN).result()
+    assert rows(result) == rows(stored)[:1]
+
+
 @pytest.mark.parametrize(
     "command", ["sensor-monitor", "sensor-stream latest", "sensor-stream sliding", "heat-alerts"]
 )

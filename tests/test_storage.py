@@ -1,5 +1,6 @@
 """The scratch folder and the tables that change in steps."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,11 +8,20 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.cli import main
+from tallymill.jobs.sensors import ReadingArchive
 from tallymill.plans import scratch
+from tallymill.plans.limits import BUCKET_BYTES
+from tallymill.queries import loads, retail, segments, sensor_streams
+from tallymill.session import overridden
+from tallymill.sources import filesystem
+from tallymill.sources.dated import DatedTable
 from tallymill.sources.filesystem import OwnFolder
+from tallymill.sources.keyed import KeyedTable
 from tallymill.sources.tables import stream_table
-from tallymill.sources.versioned import SNAPSHOTS_KEPT, LogTable, SnapshotTable, TotalsTable
-from tests.support import rows
+from tallymill.sources.versioned import SNAPSHOTS_KEPT, LogTable, SnapshotTable
+from tests.odd_tables import write_table
+from tests.support import assert_rows, rows, write_lines
 
 
 def stored_files(frame) -> list[Path]:
@@ -86,14 +96,87 @@ def test_streaming_a_missing_table_is_an_error(spark, tmp_path):
         stream_table(spark, str(tmp_path), "sensor_drops")
 
 
-def test_totals_are_rewritten_only_when_their_log_has_outgrown_them(spark, tmp_path):
+def totals_at(spark, folder) -> KeyedTable:
     def add_up(frame):
         return frame.groupBy("id").agg(F.sum("n").alias("n"))
 
-    totals = TotalsTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
-    sizes = [20_000, 5, 5, 5, 50_000, 5]
-    for step, size in enumerate(sizes):
-        totals.add(step, spark.range(size).withColumn("n", F.lit(1)))
-        expected = [(max(sizes[: step + 1]), sum(sizes[: step + 1]))]
-        assert rows(totals.read().agg(F.count("*"), F.sum("n"))) == expected
-    assert sorted(folder.name for folder in (tmp_path / "merged").iterdir()) == ["step=1", "step=4"]
+    return KeyedTable(spark, str(folder), "id bigint, n bigint", ["id"], add_up)
+
+
+def ones(spark, start, stop):
+    return spark.range(start, stop, numPartitions=1).withColumn("n", F.lit(1))
+
+
+def test_small_steps_on_a_large_history_cost_the_same_throughout(spark, tmp_path, monkeypatch):
+    listed, find = [], filesystem.find
+    monkeypatch.setattr(filesystem, "find", lambda *place: listed.append(place) or find(*place))
+    totals = totals_at(spark, tmp_path)
+    totals.add(0, ones(spark, 0, 200_000))
+    for step in range(1, 51):
+        listed.clear()
+        totals.add(step, ones(spark, step, step + 5))
+        assert len(listed) <= 8
+        assert totals.size_in_bytes([step]) < totals.size_in_bytes([0]) / 100
+        assert len(list(tmp_path.iterdir())) <= SNAPSHOTS_KEPT + 8
+    restarted = totals_at(spark, tmp_path)
+    assert rows(restarted.read().agg(F.count("*"), F.sum("n"))) == [(200_000, 200_250)]
+
+
+def test_a_lookup_reads_only_its_buckets_and_can_look_back_a_step(spark, tmp_path):
+    totals, key = totals_at(spark, tmp_path), ones(spark, 7, 8)
+    with overridden(spark, {BUCKET_BYTES.key: 10_000}):
+        totals.add(0, scratch.ScratchTable(ones(spark, 0, 30_000)))
+    for _ in range(2):
+        totals.add(1, key, note="second")
+    assert (rows(totals.lookup(key)), totals.note()) == ([(7, 2)], "second")
+    assert rows(totals.lookup(key, before=1)) == [(7, 1)]
+    assert (len(stored_files(totals.lookup(key))), len(stored_files(totals.read()))) == (2, 17)
+
+
+@pytest.mark.parametrize(
+    "query, table, row",
+    [
+        (retail.customer_summary_refresh, "invoice_lines", lambda n: (*[None] * 8, n)),
+        (segments.loyalty_stream, "invoice_lines", lambda n: (*[None] * 8, n)),
+        (sensor_streams.sensor_latest_reading_stream, "sensor_readings", lambda n: ("", 0, "", n)),
+        (loads.product_summary_stream, "order_drops", lambda n: (n, n, "f", "")),
+    ],
+)
+def test_every_delivery_is_a_step_of_its_own(spark, tmp_path, monkeypatch, query, table, row):
+    write_table(tmp_path, table, [row(batch_no) for batch_no in (1, 2, 3)])
+    monkeypatch.setitem(query.__globals__, "scratch_path", lambda *_: f"{tmp_path}/out")
+    query(spark, str(tmp_path))
+    assert {folder.name for folder in tmp_path.rglob("step=*")} == {"step=0", "step=1", "step=2"}
+
+
+def test_compaction_checks_its_work_and_touches_only_crowded_dates(spark, tmp_path, monkeypatch):
+    def files_per_date():
+        return sorted(file.parent.name[4:] for file in tmp_path.rglob("part-*"))
+
+    schema, crowded, single = "id int, day date", date(2024, 1, 1), date(2024, 1, 2)
+    deliveries = [[(1, crowded), (None, None)]] * 3 + [[(2, single)]]
+    table = DatedTable(spark, str(tmp_path), schema, "day")
+    for batch_no in (0, 1, 2, 3, 1):
+        table.append(batch_no, spark.createDataFrame(deliveries[batch_no], schema))
+    untouched = list(tmp_path.rglob(f"day={single}/part-*"))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="differ"):
+        patch.setattr(DatedTable, "_dealt_to_files", lambda _, old, files: old.replace(1, 9))
+        table.compact()
+    assert_rows(DatedTable(spark, str(tmp_path), schema, "day").read(), sum(deliveries, []))
+
+    assert len(table.compact()) == 2 and table.compact() == []
+    assert_rows(table.read(), sum(deliveries, []))
+    assert files_per_date() == [str(crowded), str(single), "__HIVE_DEFAULT_PARTITION__"]
+    assert list(tmp_path.rglob(f"day={single}/part-*")) == untouched
+
+
+def test_files_of_earlier_runs_are_retired_but_not_removed(spark, tmp_path, capsys):
+    source = write_lines(tmp_path / "in.json", ['{"timestamp": "2024-01-01 10:00"}'] * 20)
+    for batch_no in "1234":
+        main(["archive-readings", source, f"{tmp_path}/archive", "--batch-no", batch_no])
+    main(["compact-readings", f"{tmp_path}/archive", "--rows-per-file", "60"])
+    _, *retired = capsys.readouterr().out.splitlines()
+    assert [Path(urlparse(folder).path).is_dir() for folder in retired] == [True] * 4
+    overview = ReadingArchive(spark, f"{tmp_path}/archive").overview()
+    assert rows(overview) == [(date(2024, 1, 1), 80, 0, 4, None, 2)]
