@@ -82,7 +82,7 @@ class CustomerSummary:
         self._summary = KeyedTable(
             spark, f"{path}/summary", self._SCHEMA, ["customer_id"], self._add_up
         )
-        seen_in = "customer_id bigint, invoice_no string, last_batch_no int"
+        seen_in = "customer_id bigint, invoice_no string, attempt bigint"
         self._invoices = KeyedTable(
             spark, f"{path}/invoices", seen_in, self._INVOICE, lambda rows: rows
         )
@@ -99,7 +99,7 @@ class CustomerSummary:
 
     def applied(self) -> list[int]:
         """The numbers of the exports in the summary, in the order of their steps."""
-        return self._summary.note() or []
+        return [batch_no for batch_no, _ in self._summary.note() or []]
 
     @scratch_scope()
     def _apply(self, export: DataFrame, batch_no: int) -> None:
@@ -113,12 +113,14 @@ class CustomerSummary:
                 F.max("batch_no").alias("last_batch_no"),
             )
         )
-        is_applied = F.col("last_batch_no").isin(self.applied())
-        seen = self._invoices.lookup(arrived.rows).where(is_applied)
+        # Only the invoice keys of the attempts that reached the summary count.
+        completed, attempt = self._summary.note() or [], self._invoices.next_step()
+        reached = F.col("attempt").isin([earlier for _, earlier in completed])
+        seen = self._invoices.lookup(arrived.rows).where(reached)
         counted = seen.select(*self._INVOICE, F.lit(0).alias("num_orders")).distinct()
         figures = arrived.rows.join(counted, self._INVOICE, "left").fillna(1, ["num_orders"])
-        self._invoices.add(self._invoices.next_step(), arrived)
-        self._summary.add(self._summary.next_step(), figures, note=[*self.applied(), batch_no])
+        self._invoices.add(attempt, arrived.select(*self._INVOICE, F.lit(attempt).alias("attempt")))
+        self._summary.add(self._summary.next_step(), figures, [*completed, (batch_no, attempt)])
 
     @staticmethod
     def _add_up(figures: DataFrame) -> DataFrame:

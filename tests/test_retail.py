@@ -192,7 +192,7 @@ def test_the_summary_resumes_at_the_first_unapplied_export(spark, tmp_path, monk
     add = KeyedTable.add
 
     def stop_before_the_second_summary(table, step, figures, note=None):
-        add(table, step, 1 / 0 if note == [1, 2] else figures, note)
+        add(table, step, 1 / 0 if note and step == 1 else figures, note)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(KeyedTable, "add", stop_before_the_second_summary)
