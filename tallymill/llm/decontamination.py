@@ -23,9 +23,11 @@ from tallymill.llm.tasks import as_lists, map_texts
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.scratch import ScratchTable, stores_result
 
-# Tasks learn which shingles may be wanted from a bitmap of this fixed size. A larger benchmark lets
-# more shingles through to the join, and changes nothing else.
-_SIEVE_BITS = 1 << 26
+# Tasks learn which shingles may be wanted from a Bloom filter of this many 64-bit words. A larger
+# benchmark lets more shingles through to the join, and changes nothing else. A hash picks a word by
+# its low bits, and four bits of that word by the bits at these places.
+_SIEVE_WORDS = 1 << 20
+_SIEVE_PLACES = (32, 38, 44, 50)
 
 _PROBED = """doc_id long, fingerprint binary, n_words long,
     probes array<struct<shingle long, position long, context_start long, context string>>"""
@@ -141,11 +143,11 @@ def _prefixes(
 
 
 def _sieve(shingles: DataFrame) -> Broadcast:
-    """A bitmap in which the bit of every ``shingle`` is set."""
-    bit = F.col("shingle").bitwiseAND(_SIEVE_BITS - 1)
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    filled = shingles.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
-    bitmap = np.zeros(_SIEVE_BITS // 64, np.int64)
+    """A Bloom filter that every ``shingle`` passes."""
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {at}) & 63))" for at in _SIEVE_PLACES)
+    word = F.col("shingle").bitwiseAND(_SIEVE_WORDS - 1)
+    filled = shingles.groupBy(word).agg(F.bit_or(F.expr(mask))).toArrow()
+    bitmap = np.zeros(_SIEVE_WORDS, np.int64)
     bitmap[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
     return shingles.sparkSession.sparkContext.broadcast(bitmap)
 
@@ -155,9 +157,12 @@ def _sifted(words: Words, sieve: Broadcast, widths: Sequence[int]) -> np.ndarray
     found = [np.zeros((2, 0), np.int64)]
     for width in widths:
         positions, hashes = words.shingles(width)
-        bits = hashes.view(np.int64) & (_SIEVE_BITS - 1)
-        passed = np.flatnonzero(sieve.value[bits >> 6] >> (bits & 63) & 1)
-        found.append(np.stack([positions[passed], hashes.view(np.int64)[passed]]))
+        signed = hashes.view(np.int64)
+        cells = sieve.value[signed & (_SIEVE_WORDS - 1)]
+        passed = np.flatnonzero(cells)
+        for place in _SIEVE_PLACES:
+            passed = passed[cells[passed] >> (signed[passed] >> place & 63) & 1 == 1]
+        found.append(np.stack([positions[passed], signed[passed]]))
     merged = np.concatenate(found, axis=1)
     return merged[:, np.argsort(merged[0])]
 
