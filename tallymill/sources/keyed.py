@@ -92,7 +92,8 @@ class KeyedTable(ManifestTable):
         return self._rows(runs, [bucket for (bucket,) in touched])
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self._keys), F.lit(buckets))
+        typed = (F.col(key).cast(self.schema[key].dataType) for key in self._keys)
+        return F.pmod(F.xxhash64(*typed), F.lit(buckets))
 
     def _runs(self, before: float = math.inf) -> list[_Run]:
         return [_Run(*run) for run in self._manifest(before).get("runs", [])]

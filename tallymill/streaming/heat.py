@@ -3,7 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.sensor_history import STANDARD_HEAT_LIMITS, HeatLimits, heat_episodes
+from tallymill.operators.sensor_history import (
+    STANDARD_HEAT_LIMITS,
+    HeatLimits,
+    heat_episodes,
+    heat_points,
+)
 from tallymill.operators.sensors import complete_readings, sensor_readings
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.scratch import ScratchTable, materialize
@@ -83,10 +88,10 @@ class HeatAlerts:
         carried = sensors.where(~goes_back & F.col("opened_at").isNotNull())
         before = carried.withColumn("cleared_at", F.lit(None).cast("timestamp"))
         before = before.select(*_ALERT, *_FIGURES)
-        points = _single(arrived.rows).union(before.drop("cleared_at"))
+        points = heat_points(arrived.rows).union(before.drop("cleared_at"))
         if any_back:
             alerts, history = self._affected(sensors.where(goes_back), step)
-            before, points = before.unionByName(alerts), points.unionByName(_single(history))
+            before, points = before.unionByName(alerts), points.unionByName(heat_points(history))
 
         changed = _differences(before, heat_episodes(points, self._limits))
         stamps = {"batch_no": F.lit(delivery).cast("int"), "as_of": F.lit(step)}
@@ -127,11 +132,6 @@ def _hottest(readings: DataFrame, *more: Column) -> DataFrame:
     return readings.groupBy("sensor_id", "reading_ts").agg(hottest, *more)
 
 
-def _single(points: DataFrame) -> DataFrame:
-    times = F.lit(1).cast("bigint").alias("times")
-    return points.select("sensor_id", "reading_ts", "temperature", times)
-
-
 def _standing(alerts: DataFrame) -> DataFrame:
     """The alerts that have not been withdrawn."""
     return alerts.where(F.col("time_count").isNotNull()).select(*_ALERT, *_FIGURES)
