@@ -4,7 +4,8 @@
    with an equal band share a bucket.
 2. Buckets with the same first node are merged into a pool, so that a group of copies is not
    compared once per band. A pool that fits in a tile is compared there exactly. A larger one is
-   dealt out to tiles twice at random, which joins up a large group of copies in linear time.
+   dealt out to tiles twice at random, and its most central text joins every tile. That links up a
+   large group of copies in linear time, even if they resemble only their original.
 3. Whatever still shares a bucket without being connected is compared exactly as well, in tiles of
    two blocks, so no bucket is ever capped. Texts that have too little in common with the other
    components to reach the threshold, as with a shared passage, are ruled out beforehand.
@@ -110,12 +111,15 @@ def _classes(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Da
     nodes = materialize(_distinct_texts(sketches))
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("pool"), F.count("*").alias("n"))
-    shared = buckets.where(F.col("n") > 1).drop("n")
+    shared = buckets.where(F.col("n") > 1)
     members = materialize(lookup_join(members, shared, ["bucket"]))
     bags = materialize(_bags(docs, nodes.join(members, "node", "left_semi"), similarity))
 
-    seats = materialize(members.select("pool", "node", "size").distinct())
-    pools = ScratchTable(seats.groupBy("pool").agg(_blocks(similarity).alias("blocks")))
+    reach = F.collect_set("pool").alias("pool"), F.sum("n").alias("mates")
+    seats = members.groupBy("node", "size").agg(*reach)
+    seats = materialize(seats.withColumn("pool", F.explode("pool")))
+    hub = F.max_by("node", "mates").alias("hub")
+    pools = ScratchTable(seats.groupBy("pool").agg(_blocks(similarity).alias("blocks"), hub))
     roots = component_roots(_links(_dealt(lookup_join(seats, pools, ["pool"])), bags, similarity))
     split_pools = pools.rows.where(F.col("blocks") > 1)
     if not split_pools.isEmpty():
@@ -179,9 +183,11 @@ def _random_block(blocks: Column | str, deal: Column) -> Column:
 
 
 def _dealt(seats: DataFrame) -> DataFrame:
-    """``node, pool, x, y``: each node in a random block ``y`` of its pool, in each deal ``x``."""
+    """``node, pool, x, y``: in each deal ``x``, a node gets a random block ``y`` and a hub all."""
     deals = seats.withColumn("x", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
-    return deals.select("node", "pool", "x", _random_block("blocks", F.col("x")).alias("y"))
+    every = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1))
+    own = every.otherwise(F.array(_random_block("blocks", F.col("x"))))
+    return deals.select("node", "pool", "x", F.explode(own).alias("y"))
 
 
 def _remaining_tiles(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:

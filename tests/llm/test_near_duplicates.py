@@ -92,6 +92,21 @@ def test_no_link_is_lost_in_buckets_far_larger_than_a_block(spark, large_scale_p
     assert_rows(found, compare_all_pairs(docs))
 
 
+def test_variants_that_resemble_only_their_original_need_no_second_pass(spark, monkeypatch):
+    tiles, remaining = [], near_duplicates._remaining_tiles
+
+    def counted(*arguments):
+        tiles.append((found := remaining(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted)
+    original = numbered("o", 0, 104)
+    texts = [*(f"{original} {numbered(f'v{n}x', 0, 20)}" for n in range(200)), original]
+    found = near_duplicate_classes(table(spark, enumerate(texts)), Similarity(texts_per_block=8))
+    assert rows(found.drop("doc_id").distinct()) == [(0, 201)]
+    assert tiles[0] < 2 * len(texts)
+
+
 def test_texts_that_share_only_a_passage_are_not_compared(spark):
     elements = [(n, [*range(7), *range(100 * n, 100 * n + 3)]) for n in (1, 2, 3)] + [(4, [1, 2])]
     elements.append((5, elements[0][1]))
