@@ -3,11 +3,12 @@
 Everything here is DataFrame operations; no Python runs on the executors.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.fingerprints import fingerprint
@@ -17,6 +18,7 @@ from tallymill.plans.scratch import materialize, stores_result
 
 ALLOW, BLOCK = "allow", "block"
 
+_RULE_SCHEMA = "verdict string, host string, path string"
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _BEGIN, _END = "\x02", "\x03"
 # The probability of a character about which a model knows nothing.
@@ -33,13 +35,15 @@ class UrlRule(NamedTuple):
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Sequence[UrlRule] | DataFrame,
     order: int = 5,
     block_above: float = 0.5,
     hold_out_one_in: int = 5,
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, log_ratio, block_probability`` for every ``url``.
 
+    A long list of rules can come as a table with the columns of ``UrlRule``.
+
     The longest rule that fits decides, and blocking wins a tie. The distinct URLs that rules decide
     also train two character models, and a held-out share of them calibrates the models' log ratio
     into a probability. A URL without a rule is blocked if that exceeds ``block_above``.
@@ -53,7 +57,8 @@ def judge_urls(
     parsed = pages.select(
         "page_id", ascii_lower(host).alias("host"), path.alias("path"), text.alias("text")
     )
-    ruled = parsed.withColumns({"key": fingerprint("text"), "fit": _longest_fit(rules)})
+    rules = rules if isinstance(rules, DataFrame) else _rule_table(pages.sparkSession, rules)
+    ruled = _with_longest_fit(parsed.withColumn("key", fingerprint("text")), rules).rows
 
     label, held_out = F.col("label"), F.pmod(F.xxhash64("key"), F.lit(hold_out_one_in)) == 0
     urls = materialize(ruled.groupBy("key", "text").agg(F.max("fit.verdict").alias("label")))
@@ -123,16 +128,36 @@ def _smoothing_steps(suffixes: DataFrame) -> DataFrame:
     return counts.select("suffix", step(ALLOW), step(BLOCK))
 
 
-def _longest_fit(rules: Sequence[UrlRule]) -> Column:
-    """The struct ``rule, verdict`` of the rule that decides a row's ``host`` and ``path``."""
-    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
-        raise ValueError(f"unknown verdicts: {sorted(unknown)}")
-    dotted, outcomes = F.concat(F.lit("."), "host"), []
-    for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK, r.host)):
-        fits = dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
-        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
-        outcomes.append(F.when(fits, F.struct(name.alias("rule"), verdict.alias("verdict"))))
-    return F.coalesce(*outcomes, F.lit(None).cast("struct<rule string, verdict string>"))
+def _rule_table(spark: SparkSession, rules: Sequence[UrlRule]) -> DataFrame:
+    listed = F.lit(json.dumps([rule._asdict() for rule in rules]))
+    return spark.tvf.inline(F.from_json(listed, f"array<struct<{_RULE_SCHEMA}>>"))
+
+
+@stores_result
+def _with_longest_fit(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``fit``: the ``rule`` and ``verdict`` that decide a row's ``host`` and ``path``.
+
+    Each distinct host looks up its parent domains once, and hands their rules to all its URLs.
+    """
+    labels, is_known = F.split("host", r"\."), F.col("verdict").isin(ALLOW, BLOCK)
+    depth, all_known = rules.agg(F.max(F.size(labels)), F.every(is_known)).first()
+    if all_known is False:
+        raise ValueError(f"the verdict of a rule must be {ALLOW} or {BLOCK}")
+
+    name = F.concat("host", "path")
+    rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), "path")
+    by_domain = rules.groupBy(F.col("host").alias("domain")).agg(F.collect_set(rule).alias("own"))
+    lengths = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(depth or 1)))
+    domains = F.transform(lengths, lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    parents = urls.select("host").distinct().withColumn("domain", F.explode(domains))
+    by_host = (
+        lookup_join(parents, by_domain, ["domain"], costly_facts=True)
+        .groupBy("host")
+        .agg(F.flatten(F.collect_list("own")).alias("rules"))
+    )
+    fitting = F.filter("rules", lambda own: F.col("path").startswith(own["path"]))
+    ruled = lookup_join(urls, by_host, ["host"], "left")
+    return ruled.withColumn("fit", F.array_max(fitting)).drop("rules")
 
 
 def _calibration(examples: DataFrame) -> Column:

@@ -36,6 +36,15 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert_rows(decided, [(page_id, *outcome) for page_id, (_, *outcome) in cases])
 
 
+def test_a_long_table_of_rules_and_none_at_all(spark, large_scale_plans):
+    columns = ["if(id % 2 = 0, 'allow', 'block') AS verdict", "concat('d', id, '.org') AS host"]
+    rules = spark.range(20_000).selectExpr(*columns, "'/' AS path")
+    pages = table(spark, [(1, "http://a.b.d7.org/")] * 30 + [(2, "http://d19998.org/x")], PAGES)
+    found = judge_urls(pages, rules).select("rule", "verdict").distinct()
+    assert rows(found) == [("d19998.org/", ALLOW), ("d7.org/", BLOCK)]
+    assert rows(judge_urls(pages, []).select("rule", "verdict").distinct()) == [(None, ALLOW)]
+
+
 def log_likelihood(text: str, training: list[str]) -> float:
     def steps(url):
         padded = f"\x02\x02{url}\x03"
