@@ -1,14 +1,13 @@
 """Identifying a text's language by which language's sample helps most to compress it."""
 
 import functools
-from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.tasks import ship_package
@@ -35,24 +34,24 @@ def fit_dictionaries(
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter("text"))
     usable = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text")
-    distinct = usable.select("lang", "draw").distinct()
     most_languages = _MOST_MODEL_BYTES // (4 * passages_per_language * passage_chars)
-
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = distinct.withColumn("place", place).where(F.col("place") <= passages_per_language)
-    drawn = drawn.join(distinct.groupBy("lang").count(), "lang").select("lang", "draw", "count")
-    chosen = drawn.limit(most_languages * passages_per_language + 1).toArrow()
-    sizes = Counter(dict(zip(chosen["lang"].to_pylist(), chosen["count"].to_pylist())))
+    counted = usable.groupBy("lang").agg(F.approx_count_distinct("draw", 0.02))
+    sizes = dict(counted.limit(most_languages + 1).collect())
     if len(sizes) > most_languages:
         raise ValueError(f"more than {most_languages} languages; use fewer or shorter passages")
+    if not sizes:
+        return {}
 
+    # Each language's lowest hashes are wanted. About twice as many as needed pass this filter.
+    shares = F.lit([2 * (passages_per_language + 8) / size for size in sizes.values()])
+    share = F.map_from_arrays(F.lit(list(sizes)), shares)[F.col("lang")]
     slack = F.greatest(F.length("text") - passage_chars + 1, F.lit(1))
     passage = F.substring("text", F.pmod("draw", slack).cast("int") + 1, passage_chars)
-    wanted = F.broadcast(labelled.sparkSession.createDataFrame(chosen, drawn.schema))
-    sample = usable.join(wanted, ["lang", "draw"], "left_semi").select("lang", "draw", passage)
+    sample = usable.where(F.col("draw") / 2.0**64 + 0.5 <= share).select("lang", "draw", passage)
     passages = {lang: [] for lang in sorted(sizes, key=lambda lang: (-sizes[lang], lang))}
     for lang, _, text in sorted(sample.distinct().collect()):
-        passages[lang].append(text)
+        if len(passages[lang]) < passages_per_language:
+            passages[lang].append(text)
     return {lang: _normalized(" ".join(texts)) for lang, texts in passages.items()}
 
 
