@@ -20,6 +20,8 @@ _MOST_MODEL_BYTES = 256 * 1024 * 1024
 _CHUNK_BYTES = 2048
 # A short text gives little evidence and costs little, so it gets the most thorough search.
 _SHORT_TEXT_BYTES, _SHORT_TEXT_LEVEL, _LEVEL = 512, 19, 5
+# A block that would hardly shrink is stored raw, which hides small differences. This prevents it.
+_EASY_TAIL = bytes(64)
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 
 
@@ -139,8 +141,9 @@ def _contest(
     text: str, compressors: Mapping[int, list[zstandard.ZstdCompressor]]
 ) -> tuple[int, float]:
     """The number of the dictionary that compresses a text best, and its margin."""
-    data = _normalized(text)
-    level = _SHORT_TEXT_LEVEL if len(data) < _SHORT_TEXT_BYTES else _LEVEL
+    data, level = _normalized(text), _LEVEL
+    if len(data) < _SHORT_TEXT_BYTES:
+        data, level = data + _EASY_TAIL, _SHORT_TEXT_LEVEL
     chunks = [data[at : at + _CHUNK_BYTES] for at in range(0, len(data), _CHUNK_BYTES)]
 
     def size(compressor: zstandard.ZstdCompressor) -> int:
