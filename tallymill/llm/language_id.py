@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.tasks import ship_package
+from tallymill.llm.tasks import prepare_tasks
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -73,7 +73,7 @@ def language_of(
     """
     if sum(map(len, dictionaries.values())) > _MOST_MODEL_BYTES:
         raise ValueError("the dictionaries are too large to send to every executor")
-    ship_package(spark)
+    prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(tuple(dictionaries.values()))
     names = np.array([*dictionaries, UNDETERMINED])
 

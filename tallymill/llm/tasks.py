@@ -16,15 +16,24 @@ from tallymill.sources.filesystem import create_file, qualified
 # About how much text a task works on at once. A longer text makes a batch of its own.
 BATCH_BYTES = 2 * 1024 * 1024
 _BYTES_PER_ROW = 256
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_applications: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once per application.
+def prepare_tasks(spark: SparkSession) -> None:
+    """Get a session ready to run this package's code on its executors.
 
-    Nothing is sent if the library runs from an archive, which ``--py-files`` has sent already.
+    Unless the session has a limit of its own, Spark is told to hand Python small batches. By
+    default each task would buffer 64 MB of text several times over, outside the JVM's heap.
     """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send the library once, unless it runs from an archive that ``--py-files`` has sent."""
     package = Path(__file__).parents[1]
     if spark.sparkContext.applicationId in _supplied_applications or not package.is_dir():
         return
@@ -58,7 +67,7 @@ def map_texts(
     rows: DataFrame, transform: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply a function to bounded batches of a DataFrame that has a ``text`` column."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     return rows.mapInArrow(lambda held: map(transform, by_text_size(held, BATCH_BYTES)), schema)
 
 

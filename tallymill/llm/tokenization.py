@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallymill.llm.tasks import as_lists, offsets_of, ship_package, text_bytes
+from tallymill.llm.tasks import as_lists, offsets_of, prepare_tasks, text_bytes
 
 # Large batches repeat more of their words.
 TOKENIZER_BATCH_BYTES = 8 * 1024 * 1024
@@ -61,7 +61,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send the JSON definition of a tokenizer to the executors, which need not have the file."""
     if os.path.getsize(path) > _MOST_DEFINITION_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer definition")
-    ship_package(spark)
+    prepare_tasks(spark)
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 
@@ -130,7 +130,9 @@ class SegmentMemo:
             return self._compute(texts.fill_null("").to_pylist()), np.arange(len(texts) + 1)
         segments, offsets = _segments(texts)
         coded = segments.dictionary_encode()
-        return self._values_of(coded.dictionary).take(coded.indices), offsets
+        values = self._values_of(coded.dictionary)
+        pa.default_memory_pool().release_unused()
+        return values.take(coded.indices), offsets
 
     def _values_of(self, distinct: pa.Array) -> pa.Array:
         wanted_as = pc.index_in(self._segments, distinct).fill_null(-1).to_numpy()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.tasks import ship_package
+from tallymill.llm.tasks import prepare_tasks
 from tallymill.plans.kernels import WORKING_CELLS
 from tallymill.plans.scratch import ScratchTable
 
@@ -56,7 +56,7 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_package(corpus.sparkSession)
+    prepare_tasks(corpus.sparkSession)
     (asked, n_queries, query_norm), (rows, n_rows, row_norm) = map(_numbered, (queries, corpus))
     grid = math.ceil(n_queries / queries_per_tile) or 1, math.ceil(n_rows / rows_per_tile) or 1
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.tasks import BATCH_BYTES, ship_package
+from tallymill.llm.tasks import BATCH_BYTES, prepare_tasks
 from tallymill.llm.warc_records import Record, Stretch, encode_record, salvage, sha1_base32
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.scratch import materialize
@@ -76,7 +76,7 @@ def write_archives(
     spark = pages.sparkSession
     if find(spark, folder, "*.warc*"):
         raise FileExistsError(f"{folder} holds archives already")
-    ship_package(spark)
+    prepare_tasks(spark)
     make_folder(spark, folder)
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -113,7 +113,7 @@ def scan_archives(
     file larger than ``split_bytes`` is shared among tasks, and a gap that crosses from one share to
     the next comes in adjoining parts. Empty files and folders give no rows.
     """
-    ship_package(spark)
+    prepare_tasks(spark)
     files = spark.read.format("binaryFile").load(source).select("path", "length")
     starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(split_bytes))
     splits = files.withColumn("start", F.explode(starts))
