@@ -1,7 +1,6 @@
 """Identifying a text's language by which language's sample helps most to compress it."""
 
-import functools
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -78,18 +77,18 @@ def language_of(
     names = np.array([*dictionaries, UNDETERMINED])
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
-    def judge(texts: pa.Array) -> pa.Array:
-        winners, margins = np.full(len(texts), -1), np.zeros(len(texts))
-        if shared.value:
-            compressors = _compressors(shared.value)
-            for row in pc.indices_nonzero(texts.is_valid()).to_pylist():
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compressors = _compressors(shared.value)
+        for texts in batches:
+            winners, margins = np.full(len(texts), -1), np.zeros(len(texts))
+            for row in pc.indices_nonzero(texts.is_valid()).to_pylist() if shared.value else ():
                 winners[row], margins[row] = _contest(texts[row].as_py(), compressors)
-        verdicts = {
-            "lang_pred": pa.array(names[winners], pa.string()),
-            "score": margins,
-            "rejected": (winners < 0) | (margins < min_margin),
-        }
-        return pa.record_batch(verdicts).to_struct_array()
+            verdicts = {
+                "lang_pred": pa.array(names[winners], pa.string()),
+                "score": margins,
+                "rejected": (winners < 0) | (margins < min_margin),
+            }
+            yield pa.record_batch(verdicts).to_struct_array()
 
     return judge(F.when(_has_letter(text), F.col(text) if isinstance(text, str) else text))
 
@@ -121,7 +120,6 @@ def _normalized(text: str) -> bytes:
     return b" ".join([b"", *text.lower().encode().translate(_LETTERS_ONLY).split(), b""])
 
 
-@functools.lru_cache(maxsize=1)
 def _compressors(dictionaries: tuple[bytes, ...]) -> dict[int, list[zstandard.ZstdCompressor]]:
     """By level, a compressor for each dictionary."""
 

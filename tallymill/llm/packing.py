@@ -145,7 +145,7 @@ def _pack_run(
             "offset": starts - cuts[window],
         }
     )
-    windows = np.split(ids.astype(_ID_TYPE), cuts[1:-1])
+    windows = np.split(ids, cuts[1:-1])
     return pa.record_batch(
         {
             "sequence_id": first_id + np.arange(len(windows)),
@@ -158,4 +158,5 @@ def _pack_run(
 
 def _padded(tokens: np.ndarray, packing: Packing) -> bytes:
     missing = 0 if len(tokens).bit_count() == 1 else packing.length - len(tokens)
-    return tokens.tobytes() + packing.pad_id.to_bytes(_ID_TYPE.itemsize, "little") * missing
+    padding = packing.pad_id.to_bytes(_ID_TYPE.itemsize, "little") * missing
+    return tokens.astype(_ID_TYPE).tobytes() + padding

@@ -6,7 +6,6 @@ result is the same as for the whole text, at a fraction of the cost.
 """
 
 import functools
-import itertools
 import json
 import os
 from collections.abc import Callable
@@ -103,7 +102,7 @@ def cuts_before_spaces(config: dict) -> bool:
     )
 
 
-def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _segments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts before each space or line feed that follows something other than white space."""
     data, offsets = text_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
@@ -114,7 +113,14 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = pa.py_buffer(cuts), pa.py_buffer(data)
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers), np.searchsorted(cuts, offsets)
+    segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
+    return segments.dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
+def _release_memory() -> None:
+    """Arrow and NumPy have separate allocators, and each would hoard its own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 class SegmentMemo:
@@ -128,10 +134,10 @@ class SegmentMemo:
         """A value per segment, and the offsets around each text's segments. Null is empty."""
         if not self._may_cut:
             return self._compute(texts.fill_null("").to_pylist()), np.arange(len(texts) + 1)
-        segments, offsets = _segments(texts)
-        coded = segments.dictionary_encode()
+        coded, offsets = _segments(texts)
+        _release_memory()
         values = self._values_of(coded.dictionary)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
         return values.take(coded.indices), offsets
 
     def _values_of(self, distinct: pa.Array) -> pa.Array:
@@ -166,14 +172,13 @@ class Encoder:
         return ids, ends + np.arange(len(ends))
 
     def _encode_each(self, segments: list[str]) -> pa.ListArray:
-        ids, lengths = [], np.zeros(len(segments), np.int64)
+        ids, lengths = [np.zeros(0, np.int32)], np.zeros(len(segments), np.int64)
         for first in range(0, len(segments), _SEGMENTS_PER_CALL):
             some = segments[first : first + _SEGMENTS_PER_CALL]
             encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
+            ids.append(np.array(encoding.ids, np.int32))
             np.add.at(lengths, first + np.array(encoding.word_ids, np.int64), 1)
-        values = np.fromiter(itertools.chain.from_iterable(ids), np.int32)
-        return as_lists(values, offsets_of(lengths))
+        return as_lists(np.concatenate(ids), offsets_of(lengths))
 
 
 @functools.lru_cache(maxsize=1)
