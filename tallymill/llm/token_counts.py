@@ -15,7 +15,7 @@ from tallymill.llm.tasks import by_text_size, offsets_of
 from tallymill.llm.tokenization import (
     TOKENIZER_BATCH_BYTES,
     SegmentMemo,
-    cuts_before_spaces,
+    splits_into_segments,
     load_tokenizer,
     preparation_steps,
     share_tokenizer,
@@ -101,7 +101,7 @@ class _Counter:
         }
         added = sorted((token["content"] for token in config["added_tokens"]), key=len)
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
-        self._memo = SegmentMemo(self._count_each, cuts_before_spaces(config))
+        self._memo = SegmentMemo(self._count_each, splits_into_segments(config))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         counts, offsets = self._memo(texts)

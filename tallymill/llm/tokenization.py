@@ -1,13 +1,14 @@
 """Tokenising batches of text while meeting each distinct word only once.
 
-Most tokenizers never join anything across the space before a word. For those, a text is cut into
-segments at such spaces, and each worker remembers what the segments that it has seen came to. The
-result is the same as for the whole text, at a fraction of the cost.
+Most tokenizers never join anything across the space before a word, or across the full stop or comma
+after one. For those, a text is cut into segments there, and each worker remembers what the segments
+that it has seen came to. The result is the same as for the whole text, at a fraction of the cost.
 """
 
 import functools
 import json
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -28,12 +29,11 @@ _SEGMENTS_PER_CALL = 256
 
 # The splitting pattern of word-level vocabularies. None of its matches holds white space.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Steps of a tokenizer definition that always cut before the white space in front of a word ...
+# Steps of a tokenizer definition that always cut where segments end ...
 _CUTTING_STEPS = (
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
 # ... and steps that do the same to a text whether or not it has been cut there.
 _LOCAL_STEPS = (
@@ -43,6 +43,7 @@ _LOCAL_STEPS = (
     {"type": "NFD"},
     {"type": "Lowercase"},
 )
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The last two UTF-8 bytes of each white-space character outside ASCII, past or present.
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(character.encode()[-2:])
@@ -85,7 +86,7 @@ def preparation_steps(config: dict) -> list[dict]:
     return flatten(config["normalizer"]) + flatten(config["pre_tokenizer"])
 
 
-def cuts_before_spaces(config: dict) -> bool:
+def splits_into_segments(config: dict) -> bool:
     """Whether a tokenizer is known to give a text the tokens of its segments, end to end."""
 
     def is_among(step: dict, kinds: tuple[dict, ...]) -> bool:
@@ -96,20 +97,26 @@ def cuts_before_spaces(config: dict) -> bool:
         any(is_among(step, _CUTTING_STEPS) for step in steps)
         and all(is_among(step, _CUTTING_STEPS + _LOCAL_STEPS) for step in steps)
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in config["added_tokens"]
         )
     )
 
 
 def _segments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space or line feed that follows something other than white space."""
+    """The segments of all texts, and the offsets around each text's.
+
+    A segment begins at a space or line feed that follows anything but white space, and at a full
+    stop or comma that follows an ASCII letter.
+    """
     data, offsets = text_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     after_wide = np.flatnonzero(is_cut[1:] & (data > 127)) + 1
     endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = pa.py_buffer(cuts), pa.py_buffer(data)
@@ -162,7 +169,7 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
-        self._memo = SegmentMemo(self._encode_each, cuts_before_spaces(json.loads(definition)))
+        self._memo = SegmentMemo(self._encode_each, splits_into_segments(json.loads(definition)))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, with ``end_id`` after each text, and the offsets around each text's ids."""

@@ -17,11 +17,11 @@ from tallymill.llm import queries, token_counts, tokenization
 from tallymill.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tallymill.llm.token_counts import count_tokens, merged_length
 from tallymill.llm.token_files import Layout, read_token_files, read_token_range, write_token_files
-from tallymill.llm.tokenization import Encoder, cuts_before_spaces, tokenizer_file
+from tallymill.llm.tokenization import Encoder, splits_into_segments, tokenizer_file
 from tests.llm.support import ODD_TEXTS, in_id_order, library_ids, odd_documents, prose, table
 from tests.support import assert_rows, part_files, physical_plan, rows
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2009\u2028\u3000'sé\u0301.7Σ中à", "ab", " the"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2009\u2028\u3000'sé\u0301.,7Σ中à", "ab", " the"]
 tricky_texts = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]) | st.text(max_size=2))
 
 
@@ -44,9 +44,9 @@ def test_segments_give_the_ids_and_counts_of_whole_texts(name, texts):
 
 def test_a_tokenizer_that_may_look_across_spaces_gets_whole_texts():
     config = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text("utf-8"))
-    assert cuts_before_spaces(config)
+    assert splits_into_segments(config)
     config["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
-    assert not cuts_before_spaces(config)
+    assert not splits_into_segments(config)
     ids, _ = Encoder(json.dumps(config)).encode(pa.array(["a b", None]), end_id=0)
     assert ids.tolist() == [*library_ids(BYTE_TOKENIZER, "c"), 0, 0]
 
