@@ -8,13 +8,15 @@
    large group of copies in linear time, even if they resemble only their original.
 3. Whatever still shares a bucket without being connected is compared exactly as well, in tiles of
    two blocks, so no bucket is ever capped. Texts that have too little in common with the other
-   components to reach the threshold, as with a shared passage, are ruled out beforehand.
+   components to reach the threshold, as with a shared passage, are ruled out beforehand. So are
+   pairs that have too much of their own between them, as pages made from one template do.
 
 A tile returns only the links that span its components, never all of its pairs.
 """
 
 import functools
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,6 +32,16 @@ from tallymill.plans.scratch import ScratchTable, materialize, stores_result
 
 _SHINGLES_PER_BLOCK = 1_000_000
 
+# The kinds of node in a pool, each with the range of kinds that it has to meet. Hosts are connected
+# already, and every link has a covered end.
+_VISITOR, _COVERED_VISITOR, _COVERED_HOST, _HOST = range(4)
+_MEETS = {
+    _VISITOR: (_COVERED_VISITOR, _COVERED_HOST),
+    _COVERED_VISITOR: (_VISITOR, _HOST),
+    _COVERED_HOST: (_VISITOR, _COVERED_VISITOR),
+    _HOST: (_COVERED_VISITOR, _COVERED_VISITOR),
+}
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -193,8 +205,8 @@ def _dealt(seats: DataFrame) -> DataFrame:
 def _remaining_tiles(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """``node, pool, x, y``: tiles that hold every pair that could still join two components.
 
-    A bucket now goes to the pool of its largest component. That component's members need not meet
-    each other again, so the tiles pair each block ``x`` of visitors with each block ``y >= x``.
+    A bucket now goes to the pool of its largest component, whose members are the hosts. Each kind
+    of node fills its own blocks, and the tiles pair the blocks ``x <= y`` of kinds that must meet.
     """
     members = materialize(members)
     hosts = (
@@ -206,31 +218,43 @@ def _remaining_tiles(members: DataFrame, bags: DataFrame, similarity: Similarity
     seats = lookup_join(members, hosts.where(F.col("roots") > 1), ["bucket"])
     seats = materialize(seats.select("pool", "node", "root", "size").distinct())
     hopeful = _able_to_link(seats.select("node", "root").distinct(), bags, similarity)
-    seats = materialize(seats.join(hopeful, "node", "left_semi"))
-
-    visits = F.col("root") != F.col("pool")
-    layout = seats.groupBy("pool").agg(
-        _blocks(similarity, visits).alias("guests"), _blocks(similarity, ~visits).alias("hosts")
-    )
-    guests, deal = F.col("guests"), F.lit(0)
-    block = F.when(visits, _random_block(guests, deal))
-    block = block.otherwise(guests + _random_block("hosts", deal))
-    partners = F.sequence(F.lit(0), F.when(visits, guests + F.col("hosts")).otherwise(guests) - 1)
-    placed = lookup_join(seats, layout.where(guests > 0), ["pool"])
+    visitor = F.when(F.col("covered"), _COVERED_VISITOR).otherwise(_VISITOR)
+    host = F.when(F.col("covered"), _COVERED_HOST).otherwise(_HOST)
+    role = F.when(F.col("root") == F.col("pool"), host).otherwise(visitor)
+    seats = materialize(seats.join(hopeful, "node").withColumn("kind", role))
+
+    # A kind's blocks run from its own edge to the next kind's.
+    kind, edges = F.col("kind"), F.col("edges")
+    sums = accumulate((_blocks(similarity, kind == each) for each in _MEETS), initial=F.lit(0))
+    layout = seats.groupBy("pool").agg(F.array(*sums).alias("edges"))
+    block = edges[kind] + _random_block(edges[kind + 1] - edges[kind], F.lit(0))
+    lowest, highest = (F.lit(list(ends))[kind] for ends in zip(*_MEETS.values()))
+    first, last = edges[lowest], edges[highest + 1] - 1
+    partners = F.when(first <= last, F.sequence(first, last))
+    placed = lookup_join(seats, layout, ["pool"])
     placed = placed.select("node", "pool", block.alias("own"), F.explode(partners).alias("other"))
     x, y = F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y")
     return placed.select("node", "pool", x, y)
 
 
 def _able_to_link(nodes: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with enough elements that also occur in another of these components."""
+    """``node, covered`` for the nodes with enough elements that also occur in another component.
+
+    At a threshold t, both of two near copies share t of their elements, and the smaller one even
+    2t / (1 + t). A node that reaches this second share is ``covered``.
+    """
     elements = bags.join(nodes, "node").select(
         "node", "root", F.size("elements").alias("size"), F.explode("elements").alias("element")
     )
     spread = elements.groupBy("element").agg((F.min("root") != F.max("root")).alias("crosses"))
     crossing = lookup_join(elements, spread.where("crosses"), ["element"], "left_semi")
     counts = crossing.groupBy("node", "size").count()
-    return counts.where(F.col("count") >= F.floor(similarity.threshold * F.col("size")))
+
+    def shares(part: float) -> Column:
+        return F.col("count") >= F.floor(part * F.col("size"))
+
+    covered = shares(2 * similarity.threshold / (1 + similarity.threshold))
+    return counts.where(shares(similarity.threshold)).select("node", covered.alias("covered"))
 
 
 def _links(tiles: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:

@@ -92,14 +92,20 @@ def test_no_link_is_lost_in_buckets_far_larger_than_a_block(spark, large_scale_p
     assert_rows(found, compare_all_pairs(docs))
 
 
-def test_variants_that_resemble_only_their_original_need_no_second_pass(spark, monkeypatch):
-    tiles, remaining = [], near_duplicates._remaining_tiles
+@pytest.fixture
+def tiles(monkeypatch) -> list[int]:
+    """How many rows the tiles of each second pass hold."""
+    sizes, remaining = [], near_duplicates._remaining_tiles
 
     def counted(*arguments):
-        tiles.append((found := remaining(*arguments)).count())
+        sizes.append((found := remaining(*arguments)).count())
         return found
 
     monkeypatch.setattr(near_duplicates, "_remaining_tiles", counted)
+    return sizes
+
+
+def test_variants_that_resemble_only_their_original_need_no_second_pass(spark, tiles):
     original = numbered("o", 0, 104)
     texts = [*(f"{original} {numbered(f'v{n}x', 0, 20)}" for n in range(200)), original]
     found = near_duplicate_classes(table(spark, enumerate(texts)), Similarity(texts_per_block=8))
@@ -107,6 +113,36 @@ def test_variants_that_resemble_only_their_original_need_no_second_pass(spark, m
     assert tiles[0] < 2 * len(texts)
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, tiles):
+    # Two pages have a similarity of 0.77. The excerpt shares all it has, yet matches none of them.
+    pages = [f"{numbered('t', 0, 100)} {numbered(f'p{n}x', 0, 14)}" for n in range(300)]
+    docs = list(enumerate([*pages, numbered("t", 0, 88), pages[0] + " more"]))
+    found = near_duplicate_classes(table(spark, docs), Similarity(texts_per_block=8))
+    assert_rows(found, compare_all_pairs(docs))
+    assert tiles[0] < 10 * len(docs)
+
+
+def test_the_second_pass_alone_seats_every_similar_pair_of_two_components(spark):
+    random, sets = Random(4), {}
+    for node in range(60):
+        own = range(1000 * (node + 1), 1000 * (node + 1) + random.randint(0, 26))
+        sets[node] = {*range(random.randint(0, 5), 100), *own}
+    roots = {node: node if node % 2 else 0 for node in sets}
+    members = [(node, len(sets[node]), 7, roots[node]) for node in sets]
+    bags = [(node, sorted(sets[node])) for node in sets]
+    seated = near_duplicates._remaining_tiles(
+        spark.createDataFrame(members, "node long, size long, bucket long, root long"),
+        spark.createDataFrame(bags, "node long, elements array<long>"),
+        Similarity(texts_per_block=4),
+    )
+    places = {node: set() for node in sets}
+    for node, x, y in rows(seated, "node", "x", "y"):
+        places[node].add((x, y))
+    apart = [(a, b) for a, b in combinations(sets, 2) if roots[a] != roots[b]]
+    similar = [(a, b) for a, b in apart if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(similar) > 100 and all(places[a] & places[b] for a, b in similar)
+
+
 def test_texts_that_share_only_a_passage_are_not_compared(spark):
     elements = [(n, [*range(7), *range(100 * n, 100 * n + 3)]) for n in (1, 2, 3)] + [(4, [1, 2])]
     elements.append((5, elements[0][1]))
