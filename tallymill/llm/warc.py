@@ -112,6 +112,9 @@ def scan_archives(
     length and block digest. One that unpacks to more than ``most_record_bytes`` is a gap too. A
     file larger than ``split_bytes`` is shared among tasks, and a gap that crosses from one share to
     the next comes in adjoining parts. Empty files and folders give no rows.
+
+    A gzip member with valid and damaged records gives the valid ones and one gap, all with the
+    member's place. That gap's ``damage`` names the ranges of unpacked bytes that were lost.
     """
     prepare_tasks(spark)
     files = spark.read.format("binaryFile").load(source).select("path", "length")

@@ -5,7 +5,8 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -17,6 +18,8 @@ _FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]+):(.*)\r\n")
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _END_OF_RECORD = b"\r\n\r\n"
 _STEP_BYTES = 16 * 1024
+# A longer block is loaded only if a record ends behind it, so a false length costs no memory.
+_TRUSTED_LENGTH = 1024 * 1024
 
 
 class Record(NamedTuple):
@@ -27,7 +30,7 @@ class Record(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """A range of a file's bytes, with either the records in it or the reason why it has none."""
+    """A range of a file's bytes, with the valid records in it and what is wrong with the rest."""
 
     start: int
     stop: int
@@ -61,20 +64,26 @@ def salvage(file: BinaryIO, start: int, stop: int, most_bytes: int) -> Iterator[
 
     After a failed check, the search goes on at the next gzip member or version line that begins a
     valid record. What lies between is one damaged stretch, named for the check that failed first.
+    A gzip member that unpacks is searched in the same way, so it may yield records and damage.
     """
+    return _search(file, start, stop, partial(_read_any, file, most_bytes))
+
+
+def _search(
+    file: BinaryIO, start: int, stop: int, read_at: Callable[[int], Stretch]
+) -> Iterator[Stretch]:
     position, gap = start, None
     while position < stop:
         try:
-            records = _read_at(file, position, most_bytes)
+            found = read_at(position)
         except _Damaged as failure:
             gap = gap or Stretch(position, stop, [], str(failure))
             position = _next_start(file, position + 1, stop)
             continue
-        end = file.tell()
         if gap:
             yield gap._replace(stop=position)
-        yield Stretch(position, end, records)
-        position, gap = end, None
+        yield found
+        position, gap = found.stop, None
     if gap:
         yield gap
 
@@ -87,19 +96,26 @@ def _next_start(file: BinaryIO, position: int, stop: int) -> int:
     return stop
 
 
-def _read_at(file: BinaryIO, position: int, most_bytes: int) -> list[Record]:
-    """The plain record at a position, or those of the gzip member there; leaves the file after."""
+def _read_plain(file: BinaryIO, most_bytes: int, position: int) -> Stretch:
+    file.seek(position)
+    record = _read_record(file, most_bytes)
+    return Stretch(position, file.tell(), [record])
+
+
+def _read_any(file: BinaryIO, most_bytes: int, position: int) -> Stretch:
+    """The plain record at a position, or the gzip member there if it holds a valid record."""
     file.seek(position)
-    is_compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    if file.read(len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        return _read_plain(file, most_bytes, position)
     file.seek(position)
-    if not is_compressed:
-        return [_read_record(file, most_bytes)]
     content = _inflate_member(file, most_bytes)
     member = io.BytesIO(content)
-    records = [_read_record(member, most_bytes)]
-    while member.tell() < len(content):
-        records.append(_read_record(member, most_bytes))
-    return records
+    parts = list(_search(member, 0, len(content), partial(_read_plain, member, most_bytes)))
+    records = [record for part in parts for record in part.records]
+    if not records:
+        raise _Damaged(parts[0].damage if parts else "no version line")
+    gaps = [f"{gap.damage} in unpacked bytes {gap.start}-{gap.stop}" for gap in parts if gap.damage]
+    return Stretch(position, file.tell(), records, "; ".join(gaps) or None)
 
 
 def _inflate_member(file: BinaryIO, most_bytes: int) -> bytes:
@@ -127,6 +143,8 @@ def _read_record(file: BinaryIO, most_bytes: int) -> Record:
         raise _Damaged("malformed header")
     if (length := int(fields["content-length"])) > most_bytes:
         raise _Damaged("too large")
+    if length > _TRUSTED_LENGTH and not _record_ends_after(file, length):
+        raise _Damaged("wrong length")
     block = file.read(length)
     if file.read(len(_END_OF_RECORD)) != _END_OF_RECORD:
         raise _Damaged("wrong length")
@@ -135,6 +153,14 @@ def _read_record(file: BinaryIO, most_bytes: int) -> Record:
     return Record(fields, block)
 
 
+def _record_ends_after(file: BinaryIO, length: int) -> bool:
+    start = file.tell()
+    file.seek(min(start + length, file.seek(0, io.SEEK_END)))
+    ending = file.read(len(_END_OF_RECORD))
+    file.seek(start)
+    return ending == _END_OF_RECORD
+
+
 def _read_fields(file: BinaryIO, most_bytes: int) -> dict[str, str]:
     fields, name, limit = {}, None, file.tell() + most_bytes
     while (line := file.readline(limit - file.tell())) != b"\r\n":

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import tracemalloc
 from itertools import accumulate, pairwise
 
 import pytest
@@ -101,6 +102,28 @@ def test_folded_headers_other_digests_and_several_records_in_a_member():
     assert [found.fields["note"] for found in member.records] == ["two lines"] * 2
 
 
+def test_a_damaged_record_does_not_cost_the_others_of_its_gzip_member(spark, tmp_path):
+    first, broken = record(1, b"one"), record(2, b"middle").replace(b"middle", b"muddle")
+    member = gzip.compress(first + broken + record(3, b"three"))
+    (tmp_path / "whole.warc.gz").write_bytes(member + record(4, b"four", 6))
+    scanned = warc.scan_archives(spark, str(tmp_path))
+    assert rows(warc.recovered_records(scanned), "payload") == [(b"four",), (b"one",), (b"three",)]
+    lost = f"wrong digest in unpacked bytes {len(first)}-{len(first + broken)}"
+    assert rows(warc.quarantined_gaps(scanned).drop("path")) == [(0, len(member), lost)]
+
+
+@pytest.mark.parametrize("stated", [b"9000000", b"900000000"], ids=["within", "beyond the file"])
+def test_a_false_length_is_found_without_loading_that_much(stated):
+    broken = record(1, b"middle").replace(b"Length: 6", b"Length: " + stated)
+    data = broken + bytes(10**7) + record(2, b"last")
+    tracemalloc.start()
+    gap, last = salvaged(data, 10**9)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (gap.damage, last.records[0].block) == ("wrong length", b"last")
+    assert peak < 10**6
+
+
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
 @given(st.sampled_from([None, 6]), st.integers(0, 1200), st.integers(0, 400), st.binary())
 def test_every_untouched_record_survives_any_splice(gzip_level, at, removed, inserted):
