@@ -1,5 +1,7 @@
 """Joining a large, possibly skewed table to a table with one row per key."""
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,8 @@ from tallymill.session import shuffle_partitions
 
 # How many times its limit in Parquet a broadcast table's strings and lists may take in memory.
 _EXPANSION = 4
+# A block of a Bloom filter has this many 64-bit words, and a key sets one bit in each.
+_WORDS_PER_BLOCK, _KEYS_PER_BLOCK = 4, 16
 
 
 def fits_broadcast(table: ScratchTable) -> bool:
@@ -68,3 +72,46 @@ def lookup_join(
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
     hot = facts.where(is_hot).join(F.broadcast(lookup.rows.where(is_hot)), keys, how)
     return facts.where(~is_hot).join(lookup.rows, keys, how).unionByName(hot)
+
+
+def selective_join(
+    facts: DataFrame, lookup: DataFrame | ScratchTable, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup_join`` for wide facts, such as whole texts, of which many have no match.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the facts that pass it are shuffled. The filter has no more rows than any broadcast table.
+    A lookup that overfills it lets more facts through, and changes nothing else.
+
+    The keys must have the same types on both sides.
+    """
+    lookup = stored(lookup)
+    if fits_broadcast(lookup):
+        return lookup_join(facts, lookup, keys, how)
+    possible, unmatched = _sifted(facts, lookup, keys)
+    joined = lookup_join(possible, lookup, keys, how, costly_facts=True)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _sifted(
+    facts: DataFrame, lookup: ScratchTable, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The facts whose key may be in the lookup, and those whose key certainly is not."""
+    needed = lookup.extent().rows // _KEYS_PER_BLOCK
+    blocks = max(1, min(needed, BROADCAST_ROWS.of(facts.sparkSession)))
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    block = F.pmod(F.shiftright(digest, 6 * _WORDS_PER_BLOCK), F.lit(blocks))
+    bits = {
+        f"_word{number}": F.shiftright(digest, 6 * number).bitwiseAND(63).cast("int")
+        for number in range(_WORDS_PER_BLOCK)
+    }
+    words = [F.bit_or(F.call_function("shiftleft", one, bits[word])).alias(word) for word in bits]
+    sieve = materialize(lookup.rows.groupBy(block.alias("_block")).agg(*words))
+
+    # A semi join would be pushed below the facts' projection and compute a key once for each bit.
+    probed = facts.join(F.broadcast(sieve), block == sieve["_block"], "left")
+    are_set = (F.getbit(sieve[word], bit).eqNullSafe(1) for word, bit in bits.items())
+    passes, own = functools.reduce(operator.and_, are_set), [sieve[name] for name in sieve.columns]
+    return probed.where(passes).drop(*own), probed.where(~passes).drop(*own)

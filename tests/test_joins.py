@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.plans.joins import fits_broadcast, lookup_join
-from tallymill.plans.limits import BROADCAST_BYTES
-from tallymill.plans.scratch import ScratchTable
+from tallymill.plans.joins import fits_broadcast, lookup_join, selective_join
+from tallymill.plans.limits import BROADCAST_BYTES, BROADCAST_ROWS
+from tallymill.plans.scratch import ScratchTable, scratch_scope
 from tallymill.session import overridden
 from tests.support import assert_rows, physical_plan
 
@@ -18,10 +18,13 @@ def facts_and_lookup(spark, count=3000):
     return facts, lookup
 
 
+@pytest.mark.parametrize("join", [lookup_join, selective_join])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_the_result_is_that_of_a_plain_join(spark, either_scale, how):
+def test_the_result_is_that_of_a_plain_join(spark, either_scale, join, how):
     facts, lookup = facts_and_lookup(spark)
-    assert_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, ["key"], how))
+    found, expected = join(facts, lookup, ["key"], how), facts.join(lookup, ["key"], how)
+    assert found.columns == expected.columns
+    assert_rows(found, expected)
 
 
 def test_a_small_lookup_is_broadcast(spark):
@@ -46,3 +49,23 @@ def test_hot_and_null_keys_of_a_large_lookup_do_not_pile_up(spark, large_scale_p
         assert "SortMergeJoin" in physical_plan(joined)
         per_task = joined.select("value", F.spark_partition_id().alias("task")).toPandas()
     assert per_task["task"].value_counts().max() < 60_000 * 0.15
+
+
+def test_facts_without_a_match_are_neither_stored_nor_shuffled(spark, large_scale_plans):
+    key = F.sha2(F.col("id").cast("string"), 256).alias("key")
+    facts, lookup = spark.range(50_000).select("id", key), spark.range(1000).select(key)
+    with scratch_scope() as tables:
+        kept = selective_join(facts, lookup, ["key"], "left_anti")
+        assert kept.agg(F.count("*"), F.min("id")).first() == (49_000, 1000)
+        assert max(table.extent().rows for table in tables[:3]) < 1500
+        matching, _, unmatched = physical_plan(kept).rpartition("BroadcastHashJoin")
+        assert "Range" not in matching and "hashpartitioning" not in unmatched
+        assert (matching + unmatched).count("sha2(") == 1
+
+
+def test_an_overfull_filter_and_clashing_names_change_nothing(spark, large_scale_plans):
+    facts, lookup = facts_and_lookup(spark)
+    facts = facts.withColumns({name: F.lit("extra") for name in ("_block", "_word0", "a.b")})
+    with overridden(spark, {BROADCAST_ROWS.key: 2}):
+        found = selective_join(facts, lookup, ["key"], "left")
+    assert_rows(found, facts.join(lookup, ["key"], "left"))
