@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.fingerprints import fingerprint, unused_name
 from tallymill.llm.shingles import Words, split_words, word_list
 from tallymill.llm.tasks import as_lists, map_texts
-from tallymill.plans.joins import lookup_join
+from tallymill.plans.joins import lookup_join, selective_join
 from tallymill.plans.scratch import ScratchTable, stores_result
 
 # Tasks learn which shingles may be wanted from a Bloom filter of this many 64-bit words. A larger
@@ -67,12 +67,16 @@ def contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
-    """The rows that are not contaminated, with all their columns unchanged."""
+    """The rows that are not contaminated, with all their columns unchanged.
+
+    Odd rows are judged as by ``contamination``: null and empty texts stay, and repeats stay or go
+    together.
+    """
     key = unused_name(docs, "fingerprint")
     judged = _judged(docs, benchmark, rule).rows
     tainted = judged.where("contaminated").select(F.col("fingerprint").alias(key)).distinct()
     keyed = docs.withColumn(key, fingerprint("text"))
-    return lookup_join(keyed, tainted, [key], "left_anti").drop(key)
+    return selective_join(keyed, tainted, [key], "left_anti").drop(key)
 
 
 @stores_result

@@ -26,7 +26,7 @@ from tallymill.llm.bag_minhash import band_keys, shingle_bags, signatures, simil
 from tallymill.llm.fingerprints import fingerprint, unused_name
 from tallymill.llm.tasks import as_lists, map_texts, offsets_of
 from tallymill.plans.graphs import component_roots
-from tallymill.plans.joins import lookup_join
+from tallymill.plans.joins import lookup_join, selective_join
 from tallymill.plans.kernels import lowest_connected
 from tallymill.plans.scratch import ScratchTable, materialize, stores_result
 
@@ -77,7 +77,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, that with the smallest id, with all its columns unchanged."""
+    """One row of each class, that with the smallest id, with all its columns unchanged.
+
+    The classes are those of ``near_duplicate_classes``, so null texts all stay. A null id counts as
+    the largest, and of rows that repeat or tie for the smallest id just one stays.
+    """
     sketches = _sketches(docs, similarity)
     classes = _classes(docs, sketches.rows, similarity)
     sketches.discard()
@@ -85,7 +89,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key, own = unused_name(docs, "fingerprint"), unused_name(docs, "class")
     facts = F.struct("class_id", "leads", "repeats").alias(own)
     classes = classes.select(F.col("fingerprint").alias(key), facts)
-    rows = lookup_join(docs.withColumn(key, fingerprint("text")), classes, [key], "left")
+    rows = selective_join(docs.withColumn(key, fingerprint("text")), classes, [key], "left")
     leads = F.col(own)["leads"] & F.col("doc_id").eqNullSafe(F.col(own)["class_id"])
     repeats = F.col(own)["leads"] & F.col(own)["repeats"]
     kept = rows.where(F.col(own).isNull() | (leads & ~repeats))
@@ -174,7 +178,7 @@ def _bags(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFram
         return pa.record_batch({"node": batch["node"], "elements": elements})
 
     wanted = nodes.select("fingerprint", "node", F.col("doc_id").alias("first_id"))
-    found = lookup_join(_keyed_texts(docs), wanted, ["fingerprint"])
+    found = selective_join(_keyed_texts(docs), wanted, ["fingerprint"])
     found = found.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "text")
     return map_texts(found.dropDuplicates(["node"]), expand, "node long, elements array<long>")
 

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.llm.tasks import BATCH_BYTES, prepare_tasks
 from tallymill.llm.warc_records import Record, Stretch, encode_record, salvage, sha1_base32
-from tallymill.plans.joins import lookup_join
+from tallymill.plans.joins import selective_join
 from tallymill.plans.scratch import materialize
 from tallymill.sources.filesystem import find, make_folder, qualified
 
@@ -88,7 +88,7 @@ def write_archives(
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    planned = lookup_join(rows, originals, ["content"], "left").drop("content", "copies")
+    planned = selective_join(rows, originals, ["content"], "left").drop("content", "copies")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = functools.partial(_write_archive, qualified(spark, folder), date, gzip_level)
     written = planned.mapInArrow(lambda batches: write(batches), "records long")
