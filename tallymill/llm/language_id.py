@@ -1,5 +1,6 @@
 """Identifying a text's language by which language's sample helps most to compress it."""
 
+import logging
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -23,6 +24,8 @@ _SHORT_TEXT_BYTES, _SHORT_TEXT_LEVEL, _LEVEL = 512, 19, 5
 _EASY_TAIL = bytes(64)
 _LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else ord(" ") for b in range(256))
 
+_log = logging.getLogger(__name__)
+
 
 def fit_dictionaries(
     labelled: DataFrame, passages_per_language: int = 256, passage_chars: int = 512
@@ -107,7 +110,14 @@ def identify_languages(
 def drop_unidentified(
     docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN
 ) -> DataFrame:
-    """The rows whose text is not rejected, with all their columns unchanged."""
+    """The rows whose text is not rejected, with all their columns unchanged.
+
+    Null, empty and letterless texts go. Repeated rows share a verdict, and no rows give no rows.
+    Without dictionaries nothing speaks against the other texts, so they all stay.
+    """
+    if not dictionaries:
+        _log.warning("no language is known, so every text with a letter is kept")
+        return docs.where(_has_letter("text"))
     return docs.where(~language_of(docs.sparkSession, "text", dictionaries, min_margin)["rejected"])
 
 

@@ -3,14 +3,29 @@
 from random import Random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from tallymill.llm.queries import BYTE_TOKENIZER
-from tests.llm.support import library_ids, prose, table
-from tests.support import rows
+from tests.llm.support import in_id_order, library_ids, prose, table
+from tests.support import assert_rows, rows
 
 DOCUMENTS = "doc_id long, text string, lang string"
 
+LONG, TWICE, NO_ID, NO_LANG, LEAKED = (
+    prose(Random(seed), length) for seed, length in enumerate([30_000, 90, 90, 90, 90])
+)
+ODD_ROWS = [
+    *[(1, LONG, "aa"), (2, TWICE, "aa"), (2, TWICE, "aa"), (None, NO_ID, "aa"), (3, NO_LANG, None)],
+    *[(4, None, "aa"), (None, None, None), (5, "", "aa"), (6, "", None), (None, LEAKED, "aa")],
+    (7, prose(Random(5), 900, "gur zwo pf ach ist ek"), "bb"),
+]
+DROPPED = {
+    "language_id": [row for row in ODD_ROWS if not row[1]],
+    "near_dedup": [(2, TWICE, "aa"), (6, "", None)],
+    "decontamination": [(None, LEAKED, "aa")],
+}
+
 
 def write_corpus(spark, folder, docs, items) -> str:
     table(spark, docs, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
@@ -34,3 +49,28 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
 
 def test_an_empty_corpus(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
+
+
+@pytest.mark.parametrize("name", DROPPED)
+def test_each_filter_on_odd_rows(spark, tmp_path, either_scale, name):
+    folder = write_corpus(spark, tmp_path, [], [(0, LEAKED), (1, None), (None, "")])
+    docs, expected = table(spark, ODD_ROWS, DOCUMENTS), list(ODD_ROWS)
+    for row in DROPPED[name]:
+        expected.remove(row)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept, table(spark, expected, DOCUMENTS))
+
+
+def test_packing_odd_rows(spark):
+    pieces = corpus_pipeline.pack(spark, table(spark, ODD_ROWS, DOCUMENTS), "")
+    packed = b"".join(ids for *_, ids in rows(pieces, "sequence_id", "offset", "token_ids"))
+    texts = [text for _, text in in_id_order([row[:2] for row in ODD_ROWS])]
+    expected = [token for text in texts for token in [*library_ids(BYTE_TOKENIZER, text), 0]]
+    assert np.frombuffer(packed, "<u4").tolist() == expected
+
+
+def test_a_corpus_without_language_labels_is_not_emptied(spark):
+    docs = [(doc_id, text, None) for doc_id, text, _ in ODD_ROWS]
+    kept = corpus_pipeline.keep_identified_languages(spark, table(spark, docs, DOCUMENTS), "")
+    assert_rows(kept, table(spark, [doc for doc in docs if doc[1]], DOCUMENTS))
