@@ -2,6 +2,9 @@
 
 Every stage takes the documents that the one before it kept. Its result is written as Parquet in the
 shared folder and read back, so a lost executor never sends the work back to an earlier stage.
+
+All stages read texts whole, however long, and turn an empty table into an empty one. The three
+filters pass on every column of the rows that they keep, whatever its name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +19,39 @@ from tallymill.plans.scratch import stores_result
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no language of the corpus explains clearly better than the next."""
+    """Drop the documents that no language of the corpus explains clearly better than the next.
+
+    Null, empty and letterless texts go, as do those for which two languages tie. A row with a null
+    ``lang`` teaches nothing but is judged like any other, and so are null ids and repeated rows. If
+    no text has a ``lang`` at all, every text with a letter stays.
+    """
     return drop_unidentified(docs, fit_dictionaries(docs))
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the smallest id."""
+    """Of each class of exact and near copies, keep the document with the smallest id.
+
+    A null id counts as the largest. If rows repeat or tie for the smallest id, just one stays. Null
+    texts all stay, and empty ones are copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is text from the ``benchmark`` table."""
+    """Drop the documents of which a twentieth or more is text from the ``benchmark`` table.
+
+    Only the text decides, so null ids and repeated rows are judged like any others. Null and empty
+    texts stay, and null and empty benchmark items match nothing.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1024 tokens: a row for each piece, with its ids."""
+    """Pack the documents into sequences of 1024 tokens: a row for each piece, with its ids.
+
+    A null or empty text is just the end id, and a long one spans several sequences. Null ids come
+    first, equal ids are ordered by text, and repeated rows are all packed. Other columns go.
+    """
     return pieces_of(pack_documents(docs, tokenizer_file(BYTE_TOKENIZER)))
 
 
