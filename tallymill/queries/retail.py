@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.jobs import retail as jobs
 from tallymill.jobs.options import FileOptions
@@ -30,10 +31,16 @@ def run_csv_job(
 ) -> DataFrame:
     """Export ``invoice_lines`` as CSV, run a retail job on the files and read its output back."""
     output = scratch_path(spark, "retail-output")
-    # Stored text may hold line breaks.
+    # Files with line breaks inside quotes cannot be split among tasks.
+    files = FileOptions(multi_line=_has_line_breaks(read_table(spark, data_dir, "invoice_lines")))
     with as_files(read_spread(spark, data_dir, "invoice_lines"), write_invoice_csv) as source:
-        job(spark, source, **{output_name: output}, files=FileOptions(multi_line=True))
-    return read_csv(spark, output, schema, multiLine=True)
+        job(spark, source, **{output_name: output}, files=files)
+    return read_csv(spark, output, schema, multiLine=files.multi_line)
+
+
+def _has_line_breaks(table: DataFrame) -> bool:
+    text = F.concat_ws("", *(name for name, kind in table.dtypes if kind == "string"))
+    return table.where(text.contains("\n") | text.contains("\r")).count() > 0
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from tallymill.jobs.retail import write_customer_reports
 from tallymill.operators.orders import flatten_orders
 from tallymill.queries import markets, orders, retail, segments, sensors, text
 from tallymill.sources.readers import read_orders
-from tests.support import physical_plan, write_lines
+from tallymill.sources.schemas import INVOICE_SCHEMA
+from tests.support import physical_plan, rows, write_lines
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
@@ -54,3 +56,18 @@ def test_text_is_parsed_once_however_often_the_result_is_used(spark, sample_dir,
     source = write_lines(tmp_path / "orders.json", ["{}"])
     plan = physical_plan(flatten_orders(read_orders(spark, source)))
     assert plan.count("from_json(") == plan.count("transform(") == 1
+
+
+@pytest.mark.parametrize("code, whole_files", [('#a, "b" ', False), ("a\nb", True), ("a\rb", True)])
+def test_exports_are_split_among_tasks_unless_text_holds_line_breaks(
+    spark, tmp_path, monkeypatch, code, whole_files
+):
+    def job(*arguments, files, **outputs):
+        assert files.multi_line == whole_files
+        write_customer_reports(*arguments, files=files, **outputs)
+
+    monkeypatch.setattr(retail.jobs, "write_customer_reports", job)
+    line = {"invoice_no": "#1", "stock_code": code, "quantity": 2, "customer_id": 5, "batch_no": 1}
+    table = spark.createDataFrame([line], f"{INVOICE_SCHEMA}, batch_no int")
+    table.write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    assert rows(retail.customer_profile_job(spark, str(tmp_path)), "top_product") == [(code,)]
