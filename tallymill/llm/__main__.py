@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.llm import warc
 from tallymill.llm.decontamination import contamination, drop_contaminated
 from tallymill.llm.language_id import drop_unidentified, fit_dictionaries, identify_languages
-from tallymill.llm.licenses import scan_licenses
+from tallymill.llm.license_templates import STANDARD_TEMPLATES
+from tallymill.llm.licenses import read_templates, scan_licenses
 from tallymill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tallymill.llm.packing import Packing, pack_documents
 from tallymill.llm.token_counts import count_tokens
@@ -44,7 +45,8 @@ def languages(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def licenses(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the licences that each document states."""
-    return scan_licenses(spark.read.parquet(args.source))
+    own = read_templates(spark, args.templates) if args.templates else []
+    return scan_licenses(spark.read.parquet(args.source), [*STANDARD_TEMPLATES, *own])
 
 
 def decontaminate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -86,6 +88,7 @@ _OPTIONS = {
     "--queries": {"help": "table of vec_id, embedding", "required": True},
     "--k": {"help": "results per query", "type": int, "default": 20},
     "--labelled": {"help": "table of text, lang to learn from", "required": True},
+    "--templates": {"help": "folder of further licence texts, as NAME.txt"},
     "--benchmark": {"help": "table of item_id, text", "required": True},
     "--drop": {"help": "write the documents that pass, not a report", "action": "store_true"},
     "--allow": {"help": "rules such as example.org/docs/", "nargs": "+", "default": []},
@@ -100,7 +103,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | None], list[str]
     archive: [],
     salvage: [],
     languages: ["--labelled", "--drop"],
-    licenses: [],
+    licenses: ["--templates"],
     decontaminate: ["--benchmark", "--drop"],
     urls: ["--allow", "--block"],
     deduplicate: ["--threshold", "--drop"],

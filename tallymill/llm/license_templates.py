@@ -152,4 +152,5 @@ STANDARD_TEMPLATES = (
         Template(spdx, f"{opening} {name}")
         for (spdx, name), opening in itertools.product(_NAMES, _OPENINGS)
     ),
+    *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
 )

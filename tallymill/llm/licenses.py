@@ -22,7 +22,8 @@ MIN_DICE = 0.8
 # Templates travel inside the plan, so their total length is limited.
 _MOST_TEMPLATE_CHARS = 4_000_000
 _SPELLINGS = {"licence": "license", "https": "http"}
-_PASSAGE_BREAKS = (r"\R", r"\R|(?<=[.!?])\s", r"\n[^\p{L}\p{N}\n]*+\n")
+# These cut a text into lines, sentences, sentences within lines, and paragraphs.
+_PASSAGE_BREAKS = (r"\R", r"(?<=[.!?])\s", r"\R|(?<=[.!?])\s", r"\n[^\p{L}\p{N}\n]*+\n")
 _GAP = "\x00"
 _TOLERANCE = 1e-9
 
@@ -48,6 +49,14 @@ def scan_licenses(
     return found.select("doc_id", best.license.alias("license"), best.dice.alias("dice"), "matches")
 
 
+def read_templates(spark: SparkSession, path: str) -> list[Template]:
+    """A template for each text file at a path or glob, named like the file without ``.txt``."""
+    files = spark.read.format("binaryFile").load(path)
+    _require_room(files.agg(F.zeroifnull(F.sum("length"))).first()[0])
+    name = F.regexp_extract("path", r"([^/]+?)(\.txt)?$", 1)
+    return sorted(map(Template._make, files.select(name, F.make_valid_utf8("content")).collect()))
+
+
 def license_matches(
     spark: SparkSession, text: Column, templates: Sequence[Template], min_dice: float = MIN_DICE
 ) -> Column:
@@ -103,10 +112,14 @@ def _constant(value: object, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def _require_room(length: int) -> None:
+    if length > _MOST_TEMPLATE_CHARS:
+        raise ValueError("the templates are too long; scan for them in several portions")
+
+
 def _compiled(spark: SparkSession, templates: Sequence[Template]) -> tuple[Column, Column]:
     """Two constants: the templates as ``license, bigrams``, and all their bigrams."""
-    if sum(len(template.text) for template in templates) > _MOST_TEMPLATE_CHARS:
-        raise ValueError("the templates are too long; scan for them in several portions")
+    _require_room(sum(len(template.text) for template in templates))
     texts = _constant(
         [template._asdict() for template in templates], "array<struct<license string, text string>>"
     )

@@ -8,7 +8,7 @@ import pytest
 
 from tallymill.llm import queries
 from tallymill.llm.license_templates import STANDARD_TEMPLATES, Template
-from tallymill.llm.licenses import scan_licenses
+from tallymill.llm.licenses import read_templates, scan_licenses
 from tests.llm.support import odd_documents, prose, table
 from tests.support import assert_rows, physical_plan, rows
 
@@ -40,6 +40,30 @@ def test_case_comment_marks_spelling_and_several_licences(spark):
     assert licenses_of(spark, texts) == [("MIT",), ("All-Rights-Reserved", "MIT"), (), ()]
 
 
+def test_tags_and_a_statement_that_is_wrapped_inside_a_paragraph(spark):
+    filler = prose(Random(2), 30)
+    texts = [
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;",
+        "# SPDX-License-Identifier: EPL-2.0",
+        f"{filler}. Licensed under the\nApache License,\nVersion 2.0. {filler}",
+    ]
+    assert licenses_of(spark, texts) == [("GPL-2.0",), (), ("Apache-2.0",)]
+
+
+def test_templates_from_a_folder(spark, tmp_path):
+    # A made-up licence, of which the document has a slightly shortened copy.
+    terms = prose(Random(3), 2000)
+    (tmp_path / "House-1.0.txt").write_text(terms)
+    templates = read_templates(spark, str(tmp_path))
+    assert templates == [("House-1.0", terms)]
+    found = scan_licenses(table(spark, [(1, terms[500:])]), templates)
+    assert rows(found, "license") == [("House-1.0",)]
+
+    (tmp_path / "Huge").write_text("word " * 10**6)
+    with pytest.raises(ValueError, match="too long"):
+        read_templates(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("least", [0.5, 0.8])
 def test_the_bounds_prune_no_match(spark, least):
     random = Random(7)
