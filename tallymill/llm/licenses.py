@@ -33,10 +33,11 @@ def scan_licenses(
 ) -> DataFrame:
     """``doc_id, license, dice, matches`` for every row.
 
-    ``matches`` has the best ``license, dice, passage`` for each licence found, best first, and the
-    other two columns repeat its head. A passage is the whole text, a paragraph, a line, a sentence
-    or a run of lines that read like a licence. It counts for its closest template only. Ties go to
-    the licence that sorts first.
+    ``matches`` has the best ``license, dice, passage`` for each licence found, and the other two
+    columns repeat its head. The licence with the most matched bigrams comes first, so a whole
+    licence outranks the "All rights reserved" above it. A passage is the whole text, a paragraph, a
+    line, a sentence or a run of lines that read like a licence. It counts for its closest template
+    only. Ties go to the higher coefficient, and then to the licence that sorts first.
 
     A text without a licence, null and empty ones included, has no matches and a null licence.
     Long texts are scanned whole. Repeated rows and null ids each get a row. Other columns are
@@ -151,7 +152,7 @@ def _passages(text: Column, candidates: Column) -> Column:
 
 
 def _closest(candidates: Column, least_share: float, passage: Column, own: Column) -> Column:
-    """``rank, license, passage`` for the template most like a passage; the rank is minus Dice."""
+    """``rank, license, passage, shared`` for the closest template; the rank is minus Dice."""
 
     def similar_size(template: Column) -> Column:
         sizes = F.size(own), F.size(template.bigrams)
@@ -160,8 +161,8 @@ def _closest(candidates: Column, least_share: float, passage: Column, own: Colum
     def scored(template: Column) -> Column:
         shared = F.size(F.array_intersect(own, template.bigrams))
         dice = 2 * shared / (F.size(own) + F.size(template.bigrams))
-        name = template.license.alias("license")
-        return F.struct((-dice).alias("rank"), name, passage.alias("passage"))
+        rank, name = (-dice).alias("rank"), template.license.alias("license")
+        return F.struct(rank, name, passage.alias("passage"), shared.alias("shared"))
 
     return F.array_min(F.transform(F.filter(candidates, similar_size), scored))
 
@@ -174,4 +175,5 @@ def _best_per_license(ranked: Column) -> Column:
         dice = (-match.rank).alias("dice")
         return F.struct(match.license.alias("license"), dice, match.passage.alias("passage"))
 
-    return F.transform(F.filter(ranked, is_first), present)
+    longest_first = F.array_sort(F.filter(ranked, is_first), lambda a, b: b.shared - a.shared)
+    return F.transform(longest_first, present)

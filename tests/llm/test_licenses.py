@@ -37,7 +37,13 @@ def test_case_comment_marks_spelling_and_several_licences(spark):
         "The rights of all are reserved under the license.",
         "This work is licensed under the Imaginary License.",
     ]
-    assert licenses_of(spark, texts) == [("MIT",), ("All-Rights-Reserved", "MIT"), (), ()]
+    assert licenses_of(spark, texts) == [("MIT",), ("MIT", "All-Rights-Reserved"), (), ()]
+
+
+def test_a_reworded_licence_outranks_its_own_copyright_line(spark):
+    terms = next(text for name, text in STANDARD_TEMPLATES if name == "BSD-3-Clause")
+    text = f"Copyright Nobody.\nAll rights reserved.\n\n{terms.replace('COPYRIGHT HOLDER', 'OWNER')}"
+    assert licenses_of(spark, [text]) == [("BSD-3-Clause", "All-Rights-Reserved")]
 
 
 def test_tags_and_a_statement_that_is_wrapped_inside_a_paragraph(spark):
