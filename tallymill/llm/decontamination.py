@@ -103,7 +103,8 @@ def _judged(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> D
 
 def _windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
     """``window, length, item_ids`` for each distinct window, its words joined by spaces."""
-    items = benchmark.select("item_id", word_list("text").alias("words")).where(F.size("words") > 0)
+    words = word_list(F.make_valid_utf8("text")).alias("words")
+    items = benchmark.select("item_id", words).where(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(rule.window_words))
     firsts = F.sequence(F.lit(1), F.size("words") - length + 1)
     texts = F.transform(firsts, lambda at: F.array_join(F.slice("words", at, length), " "))

@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.tasks import prepare_tasks
+from tallymill.llm.tasks import prepare_tasks, well_formed
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -82,7 +82,7 @@ def language_of(
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = _compressors(shared.value)
-        for texts in batches:
+        for texts in map(well_formed, batches):
             winners, margins = np.full(len(texts), -1), np.zeros(len(texts))
             for row in pc.indices_nonzero(texts.is_valid()).to_pylist() if shared.value else ():
                 winners[row], margins[row] = _contest(texts[row].as_py(), compressors)

@@ -47,10 +47,23 @@ def _ship_package(spark: SparkSession) -> None:
     _supplied_applications.add(spark.sparkContext.applicationId)
 
 
+def well_formed(texts: pa.Array) -> pa.Array:
+    """The texts with U+FFFD for any bytes that are not UTF-8, which Spark's strings may hold."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        contents = texts.cast(pa.large_binary()).to_pylist()
+        repaired = [None if raw is None else raw.decode(errors="replace") for raw in contents]
+        return pa.array(repaired, texts.type)
+    return texts
+
+
 def by_text_size(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into batches of about ``size`` bytes of ``text``, however they arrived."""
+    """Regroup rows, however they arrived, into about ``size`` bytes of well-formed ``text``."""
     held, seen = [], 0
     for batch in filter(len, batches):
+        at = batch.schema.get_field_index("text")
+        batch = batch.set_column(at, batch.field(at), well_formed(batch[at]))
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _BYTES_PER_ROW
         ends = seen + np.cumsum(lengths, dtype=np.int64)
         start, seen = 0, ends[-1]

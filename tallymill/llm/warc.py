@@ -80,7 +80,8 @@ def write_archives(
     make_folder(spark, folder)
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
+    url = F.make_valid_utf8("url").alias("url")
+    rows = pages.select(F.col("page_id").cast("long"), url, payload.alias("payload"))
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
