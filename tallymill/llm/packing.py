@@ -47,8 +47,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     bounds a task's memory at the price of one part-filled sequence in a few thousand.
 
     A null or empty text is just the end id, and a long one spans several sequences. Repeated rows
-    are all packed. Null ids come first, equal ids are ordered by text, and among equally cheap
-    plans the later cuts win. Other columns are ignored. An empty table gives no sequence.
+    are all packed. Null ids come first, equal ids are ordered by text within each shard, and among
+    equally cheap plans the later cuts win. Other columns are ignored. An empty table gives no
+    sequence.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 

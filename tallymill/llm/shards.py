@@ -1,10 +1,12 @@
 """Cutting a corpus into consecutive ranges of ``doc_id``, the same ones in every run."""
 
+import json
 import math
+import operator
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DOCS_PER_SHARD = 4096
@@ -16,22 +18,67 @@ _SAMPLED_IDS_PER_SHARD = 64
 def in_ordered_shards(docs: DataFrame, docs_per_shard: int = DOCS_PER_SHARD) -> DataFrame:
     """``shard, doc_id, text`` with one shard per partition, each sorted by id and then text.
 
-    Null ids come first. Unlike ``repartitionByRange``, this finds its bounds without reading the
-    texts, and from a sample by hash, so they do not depend on how the input is laid out.
+    Null ids come first. An id with the rows of two shards or more is crowded: its rows are dealt
+    out evenly over consecutive shards, even if their texts are equal too.
+
+    Unlike ``repartitionByRange``, this finds its bounds without reading the texts, and places rows
+    by their content alone. A task that is repeated therefore fills the same shards.
     """
-    total = docs.count()
-    shards = max(1, min(math.ceil(total / docs_per_shard), MOST_SHARDS))
-    one_in = max(1, total // (shards * _SAMPLED_IDS_PER_SHARD))
-    position = F.col("doc_id").cast("double")
-    sampled = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0).select(position)
-    ids = np.sort(sampled.dropna().distinct().toArrow().column(0).to_numpy())
-    bounds = np.unique(ids[np.arange(1, shards) * len(ids) // shards]) if len(ids) else ids
-
-    rows = docs.select("doc_id", "text", F.coalesce(position, F.lit(-math.inf)).alias("position"))
-    if len(bounds):
-        splits = [-math.inf, *bounds.tolist(), math.inf]
-        rows = Bucketizer(splits=splits, inputCol="position", outputCol="shard").transform(rows)
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    null_cuts, cuts = _cuts(rows, docs_per_shard)
+    shards, last = null_cuts + len(cuts) + 1, null_cuts + _cuts_passed(cuts, operator.le)
+    if null_cuts or len(set(cuts)) < len(cuts):
+        first = F.when(F.isnull("doc_id"), 0).otherwise(null_cuts + _cuts_passed(cuts, operator.lt))
+        is_crowded = last - first > 1
+        single = rows.where(~is_crowded).withColumns({"shard": last, "copies": F.lit(1)})
+        placed = single.unionByName(_dealt(rows.where(is_crowded), first, last - first + 1))
+        expanded = F.explode(F.array_repeat("shard", "copies"))
+        placed = placed.repartitionById(shards, "shard").withColumn("shard", expanded)
     else:
-        rows = rows.withColumn("shard", F.lit(0))
-    rows = rows.select(F.col("shard").cast("int"), F.col("doc_id").cast("long"), "text")
-    return rows.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("doc_id", "text")
+        placed = rows.withColumn("shard", last).repartitionById(shards, "shard")
+    return placed.select("shard", "doc_id", "text").sortWithinPartitions("doc_id", "text")
+
+
+def _cuts(rows: DataFrame, docs_per_shard: int) -> tuple[int, list[int]]:
+    """Where shards after the first begin: how many among the null ids, and the others' first ids.
+
+    Only a crowded id is listed more than once.
+    """
+    total = rows.count()
+    size = max(docs_per_shard, total // MOST_SHARDS + 1)
+    shards = max(1, math.ceil(total / size))
+    one_in = max(1, total // (shards * _SAMPLED_IDS_PER_SHARD))
+    is_crowded = F.col("count") >= 2 * size
+    is_sampled = F.col("doc_id").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
+    chosen = rows.groupBy("doc_id").count().where(is_crowded | is_sampled)
+    own_cuts = F.when(is_crowded, F.floor(F.col("count") / size)).otherwise(0).alias("cuts")
+    found = chosen.select("doc_id", own_cuts).toArrow()
+
+    ids, repeats = (column.to_numpy() for column in found.drop_null().columns)
+    within_ids, sample = int(found["cuts"].to_numpy().sum()), np.sort(ids[repeats == 0])
+    rest = shards - within_ids if len(sample) else 1
+    between_ids = np.unique(sample[np.arange(1, rest) * len(sample) // max(rest, 1)])
+    cuts = np.sort(np.concatenate([between_ids, np.repeat(ids, repeats)]))
+    return within_ids - int(repeats.sum()), cuts.tolist()
+
+
+def _cuts_passed(cuts: list[int], test: Callable[[Column, Column], Column]) -> Column:
+    """By binary search, for how many of the ascending cuts ``test(cut, doc_id)`` holds."""
+    listed = F.from_json(F.lit(json.dumps(cuts)), "array<long>")
+    strides = [1 << power for power in range(len(cuts).bit_length(), -1, -1)]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = test(F.get(listed, passed + stride - 1), F.col("doc_id"))
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def _dealt(rows: DataFrame, first: Column, shards: Column) -> DataFrame:
+    """``doc_id, text, shard, copies``: equal rows take their id's shards in turn."""
+    turns = F.sequence(F.lit(0), F.least("count", shards) - 1)
+    counted = rows.groupBy("doc_id", "text").count().withColumn("turn", F.explode(turns))
+    shard = first + F.pmod(F.hash("text").cast("long") + F.col("turn"), shards)
+    copies = F.ceil((F.col("count") - F.col("turn")) / shards)
+    placed = shard.cast("int").alias("shard"), copies.cast("int").alias("copies")
+    return counted.select("doc_id", "text", *placed)

@@ -55,8 +55,8 @@ def write_token_files(
     """Encode every text, append ``end_id``, and write a new data set in ``folder``.
 
     A null or empty text becomes just ``end_id``, and a long one is never cut. Repeated rows are
-    all written. Null ids come first, and rows with equal ids are ordered by text. Other columns are
-    ignored. An empty table gives an empty data set.
+    all written. Null ids come first, and rows with equal ids are ordered by text within each shard.
+    Other columns are ignored. An empty table gives an empty data set.
     """
     spark = docs.sparkSession
     definition = share_tokenizer(spark, tokenizer_path)
