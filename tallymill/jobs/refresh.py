@@ -10,29 +10,33 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import CENTS_TYPE, average_in_cents
 from tallymill.functions.words import ASCII_WORDS, WordRule
 from tallymill.operators.sales import clean_sales
-from tallymill.operators.text import merge_counts, word_counts
+from tallymill.operators.text import merge_counts, sum_counts, word_counts
 from tallymill.plans.joins import lookup_join
 from tallymill.plans.scratch import ScratchTable, scratch_scope
 from tallymill.sources.keyed import KeyedTable
 from tallymill.sources.tables import delivery_numbers
-from tallymill.sources.versioned import LogTable, SnapshotTable
+from tallymill.sources.versioned import LogTable
 
 
 class WordTotals:
-    """Word totals to which every text file is added once, however often it is offered."""
+    """Word totals to which every text file is added once, however often it is offered.
 
-    _SCHEMA = "word string, old_count bigint, added bigint, word_count bigint"
+    A refresh writes only the words of its own files.
+    """
+
+    _SCHEMA = "word string, word_count bigint, first_step int, last_step int, last_added bigint"
+    # The step that the initial counts are ascribed to, so that they never pass for added ones.
+    _BEFORE_ALL = -1
 
     def __init__(self, spark: SparkSession, path: str, rule: WordRule = ASCII_WORDS):
         self._rule = rule
-        self._totals = SnapshotTable(spark, f"{path}/totals", self._SCHEMA)
+        self._totals = KeyedTable(spark, f"{path}/totals", self._SCHEMA, ["word"], self._add_up)
         self._files = LogTable(spark, f"{path}/files", "file_name string")
 
     def initialise(self, counts: DataFrame) -> None:
         """Store the partial counts to start from. Totals that have content are left as they are."""
         if not self._totals.steps():
-            unchanged = {"old_count": F.col("word_count"), "added": F.lit(0)}
-            self._totals.update(0, lambda _: merge_counts(counts).withColumns(unchanged))
+            self._totals.add(0, self._of_step(merge_counts(counts), self._BEFORE_ALL))
 
     @scratch_scope()
     def refresh(self, lines: DataFrame) -> bool:
@@ -46,22 +50,31 @@ class WordTotals:
             return False
 
         new_lines = lookup_join(lines, new_files, ["file_name"], "left_semi")
-        added = word_counts(new_lines, rule=self._rule).toDF("word", "added")
-
-        def add(stored: DataFrame) -> DataFrame:
-            return (
-                stored.select("word", F.col("word_count").alias("old_count"))
-                .join(added, "word", "full")
-                .fillna(0, ["added"])
-                .withColumn("word_count", F.zeroifnull("old_count") + F.col("added"))
-            )
-
-        self._totals.update(step, add)
+        self._totals.add(step, self._of_step(word_counts(new_lines, rule=self._rule), step))
         return True
 
+    @staticmethod
+    def _of_step(counts: DataFrame, step: int) -> DataFrame:
+        steps = {"first_step": F.lit(step), "last_step": F.lit(step)}
+        return counts.withColumns(steps).withColumn("last_added", F.col("word_count"))
+
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("word").agg(
+            sum_counts().alias("word_count"),
+            F.min("first_step").alias("first_step"),
+            F.max("last_step").alias("last_step"),
+            F.max_by("last_added", "last_step").alias("last_added"),
+        )
+
     def read(self) -> DataFrame:
         """Each ``word_count``, with its ``old_count`` and what the last refresh ``added``."""
-        return self._totals.read()
+        latest = self._totals.next_step() - 1
+        added = F.when(F.col("last_step") == latest, F.col("last_added")).otherwise(0)
+        old_count = F.when(F.col("first_step") < latest, F.col("word_count") - added)
+        return self._totals.read().select(
+            "word", old_count.alias("old_count"), added.alias("added"), "word_count"
+        )
 
 
 class CustomerSummary:

@@ -7,8 +7,8 @@ from tallymill.jobs import text as jobs
 from tallymill.jobs.refresh import WordTotals
 from tallymill.operators.vocabulary import word_pair_counts
 from tallymill.session import overridden
+from tallymill.sources.keyed import KeyedTable
 from tallymill.sources.readers import read_counts, read_text, stream_text
-from tallymill.sources.versioned import SnapshotTable
 from tallymill.sources.writers import write_counts
 from tallymill.streaming.runner import UNTIL_DONE
 from tallymill.streaming.words import start_word_counts
@@ -103,7 +103,7 @@ def test_a_refresh_counts_each_file_once_even_after_a_stop(spark, tmp_path, monk
 
     write_lines(tmp_path / "in/second.txt", ["dog dog"])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(SnapshotTable, "update", lambda *_: 1 / 0)
+        patch.setattr(KeyedTable, "_commit", lambda *_, **__: 1 / 0)
         main(refresh)
     assert rows(totals.read()) == after_first
 
@@ -112,6 +112,17 @@ def test_a_refresh_counts_each_file_once_even_after_a_stop(spark, tmp_path, monk
         assert rows(totals.read()) == [("Cat", 1, 0, 1), ("cat", 6, 0, 6), ("dog", 1, 2, 3)]
 
 
+def test_a_refresh_writes_only_recent_words(spark, tmp_path):
+    totals = WordTotals(spark, str(tmp_path))
+    totals.initialise(spark.range(5000).selectExpr("concat('w', id) AS word", "id AS word_count"))
+    for step in range(1, 7):
+        lines = [(f"{step}.txt", f"w7 new{step}")]
+        assert totals.refresh(spark.createDataFrame(lines, "file_name string, line string"))
+        assert spark.read.parquet(f"{tmp_path}/totals/step={step}/rows").count() <= 1 + step
+    found = rows(totals.read().where("word IN ('new5', 'new6', 'w7', 'w8')"))
+    assert found == [("new5", 1, 0, 1), ("new6", None, 1, 1), ("w7", 12, 1, 13), ("w8", 8, 0, 8)]
+
+
 def test_the_stream_resumes_without_losing_or_repeating_files(spark, tmp_path):
     source, path = f"{tmp_path}/in", f"{tmp_path}/out"
     write_lines(tmp_path / "in/first.txt", ["cat cat dog", "cat"])
