@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from tallymill.plans.scratch import ScratchTable
 from tallymill.session import build_session, overridden
 from tests.odd_tables import write_odd_tables
 from tests.support import LARGE_SCALE_PLANS
@@ -68,3 +69,16 @@ def either_scale(request):
     """Run a test once with each kind of plan."""
     if request.param == "large-scale":
         request.getfixturevalue("large_scale_plans")
+
+
+@pytest.fixture
+def scratch_rows(monkeypatch) -> list[int]:
+    """The number of rows in each scratch table that is stored during a test."""
+    counts, store = [], ScratchTable.__init__
+
+    def store_and_count(table, frame):
+        store(table, frame)
+        counts.append(table.extent().rows)
+
+    monkeypatch.setattr(ScratchTable, "__init__", store_and_count)
+    return counts

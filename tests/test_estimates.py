@@ -5,13 +5,17 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.models import bucket_mates
 from tallymill.models.lookalikes import similar_customers
 from tallymill.operators import sketches
+from tallymill.plans.limits import CHUNK_ITEMS, TILE_ITEMS
 from tallymill.queries import estimates, text
 from tallymill.queries.common import WITH_READINGS, WITH_SALES
+from tallymill.session import overridden
 from tests.support import rows, run_sql
 
 
@@ -140,3 +144,36 @@ def test_lookalikes_in_crowded_buckets(spark):
     lines = [(customer, code) for customer, codes in enumerate(sets) for code in codes]
     bought = pd.DataFrame(lines, columns=["customer_id", "stock_code"])
     assert_lookalikes(similar_customers(spark.createDataFrame(bought)), bought)
+
+
+@pytest.mark.parametrize("limits", [{}, {TILE_ITEMS.key: 2000, CHUNK_ITEMS.key: 6}])
+def test_lookalikes_store_no_more_rows_than_purchases(spark, scratch_rows, limits):
+    sets = []
+    for pair in range(100):
+        core = {"bag", "postage", *(f"{pair}-{n}" for n in range(3))}
+        sets += [core, core | {f"{pair}+{n}" for n in range(pair % 3)}]
+    lines = [(customer, code) for customer, codes in enumerate(sets) for code in codes]
+    with overridden(spark, limits):
+        found = similar_customers(spark.createDataFrame(lines, ["customer_id", "stock_code"]))
+    assert rows(found) == [(own, own ^ 1, 5 / len(sets[own | 1])) for own in range(200)]
+    assert max(scratch_rows) == len(lines)
+
+
+def test_only_seekers_without_a_partner_go_through_a_whole_crowd(monkeypatch):
+    sets = [[1, 2, 3, 4, 5]] * 3000
+    sets[0], sets[-1] = [1, 10, 11, 12, 13, 14, 15], [1, 10, 11, 12, 16, 17, 18]
+    tile = {
+        "customer_id": range(3000),
+        "size": list(map(len, sets)),
+        "products": sets,
+        "sketch": pa.array([[]] * 3000, pa.list_(pa.int32())),
+        "buckets": [[7]] * 3000,
+        "seeks": [True] * 2999 + [False],
+    }
+    matcher, tested = bucket_mates.Matcher(0.4, 0, pa.table(tile)), []
+    compare = matcher.test
+    monkeypatch.setattr(matcher, "test", lambda a, b: (tested.append(len(a)), compare(a, b)))
+    found = bucket_mates.meet_all_mates(matcher).to_pylist()
+    assert len(found) == 3000
+    assert found[0] == {"a": 0, "b": 2999, "similarity": 0.4}
+    assert sum(tested) < 100 * 3000
