@@ -5,17 +5,16 @@ A basket is the set of products on one invoice of one customer. Baskets of every
 
 import math
 from decimal import Decimal
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.plans.cooccurrence import (
     MEMBER_BYTES_PER_TASK,
+    ItemGraph,
     most_similar,
-    neighbour_counts,
     shared_pairs,
-    spread_through_groups,
 )
 from tallymill.plans.evaluation import with_column_once
 from tallymill.plans.graphs import connected_components, page_rank
@@ -123,11 +122,10 @@ def product_families(
 
 def product_centrality(sales: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each product's neighbours and PageRank, in the graph weighted by shared baskets."""
-    members = basket_members(sales)
-    products = materialize(neighbour_counts(members).withColumnRenamed("item", "id"))
-    spread = partial(spread_through_groups, members.rows.withColumnRenamed("item", "id"))
-    ranked = products.join(page_rank(products, spread, damping), "id")
-    return ranked.withColumnRenamed("id", "stock_code")
+    graph = ItemGraph(basket_members(sales))
+    products = graph.neighbour_counts()
+    ranked = products.join(page_rank(graph.items.rows, graph.spread, damping), "id")
+    return ranked.select(F.col("item").alias("stock_code"), "neighbours", "score")
 
 
 def similar_products(items: DataFrame, k: int = 5) -> DataFrame:

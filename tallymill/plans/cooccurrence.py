@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallymill.plans import kernels
 from tallymill.plans.joins import lookup_join
-from tallymill.plans.limits import BLOCK_PAIRS, CHUNK_ITEMS
+from tallymill.plans.limits import BLOCK_PAIRS, BROADCAST_ROWS, CHUNK_ITEMS
+from tallymill.plans.ordered import ordered_scan, row_number
 from tallymill.plans.scratch import ScratchTable, materialize
 
 MEMBER_BYTES_PER_TASK = 128 * 1024
@@ -110,24 +111,68 @@ def most_similar(table: ScratchTable, k: int) -> DataFrame:
     return ranked.union(others.select("item", F.col("pos") + 1, "col", "weight", F.lit(1.0)))
 
 
-def neighbour_counts(table: ScratchTable) -> DataFrame:
-    """``item, neighbours``: the number of other items with which each shares a group.
+class ItemGraph:
+    """The graph in which every group that holds two items adds one to the weight between them.
 
-    Items that are in exactly the same groups take part as one, weighted by their number.
+    Its edges are never listed. ``items`` gives every ``item`` an ``id`` from 0, and the groups are
+    shuffled once, into stored lists of those. Of the items that are in exactly the same groups, one
+    is the ``leader``. Leaders are numbered first, from the most frequent on.
     """
-    twins = materialize(_twin_classes(table.rows))
-    classes = ScratchTable(
-        twins.groupBy("twins").agg(F.min("item").alias("item"), F.count("*").alias("weight"))
-    )
-    members = lookup_join(table.rows, classes.select("item", "weight"), ["item"])
-    reached = (
-        _finished_rows(table, members, kernels.partner_weights)
-        .groupBy(F.col("a").alias("item"))
-        .agg(F.sum("b_groups").alias("reached"))
-    )
-    neighbours = (F.zeroifnull("reached") + F.col("weight") - 1).alias("neighbours")
-    counts = classes.rows.join(reached, "item", "left").select("twins", neighbours)
-    return lookup_join(twins, counts, ["twins"]).select("item", "neighbours")
+
+    def __init__(self, table: ScratchTable):
+        twins = materialize(_twin_classes(table.rows))
+        leaders = ScratchTable(twins.groupBy("twins").agg(F.min("item").alias("leader")))
+        follows, rarity = F.col("item") != F.col("leader"), -F.col("weight")
+        items = lookup_join(twins, leaders, ["twins"])
+        items = items.select("item", "leader", follows.alias("follows"), rarity.alias("rarity"))
+        items = ordered_scan(items, [], ["follows", "rarity", "leader"], id=row_number())
+        number = (F.col("id") - 1).cast("int").alias("id")
+        self.items = ScratchTable(items.select("item", "leader", number))
+        self._leader_count = leaders.extent().rows
+        self._tasks = table.task_count(MEMBER_BYTES_PER_TASK)
+
+        spark = table.rows.sparkSession
+        divided = _group_sizes(table.rows).where(F.col("size") > CHUNK_ITEMS.of(spark))
+        members = lookup_join(table.rows, divided, ["group"], "left")
+        members = lookup_join(members, self.items.select("item", "id"), ["item"])
+        word = F.shiftright("id", kernels.WORD_SHIFT)
+        self._lists = _group_lists(members, F.col("id"), word, self._tasks)
+
+        self._sent_ids = min(self.items.extent().rows, BROADCAST_ROWS.of(spark))
+        is_local = (F.col("chunks") == 1) & (F.array_max("items") < self._sent_ids)
+        self._local_lists = self._lists.where(is_local).select("items")
+        others = self._lists.where(~is_local).select("group", F.explode("items").alias("id"))
+        self._other_members = ScratchTable(others)
+
+    def neighbour_counts(self) -> DataFrame:
+        """``item, id, neighbours``: the number of other items with which each shares a group.
+
+        Each task marks in sparse bitmaps whom the leaders meet in its share of the groups.
+        """
+        mark = partial(kernels.mark_partners, below=self._leader_count)
+        tiles = _own_tiles(self._lists, self._tasks)
+        reached = (
+            tiles.mapInArrow(mark, "id int, word int, bits bigint")
+            .groupBy("id", "word")
+            .agg(F.bit_count(F.bit_or("bits")).alias("reached"))
+            .groupBy("id")
+            .agg((F.sum("reached") - 1).alias("neighbours"))
+        )
+        counts = reached.join(self.items.rows, "id").select("leader", "neighbours")
+        return lookup_join(self.items.rows, counts, ["leader"]).drop("leader")
+
+    def spread(self, vector: ScratchTable, value: Column) -> DataFrame:
+        """``spread_through_groups``, but most groups are summed in the tasks that read them.
+
+        The tasks are sent the values of as many of the first items as a broadcast may hold. Only
+        the groups that have a later item, or several chunks, are joined to their values.
+        """
+        sent = vector.rows.where(F.col("id") < self._sent_ids).select("id", value.alias("value"))
+        spread = partial(kernels.spread_in_lists, vector=sent.toArrow())
+        received = self._local_lists.mapInArrow(spread, "id int, received double")
+        if self._other_members.extent().rows:
+            return received.union(spread_through_groups(self._other_members.rows, vector, value))
+        return received
 
 
 def spread_through_groups(members: DataFrame, vector: ScratchTable, value: Column) -> DataFrame:
@@ -165,13 +210,41 @@ def _pair_schema(members: DataFrame) -> str:
     return f"a {kind}, b {kind}, a_groups bigint, b_groups bigint, shared bigint"
 
 
+def _chunk_count(members: DataFrame) -> Column:
+    return F.coalesce(F.ceil(F.col("size") / CHUNK_ITEMS.of(members.sparkSession)), F.lit(1))
+
+
+def _group_lists(members: DataFrame, listed: Column, dealt_by: Column, tasks: int) -> DataFrame:
+    """The stored ``group, chunks, chunk, items``. A small group's ``size`` may be null."""
+    chunks = _chunk_count(members)
+    return materialize(
+        members.withColumns({"chunks": chunks, "chunk": F.pmod(F.xxhash64(dealt_by), chunks)})
+        .repartition(tasks, "group", "chunk")
+        .groupBy("group", "chunks", "chunk")
+        .agg(F.collect_list(listed).alias("items"))
+    )
+
+
+def _own_tiles(lists: DataFrame, tasks: int) -> DataFrame:
+    """Each chunk ``left`` beside every chunk ``right`` of its group. Whole groups do not move."""
+    left, right = F.col("items").alias("left"), F.col("items").alias("right")
+    divided = lists.where(F.col("chunks") > 1)
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
+    crossed = (
+        divided.select("group", F.col("chunk").alias("block"), left, every_chunk)
+        .join(divided.select("group", "chunk", right), ["group", "chunk"])
+        .repartition(tasks, "group", "block", "chunk")
+    )
+    whole = lists.where(F.col("chunks") == 1).select(left, right)
+    return whole.union(crossed.select("left", "right"))
+
+
 def _tiles(owners: DataFrame, members: DataFrame, block: Column | None = None) -> DataFrame:
     """Lists ``left`` of a group's owners in one ``block``, each beside every chunk ``right`` of it.
 
     Both have ``group, item, weight`` and the group's ``size``, which may be null if it is small.
     """
-    chunk_items = CHUNK_ITEMS.of(members.sparkSession)
-    chunks = F.coalesce(F.ceil(F.col("size") / chunk_items), F.lit(1))
+    chunks = _chunk_count(members)
     chunk, listed = F.pmod(F.xxhash64("item"), chunks), F.collect_list(F.struct("item", "weight"))
     left = (
         owners.withColumn("block", chunk if block is None else block)

@@ -7,12 +7,13 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.operators import baskets
 from tallymill.plans import kernels
-from tallymill.plans.cooccurrence import most_similar, shared_pairs
+from tallymill.plans.cooccurrence import ItemGraph, most_similar, shared_pairs
 from tallymill.plans.graphs import connected_components
-from tallymill.plans.limits import BLOCK_PAIRS, CHUNK_ITEMS
+from tallymill.plans.limits import BLOCK_PAIRS, BROADCAST_ROWS, CHUNK_ITEMS
 from tallymill.plans.scratch import ScratchTable
 from tallymill.queries.baskets import product_centrality
 from tallymill.queries.common import WITH_SALES
@@ -114,6 +115,29 @@ def test_many_huge_baskets_cost_in_proportion_to_their_lines(spark, monkeypatch)
     assert max(stored_rows) == lines
 
 
+def test_centrality_stores_nothing_per_basket_in_its_passes(spark, scratch_rows):
+    random = Random(1)
+    sets = [set(random.sample("abcde", 2)) for _ in range(1000)]
+    assert_centrality(baskets.product_centrality(as_sales(spark, sets)), sets)
+    assert [count for count in scratch_rows if count > 5] == [2000, 1000]
+
+
+def test_a_graph_with_more_items_than_a_broadcast_holds(spark):
+    random = Random(1)
+    sets = random_baskets(large=2)
+    sets += [set(map(str, random.sample(range(200), 6))) for _ in range(80)]
+    with overridden(spark, {BROADCAST_ROWS.key: 100, CHUNK_ITEMS.key: 8}):
+        graph = ItemGraph(baskets.basket_members(as_sales(spark, sets)))
+    ids, counts = dict(rows(graph.items.rows, "item", "id")), shared_counts(sets).items()
+    spread = graph.spread(graph.items, F.col("id") + 0.5).groupBy("id").sum("received")
+    expected = []
+    for code, number in ids.items():
+        received = [n * (ids[b] + 0.5) for (a, b), n in counts if a == code]
+        expected.append((number, code, len(received), float(sum(received))))
+    assert ids.keys() == set().union(*sets)
+    assert_rows(graph.neighbour_counts().join(spread, "id", "left").fillna(0), expected)
+
+
 def test_centrality_on_the_sample_tables(spark, sample_dir):
     sql = f"""{WITH_SALES} SELECT list(stock_code) AS codes FROM sales
         WHERE stock_code IS NOT NULL GROUP BY invoice_no, customer_id"""
