@@ -10,6 +10,8 @@ import pytest
 
 from tallymill.cli import main
 from tallymill.operators.sensors import sensor_readings, tumbling_stats
+from tallymill.queries import common
+from tallymill.session import overridden
 from tallymill.sources.keyed import KeyedTable
 from tallymill.sources.readers import read_sensor_files, stream_json, stream_sensor_files
 from tallymill.sources.schemas import SENSOR_JSON_SCHEMA, TABLE_SCHEMAS
@@ -291,3 +293,14 @@ def test_the_stream_commands_fill_a_table(spark, tmp_path, command):
     main([*command.split(), f"{tmp_path}/in", f"{tmp_path}/out", *options])
     files = [str(file) for file in (tmp_path / "out").glob("**/table/**/part-*")]
     assert spark.read.parquet(*files).count() > 0
+
+
+def test_state_partitions_grow_with_the_root_of_the_input(spark, monkeypatch):
+    def partitions(megabytes: int) -> int:
+        monkeypatch.setattr(common, "size_in_bytes", lambda *_: megabytes * 2**20)
+        with overridden(spark, {"spark.sql.shuffle.partitions": 100_000}):
+            return common.single_run(spark, "tables", "sensor_readings").state_partitions
+
+    assert partitions(0) == 1
+    assert partitions(2) == spark.sparkContext.defaultParallelism
+    assert partitions(20_000) == 10 * partitions(200)
