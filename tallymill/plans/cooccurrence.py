@@ -36,8 +36,8 @@ def shared_pairs(table: ScratchTable, min_shared: int, min_similarity: float = 0
 
     If an item needs n groups in common with a partner, one of them is not among its n - 1 largest.
     So each item leaves its own largest groups out of the product, and they are looked up only for
-    the pairs that the rest brings forth. Items of very different frequency cannot be similar, and
-    their pairs never leave the task.
+    the pairs that the rest brings forth and that they could still lift far enough. Items of very
+    different frequency cannot be similar, and their pairs never leave the task.
     """
     items = ScratchTable(_item_counts(table.rows).where(F.col("weight") >= min_shared))
     is_large = F.col("size") > _LARGE_SHARE * CHUNK_ITEMS.of(table.rows.sparkSession)
@@ -54,26 +54,46 @@ def shared_pairs(table: ScratchTable, min_shared: int, min_similarity: float = 0
         .agg(F.collect_list("group").alias("left_out"))
     )
     kept = lookup_join(members, left_out, ["item"], "left")
-    kept = kept.where(~F.coalesce(F.array_contains("left_out", F.col("group")), F.lit(False)))
+    is_left_out = F.when(is_large, F.array_contains("left_out", F.col("group")))
+    kept = kept.where(~F.coalesce(is_left_out, F.lit(False)))
+    tasks = table.task_count(MEMBER_BYTES_PER_TASK)
+    tiles = _own_tiles(_group_lists(kept, F.struct("item", "weight"), F.col("item"), tasks), tasks)
     gram = partial(kernels.sparse_gram, ordered=True, min_ratio=min_similarity)
-    pairs = _summed(_partial_products(table, kept, kept, gram))
+    pairs = _summed(tiles.mapInArrow(gram, _pair_schema(kept)))
+
+    def suffices(shared: Column) -> Column:
+        either = F.col("a_groups") + F.col("b_groups") - shared
+        return (shared >= min_shared) & (shared / either >= min_similarity)
 
     if left_out.extent().rows:
-        pairs = _with_left_out(pairs, left_out, members.where(is_large), min_shared)
-    enough = (F.col("shared") >= min_shared) & (jaccard() >= min_similarity)
-    return pairs.where(enough).select("a", "b", "shared", "a_groups", "b_groups")
+        pairs = _with_left_out(pairs, left_out, members.where(is_large), suffices)
+    return pairs.where(suffices(F.col("shared"))).select("a", "b", "shared", "a_groups", "b_groups")
 
 
 def _with_left_out(
-    pairs: DataFrame, left_out: ScratchTable, large_members: DataFrame, min_shared: int
+    pairs: DataFrame,
+    left_out: ScratchTable,
+    large_members: DataFrame,
+    suffices: Callable[[Column], Column],
 ) -> DataFrame:
-    """Add to each pair's count the groups that hold both items, but that one of them left out."""
+    """Add to each pair's count the groups that hold both items, but that one of them left out.
+
+    A pair is dropped beforehand if its count would not suffice even with all that they left out.
+    """
+    counts = ScratchTable(left_out.rows.select("item", F.size("left_out").alias("out")))
+    for side in "ab":
+        own = counts.select(F.col("item").alias(side), F.col("out").alias(f"{side}_out"))
+        pairs = lookup_join(pairs, own, [side], "left", costly_facts=True)
+    most = F.col("shared") + F.zeroifnull("a_out") + F.zeroifnull("b_out")
+    pairs = pairs.where(suffices(F.least(most, "a_groups", "b_groups"))).drop("a_out", "b_out")
+
     for side in "ab":
         own = left_out.select(F.col("item").alias(side), F.col("left_out").alias(f"{side}_out"))
         pairs = lookup_join(pairs, own, [side], "left", costly_facts=True)
     missed = F.array_union(*(F.coalesce(f"{side}_out", F.array()) for side in "ab"))
     pairs = pairs.withColumn("missed", missed).drop("a_out", "b_out")
-    pairs = materialize(pairs.where(F.col("shared") + F.size("missed") >= min_shared))
+    most = F.col("shared") + F.size("missed")
+    pairs = materialize(pairs.where(suffices(F.least(most, "a_groups", "b_groups"))))
 
     memberships = ScratchTable(large_members.select("group", "item"))
     found = pairs.withColumns({"group": F.explode("missed"), "shared": F.lit(1)})

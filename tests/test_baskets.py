@@ -76,6 +76,18 @@ def test_pairs(spark, sets, least, similarity):
     assert_rows(shared_pairs(members, least, similarity), expected)
 
 
+def test_families_look_up_large_baskets_only_for_pairs_that_could_be_linked(spark, scratch_rows):
+    random, codes = Random(1), [f"p{number:03}" for number in range(300)]
+    sets = [set(random.sample(codes, size)) for size in [20] * 1000 + [70] * 20]
+    # These two are linked only thanks to the large baskets, and exactly at the threshold.
+    for basket in sets[-8:] + sets[:2]:
+        basket |= {"x", "y"}
+    sets += [{"x"}, {"y"}] * 15
+    expected = [*((code, code, 1) for code in codes), ("x", "x", 2), ("y", "x", 2)]
+    assert_rows(baskets.product_families(as_sales(spark, sets)), expected)
+    assert max(scratch_rows) == sum(map(len, sets))
+
+
 def test_most_similar(spark, sets):
     held = Counter(code for codes in sets for code in codes)
     counts = shared_counts(sets).items()
