@@ -12,12 +12,14 @@ class FileOptions:
     ``infer_schema`` spends an extra pass on finding the input's columns and types.
     ``single_file`` writes one part file, through one task. ``multi_line`` and ``time_format``
     concern retail CSV input: line breaks inside quotes, and the pattern of ``InvoiceDate``.
+    ``compression`` is the codec of the output's part files, such as ``gzip`` or ``lz4``.
     """
 
     infer_schema: bool = False
     single_file: bool = False
     multi_line: bool = False
     time_format: str = INVOICE_TIME_FORMAT
+    compression: str | None = None
 
 
 DEFAULT_FILES = FileOptions()

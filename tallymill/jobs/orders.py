@@ -16,7 +16,7 @@ def write_product_summary(
 ) -> None:
     """Write units, orders and revenue per product, name and price, in that order."""
     summary = product_summary(flatten_orders(read_orders(spark, source, files.infer_schema)))
-    write_csv(summary, output, files.single_file, order_by=["product_id", "name", "price"])
+    write_csv(summary, output, files.single_file, ["product_id", "name", "price"], files.compression)
 
 
 @scratch_scope()
@@ -30,5 +30,5 @@ def write_customer_product_pivot(
     """Write units by customer and product with a row total; return the table's headers."""
     items = flatten_orders(read_orders(spark, source, files.infer_schema))
     table = customer_product_pivot(items, product_ids)
-    write_csv(table, output, files.single_file)
+    write_csv(table, output, files.single_file, compression=files.compression)
     return table.columns

@@ -35,10 +35,12 @@ def write_customer_reports(
     sales = read_sales(spark, source, files).drop("line_amount")
     if history_output:
         table = ScratchTable(sales)
-        write_csv(sequences.purchase_history(table), history_output, files.single_file)
+        history = sequences.purchase_history(table)
+        write_csv(history, history_output, files.single_file, compression=files.compression)
         sales = table.rows
     if profile_output:
-        write_csv(customers.customer_profile(sales), profile_output, files.single_file)
+        profile = customers.customer_profile(sales)
+        write_csv(profile, profile_output, files.single_file, compression=files.compression)
 
 
 def write_order_sizes(
@@ -50,7 +52,8 @@ def write_order_sizes(
 ) -> None:
     """Write every invoice's total with its label: Small, Medium, Large or Unknown."""
     invoices = segments.invoice_totals(read_sales(spark, source, files))
-    write_csv(segments.order_sizes(invoices, limits), output, files.single_file)
+    sizes = segments.order_sizes(invoices, limits)
+    write_csv(sizes, output, files.single_file, compression=files.compression)
 
 
 def write_loyal_customers(
@@ -62,7 +65,8 @@ def write_loyal_customers(
 ) -> None:
     """Write the customers who hold a tier, highest spend first."""
     spent = customers.customer_spend(read_sales(spark, source, files), round_lines=False)
-    write_csv(segments.loyal_customers(spent, tier), output, files.single_file, segments.by_spend())
+    loyal = segments.loyal_customers(spent, tier)
+    write_csv(loyal, output, files.single_file, segments.by_spend(), files.compression)
 
 
 def store_tier_table(sales: DataFrame, table: str, tier: Tier = GOLD) -> DataFrame:

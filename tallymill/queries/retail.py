@@ -1,6 +1,7 @@
 """Queries over ``invoice_lines``: cleaning, customer figures and purchase sequences."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,23 @@ _HISTORY_SCHEMA = (
 
 
 def run_csv_job(
-    spark: SparkSession, data_dir: str, job: Callable[..., None], output_name: str, schema: str
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., None],
+    output_name: str,
+    schema: str,
+    compression: str | None = None,
 ) -> DataFrame:
-    """Export ``invoice_lines`` as CSV, run a retail job on the files and read its output back."""
+    """Export ``invoice_lines`` as CSV, run a retail job on the files and read its output back.
+
+    ``compression`` is the codec of both the export and the output.
+    """
     output = scratch_path(spark, "retail-output")
     # Files with line breaks inside quotes cannot be split among tasks.
-    files = FileOptions(multi_line=_has_line_breaks(read_table(spark, data_dir, "invoice_lines")))
-    with as_files(read_spread(spark, data_dir, "invoice_lines"), write_invoice_csv) as source:
+    multi_line = _has_line_breaks(read_table(spark, data_dir, "invoice_lines"))
+    files = FileOptions(multi_line=multi_line, compression=compression)
+    export = partial(write_invoice_csv, compression=compression)
+    with as_files(read_spread(spark, data_dir, "invoice_lines"), export) as source:
         job(spark, source, **{output_name: output}, files=files)
     return read_csv(spark, output, schema, multiLine=files.multi_line)
 
@@ -168,9 +179,13 @@ def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The purchase history, computed from CSV files and read back from CSV files."""
+    """The purchase history, computed from CSV files and read back from CSV files.
+
+    Both folders hold every sale as text, which outweighs all other work, so they are compressed.
+    """
     job = jobs.write_customer_reports
-    return _customer_first(run_csv_job(spark, data_dir, job, "history_output", _HISTORY_SCHEMA))
+    history = run_csv_job(spark, data_dir, job, "history_output", _HISTORY_SCHEMA, "lz4")
+    return _customer_first(history)
 
 
 PURCHASE_HISTORY_SQL = f"""

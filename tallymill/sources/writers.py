@@ -33,7 +33,11 @@ def write_counts(counts: DataFrame, path: str) -> None:
 
 
 def write_csv(
-    frame: DataFrame, path: str, single_file: bool = False, order_by: Sequence[Column | str] = ()
+    frame: DataFrame,
+    path: str,
+    single_file: bool = False,
+    order_by: Sequence[Column | str] = (),
+    compression: str | None = None,
 ) -> None:
     """Write CSV files with a header. With ``order_by``, rows ascend through the part files.
 
@@ -48,7 +52,7 @@ def write_csv(
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=0 if single_file else _CSV_RECORDS_PER_FILE,
-    ).csv(path)
+    ).csv(path, compression=compression)
 
 
 def write_json(frame: DataFrame, path: str) -> None:
@@ -88,9 +92,9 @@ def replace_deliveries(frame: DataFrame, path: str, lines: DataFrame, *outer: st
     return spark.read.schema(frame.schema).parquet(path).select(*frame.columns) if stale else table
 
 
-def write_invoice_csv(lines: DataFrame, path: str) -> None:
+def write_invoice_csv(lines: DataFrame, path: str, compression: str | None = None) -> None:
     """Write typed invoice lines in the layout of a retail export."""
-    write_csv(lines.select(*INVOICE_NAMES).toDF(*INVOICE_HEADERS), path)
+    write_csv(lines.select(*INVOICE_NAMES).toDF(*INVOICE_HEADERS), path, compression=compression)
 
 
 def sensor_json_columns() -> list[Column]:

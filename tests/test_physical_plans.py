@@ -9,7 +9,7 @@ from tallymill.operators.orders import flatten_orders
 from tallymill.queries import markets, orders, retail, segments, sensors, text
 from tallymill.sources.readers import read_orders
 from tallymill.sources.schemas import INVOICE_SCHEMA
-from tests.support import physical_plan, rows, write_lines
+from tests.support import assert_matches_sql, part_files, physical_plan, rows, write_lines
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
@@ -71,3 +71,20 @@ def test_exports_are_split_among_tasks_unless_text_holds_line_breaks(
     table = spark.createDataFrame([line], f"{INVOICE_SCHEMA}, batch_no int")
     table.write.parquet(f"{tmp_path}/invoice_lines.parquet")
     assert rows(retail.customer_profile_job(spark, str(tmp_path)), "top_product") == [(code,)]
+
+
+def test_the_history_and_its_export_take_far_less_room_than_their_text(
+    spark, sample_dir, monkeypatch
+):
+    shares = []
+
+    def job(spark, source, history_output, files):
+        write_customer_reports(spark, source, history_output=history_output, files=files)
+        for folder in (source, history_output):
+            plain = spark.read.text(folder).selectExpr("sum(octet_length(value))").first()[0]
+            shares.append(sum(part.stat().st_size for part in part_files(folder)) / plain)
+
+    monkeypatch.setattr(retail.jobs, "write_customer_reports", job)
+    history = retail.purchase_history_job(spark, sample_dir)
+    assert_matches_sql(history, retail.PURCHASE_HISTORY_SQL, sample_dir)
+    assert 0 < min(shares) <= max(shares) < 0.6
